@@ -1,0 +1,61 @@
+"""General DataFrame helpers: evaluation, parallelism and skew."""
+
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from wearily.functions.columns import record
+
+# The most tasks that the rows of one hot key are spread over in a salted join.
+JOIN_SALTS = 1024
+
+
+def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns so that each is computed exactly once per row.
+
+    Spark moves a filter below a projection by pasting the projected expression into it, which
+    computes it again. It doesn't do so with the output of a generator.
+    """
+    return rows.select("*", F.inline(F.array(record(**columns))))
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows that are costly to process out to all cores, if most would otherwise be idle.
+
+    Large inputs have enough splits of their own and are not shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming or 2 * rows.rdd.getNumPartitions() > cores:
+        return rows
+    return rows.repartition(cores)
+
+
+def stack(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all frames, with nulls in the columns that a frame lacks."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` for the actions inside the block. Lost blocks are recomputed."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+def salted_join(
+    rows: DataFrame, one_per_key: DataFrame, key: Sequence[str], row_id: Sequence[str]
+) -> DataFrame:
+    """An inner join in which the rows of a hot key are spread over many tasks.
+
+    A row of ``one_per_key`` is copied only to the salts that its key really has, so ordinary
+    keys cost next to nothing. ``rows`` is read twice and should be cheap to read.
+    """
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(*row_id), F.lit(JOIN_SALTS)))
+    copies = salted.select(*key, "salt").distinct().join(one_per_key, list(key))
+    return salted.join(copies, [*key, "salt"]).drop("salt")
