@@ -16,7 +16,7 @@ def record(**fields: Column) -> Column:
     return F.struct(*named(fields))
 
 
-def lookup(key: Column, values: Mapping[str, object]) -> Column:
+def lookup(key: Column, values: Mapping[str | int, object]) -> Column:
     """The constant or column that ``values`` holds for ``key``; null for any other key."""
     (first_name, first_value), *others = values.items()
     choice = F.when(key == first_name, first_value)

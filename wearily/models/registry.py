@@ -2,16 +2,13 @@
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from wearily.models.forest import TreeEnsemble
 from wearily.models.network import DenseNetwork
 from wearily.models.spec import Model, ModelInputs, Predictor
-from wearily.operators.frames import stack
+from wearily.operators.frames import small_frame, stack
 from wearily.sources.tables import SCHEMAS, read_table
 
 # Coefficients from tables are sent along with every task, so their number is checked.
@@ -68,11 +65,9 @@ def model_rows(table: DataFrame) -> list[Row]:
     return rows
 
 
-def units_table(spark: SparkSession, name: str, network: DenseNetwork) -> DataFrame:
-    """A network in the layout of model_units."""
-    schema = StructType.fromDDL(SCHEMAS["model_units"])
-    units = [{"model_name": name, **unit} for unit in network.units()]
-    return spark.createDataFrame(pa.Table.from_pylist(units, to_arrow_schema(schema))).coalesce(1)
+def model_table(spark: SparkSession, table: str, name: str, rows: list[dict]) -> DataFrame:
+    """The units or nodes of the model ``name`` in the layout of that model table."""
+    return small_frame(spark, [{"model_name": name, **row} for row in rows], SCHEMAS[table])
 
 
 def _collect(

@@ -4,8 +4,11 @@ from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from wearily.functions.columns import record
 
@@ -38,6 +41,13 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def small_frame(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
+    """A few rows, such as fitted coefficients, as one partition that needs no Python worker."""
+    columns = StructType.fromDDL(schema)
+    table = pa.Table.from_pylist(rows, to_arrow_schema(columns))
+    return spark.createDataFrame(table, columns).coalesce(1)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the actions inside the block. Lost blocks are recomputed."""

@@ -9,7 +9,7 @@ from wearily.models.registry import load_inputs, load_model, load_models
 from wearily.operators import coverage, estimates, scoring, summaries
 from wearily.operators.profiles import current_profiles
 from wearily.operators.windows import model_days
-from wearily.plans.scores import read_history
+from wearily.plans.inputs import read_history
 from wearily.sources.tables import read_table
 from wearily.statuses import OK
 

@@ -12,25 +12,16 @@ from wearily.functions.windows import day_count, input_vector, latest_day, oldes
 from wearily.jobs.incremental import Scoreboard
 from wearily.models.artifacts import export_model_files, load_model_files
 from wearily.models.registry import load_inputs, load_model, load_models
-from wearily.models.spec import Model, ModelInputs, features_of
+from wearily.models.spec import Model
 from wearily.operators import scoring
 from wearily.operators.daily import History
 from wearily.operators.windows import latest_days, model_days, per_model
+from wearily.plans.inputs import read_history
 from wearily.sources.folders import new_folder, output_folder
 from wearily.sources.stored import save_table
 from wearily.sources.tables import Feeds, read_table
 
 
-def read_history(
-    spark: SparkSession,
-    data_dir: str,
-    models: Sequence[ModelInputs],
-    options: FeatureOptions = DEFAULT_OPTIONS,
-) -> History:
-    """As much of a data folder's feeds as the models need."""
-    return History.of(Feeds.read(spark, data_dir), features_of(models), options)
-
-
 def select_features(spark: SparkSession, data_dir: str, *, model_name: str = "neural") -> DataFrame:
     """A model's features, in its order, on every day of each wearer's calendar."""
     return read_history(spark, data_dir, load_inputs(spark, data_dir, [model_name])).daily()

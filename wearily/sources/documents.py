@@ -10,7 +10,9 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wearily.operators.frames import small_frame
 from wearily.sources.folders import Folder
+from wearily.sources.tables import SCHEMAS
 
 # Names that every file system takes and that Spark's readers don't treat as hidden.
 _PORTABLE_NAME = r"^[A-Za-z0-9][A-Za-z0-9 ._-]{0,199}\z"
@@ -30,14 +32,11 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
     file_system, root = _open_file_system(path)
     empty = [
-        info.base_name
+        {"file_name": info.base_name, "body": ""}
         for info in file_system.get_file_info(fs.FileSelector(root))
         if info.is_file and info.size == 0 and not info.base_name.startswith((".", "_"))
     ]
-    if not empty:
-        return documents
-    names = spark.createDataFrame(pa.table({"file_name": empty})).coalesce(1)
-    return documents.unionByName(names.withColumn("body", F.lit("")))
+    return documents.unionByName(small_frame(spark, empty, SCHEMAS["message_files"]))
 
 
 def write_documents(documents: DataFrame, folder: str) -> None:
