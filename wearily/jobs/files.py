@@ -32,7 +32,7 @@ def score_folder(
     with cached(scored) as outcomes:
         scores = save_table(payload_results(outcomes, ["file_name"]), f"{output}/scores")
         save_table(outcomes.select("file_name", "reason").dropna(), f"{output}/unanswered")
-        write_documents(reply_messages(outcomes, ["file_name"], [model]), f"{output}/replies")
+        write_documents(reply_messages(outcomes, ["file_name"]), f"{output}/replies")
     return scores
 
 

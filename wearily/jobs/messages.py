@@ -59,5 +59,5 @@ def score_to_tables(
         scores = save_table(payload_results(outcomes, key), f"{output}/scores")
         set_aside(outcomes, f"{output}/quarantine")
         if with_replies:
-            save_table(encode_replies(outcomes, key, models), f"{output}/replies")
+            save_table(encode_replies(outcomes, key), f"{output}/replies")
     return scores

@@ -38,15 +38,17 @@ def cluster_points(points: DataFrame, k: int = 5, starts: int = 2, seed: int = 0
     The centres are the exact means of the members, and distances are Euclidean.
     """
     stored = checkpointed(points).withColumn("features", array_to_vector("point"))
-    centres = []
-    assigned = stored.withColumn("cluster_no", F.lit(0))
-    if any_point := stored.select("point").first():
+    least, greatest = stored.agg(F.min("point"), F.max("point")).first()
+    if least == greatest:
+        # Spark ML fails unless there are two different points.
+        assigned = stored.withColumn("cluster_no", F.lit(0))
+    else:
         learner = KMeans(k=k, predictionCol="cluster_no", maxIter=300, tol=1e-4)
         fits = [learner.setSeed(seed + start).fit(stored) for start in range(starts)]
         assigned = min(fits, key=lambda fit: fit.summary.trainingCost).transform(stored)
-        mean = F.array(*(F.avg(F.col("point")[i]) for i in range(len(any_point.point))))
-        totals = F.count("*").alias("n_members"), mean.alias("centre")
-        centres = [row.asDict() for row in assigned.groupBy("cluster_no").agg(*totals).collect()]
+    mean = F.array(*(F.avg(F.col("point")[i]) for i in range(len(least or []))))
+    totals = F.count("*").alias("n_members"), mean.alias("centre")
+    centres = [row.asDict() for row in assigned.groupBy("cluster_no").agg(*totals).collect()]
     by_number = {centre["cluster_no"]: F.lit(centre["centre"]) for centre in centres}
     own_centre = lookup(F.col("cluster_no"), by_number) if centres else F.col("point")
     squares = F.zip_with("point", own_centre, lambda x, c: (x - c) * (x - c))

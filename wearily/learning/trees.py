@@ -10,6 +10,9 @@ from wearily.learning.passes import shard
 from wearily.models.registry import model_table
 from wearily.sources.folders import new_folder
 
+# With fewer examples a tree might draw none of them, and would then answer 0.
+MIN_BOOTSTRAP_EXAMPLES = 30
+
 # The part of a saved Spark ML forest that describes its nodes.
 _SAVED_NODES = """treeID int, nodeData struct<id: int, prediction: double, leftChild: int,
     rightChild: int, split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>>"""
@@ -32,6 +35,7 @@ def fit_forest(
         maxDepth=max_depth,
         minInstancesPerNode=3,
         featureSubsetStrategy="0.2",
+        bootstrap=n_examples >= MIN_BOOTSTRAP_EXAMPLES,
         seed=seed,
     )
     rows = shard(examples, n_examples).select("label", array_to_vector("vector").alias("features"))

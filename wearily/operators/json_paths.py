@@ -36,7 +36,7 @@ def sleep_level_leaves(payloads: DataFrame, key: Sequence[str]) -> DataFrame:
     """
     logs = payloads.select(*key, F.posexplode_outer("sleep").alias("log_pos", "log"))
     main = logs.where(F.col("log.is_main") & F.col("log.day").isNotNull())
-    leaves = F.udf(_level_leaves, _LEAVES)(F.to_json(F.col("log.fields")["levels"]))
+    leaves = F.udf(_level_leaves, _LEAVES, useArrow=True)(F.to_json(F.col("log.fields")["levels"]))
     return main.select(*key, "log_pos", "log.day", F.inline(leaves))
 
 
@@ -48,7 +48,7 @@ def field_census(messages: DataFrame) -> DataFrame:
     allow_repeated_keys(messages.sparkSession)
     body = F.col("body")
     array = F.when(opens_array(body) & parse_document(body).isNotNull(), body)
-    counts = F.udf(_count_fields, _FIELD_COUNTS)(array)
+    counts = F.udf(_count_fields, _FIELD_COUNTS, useArrow=True)(array)
     fields = spread(messages).select("received_at", F.inline(counts))
     return fields.groupBy("path", "kind").agg(
         F.sum("n_values").alias("n_values"),

@@ -32,6 +32,7 @@ from wearily.models.spec import Model, features_of
 from wearily.operators.payloads import sleep_measure
 from wearily.operators.scoring import status_of_window, with_scores
 from wearily.operators.validation import accepted_payloads, validate_messages
+from wearily.operators.windows import per_model
 from wearily.statuses import ACCEPTED
 
 _REDUCERS = {"max": F.array_max, "min": F.array_min, "mean": array_mean, "sum": array_sum}
@@ -87,7 +88,8 @@ def score_messages(
     """
     scored = with_scores(judge_messages(messages, models, options), models)
     results = ("user_pos", "userid", "userid_json", "status", "fas", "latest_day")
-    return scored.select("model_name", *messages.columns, "reason", *results)
+    kind = per_model(models, lambda model: model.deep_learning).alias("deep_learning")
+    return scored.select("model_name", kind, *messages.columns, "reason", *results)
 
 
 @lru_cache

@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearily.functions.json_text import on_one_line
-from wearily.models.spec import Model
 from wearily.operators.payloads import only_payloads
-from wearily.operators.windows import per_model
 from wearily.statuses import OK
 
 # What a reply has in place of the score and the time of a rejected payload.
@@ -29,14 +27,13 @@ def quarantine_rows(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
     return rows.where(F.col("reason").isNotNull()).select(*identity, "reason", n_bytes, "body")
 
 
-def with_reply_fields(outcomes: DataFrame, models: Sequence[Model]) -> DataFrame:
+def with_reply_fields(outcomes: DataFrame) -> DataFrame:
     """Add ``fas_text`` and ``timestamp_text``, as a reply carries them.
 
     Deep learning models answer with a row of outputs, so their score stands in brackets.
     """
     number = F.col("fas").cast("string")
-    in_brackets = per_model(models, lambda model: model.deep_learning)
-    fas = F.when(in_brackets, F.concat(F.lit("["), number, F.lit("]"))).otherwise(number)
+    fas = F.when(F.col("deep_learning"), F.concat(F.lit("["), number, F.lit("]"))).otherwise(number)
     midnight = F.concat(F.col("latest_day").cast("string"), F.lit(" 00:00:00"))
     return outcomes.withColumns(
         {
@@ -46,7 +43,7 @@ def with_reply_fields(outcomes: DataFrame, models: Sequence[Model]) -> DataFrame
     )
 
 
-def encode_replies(outcomes: DataFrame, key: Sequence[str], models: Sequence[Model]) -> DataFrame:
+def encode_replies(outcomes: DataFrame, key: Sequence[str]) -> DataFrame:
     """One ``reply`` per message that is a JSON array, with n_results and n_scored.
 
     A reply is one line of JSON with the results in payload order. It is smaller than its message,
@@ -60,7 +57,7 @@ def encode_replies(outcomes: DataFrame, key: Sequence[str], models: Sequence[Mod
     )
     positioned = F.when(F.col("user_pos").isNotNull(), F.struct("user_pos", element.alias("text")))
     elements = F.array_join(F.sort_array(F.collect_list(positioned))["text"], ",")
-    answered = with_reply_fields(outcomes.where(F.col("reason").isNull()), models)
+    answered = with_reply_fields(outcomes.where(F.col("reason").isNull()))
     return answered.groupBy(*key).agg(
         F.concat(F.lit("["), elements, F.lit("]")).alias("reply"),
         F.count("user_pos").cast("int").alias("n_results"),
@@ -68,9 +65,9 @@ def encode_replies(outcomes: DataFrame, key: Sequence[str], models: Sequence[Mod
     )
 
 
-def reply_messages(outcomes: DataFrame, key: Sequence[str], models: Sequence[Model]) -> DataFrame:
+def reply_messages(outcomes: DataFrame, key: Sequence[str]) -> DataFrame:
     """The replies as rows of key and body, ready to publish or to write as files."""
-    return encode_replies(outcomes, key, models).select(*key, F.col("reply").alias("body"))
+    return encode_replies(outcomes, key).select(*key, F.col("reply").alias("body"))
 
 
 def decode_replies(replies: DataFrame, key: Sequence[str]) -> DataFrame:

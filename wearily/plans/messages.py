@@ -150,7 +150,7 @@ def format_results(spark: SparkSession, data_dir: str, *, model_name: str = "neu
     """Each payload's score and latest day as the texts that its reply carries."""
     models = load_models(spark, data_dir, [model_name])
     outcomes = payloads.only_payloads(score_messages(_messages(spark, data_dir), models))
-    rendered = replies.with_reply_fields(outcomes, models)
+    rendered = replies.with_reply_fields(outcomes)
     return rendered.select(*PAYLOAD_KEY, "userid", "fas_text", "timestamp_text")
 
 
@@ -161,7 +161,7 @@ def encode_result_messages(
     models = load_models(spark, data_dir, [model_name])
     folder = output_folder(spark, output)
     outcomes = score_messages(_messages(spark, data_dir), models)
-    table = save_table(replies.encode_replies(outcomes, ["message_id"], models), f"{folder}/table")
+    table = save_table(replies.encode_replies(outcomes, ["message_id"]), f"{folder}/table")
     save_lines(table.select("reply"), f"{folder}/lines")
     return table
 

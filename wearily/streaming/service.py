@@ -39,7 +39,7 @@ def scoring_service(
         scored = score_messages(batch, [model], options)
         in_one_precision = scored.withColumn("fas", F.col("fas").cast("double"))
         outcomes = append_once(in_one_precision, f"{folder}/outcomes", delivery)
-        replies.publish(reply_messages(outcomes, ["message_id"], [model]), delivery)
+        replies.publish(reply_messages(outcomes, ["message_id"]), delivery)
         rejected = quarantine_rows(outcomes, ["message_id", "received_at"])
         append_once(rejected, f"{folder}/quarantine", delivery)
 
