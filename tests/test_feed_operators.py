@@ -56,8 +56,8 @@ def feeds(spark, activity, profiles=()):
 def test_resampling_works_on_any_keyed_series(spark):
     noon, night = datetime(2024, 3, 1, 12), datetime(2024, 3, 3, 23, 59, 59)
     events = [(3, noon, 5.0), (2, noon, 1.0), (1, noon, None), (4, night, None)]
-    rows = [{"machine": 1, "line": n, "at": at, "load": load} for n, at, load in events]
-    frame = small_frame(spark, rows, "machine int, line int, at timestamp_ntz, load double")
+    rows = [{"machine": 1, "line": n, "at": t, "day": t.date(), "load": x} for n, t, x in events]
+    frame = small_frame(spark, rows, "machine int, line int, at timestamp_ntz, day date, load double")
     rules = ("min", "mean", "sum", "first")
     days = resample.resample_daily(frame, ["machine"], rules, tie_break="line", time="at", value="load")
     dense = resample.fill_calendar(days, ["machine"]).select("day", *resample.value_columns(*rules))

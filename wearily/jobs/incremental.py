@@ -10,6 +10,7 @@ from wearily.models.spec import Model
 from wearily.operators.activity import distinct_samples
 from wearily.operators.daily import History, day_states
 from wearily.operators.deliveries import latest_day_rows
+from wearily.operators.frames import stack
 from wearily.operators.payload_days import payload_daily_features
 from wearily.operators.profiles import current_profiles
 from wearily.operators.resample import combine_states, series_states, value_columns
@@ -99,25 +100,29 @@ class Scoreboard:
         self._days = StoredTable(spark, f"{folder}/days", by_week("day"))
         self._scores = StoredTable(spark, f"{folder}/scores", by_wearer())
 
-    def contains(self, load: Load) -> bool:
-        """Whether ``load`` has been applied to the end."""
-        return self._scores.contains(load)
+    def has_days_of(self, load: Load) -> bool:
+        """Whether the states of ``load`` are stored, so that they won't be read again."""
+        return self._days.contains(load)
 
     def add(self, new: Feeds, profiles: DataFrame, load_no: int) -> None:
         """Apply a load of records. ``profiles`` holds all profile versions so far.
 
         Loads are numbered in rising order, and copies of a record must fall in one load.
         """
-        states = day_states(new, self.features)
-        self.add_states(states, new.wearers(), profiles, Load("feeds", load_no))
+        states = stack([day_states(new, self.features), new.wearers()])
+        self.add_states(states, profiles, Load("feeds", load_no))
 
-    def add_states(
-        self, states: DataFrame, touched: DataFrame, profiles: DataFrame, load: Load
-    ) -> None:
-        """Merge in the day states of new records and rescore the userids in ``touched``."""
-        self._days.merge(states, lambda rows: combine_states(rows, ["userid"]), load)
+    def add_states(self, states: DataFrame, profiles: DataFrame, load: Load) -> None:
+        """Merge in the day states of new records and rescore their wearers.
+
+        Every wearer of the load, even one without a usable record, has a state without a day.
+        """
+        numbered = states.withColumn("load_max", F.lit(load.number))
+        days = self._days.merge(numbered, lambda rows: combine_states(rows, ["userid"]), load).read()
+        in_load = F.col("day").isNull() & (F.col("load_max") == load.number)
+        touched = days.where(in_load).select("userid")
         history = History(
-            self._days.read().join(touched, "userid", "left_semi"),
+            days.where(F.col("day").isNotNull()).join(touched, "userid", "left_semi"),
             current_profiles(profiles, self._options),
             touched,
             self.features,

@@ -14,15 +14,21 @@ from wearily.operators.resample import COUNTING_RULES, sample_state
 # The state column that is true on days with a dated sample of the calendar's metric.
 ON_CALENDAR = "calendar_max"
 
+# A block spans 2**12 = 4,096 consecutive sample ids.
+ID_BLOCK_BITS = 12
+
 
 def type_samples(samples: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:
-    """Keep the samples of ``metrics`` and add metric, ts and value, null where unreadable."""
+    """Keep the samples of ``metrics`` and add metric, ts, day and value, null where unreadable."""
     feeds = {feed: metric for feed, metric in ACTIVITY_FEEDS.items() if metric in metrics}
     timed = with_computed(
         samples.where(F.col("feed").isin(list(feeds))), ts=read_time(F.col("date_time"))
     )
-    return timed.withColumns(
-        {"metric": lookup(F.col("feed"), feeds), "value": read_number(F.col("reading"))}
+    return timed.select(
+        "*",
+        lookup(F.col("feed"), feeds).alias("metric"),
+        F.col("ts").cast("date").alias("day"),
+        read_number(F.col("reading")).alias("value"),
     )
 
 
@@ -38,25 +44,31 @@ def sample_problem() -> Column:
 
 
 def dated_samples(samples: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:
-    """The typed samples that have a readable time, with their day. Copies are still among them."""
-    typed = type_samples(samples, metrics).where(F.col("ts").isNotNull())
-    return typed.withColumn("day", F.col("ts").cast("date"))
-
-
-def drop_copies(samples: DataFrame, *columns: str) -> DataFrame:
-    """The sample_id and ``columns`` of each sample, once.
-
-    A stream remembers every id that it has seen, because a copy may come at any later time.
-    """
-    wanted = samples.select("sample_id", *columns)
-    return wanted.dropDuplicates(["sample_id"]) if wanted.isStreaming else wanted.distinct()
+    """The typed samples that have a readable time. Copies are still among them."""
+    return type_samples(samples, metrics).where("ts IS NOT NULL")
 
 
 def distinct_samples(
-    samples: DataFrame, metrics: Sequence[str] = METRICS, key: Sequence[str] = ("userid",)
+    samples: DataFrame,
+    metrics: Sequence[str] = METRICS,
+    key: Sequence[str] = ("userid",),
+    with_time: bool = False,
 ) -> DataFrame:
-    """The key, metric, sample_id, ts and value of each dated sample, once."""
-    return drop_copies(dated_samples(samples, metrics), *key, "metric", "ts", "value")
+    """The key, day, sample_id, metric, value and, if asked for, ts of each dated sample, once.
+
+    Copies are dropped within sets of one key, day and block of ids. No set outgrows its block,
+    however hot the key. Ids that arrive together lie close together, so an ordinary day crosses
+    the shuffle as one row and stays in one task for the aggregation that follows.
+
+    A stream instead remembers every id that it has seen, as a copy may come at any later time.
+    """
+    fields = ["sample_id", "metric", "value", *(["ts"] if with_time else [])]
+    dated = dated_samples(samples, metrics)
+    if dated.isStreaming:
+        return dated.select(*key, "day", *fields).dropDuplicates(["sample_id"])
+    blocks = dated.groupBy(*key, "day", F.shiftright("sample_id", ID_BLOCK_BITS))
+    sets = blocks.agg(F.collect_set(F.struct(*fields)).alias("samples"))
+    return sets.select(*key, "day", F.inline_outer("samples"))
 
 
 def activity_states(
@@ -82,7 +94,7 @@ def activity_states(
         for name in metrics:
             value = F.when(metric == name, F.col("value"))
             columns |= sample_state(name, rules[name], value, ts, sample_id)
-        return rows.select(*key, ts.cast("date").alias("day"), *named(columns))
+        return rows.select(*key, "day", *named(columns))
 
     frames = [states(distinct_samples(samples, counted, key), counted)] if counted else []
     return frames + ([states(dated_samples(samples, others), others)] if others else [])

@@ -1,9 +1,9 @@
 """From the landed feeds to one feature row per wearer and day.
 
-Each feed is first reduced by wearer *and day*, which spreads a hot wearer over many tasks. Only
-then are a wearer's rows brought together. Readable dates lie in 1900 to 2199, so by then no wearer
-has more than 110,000 rows per feed, however many records they sent. That one partitioning serves
-the alignment, the calendar, the profile join and the windows that follow.
+The feeds are reduced and aligned by wearer *and day*, which spreads a hot wearer over many tasks.
+Only then are a wearer's rows brought together. Readable dates lie in 1900 to 2199, so by then no
+wearer has more than 110,000 rows, however many records they sent. That last shuffle serves the
+calendar, the profile join and the windows that follow.
 """
 
 from collections.abc import Iterable, Sequence
@@ -27,7 +27,7 @@ from wearily.sources.tables import Feeds
 def day_states(
     feeds: Feeds, features: Sequence[Feature], key: Sequence[str] = ("userid",)
 ) -> DataFrame:
-    """A few states per key and day, from just the feeds and fields that ``features`` need."""
+    """The states of each feed by key and day, from just the fields that ``features`` need."""
     frames = activity_states(feeds.activity_samples, features, key)
     for source, table, to_states in (
         (HEART, feeds.heart_days, heart_states),
@@ -45,16 +45,16 @@ def align_days(
 ) -> DataFrame:
     """The daily features side by side, on each key's calendar; days outside it are lost.
 
-    Without ``fill_gaps``, days on which no feed has a record are left out.
+    ``states`` has one row per key and day. Without ``fill_gaps``, days on which no feed has a
+    record are left out.
     """
-    days = combine_states(states.repartition(*key), key)
     calendar_day = F.when(F.col(ON_CALENDAR), F.col("day"))
     whole_key = Window.partitionBy(*key)
     inside = F.col("day").between(
         F.min(calendar_day).over(whole_key), F.max(calendar_day).over(whole_key)
     )
     values = {f.name: _feature_value(f) for f in features if f.source != PROFILE}
-    marked = days.select(*key, "day", *named(values), inside.alias("inside"))
+    marked = states.select(*key, "day", *named(values), inside.alias("inside"))
     aligned = marked.where("inside").drop("inside")
     return fill_calendar(aligned, key) if fill_gaps else aligned
 
@@ -71,7 +71,7 @@ def attach_profiles(
 
 @dataclass(frozen=True)
 class History:
-    """What is known of some wearers: their day states, their profiles and who they all are."""
+    """What is known of some wearers: a state per day, their profiles and who they all are."""
 
     states: DataFrame
     profiles: DataFrame
@@ -89,7 +89,8 @@ class History:
         """The history of the named features, or of all. Unknown names are refused at once."""
         features = options.features(names)
         profiles = current_profiles(feeds.wearer_profiles, options)
-        return cls(day_states(feeds, features), profiles, feeds.wearers(), features)
+        states = combine_states(day_states(feeds, features), ["userid"])
+        return cls(states, profiles, feeds.wearers(), features)
 
     @classmethod
     def as_known_at(
@@ -119,7 +120,7 @@ class History:
         key = ("cutoff", "userid")
         features = options.features(names)
         return cls(
-            from_then_on(day_states(arrived, features, key)),
+            combine_states(from_then_on(day_states(arrived, features, key)), key),
             current_profiles(from_then_on(arrived.wearer_profiles), options, key),
             from_then_on(arrived.wearers(key)).distinct(),
             features,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wearily.functions.columns import named
 from wearily.functions.dates import seconds_between, week_start
 from wearily.functions.profile import age_band
-from wearily.operators.activity import dated_samples, drop_copies
+from wearily.operators.activity import dated_samples
 from wearily.operators.heart import heart_samples
 
 # Sketches of 2**15 buckets count distinct wearers with a standard error below 0.6%.
@@ -52,7 +52,8 @@ def arrival_delays(
         }
     )
     weeks = (
-        drop_copies(timed, "metric", "week_start", "delay")
+        timed.select("sample_id", "metric", "week_start", "delay")
+        .distinct()
         .groupBy("metric", "week_start")
         .agg(
             F.count("*").alias("n_samples"),

@@ -29,9 +29,9 @@ from wearily.functions.heart import heart_measures
 from wearily.functions.parsing import read_number
 from wearily.functions.profile import profile_measures
 from wearily.models.spec import Model, features_of
-from wearily.operators.payloads import sleep_measure
+from wearily.operators.payloads import decode_messages, sleep_measure
 from wearily.operators.scoring import status_of_window, with_scores
-from wearily.operators.validation import accepted_payloads, validate_messages
+from wearily.operators.validation import accepted_payloads, payload_verdict
 from wearily.operators.windows import per_model
 from wearily.statuses import ACCEPTED
 
@@ -63,14 +63,15 @@ def payload_daily_features(
 def judge_messages(
     messages: DataFrame, models: Sequence[Model], options: FeatureOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
-    """``validate_messages`` once per model, with model_name, the latest window and its status.
+    """``decode_messages`` once per model, with verdict, model_name, window and status.
 
     A rejected payload has its verdict as its status under every model.
     """
     features = options.features(features_of(models))
     fill_gaps = any(model.reads_profile_only for model in models)
     accepted = F.col("verdict") == ACCEPTED
-    payloads = validate_messages(messages).withColumns(
+    validated = decode_messages(messages).withColumn("verdict", payload_verdict())
+    payloads = validated.withColumns(
         {"days": F.when(accepted, _days(features, fill_gaps)), "constants": _constants(options)}
     )
     windows = payloads.select("*", F.inline(F.array(*map(_latest_window, models))))

@@ -36,6 +36,7 @@ def multi_value_features(payloads: DataFrame, key: Sequence[str]) -> DataFrame:
         .withColumn("ends", F.array(F.array_min("samples.ts"), F.array_max("samples.ts")))
         .select(*key, "metric", F.inline(F.concat(_sent_values(), _calendar_ends())))
         .where(F.col("ts").isNotNull())
+        .withColumn("day", F.col("ts").cast("date"))
     )
     states = resample_daily(readings, series_key, (*RATE_RULES, "first"), tie_break="seq")
 

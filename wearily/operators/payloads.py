@@ -35,7 +35,7 @@ PAYLOAD_SCHEMA = f"""struct<
     {", ".join(f"`{feed}`: array<map<string, string>>" for feed in ACTIVITY_FEEDS)},
     {HEART}: array<struct<
         `activities-heart`: array<struct<dateTime: string, value: map<string, string>>>,
-        `activities-heart-intraday`: struct<dataset: array<struct<time: string, value: string>>>>>,
+        `activities-heart-intraday`: struct<dataset: array<struct<time: variant, value: string>>>>>,
     {SLEEP}: array<map<string, variant>>>"""
 
 
@@ -182,10 +182,11 @@ def _decode_heart_entry(entry: Column) -> Column:
         resting=read_number(resting_text),
         bpm=F.transform(samples["value"], read_number),
         resting_sent=F.coalesce(resting_sent, F.lit(False)),
+        has_times=F.exists(samples, lambda sample: is_present(sample["time"])),
         n_summaries=F.array_size(summaries),
         day_text=summary["dateTime"],
         resting_text=resting_text,
-        samples=samples,
+        bpm_texts=samples["value"],
     )
 
 

@@ -62,14 +62,9 @@ def series_states(
     time: str = "ts",
     value: str = "value",
 ) -> DataFrame:
-    """Each of some dated samples as a state of the series ``value``, with ``sample_count``."""
+    """Each sample, which has a ``day``, as a state of the series ``value`` and a sample_count."""
     state = sample_state("value", rules, F.col(value), F.col(time), F.col(tie_break))
-    return samples.select(
-        *key,
-        F.col(time).cast("date").alias("day"),
-        F.lit(1).cast("long").alias("sample_count"),
-        *named(state),
-    )
+    return samples.select(*key, "day", F.lit(1).cast("long").alias("sample_count"), *named(state))
 
 
 def resample_daily(

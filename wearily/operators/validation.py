@@ -15,12 +15,8 @@ from wearily.statuses import ACCEPTED, INVALID, MISSING_DATA
 
 
 def validate_messages(messages: DataFrame, with_text: bool = False) -> DataFrame:
-    """``decode_messages`` with each payload's ``verdict``.
-
-    It is missing_data if a feed or a field that the features rest on is absent, invalid if
-    something is there but unusable, and else accepted. Without a userid it is always invalid.
-    """
-    return with_computed(decode_messages(messages, with_text), verdict=_verdict())
+    """``decode_messages`` with each payload's ``verdict``, on which it is cheap to filter."""
+    return with_computed(decode_messages(messages, with_text), verdict=payload_verdict())
 
 
 def accepted_payloads(messages: DataFrame) -> DataFrame:
@@ -45,7 +41,12 @@ def any_sleep_log_has(key: str) -> Column:
 
 
 @cache
-def _verdict() -> Column:
+def payload_verdict() -> Column:
+    """The verdict on a decoded payload.
+
+    It is missing_data if a feed or a field that the features rest on is absent, invalid if
+    something is there but unusable, and else accepted. Without a userid it is always invalid.
+    """
     activity = F.map_values("activity")
     incomplete = (
         F.col("heart").isNull()
@@ -86,14 +87,12 @@ def _activity_is_incomplete(samples: Column) -> Column:
 
 
 def _heart_entry_is_incomplete(entry: Column) -> Column:
-    has_time, has_value = (
-        F.exists(entry["samples"][key], lambda text: text.isNotNull()) for key in ("time", "value")
-    )
+    has_value = F.exists(entry["bpm_texts"], lambda text: text.isNotNull())
     return (
         entry["n_summaries"].isNull()
-        | entry["samples"].isNull()
+        | entry["bpm"].isNull()
         | ((entry["n_summaries"] > 0) & entry["day_text"].isNull())
-        | (has_time != has_value)
+        | (entry["has_times"] != has_value)
     )
 
 
@@ -126,7 +125,7 @@ def _sample_is_unusable(sample: Column) -> Column:
 
 
 def _heart_entry_is_unusable(entry: Column) -> Column:
-    bad_rates = F.zip_with(entry["samples"]["value"], entry["bpm"], is_bad_number)
+    bad_rates = F.zip_with(entry["bpm_texts"], entry["bpm"], is_bad_number)
     return (
         (entry["n_summaries"] == 0)
         | is_bad_time(entry["day_text"], entry["day"])

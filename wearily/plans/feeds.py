@@ -31,7 +31,7 @@ def type_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each activity sample once, with its parsed time and value and what couldn't be read."""
     typed = activity.type_samples(read_table(spark, data_dir, "activity_samples"))
     flagged = typed.withColumn("problem", activity.sample_problem())
-    return activity.drop_copies(flagged, *SERIES_KEY, "ts", "value", "problem")
+    return flagged.select("sample_id", *SERIES_KEY, "ts", "value", "problem").distinct()
 
 
 def resample_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +65,8 @@ def densify_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The value is the day's mean for calories and distance, and its earliest for the others.
     """
-    samples = activity.distinct_samples(read_table(spark, data_dir, "activity_samples"))
+    landed = read_table(spark, data_dir, "activity_samples")
+    samples = activity.distinct_samples(landed, with_time=True)
     is_rate = F.col("metric").isin(*RATE_METRICS)
     value = F.when(is_rate, state_value("value", "mean")).otherwise(state_value("value", "first"))
     days = resample_daily(samples, SERIES_KEY, ["mean", "first"]).select(

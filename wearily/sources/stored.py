@@ -8,7 +8,7 @@ import json
 import re
 import uuid
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wearily.functions.dates import week_start
-from wearily.operators.frames import cached
 from wearily.sources.folders import Folder
 
 WEARER_BUCKETS = 8
@@ -72,11 +71,12 @@ class StoredTable:
         commit = self._latest_commit()
         if commit is None:
             raise FileNotFoundError(f"no table has been committed at {self._folder.path}")
-        return self._read_parts(commit, list(commit["parts"]))
+        return self._read_parts(StructType.fromJson(commit["schema"]), commit["parts"].items())
 
     def replace(self, rows: DataFrame) -> "StoredTable":
         """Make ``rows`` the table's whole content."""
-        self._write(rows, {}, {})
+        version, parts = self._write(rows)
+        self._commit(version, rows.schema, parts, {})
         return self
 
     def merge(
@@ -85,39 +85,44 @@ class StoredTable:
         """Replace each part that ``rows`` touch by ``combine`` of its stored and its new rows.
 
         ``combine`` leaves one row per key and must accept its own output; a key's rows must all
-        fall in one part. A ``load`` that the table contains is skipped. Merges that are harmless
-        to repeat need none.
+        fall in one part. ``rows`` are computed once. A ``load`` that the table contains is skipped;
+        merges that are harmless to repeat need none.
         """
         if load and self.contains(load):
             return self
-        commit = self._latest_commit() or {"parts": {}, "loads": {}}
-        loads = commit["loads"] | ({load.source: load.number} if load else {})
-        if not commit["parts"]:
-            self._write(combine(rows), {}, loads)
-            return self
-        with cached(combine(rows)) as changes:
-            touched = {f"part={row[0]}" for row in changes.select(self._part).distinct().collect()}
-            kept = {part: v for part, v in commit["parts"].items() if part not in touched}
-            stored = self._read_parts(commit, sorted(touched & commit["parts"].keys()))
-            self._write(combine(changes.unionByName(stored)), kept, loads)
+        changes = combine(rows)
+        schema = changes.schema
+        old = self._latest_commit() or {"schema": schema.jsonValue(), "parts": {}, "loads": {}}
+        if StructType.fromJson(old["schema"]).simpleString() != schema.simpleString():
+            raise ValueError(f"the table at {self._folder.path} has other columns than the load")
+        version, parts = self._write(changes)
+        if shared := parts.keys() & old["parts"].keys():
+            both = [(part, side[part]) for part in sorted(shared) for side in (old["parts"], parts)]
+            version, merged = self._write(combine(self._read_parts(schema, both)))
+            parts |= merged
+        loads = old["loads"] | ({load.source: load.number} if load else {})
+        self._commit(version, schema, old["parts"] | parts, loads)
         return self
 
-    def _read_parts(self, commit: dict, parts: list[str]) -> DataFrame:
-        schema = StructType.fromJson(commit["schema"])
-        folders = [self._folder.child(f"{commit['parts'][part]}/{part}") for part in parts]
+    def _read_parts(self, schema: StructType, parts: Iterable[tuple[str, str]]) -> DataFrame:
+        folders = [self._folder.child(f"{version}/{part}") for part, version in parts]
         if not folders:
             return self._spark.createDataFrame([], schema).limit(0)
         return self._spark.read.schema(schema).parquet(*folders)
 
-    def _write(self, rows: DataFrame, kept: dict[str, str], loads: dict[str, int]) -> None:
+    def _write(self, rows: DataFrame) -> tuple[str, dict[str, str]]:
+        """Write a new, uncommitted version. Return its name, alone and for each of its parts."""
         version = _next_version(self._folder)
-        rows.withColumn("part", self._part).write.parquet(
-            self._folder.child(version), partitionBy="part"
-        )
+        writer = rows.withColumn("part", self._part).write.partitionBy("part")
+        writer.parquet(self._folder.child(version))
         self._own_versions.add(version)
-        written = [name for name in self._folder.names(version) if name.startswith("part=")]
-        parts = kept | dict.fromkeys(written, version)
-        commit = {"schema": rows.schema.jsonValue(), "parts": parts, "loads": loads}
+        parts = [name for name in self._folder.names(version) if name.startswith("part=")]
+        return version, dict.fromkeys(parts, version)
+
+    def _commit(
+        self, version: str, schema: StructType, parts: dict[str, str], loads: dict[str, int]
+    ) -> None:
+        commit = {"schema": schema.jsonValue(), "parts": parts, "loads": loads}
         self._folder.write_text(f"{version}/{_COMMIT}", json.dumps(commit))
         self._readable.append({version, *parts.values()})
         self._drop_own_outdated_versions()

@@ -17,7 +17,7 @@ from wearily.jobs.incremental import Scoreboard
 from wearily.models.spec import Model
 from wearily.operators import contacts, deliveries
 from wearily.operators.activity import activity_states, distinct_samples
-from wearily.operators.frames import cached, stack
+from wearily.operators.frames import stack
 from wearily.operators.heart import FIRST_ENTRY, heart_states
 from wearily.operators.payload_days import judge_messages, score_messages
 from wearily.operators.resample import combine_states, series_states, value_columns
@@ -128,7 +128,8 @@ class DailyActivity(LiveTable):
     def follow(self, samples: DataFrame) -> DataStreamWriter:
         """Merge a stream of activity samples. The stream's only state is the ids it has seen."""
         keep_state_on_disk(samples.sparkSession)
-        return self._writer(series_states(distinct_samples(samples), self._KEY, self._RULES))
+        distinct = distinct_samples(samples, with_time=True)
+        return self._writer(series_states(distinct, self._KEY, self._RULES))
 
     def read(self) -> DataFrame:
         """Per userid, metric and day: n_values and their max, min, mean and first."""
@@ -205,16 +206,12 @@ def follow_samples(
     if others := [f.name for f in scoreboard.features if f.source in (HEART, SLEEP)]:
         raise ValueError(f"features {others} can't be made from activity samples")
     keep_state_on_disk(samples.sparkSession)
-    # A wearer whose samples are all unusable is known from the rows without a day.
     stream = stack([*activity_states(samples, scoreboard.features), samples.select("userid")])
 
     def rescore(batch: DataFrame, batch_no: int) -> None:
         load = Load("stream", batch_no)
-        if scoreboard.contains(load):
+        if scoreboard.has_days_of(load):
             discard(batch)
-            return
-        with cached(combine_states(batch, ["userid"])) as states:
-            dated = states.where(F.col("day").isNotNull())
-            scoreboard.add_states(dated, states.select("userid").distinct(), profiles, load)
+        scoreboard.add_states(batch, profiles, load)
 
     return for_each_batch(stream, folder, rescore)
