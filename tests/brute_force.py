@@ -141,7 +141,8 @@ def series_features(samples, metric, name, key, day):
 
 
 def heart_features(entries, day):
-    entry = at([e for e in entries if dataset_of(e) and day_of(summary_of(e, "dateTime")) == day], 0)
+    of_day = [entry for entry in entries if day_of(summary_of(entry, "dateTime")) == day]
+    entry = next(filter(dataset_of, of_day), None)
     rates = [number_of(at(sample, "value")) for sample in dataset_of(entry) or []]
     row = statistics("heart_rate_bpm", [rate for rate in rates if rate is not None])
     sent = number_of(summary_of(entry, "value", "restingHeartRate"))
@@ -183,7 +184,8 @@ def multi_value_features(payload):
         for key in keys if len(keys) > 1 else ():
             for day in calendar(payload[feed]):
                 name = f"{metric}_{key.split('.')[-1]}"
-                for feature, value in series_features(payload[feed], metric, name, key, day).items():
+                features = series_features(payload[feed], metric, name, key, day)
+                for feature, value in features.items():
                     yield {"value_key": key, "feature": feature, "day": day, "value": value}
 
 
@@ -220,7 +222,8 @@ def issues(payload, model):
         sleep_days = [day_of(at(log, "dateOfSleep")) for log in main_sleeps(payload)]
         imputed = [day for day, entry in zip(heart_days, entries) if not resting_sent(entry)]
         found |= {("resting_imputed", str(day)) for day in imputed}
-        for issue, days in ("duplicate_heart_day", heart_days), ("duplicate_main_sleep", sleep_days):
+        dated = {"duplicate_heart_day": heart_days, "duplicate_main_sleep": sleep_days}
+        for issue, days in dated.items():
             found |= {(issue, str(day)) for day, n in Counter(days).items() if day and n > 1}
     if (status := result(payload, model)["status"]) != "ok":
         found.add(("skipped", status))

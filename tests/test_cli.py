@@ -61,7 +61,8 @@ def test_score_feeds(spark, data_dir, duck, tmp_path):
 
 def test_query_and_show(spark, data_dir, duck, tmp_path, capsys):
     main(["query", "profile_bmi", data_dir, str(tmp_path)])
-    assert_same_rows(StoredTable(spark, str(tmp_path)).read(), duck.sql(feeds_sql.BODY_MASS_INDEXES))
+    stored = StoredTable(spark, str(tmp_path)).read()
+    assert_same_rows(stored, duck.sql(feeds_sql.BODY_MASS_INDEXES))
     main(["show", str(tmp_path), "--rows", "1"])
     assert "bmi|" in capsys.readouterr().out
 

@@ -3,17 +3,18 @@
 import random
 import statistics
 from collections import Counter
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 
 import pytest
 
-from tests.builders import START, example_payload, messages, samples, table
+from tests.builders import example_payload, messages, samples, table
 from tests.helpers import rows_of, tuples_of
 from wearily.catalog import FeatureOptions
 from wearily.jobs.incremental import DailyFeatureStore, DailyRateStats, Scoreboard
 from wearily.models.network import DenseNetwork
 from wearily.models.spec import Model
-from wearily.operators import estimates, medians, resample, summaries
+from wearily.operators import estimates, ledger, medians, resample, summaries
+from wearily.operators.activity import dated_samples
 from wearily.operators.daily import History
 from wearily.operators.frames import small_frame
 from wearily.operators.scoring import current_scores
@@ -50,16 +51,19 @@ def profile(profile_id, weight, **more):
 
 
 def feeds(spark, activity, profiles=()):
-    return Feeds(table(spark, "activity_samples", activity), table(spark, "wearer_profiles", profiles))
+    landed = table(spark, "activity_samples", activity)
+    return Feeds(landed, table(spark, "wearer_profiles", profiles))
 
 
 def test_resampling_works_on_any_keyed_series(spark):
     noon, night = datetime(2024, 3, 1, 12), datetime(2024, 3, 3, 23, 59, 59)
     events = [(3, noon, 5.0), (2, noon, 1.0), (1, noon, None), (4, night, None)]
     rows = [{"machine": 1, "line": n, "at": t, "day": t.date(), "load": x} for n, t, x in events]
-    frame = small_frame(spark, rows, "machine int, line int, at timestamp_ntz, day date, load double")
+    schema = "machine int, line int, at timestamp_ntz, day date, load double"
+    frame = small_frame(spark, rows, schema)
     rules = ("min", "mean", "sum", "first")
-    days = resample.resample_daily(frame, ["machine"], rules, tie_break="line", time="at", value="load")
+    columns = {"tie_break": "line", "time": "at", "value": "load"}
+    days = resample.resample_daily(frame, ["machine"], rules, **columns)
     dense = resample.fill_calendar(days, ["machine"]).select("day", *resample.value_columns(*rules))
     assert tuples_of(dense) == [
         (march(1), 2, 1, 3, 6, 1),
@@ -96,12 +100,11 @@ def test_features_that_the_feeds_cannot_give_are_refused(spark):
 
 def test_a_record_that_arrives_at_the_cutoff_is_not_known_yet(spark):
     late = {"received_at": datetime(2024, 3, 10)}
-    landed = feeds(
-        spark,
-        [sample(1, 1, 1), sample(2, 2, 2), sample(3, 2, 4, **late), sample(4, 1, 1, userid="bo", **late)],
-        [profile(1, 0), profile(2, 500, **late)],
-    )
-    history = History.as_known_at(landed, ["2024-03-11", "2024-03-08", "2024-03-10"], TWO_DAYS.features)
+    late_samples = [sample(3, 2, 4, **late), sample(4, 1, 1, userid="bo", **late)]
+    profiles = [profile(1, 0), profile(2, 500, **late)]
+    landed = feeds(spark, [sample(1, 1, 1), sample(2, 2, 2), *late_samples], profiles)
+    cutoffs = ["2024-03-11", "2024-03-08", "2024-03-10"]
+    history = History.as_known_at(landed, cutoffs, TWO_DAYS.features)
     assert tuples_of(current_scores(history, TWO_DAYS), "cutoff", "userid", "fas") == [
         (march(10), "ann", 102),
         (march(11), "ann", 103.5),
@@ -110,9 +113,8 @@ def test_a_record_that_arrives_at_the_cutoff_is_not_known_yet(spark):
 
 
 def test_a_load_rescores_only_its_wearers_and_may_be_repeated(spark, tmp_path):
-    first = feeds(
-        spark, [sample(1, 1, 1), sample(2, 2, 2), sample(3, 1, 1, "floors", userid="bo")], [profile(1, 0)]
-    )
+    unusable = sample(3, 1, 1, "floors", userid="bo")
+    first = feeds(spark, [sample(1, 1, 1), sample(2, 2, 2), unusable], [profile(1, 0)])
 
     def after(load, load_no):
         scoreboard = Scoreboard(spark, str(tmp_path), TWO_DAYS)
@@ -138,6 +140,15 @@ def test_rate_statistics_take_each_load_once_in_any_order(spark, tmp_path):
     ]
 
 
+def test_the_ledger_knows_exactly_the_ids_it_was_given(spark):
+    ids = [-(2**63), -65, -64, -1, 0, 1, 31, 32, 63, 64, 127, 2**63 - 1]
+    dated = dated_samples(table(spark, "activity_samples", [sample(n, 1, 1) for n in ids]))
+    for known, new in ((ids[::2], ids[1::2]), (ids[1::2], ids[::2])):
+        entries = ledger.ledger_entries(dated.where(dated.sample_id.isin(known)))
+        unseen = ledger.not_in_ledger(dated, ledger.combine_entries(entries))
+        assert tuples_of(unseen, "sample_id") == [(n,) for n in new]
+
+
 def test_the_latest_payload_of_a_day_wins_in_any_load_order(spark, tmp_path):
     resent = {"activities-calories": samples(("2024-03-04", None), ("2024-03-05", 9))}
     older = messages(spark, [example_payload()])
@@ -155,7 +166,8 @@ def test_the_latest_payload_of_a_day_wins_in_any_load_order(spark, tmp_path):
 
 
 def test_flattening_follows_the_schema_and_refuses_collisions(spark):
-    nested = small_frame(spark, [{"a": {"b": {"c": 1}}}], "a struct<b: struct<c: int>, d: array<int>>")
+    schema = "a struct<b: struct<c: int>, d: array<int>>"
+    nested = small_frame(spark, [{"a": {"b": {"c": 1}}}], schema)
     assert rows_of(flatten_structs(nested)) == [{"a_b_c": 1, "a_d": None}]
     with pytest.raises(ValueError, match="a_b_c"):
         flatten_structs(small_frame(spark, [], "a struct<b: struct<c: int>, b_c: int>"))
@@ -163,7 +175,8 @@ def test_flattening_follows_the_schema_and_refuses_collisions(spark):
 
 def test_medians_across_slices(spark):
     chance = random.Random(0)
-    groups = {f"size {n}": [float(chance.randint(0, n)) for _ in range(n)] for n in (1, 2, 3, 400, 901)}
+    sizes = (1, 2, 3, 400, 901)
+    groups = {f"size {n}": [float(chance.randint(0, n)) for _ in range(n)] for n in sizes}
     groups["two heaps"] = [1.0] * 50 + [9.0] * 50
     rows = [
         {"group": group, "x": x, "count": count}

@@ -19,7 +19,7 @@ from wearily.models.network import DenseNetwork
 from wearily.operators.frames import small_frame
 from wearily.operators.payload_days import score_messages
 
-NODE_FIELDS = ("tree_no", "node_no", "input_pos", "threshold", "left_node", "right_node", "leaf_value")
+NODE_FIELDS = "tree_no node_no input_pos threshold left_node right_node leaf_value".split()
 NODES = [
     dict(zip(NODE_FIELDS, values))
     for values in (
@@ -53,10 +53,22 @@ def test_a_value_at_the_threshold_goes_left(spark):
     forest = TreeEnsemble.from_nodes(NODES)
     vectors = [[9.0, 0.5], None, [0.0, 0.6]]
     assert predictions(spark, forest.predict, vectors) == [15, None, 25]
-    assert predictions(spark, forest.predict_with_range, vectors) == [[15, 0, 30], None, [25, 20, 30]]
+    ranges = predictions(spark, forest.predict_with_range, vectors)
+    assert ranges == [[15, 0, 30], None, [25, 20, 30]]
     assert predictions(spark, forest.predict_with_range, [None]) == [None]
 
 
+def test_a_tree_that_reaches_no_leaf_gives_no_answer(spark, caplog):
+    stump, split, *leaves = NODES
+    broken = [split | {"left_node": None}, *leaves]
+    forest, vectors = TreeEnsemble.from_nodes([stump, *broken]), [[0.0, 0.0], [0.0, 1.0]]
+    assert "1 of 4 tree nodes are incomplete" in caplog.text
+    assert predictions(spark, forest.predict, vectors) == [30, 25]
+    alone = TreeEnsemble.from_nodes(broken)
+    assert predictions(spark, alone.predict, vectors) == [None, 20]
+    assert predictions(spark, alone.predict_with_range, vectors) == [[None] * 3, [20] * 3]
+
+
 def test_faulty_trees_are_refused():
     with pytest.raises(ValueError, match="length 1"):
         TreeEnsemble.from_nodes(NODES).check_width(1)
@@ -74,7 +86,7 @@ def test_a_network_survives_the_table_layout_and_ignores_batch_position(spark):
 
 def test_unknown_and_oversized_models_are_refused(spark, data_dir, monkeypatch):
     with pytest.raises(ValueError, match="unknown models"):
-        registry.load_model(spark, data_dir, "oracle")
+        registry.load_model(spark, data_dir, "retired")
     monkeypatch.setattr(registry, "MAX_MODEL_ROWS", 100)
     with pytest.raises(ValueError, match="too large"):
         registry.load_model(spark, data_dir, "forest")

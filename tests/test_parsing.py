@@ -23,10 +23,10 @@ TEXTS = [
     *("2200-01-01", "0000-00-00", "2024-13-01", "2024-11-03 01:30:00", "9" * 5000 + "x"),
 ]
 DOCUMENTS = [
-    *("[]", " [1]\r\n", "{}", "null", "7", '"[]"', "true", '{"a": 1, "a": 2}', '["\\ud83d\\ude34"]'),
+    *("[]", " [1]\r\n", "{}", "null", "7", '"[]"', '{"a": 1, "a": 2}', '["\\ud83d\\ude34"]'),
     *(None, "", " \n", "[1", "[1] x", "[1]]", "[1],2", "[1][2]", "1,2", "[1,]", "['a']", "[NaN]"),
     *("[01]", "[+1]", "[1.]", '["a\tb"]', '["\\x"]', "[1] // note", "[1]\f", "{a: 1}", '"open'),
-    *("\N{BYTE ORDER MARK}[]", "1]", "1],", "<html></html>", "nul", "[Infinity]"),
+    *("\N{BYTE ORDER MARK}[]", "1]", "1],", "<html></html>", "nul", "[Infinity]", "true"),
 ]
 
 

@@ -83,8 +83,9 @@ def test_a_batch_that_was_scored_is_not_scored_again_by_the_next_model(spark, tm
     requests, replies = FolderTopic(f"{tmp_path}/in"), FolderTopic(f"{tmp_path}/out")
     state = f"{tmp_path}/state"
     requests.publish(messages(spark, [example_payload()], "[{"), "first")
+    doomed = service.scoring_service(requests.subscribe(spark), EXAMPLE_MODEL, Unreachable(), state)
     with pytest.raises(StreamingQueryException, match="is down"):
-        drain(service.scoring_service(requests.subscribe(spark), EXAMPLE_MODEL, Unreachable(), state))
+        drain(doomed)
     requests.publish(messages(spark, [example_payload()], first_id=2), "second")
     drain(service.scoring_service(requests.subscribe(spark), SMALL_NETWORK, replies, state))
     assert tuples_of(service.read_results(spark, state), "message_id", "model_name", "status") == [

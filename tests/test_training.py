@@ -6,7 +6,10 @@ import numpy as np
 import pytest
 
 from tests.helpers import assert_is_quantile, assert_same_rows, rows_of
-from wearily.plans import monitoring_sql, training, training_sql
+from wearily.models.registry import load_model
+from wearily.operators.scoring import current_scores
+from wearily.plans import monitoring_sql, scores_sql, training, training_sql
+from wearily.plans.inputs import read_history
 from wearily.sources.stored import StoredTable
 from wearily.sources.tables import read_table
 
@@ -78,6 +81,20 @@ def test_new_models_beat_the_mean_on_later_answers(
     assert assert_saved_like(spark, data_dir, tmp_path, table).count() > 1
 
 
+def test_a_trained_model_can_be_deployed(spark, data_dir, duck, tmp_path):
+    rows = rows_of(training.train_linear_model(spark, data_dir, output=tmp_path).sort("input_pos"))
+    intercept, *weights = (row["weight"] for row in rows)
+    model = load_model(spark, str(tmp_path), "trained_linear")
+    assert not model.deep_learning
+    scores = current_scores(read_history(spark, data_dir, [model]), model).dropna()
+    vectors = rows_of(duck.sql(scores_sql.INPUT_VECTORS).filter("model_name = 'neural'"))
+    expected = [
+        {"userid": row["userid"], "fas": float(intercept + np.dot(weights, row["vector"]))}
+        for row in vectors
+    ]
+    assert_same_rows(scores.select("userid", "fas"), expected)
+
+
 def test_calibration_solves_the_penalised_least_squares(spark, data_dir, examples):
     users = sorted({example["userid"] for example in examples})
     mean_score = float(np.mean([example["fas"] for example in examples]))

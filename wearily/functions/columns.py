@@ -18,8 +18,7 @@ def record(**fields: Column) -> Column:
 
 def lookup(key: Column, values: Mapping[str | int, object]) -> Column:
     """The constant or column that ``values`` holds for ``key``; null for any other key."""
-    (first_name, first_value), *others = values.items()
-    choice = F.when(key == first_name, first_value)
-    for name, value in others:
+    choice = F.when(F.lit(False), None)
+    for name, value in values.items():
         choice = choice.when(key == name, value)
     return choice

@@ -100,10 +100,6 @@ class Scoreboard:
         self._days = StoredTable(spark, f"{folder}/days", by_week("day"))
         self._scores = StoredTable(spark, f"{folder}/scores", by_wearer())
 
-    def has_days_of(self, load: Load) -> bool:
-        """Whether the states of ``load`` are stored, so that they won't be read again."""
-        return self._days.contains(load)
-
     def add(self, new: Feeds, profiles: DataFrame, load_no: int) -> None:
         """Apply a load of records. ``profiles`` holds all profile versions so far.
 
@@ -118,7 +114,8 @@ class Scoreboard:
         Every wearer of the load, even one without a usable record, has a state without a day.
         """
         numbered = states.withColumn("load_max", F.lit(load.number))
-        days = self._days.merge(numbered, lambda rows: combine_states(rows, ["userid"]), load).read()
+        self._days.merge(numbered, lambda rows: combine_states(rows, ["userid"]), load)
+        days = self._days.read()
         in_load = F.col("day").isNull() & (F.col("load_max") == load.number)
         touched = days.where(in_load).select("userid")
         history = History(

@@ -1,5 +1,6 @@
 """Ensembles of regression trees whose answers are averaged."""
 
+import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -9,12 +10,19 @@ from pyspark.sql.types import ArrayType, DoubleType
 
 from wearily.models.batches import map_vectors
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True, eq=False)
 class TreeEnsemble:
-    """The nodes of all trees in parallel arrays. A leaf is its own left and right child."""
+    """The nodes of all trees in parallel arrays.
+
+    A split goes left if its input is at most its threshold, and else right. The output is the mean
+    of the leaves reached: a tree that lacks a node on the way gives no answer for that input.
+    """
 
     roots: np.ndarray
+    is_split: np.ndarray
     input_pos: np.ndarray
     threshold: np.ndarray
     left: np.ndarray
@@ -26,22 +34,34 @@ class TreeEnsemble:
         """An ensemble from rows in the layout of model_nodes, in any order."""
         ordered = sorted(nodes, key=lambda node: (node["tree_no"], node["node_no"]))
         index = {(node["tree_no"], node["node_no"]): i for i, node in enumerate(ordered)}
-
-        def children(side: str) -> np.ndarray:
-            links = (node[side if node["leaf_value"] is None else "node_no"] for node in ordered)
-            return np.array([index[node["tree_no"], link] for node, link in zip(ordered, links)])
-
+        # One more node, a leaf without a value, is where all missing links lead.
+        dead_end = len(ordered)
+
+        def numbers(field: str) -> np.ndarray:
+            return np.array([*(node[field] for node in ordered), None], dtype=float)
+
+        def links(side: str) -> np.ndarray:
+            found = (index.get((node["tree_no"], node[side]), dead_end) for node in ordered)
+            return np.array([*found, dead_end])
+
+        is_split = np.array([*(node["leaf_value"] is None for node in ordered), False])
+        input_pos, left, right = numbers("input_pos"), links("left_node"), links("right_node")
+        threshold = np.where(np.isnan(input_pos), np.nan, numbers("threshold"))
+        incomplete = is_split & (np.isnan(threshold) | (left == dead_end) | (right == dead_end))
+        if incomplete.any():
+            log.warning("%d of %d tree nodes are incomplete", incomplete.sum(), len(ordered))
         return cls(
-            roots=np.array([i for (_, node_no), i in index.items() if node_no == 0]),
-            input_pos=np.array([node["input_pos"] or 0 for node in ordered]),
-            threshold=np.array([node["threshold"] or 0.0 for node in ordered], dtype=float),
-            left=children("left_node"),
-            right=children("right_node"),
-            leaf_value=np.array([node["leaf_value"] for node in ordered], dtype=float),
+            roots=np.array([i for (_, node_no), i in index.items() if node_no == 0], dtype=int),
+            is_split=is_split,
+            input_pos=np.nan_to_num(input_pos).astype(int),
+            threshold=threshold,
+            left=left,
+            right=right,
+            leaf_value=numbers("leaf_value"),
         )
 
     def check_width(self, width: int) -> None:
-        """Refuse trees that look outside a vector of ``width`` inputs or never reach a leaf."""
+        """Refuse trees that look outside a vector of ``width`` inputs or run in circles."""
         if not len(self.roots) or self.input_pos.min() < 0 or self.input_pos.max() >= width:
             raise ValueError(f"the trees don't fit input vectors of length {width}")
         self.depth()
@@ -49,20 +69,21 @@ class TreeEnsemble:
     def depth(self) -> int:
         """The most splits between a root and a leaf."""
         level = self.roots
-        for depth in range(len(self.leaf_value)):
-            splits = level[np.isnan(self.leaf_value[level])]
+        for depth in range(len(self.is_split)):
+            splits = level[self.is_split[level]]
             if not len(splits):
                 return depth
             level = np.union1d(self.left[splits], self.right[splits])
         raise ValueError("the nodes of a tree form a cycle")
 
-    def answers(self, inputs: np.ndarray) -> np.ndarray:
+    def answers(self, inputs: np.ndarray) -> np.ma.MaskedArray:
         """The leaf value that each row of ``inputs`` reaches in each tree, all rows in step."""
         at = np.tile(self.roots, (len(inputs), 1))
         for _ in range(self.depth()):
             values = np.take_along_axis(inputs, self.input_pos[at], axis=1)
-            at = np.where(values <= self.threshold[at], self.left[at], self.right[at])
-        return self.leaf_value[at]
+            below = np.where(values <= self.threshold[at], self.left[at], self.right[at])
+            at = np.where(self.is_split[at], below, at)
+        return np.ma.masked_invalid(self.leaf_value[at])
 
     def outputs(self, inputs: np.ndarray) -> np.ndarray:
         """The mean answer for each row of ``inputs``."""
@@ -77,6 +98,6 @@ class TreeEnsemble:
 
         def summarise(inputs: np.ndarray) -> np.ndarray:
             answers = self.answers(inputs)
-            return np.column_stack([answers.mean(axis=1), answers.min(axis=1), answers.max(axis=1)])
+            return np.ma.column_stack([answers.mean(1), answers.min(1), answers.max(1)])
 
         return map_vectors(vectors, lambda: summarise, ArrayType(DoubleType()))

@@ -80,7 +80,7 @@ class DenseNetwork:
         """The output for each row of ``inputs``, computed in their precision."""
         values = inputs
         for weights, biases, relu in self.layers:
-            # Unlike BLAS, einsum rounds a row the same way wherever it stands in the batch.
+            # Unlike BLAS, einsum gives a row the same digits wherever it stands in the batch.
             values = np.einsum("ri,iu->ru", values, weights.astype(inputs.dtype))
             values += biases.astype(inputs.dtype)
             np.maximum(values, 0, out=values, where=relu)

@@ -1,6 +1,9 @@
-"""Models kept in the four model tables of a folder."""
+"""Models kept in the four model tables of a folder.
 
-from collections.abc import Sequence
+The tables are either input tables or, in a folder that ``save_model`` wrote, stored tables.
+"""
+
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +12,9 @@ from wearily.models.forest import TreeEnsemble
 from wearily.models.network import DenseNetwork
 from wearily.models.spec import Model, ModelInputs, Predictor
 from wearily.operators.frames import small_frame, stack
-from wearily.sources.tables import SCHEMAS, read_table
+from wearily.sources.folders import Folder
+from wearily.sources.stored import StoredTable
+from wearily.sources.tables import SCHEMAS, read_table, table_path
 
 # Coefficients from tables are sent along with every task, so their number is checked.
 # Larger models are supplied as files; see wearily.models.artifacts.
@@ -22,7 +27,7 @@ def load_inputs(
 ) -> list[ModelInputs]:
     """The feature lists and scalers of the named models, or of all, from model_features alone."""
     features = _collect(spark, folder, ["model_features"], names)["model_features"]
-    return [_inputs(name, features.get(name, [])) for name in names or sorted(features)]
+    return [_inputs(name, features[name]) for name in _chosen(names, features, folder)]
 
 
 def load_models(
@@ -35,9 +40,7 @@ def load_models(
     wanted = ["model_configs", "model_features", *(["model_units"] if fitted else [])]
     tables = _collect(spark, folder, wanted, names)
     configs = {name: rows[0] for name, rows in tables["model_configs"].items()}
-    names = names or sorted(configs)
-    if unknown := [name for name in names if name not in configs]:
-        raise ValueError(f"unknown models {unknown}")
+    names = _chosen(names, configs, folder)
     predictors = _predictors(spark, folder, names, tables["model_units"]) if fitted else {}
     return [
         Model(
@@ -56,13 +59,28 @@ def load_model(spark: SparkSession, folder: str, name: str, *, fitted: bool = Tr
     return load_models(spark, folder, [name], fitted=fitted)[0]
 
 
-def model_rows(table: DataFrame) -> list[Row]:
-    """All rows of a table of coefficients, after checking that there are few enough."""
-    rows = table.coalesce(1).take(MAX_MODEL_ROWS + 1)
-    weights = sum(len(row.weights or ()) for row in rows) if "weights" in table.columns else 0
-    if len(rows) > MAX_MODEL_ROWS or weights > MAX_MODEL_WEIGHTS:
-        raise ValueError("the model is too large to load from tables; supply it as a file")
-    return rows
+def save_model(like: Model, name: str, coefficients: DataFrame, folder: str) -> Model:
+    """Store a fitted model so that the scoring jobs can use ``folder``, and load it from there.
+
+    ``coefficients`` are its rows of model_units or of model_nodes. Its features, scaler and window
+    are those of ``like``. It replaces any model that the folder held.
+    """
+    spark = coefficients.sparkSession
+    is_network = "weights" in coefficients.columns
+    deep_learning = is_network and not coefficients.where("layer_no > 0").isEmpty()
+    features = [
+        {"feature_pos": position, "feature": feature, "scale_mul": mul, "scale_add": add}
+        for position, (feature, mul, add) in enumerate(like.scaler_terms)
+    ]
+    config = vars(like) | {"deep_learning": deep_learning}
+    tables = {
+        "model_units" if is_network else "model_nodes": coefficients,
+        "model_features": model_table(spark, "model_features", name, features),
+        "model_configs": model_table(spark, "model_configs", name, [config]),
+    }
+    for table, rows in tables.items():
+        StoredTable(spark, f"{folder}/{table}").replace(rows)
+    return load_model(spark, folder, name)
 
 
 def model_table(spark: SparkSession, table: str, name: str, rows: list[dict]) -> DataFrame:
@@ -70,19 +88,38 @@ def model_table(spark: SparkSession, table: str, name: str, rows: list[dict]) ->
     return small_frame(spark, [{"model_name": name, **row} for row in rows], SCHEMAS[table])
 
 
+def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    if Folder(spark, table_path(folder, table)).exists():
+        return read_table(spark, folder, table)
+    stored = StoredTable(spark, f"{folder}/{table}")
+    return stored.read() if stored.exists() else small_frame(spark, [], SCHEMAS[table])
+
+
 def _collect(
     spark: SparkSession, folder: str, tables: list[str], names: Sequence[str] | None
 ) -> dict[str, dict[str, list[Row]]]:
-    """The rows of some model tables by table and model, read in one job."""
-    rows = stack(read_table(spark, folder, t).withColumn("table", F.lit(t)) for t in tables)
+    """The rows of some model tables by table and model, read in one job of bounded size."""
+    rows = stack(_read(spark, folder, t).withColumn("table", F.lit(t)) for t in tables)
     if names:
         rows = rows.where(F.col("model_name").isin(list(names)))
+    taken = rows.coalesce(1).take(MAX_MODEL_ROWS + 1)
+    n_weights = sum(len(row.weights) for row in taken if row.table == "model_units")
+    if len(taken) > MAX_MODEL_ROWS or n_weights > MAX_MODEL_WEIGHTS:
+        raise ValueError("the model is too large to load from tables; supply it as a file")
     found: dict[str, dict[str, list[Row]]] = {table: {} for table in tables}
-    for row in model_rows(rows):
+    for row in taken:
         found[row.table].setdefault(row.model_name, []).append(row)
     return found
 
 
+def _chosen(names: Sequence[str] | None, known: Collection[str], folder: str) -> Sequence[str]:
+    if unknown := [name for name in names or () if name not in known]:
+        raise ValueError(f"unknown models {unknown} in {folder}")
+    if not known:
+        raise ValueError(f"there are no models in {folder}")
+    return names or sorted(known)
+
+
 def _inputs(name: str, rows: list[Row]) -> ModelInputs:
     ordered = sorted(rows, key=lambda row: row.feature_pos)
     return ModelInputs(

@@ -40,14 +40,18 @@ class ModelInputs:
         """Whether even a day without any record can be complete."""
         return set(self.features) <= set(PROFILE_FEATURES)
 
+    @property
+    def scaler_terms(self) -> list[tuple[str, float, float]]:
+        """Each feature with its scale_mul and scale_add."""
+        return list(zip(self.features, map(float, self.scale_mul), map(float, self.scale_add)))
+
     def unscaled(self, column: Callable[[str], Column] = F.col) -> Column:
         """A day's features as an array; ``column`` finds a feature by its name."""
         return F.array(*map(column, self.features)).cast("array<double>")
 
     def scaled(self, column: Callable[[str], Column] = F.col) -> Column:
         """A day's scaled features as an array."""
-        terms = zip(self.features, self.scale_mul, self.scale_add)
-        return F.array(*(column(name) * float(mul) + float(add) for name, mul, add in terms))
+        return F.array(*(column(name) * mul + add for name, mul, add in self.scaler_terms))
 
     def is_complete(self, column: Callable[[str], Column] = F.col) -> Column:
         """Whether a day has every feature. Nulls in other columns don't matter."""

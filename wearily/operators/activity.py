@@ -9,6 +9,7 @@ from wearily.catalog import ACTIVITY_FEEDS, CALENDAR_METRIC, METRICS, Feature, b
 from wearily.functions.columns import lookup, named
 from wearily.functions.parsing import is_bad_number, read_number, read_time
 from wearily.operators.frames import with_computed
+from wearily.operators.ledger import not_in_ledger
 from wearily.operators.resample import COUNTING_RULES, sample_state
 
 # The state column that is true on days with a dated sample of the calendar's metric.
@@ -53,6 +54,7 @@ def distinct_samples(
     metrics: Sequence[str] = METRICS,
     key: Sequence[str] = ("userid",),
     with_time: bool = False,
+    ledger: DataFrame | None = None,
 ) -> DataFrame:
     """The key, day, sample_id, metric, value and, if asked for, ts of each dated sample, once.
 
@@ -60,19 +62,29 @@ def distinct_samples(
     however hot the key. Ids that arrive together lie close together, so an ordinary day crosses
     the shuffle as one row and stays in one task for the aggregation that follows.
 
-    A stream instead remembers every id that it has seen, as a copy may come at any later time.
+    Samples that a ``ledger`` lists were counted by an earlier load and are dropped too.
     """
     fields = ["sample_id", "metric", "value", *(["ts"] if with_time else [])]
-    dated = dated_samples(samples, metrics)
-    if dated.isStreaming:
-        return dated.select(*key, "day", *fields).dropDuplicates(["sample_id"])
-    blocks = dated.groupBy(*key, "day", F.shiftright("sample_id", ID_BLOCK_BITS))
-    sets = blocks.agg(F.collect_set(F.struct(*fields)).alias("samples"))
-    return sets.select(*key, "day", F.inline_outer("samples"))
+    block = F.shiftright("sample_id", ID_BLOCK_BITS)
+    distinct = (
+        dated_samples(samples, metrics)
+        .groupBy(*key, "day", block)
+        .agg(F.collect_set(F.struct(*fields)).alias("samples"))
+        .select(*key, "day", F.inline_outer("samples"))
+    )
+    return distinct if ledger is None else not_in_ledger(distinct, ledger)
+
+
+def counted_metrics(features: Sequence[Feature]) -> list[str]:
+    """The metrics whose features would change if a sample were counted twice."""
+    return list(dict.fromkeys(f.source for f in features if f.rule in COUNTING_RULES))
 
 
 def activity_states(
-    samples: DataFrame, features: Sequence[Feature], key: Sequence[str] = ("userid",)
+    samples: DataFrame,
+    features: Sequence[Feature],
+    key: Sequence[str] = ("userid",),
+    ledger: DataFrame | None = None,
 ) -> list[DataFrame]:
     """Uncombined day states for the activity features among ``features``, and for the calendar.
 
@@ -85,7 +97,7 @@ def activity_states(
             rules[series] = [feature.rule for feature in members]
         elif members[0].source in METRICS:
             raise ValueError(f"landed samples have one value each, so there is no series {series}")
-    counted = [metric for metric in rules if COUNTING_RULES.intersection(rules[metric])]
+    counted = counted_metrics(features)
     others = [metric for metric in rules if metric not in counted]
 
     def states(rows: DataFrame, metrics: list[str]) -> DataFrame:
@@ -96,5 +108,7 @@ def activity_states(
             columns |= sample_state(name, rules[name], value, ts, sample_id)
         return rows.select(*key, "day", *named(columns))
 
-    frames = [states(distinct_samples(samples, counted, key), counted)] if counted else []
-    return frames + ([states(dated_samples(samples, others), others)] if others else [])
+    frames = [states(dated_samples(samples, others), others)] if others else []
+    if counted:
+        frames.append(states(distinct_samples(samples, counted, key, ledger=ledger), counted))
+    return frames

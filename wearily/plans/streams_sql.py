@@ -1,4 +1,4 @@
-"""The final results of ``wearily.plans.streams`` in DuckDB SQL, over views named like the tables."""
+"""The results of ``wearily.plans.streams`` in DuckDB SQL, over views named like the tables."""
 
 from wearily.plans.feeds_sql import WITH_FEEDS
 from wearily.plans.messages_sql import WITH_MESSAGES

@@ -1,6 +1,7 @@
 """Queries that fit, evaluate and calibrate scalers and models.
 
-What they fit is stored under ``output`` in the layout of the model tables, ready to be deployed.
+What they fit is stored under ``output`` in the layout of the model tables. After training, that
+folder holds a whole model, which the scoring jobs can load by its name.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +12,9 @@ from wearily.learning.examples import FAS_MAX, FAS_MIN, labelled_vectors, valid_
 from wearily.learning.linear import fit_huber, fit_ridge
 from wearily.learning.neural import fit_network
 from wearily.learning.trees import fit_forest
-from wearily.models.forest import TreeEnsemble
 from wearily.models.network import DenseNetwork
-from wearily.models.registry import load_inputs, load_model, load_models, model_rows, model_table
-from wearily.models.spec import Model, Predictor
+from wearily.models.registry import load_inputs, load_model, load_models, model_table, save_model
+from wearily.models.spec import Model
 from wearily.operators.frames import small_frame
 from wearily.operators.windows import model_days
 from wearily.plans.inputs import read_history
@@ -75,7 +75,7 @@ def train_linear_model(
     model, examples = _examples(spark, data_dir, inputs_of)
     rows = []
     if fit := fit_ridge(examples, model.width):
-        _save_network(spark, fit.network, "trained_linear", output_folder(spark, output))
+        _save_network(spark, model, "trained_linear", fit.network, output_folder(spark, output))
         rows = [
             {"input_pos": position, "weight": weight, "n_examples": fit.n_examples}
             for position, weight in enumerate([fit.intercept, *fit.weights], start=-1)
@@ -94,10 +94,10 @@ def train_robust_linear_model(
     examples, folder = checkpointed(examples), output_folder(spark, output)
     predicted = F.lit(None).cast("double")
     if fit := fit_huber(examples, model.width):
-        network = _save_network(spark, fit.network, "trained_robust_linear", folder)
+        saved = _save_network(spark, model, "trained_robust_linear", fit.network, folder)
         report = small_frame(spark, [vars(fit)], "converged boolean, passes int, n_examples bigint")
         save_table(report, f"{folder}/report")
-        predicted = network.predict(F.col("vector"))
+        predicted = saved.predictor.predict(F.col("vector"))
     return examples.select("survey_id", "label", predicted.alias("predicted"))
 
 
@@ -113,7 +113,7 @@ def train_neural_model(
     model, examples = _examples(spark, data_dir, inputs_of)
     examples = checkpointed(_with_split(examples, test_from))
     fitted = fit_network(examples.where(F.col("split") == "train"), model.width)
-    saved = _save_network(spark, fitted, "trained_neural", output_folder(spark, output))
+    saved = _save_network(spark, model, "trained_neural", fitted, output_folder(spark, output))
     return _predictions(examples, saved)
 
 
@@ -126,11 +126,11 @@ def train_tree_model(
     output: str | None = None,
 ) -> DataFrame:
     """Each example's prediction by a new forest fitted on the answers before ``test_from``."""
-    _, examples = _examples(spark, data_dir, inputs_of)
+    model, examples = _examples(spark, data_dir, inputs_of)
     examples = checkpointed(_with_split(examples, test_from))
     nodes = fit_forest(examples.where(F.col("split") == "train"), "trained_forest")
-    saved = save_table(nodes, f"{output_folder(spark, output)}/model_nodes")
-    return _predictions(examples, TreeEnsemble.from_nodes(model_rows(saved)))
+    saved = save_model(model, "trained_forest", nodes, output_folder(spark, output))
+    return _predictions(examples, saved)
 
 
 def cluster_wearers(
@@ -156,13 +156,12 @@ def _with_split(examples: DataFrame, test_from: str) -> DataFrame:
 
 
 def _save_network(
-    spark: SparkSession, network: DenseNetwork, name: str, folder: str
-) -> DenseNetwork:
-    units = model_table(spark, "model_units", name, network.units())
-    return DenseNetwork.from_units(model_rows(save_table(units, f"{folder}/model_units")))
+    spark: SparkSession, like: Model, name: str, network: DenseNetwork, folder: str
+) -> Model:
+    return save_model(like, name, model_table(spark, "model_units", name, network.units()), folder)
 
 
-def _predictions(examples: DataFrame, predictor: Predictor) -> DataFrame:
-    output = predictor.predict(F.col("vector"))
+def _predictions(examples: DataFrame, model: Model) -> DataFrame:
+    output = model.predictor.predict(F.col("vector"))
     on_scale = F.least(F.greatest(output, F.lit(FAS_MIN)), F.lit(FAS_MAX))
     return examples.select("survey_id", "label", "split", on_scale.alias("predicted"))

@@ -8,6 +8,12 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The feeds compress so well that few bytes can be much work. These two only matter for inputs
+    # too small to keep all cores busy otherwise.
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # One scoring job generates more classes than Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

@@ -66,12 +66,16 @@ class StoredTable:
         commit = self._latest_commit()
         return commit is not None and commit["loads"].get(load.source, -1) >= load.number
 
-    def read(self) -> DataFrame:
-        """The latest committed rows."""
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The latest committed rows; with ``near``, only the parts in which its rows would fall."""
         commit = self._latest_commit()
         if commit is None:
             raise FileNotFoundError(f"no table has been committed at {self._folder.path}")
-        return self._read_parts(StructType.fromJson(commit["schema"]), commit["parts"].items())
+        parts = commit["parts"]
+        if near is not None:
+            wanted = {f"part={name}" for (name,) in near.select(self._part).distinct().collect()}
+            parts = {part: version for part, version in parts.items() if part in wanted}
+        return self._read_parts(StructType.fromJson(commit["schema"]), parts.items())
 
     def replace(self, rows: DataFrame) -> "StoredTable":
         """Make ``rows`` the table's whole content."""

@@ -12,18 +12,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from wearily.catalog import DEFAULT_OPTIONS, HEART, RATE_RULES, SLEEP, FeatureOptions
+from wearily.catalog import DEFAULT_OPTIONS, HEART, METRICS, RATE_RULES, SLEEP, FeatureOptions
 from wearily.jobs.incremental import Scoreboard
 from wearily.models.spec import Model
 from wearily.operators import contacts, deliveries
-from wearily.operators.activity import activity_states, distinct_samples
+from wearily.operators.activity import activity_states, counted_metrics, distinct_samples
 from wearily.operators.frames import stack
 from wearily.operators.heart import FIRST_ENTRY, heart_states
 from wearily.operators.payload_days import judge_messages, score_messages
 from wearily.operators.resample import combine_states, series_states, value_columns
 from wearily.operators.sleep import FIRST_LOG, sleep_states
 from wearily.sources.stored import Load, StoredTable, by_wearer, by_week
-from wearily.streaming.runner import discard, for_each_batch, keep_state_on_disk
+from wearily.streaming.runner import for_each_batch, for_each_sample_batch
 
 
 class LiveTable(ABC):
@@ -46,11 +46,7 @@ class LiveTable(ABC):
         return batch
 
     def _merge(self, batch: DataFrame, batch_no: int) -> None:
-        load = Load("stream", batch_no)
-        if self._table.contains(load):
-            discard(batch)
-        else:
-            self._table.merge(self._changes(batch), self._combine, load)
+        self._table.merge(self._changes(batch), self._combine, Load("stream", batch_no))
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return for_each_batch(stream, self._folder, self._merge)
@@ -126,10 +122,13 @@ class DailyActivity(LiveTable):
         super().__init__(spark, folder, by_week("day"))
 
     def follow(self, samples: DataFrame) -> DataStreamWriter:
-        """Merge a stream of activity samples. The stream's only state is the ids it has seen."""
-        keep_state_on_disk(samples.sparkSession)
-        distinct = distinct_samples(samples, with_time=True)
-        return self._writer(series_states(distinct, self._KEY, self._RULES))
+        """Merge a stream of activity samples into the table."""
+
+        def merge_new(batch: DataFrame, ledger: DataFrame | None, batch_no: int) -> None:
+            new = distinct_samples(batch, with_time=True, ledger=ledger)
+            self._merge(series_states(new, self._KEY, self._RULES), batch_no)
+
+        return for_each_sample_batch(samples, METRICS, self._folder, merge_new)
 
     def read(self) -> DataFrame:
         """Per userid, metric and day: n_values and their max, min, mean and first."""
@@ -205,13 +204,11 @@ def follow_samples(
     """
     if others := [f.name for f in scoreboard.features if f.source in (HEART, SLEEP)]:
         raise ValueError(f"features {others} can't be made from activity samples")
-    keep_state_on_disk(samples.sparkSession)
-    stream = stack([*activity_states(samples, scoreboard.features), samples.select("userid")])
 
-    def rescore(batch: DataFrame, batch_no: int) -> None:
-        load = Load("stream", batch_no)
-        if scoreboard.has_days_of(load):
-            discard(batch)
-        scoreboard.add_states(batch, profiles, load)
+    def rescore(batch: DataFrame, ledger: DataFrame | None, batch_no: int) -> None:
+        frames = activity_states(batch, scoreboard.features, ledger=ledger)
+        states = [combine_states(frame, ["userid"]) for frame in frames]
+        wearers = batch.select("userid").distinct()
+        scoreboard.add_states(stack([*states, wearers]), profiles, Load("stream", batch_no))
 
-    return for_each_batch(stream, folder, rescore)
+    return for_each_sample_batch(samples, counted_metrics(scoreboard.features), folder, rescore)

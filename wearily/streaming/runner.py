@@ -5,17 +5,14 @@ for good, or ``drain`` to work off what is there. Started again with the same fo
 from its saved position.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-_STATE_STORE = "spark.sql.streaming.stateStore"
-_STATE_ON_DISK = {
-    "providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "rocksdb.changelogCheckpointing.enabled": "true",
-    "rocksdb.trackTotalNumberOfRows": "false",
-}
+from wearily.operators.activity import dated_samples
+from wearily.operators.ledger import combine_entries, ledger_entries
+from wearily.sources.stored import StoredTable, by_week
 
 
 def resumable(stream: DataFrame, folder: str) -> DataStreamWriter:
@@ -30,6 +27,27 @@ def for_each_batch(
     return resumable(stream, folder).foreachBatch(handle)
 
 
+def for_each_sample_batch(
+    samples: DataFrame,
+    metrics: Sequence[str],
+    folder: str,
+    handle: Callable[[DataFrame, DataFrame | None, int], None],
+) -> DataStreamWriter:
+    """Call ``handle`` with each batch of activity samples, the ledger and the batch's number.
+
+    The ledger lists the earlier batches' samples of ``metrics``. A batch enters it only after it
+    has been handled, so a batch that comes again is either still new or already applied.
+    """
+    ledger = StoredTable(samples.sparkSession, f"{folder}/ledger", by_week("week"))
+
+    def handle_and_remember(batch: DataFrame, batch_no: int) -> None:
+        entries = ledger_entries(dated_samples(batch, metrics))
+        handle(batch, ledger.read(near=entries) if ledger.exists() else None, batch_no)
+        ledger.merge(entries, combine_entries)
+
+    return for_each_batch(samples.drop("received_at"), folder, handle_and_remember)
+
+
 def delivery_name(batch: DataFrame, batch_no: int) -> str:
     """A name for the batch being handled that outlasts restarts and that no other stream uses."""
     stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
@@ -39,15 +57,3 @@ def delivery_name(batch: DataFrame, batch_no: int) -> str:
 def drain(writer: DataStreamWriter) -> None:
     """Process everything that is available now, then stop."""
     writer.trigger(availableNow=True).start().awaitTermination()
-
-
-def keep_state_on_disk(spark: SparkSession) -> None:
-    """Hold the state of streams in RocksDB, not on the heap, unless the session has chosen."""
-    for name, value in _STATE_ON_DISK.items():
-        if spark.conf.get(f"{_STATE_STORE}.{name}", None) is None:
-            spark.conf.set(f"{_STATE_STORE}.{name}", value)
-
-
-def discard(batch: DataFrame) -> None:
-    """Read a repeated batch to no effect; a stream commits its state only as a batch is read."""
-    batch.write.format("noop").mode("append").save()
