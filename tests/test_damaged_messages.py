@@ -119,7 +119,7 @@ def test_multi_value_features(damaged):
 def test_sleep_level_leaves(damaged):
     expected = [key | row for key, p in ACCEPTED for row in brute_force.level_leaves(p)]
     assert len({row["kind"] for row in expected}) >= 4
-    assert_same_rows(json_paths.sleep_level_leaves(accepted_payloads(damaged), KEY), expected)
+    assert_same_rows(json_paths.sleep_level_leaves(damaged, KEY), expected)
 
 
 def test_field_census(damaged):

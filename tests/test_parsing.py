@@ -68,6 +68,13 @@ def test_any_json_like_text(spark, texts):
     assert found == [brute_force.parse(text) is not brute_force.MALFORMED for text in texts]
 
 
+def test_half_characters_become_question_marks(spark):
+    high, low = chr(0xD83D), chr(0xDE34)
+    text = json.dumps(f"{chr(92)}ud800 {high}{low} {high}\n{chr(92)}{low}{high}{high}{low} ü")
+    (found,) = apply(spark, lambda t: json_text.parse_document(t).cast("array<string>")[0], [text])
+    assert found == json.loads(text).encode(errors="replace").decode()
+
+
 def test_clocks(spark):
     clocks = ["00:00:00", "23:59:59", "24:00:00", "7:00:00", "07:00", "07:00:00.000", None]
     assert apply(spark, parsing.read_clock, clocks) == [0, 86399, None, None, None, None, None]

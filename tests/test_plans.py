@@ -71,7 +71,7 @@ def test_no_cross_join_forced_broadcast_or_global_window(as_on_a_cluster, data_d
 )
 def test_messages_are_parsed_and_typed_once_without_a_shuffle(spark, data_dir, query):
     plan = plan_of(query(spark, data_dir))
-    assert len(re.findall(r"parseJson\(concat\(\[, body", plan)) == 1
+    assert len(re.findall(r"parseJson\([^#]*body#", plan)) == 1
     assert plan.count("transform_values(") == 1
     assert plan.count("ArrowEvalPython") <= 1
     assert "hashpartitioning" not in plan

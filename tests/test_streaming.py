@@ -64,7 +64,10 @@ def test_order_batches_and_restarts_do_not_matter(spark, tmp_path, query):
     def deliver(number):
         for name in streamed:
             os.makedirs(table_path(data, name), exist_ok=True)
-            pq.write_table(thirds[name][number], f"{table_path(data, name)}/{number}.parquet")
+            path = f"{table_path(data, name)}/{number}.parquet"
+            pq.write_table(thirds[name][number], path)
+            written = (START - timedelta(days=30 * number)).timestamp()
+            os.utime(path, (written, written))
 
     deliver(0)
     query(spark, str(data), output=output)

@@ -9,6 +9,11 @@ _SPACE = r"[ \t\r\n]*+"
 # Characters that JSON allows unescaped in strings but that some line readers split on.
 _UNICODE_LINE_BREAKS = ("\N{NEXT LINE}", "\N{LINE SEPARATOR}", "\N{PARAGRAPH SEPARATOR}")
 
+_SURROGATE = r"u[dD][89a-fA-F]\p{XDigit}{2}"
+_SURROGATE_PAIR = r"u[dD][89abAB]\p{XDigit}{2}\\u[dD][c-fC-F]\p{XDigit}{2}"
+# Plain text and sound escapes, then the escape of half a character.
+_UP_TO_LONE_SURROGATE = rf"\G((?:[^\\]++|\\{_SURROGATE_PAIR}|\\(?!{_SURROGATE}).)*+)\\{_SURROGATE}"
+
 
 def allow_repeated_keys(spark: SparkSession) -> None:
     """Let the last of an object's repeated keys count. By default Spark rejects the document."""
@@ -23,7 +28,7 @@ def parse_document(text: Column) -> Column:
     stands between them.
     """
     seal = F.xxhash64(text).cast("string")
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+    sealed = F.try_parse_json(F.concat(F.lit("["), _mended(text), F.lit(","), seal, F.lit("]")))
     return F.when(
         F.is_valid_utf8(text),
         bind(sealed, lambda pair: F.when(F.try_variant_get(pair, "$[1]", "string") == seal, pair)),
@@ -35,6 +40,11 @@ def document_value(document: Column, data_type: str, path: str = "") -> Column:
     return F.try_variant_get(document, f"$[0]{path}", data_type)
 
 
+def element_texts(array_text: Column) -> Column:
+    """The text of each element of a well-formed JSON array, with keys in the order sent."""
+    return F.from_json(_mended(array_text), "array<string>")
+
+
 def is_blank(text: Column) -> Column:
     """Whether ``text`` is null or holds nothing but JSON white space."""
     return text.isNull() | text.rlike(rf"^{_SPACE}\z")
@@ -66,3 +76,13 @@ def on_one_line(text: Column) -> Column:
     for character in _UNICODE_LINE_BREAKS:
         line = F.replace(line, F.lit(character), F.lit(f"\\u{ord(character):04x}"))
     return line
+
+
+def _mended(text: Column) -> Column:
+    """Text with ``?`` for each half character, as UTF-8 would have it.
+
+    Left to the parser, two keys that differ only in such halves become equal too late to be merged,
+    and reading their object fails the task.
+    """
+    mended = F.regexp_replace(text, _UP_TO_LONE_SURROGATE, "$1?")
+    return F.when(text.contains("\\u"), mended).otherwise(text)

@@ -15,7 +15,7 @@ from wearily.operators.payload_days import payload_daily_features
 from wearily.operators.profiles import current_profiles
 from wearily.operators.resample import combine_states, series_states, value_columns
 from wearily.operators.scoring import current_scores
-from wearily.sources.stored import Load, StoredTable, by_wearer, by_week
+from wearily.sources.stored import Load, StoredTable, by_week
 from wearily.sources.tables import Feeds
 
 
@@ -98,7 +98,7 @@ class Scoreboard:
         self._model = model
         self._options = options
         self._days = StoredTable(spark, f"{folder}/days", by_week("day"))
-        self._scores = StoredTable(spark, f"{folder}/scores", by_wearer())
+        self._scores = StoredTable(spark, f"{folder}/scores")
 
     def add(self, new: Feeds, profiles: DataFrame, load_no: int) -> None:
         """Apply a load of records. ``profiles`` holds all profile versions so far.

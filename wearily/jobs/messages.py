@@ -1,4 +1,4 @@
-"""Batch jobs on a table of messages. Each parses every body once."""
+"""Batch jobs on a table of messages. Each reads the table once."""
 
 from collections.abc import Sequence
 
@@ -19,7 +19,7 @@ from wearily.statuses import ACCEPTED
 def set_aside(rows: DataFrame, path: str) -> DataFrame:
     """Add the messages that have a ``reason`` to a quarantine table, each once, and return it."""
     table = StoredTable(rows.sparkSession, path, by_week("received_at"))
-    rejected = quarantine_rows(rows, ["message_id", "received_at"])
+    rejected = quarantine_rows(rows)
     return table.merge(rejected, lambda found: found.dropDuplicates(["message_id"])).read()
 
 
@@ -50,14 +50,14 @@ def score_to_tables(
 ) -> DataFrame:
     """Store and return one result per model and payload, in ``output/scores``.
 
-    Bodies that are no JSON array are added to ``output/quarantine``. ``with_replies`` also stores
-    one reply per model and answered message in ``output/replies``. A rerun replaces the scores and
-    the replies.
+    Bodies that are no JSON array go to ``output/quarantine``. ``with_replies`` also stores one
+    reply per model and answered message in ``output/replies``. A rerun replaces these tables.
     """
     key = ["model_name", "message_id"]
     with cached(score_messages(messages, models, options)) as outcomes:
         scores = save_table(payload_results(outcomes, key), f"{output}/scores")
-        set_aside(outcomes, f"{output}/quarantine")
+        once = outcomes.where(F.col("model_name") == models[0].name)
+        save_table(quarantine_rows(once), f"{output}/quarantine")
         if with_replies:
             save_table(encode_replies(outcomes, key), f"{output}/replies")
     return scores

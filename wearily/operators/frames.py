@@ -41,9 +41,9 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
-def small_frame(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
+def small_frame(spark: SparkSession, rows: list[dict], schema: str | StructType) -> DataFrame:
     """A few rows, such as fitted coefficients, as one partition that needs no Python worker."""
-    columns = StructType.fromDDL(schema)
+    columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     table = pa.Table.from_pylist(rows, to_arrow_schema(columns))
     return spark.createDataFrame(table, columns).coalesce(1)
 

@@ -6,13 +6,18 @@ the rows before it and does the counting after it.
 
 import json
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
+from wearily.catalog import SLEEP
 from wearily.functions.json_text import allow_repeated_keys, opens_array, parse_document
 from wearily.operators.frames import spread
+from wearily.operators.validation import accepted_payloads
 
 _KINDS = {
     dict: "object",
@@ -28,16 +33,21 @@ _LEAVES = """array<struct<path: string, kind: string, number_value: double, text
 _FIELD_COUNTS = "array<struct<path: string, kind: string, n_values: bigint, n_payloads: bigint>>"
 
 
-def sleep_level_leaves(payloads: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row per leaf under the ``levels`` of each dated main sleep of decoded payloads.
+def sleep_level_leaves(messages: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per leaf under the ``levels`` of each dated main sleep of the accepted payloads.
 
     A leaf is any value that is no object, so lists stay whole. Rows hold key, log_pos, day, the
-    dotted path, the leaf's kind and its value in the column for that kind.
+    dotted path, the leaf's kind and its value in the column for that kind. The logs are taken from
+    the payload's text, as decoding doesn't keep the order of keys.
     """
-    logs = payloads.select(*key, F.posexplode_outer("sleep").alias("log_pos", "log"))
-    main = logs.where(F.col("log.is_main") & F.col("log.day").isNotNull())
-    leaves = F.udf(_level_leaves, _LEAVES, useArrow=True)(F.to_json(F.col("log.fields")["levels"]))
-    return main.select(*key, "log_pos", "log.day", F.inline(leaves))
+    texts = F.from_json("payload_text", f"{SLEEP} array<string>")[SLEEP]
+    pairs = F.arrays_zip(F.col("sleep").alias("log"), texts.alias("text"))
+    logs = accepted_payloads(messages, with_text=True).select(
+        *key, F.posexplode(pairs).alias("log_pos", "pair")
+    )
+    main = logs.where(F.col("pair.log.is_main") & F.col("pair.log.day").isNotNull())
+    leaves = _for_each_text(_level_leaves, _LEAVES, F.col("pair.text"))
+    return main.select(*key, "log_pos", "pair.log.day", F.inline(leaves))
 
 
 def field_census(messages: DataFrame) -> DataFrame:
@@ -48,7 +58,7 @@ def field_census(messages: DataFrame) -> DataFrame:
     allow_repeated_keys(messages.sparkSession)
     body = F.col("body")
     array = F.when(opens_array(body) & parse_document(body).isNotNull(), body)
-    counts = F.udf(_count_fields, _FIELD_COUNTS, useArrow=True)(array)
+    counts = _for_each_text(_count_fields, _FIELD_COUNTS, array)
     fields = spread(messages).select("received_at", F.inline(counts))
     return fields.groupBy("path", "kind").agg(
         F.sum("n_values").alias("n_values"),
@@ -58,8 +68,18 @@ def field_census(messages: DataFrame) -> DataFrame:
     )
 
 
-def _level_leaves(levels_json: str | None) -> list[tuple]:
-    levels = json.loads(levels_json or "null")
+def _for_each_text(walk: Callable[[str], list[tuple]], schema: str, texts: Column) -> Column:
+    result_type = DataType.fromDDL(schema)
+    arrow_type = to_arrow_type(result_type)
+
+    def walk_batch(batch: pa.Array) -> pa.Array:
+        return pa.array([walk(text.as_py()) for text in batch], arrow_type)
+
+    return F.arrow_udf(walk_batch, result_type)(texts)
+
+
+def _level_leaves(log_json: str) -> list[tuple]:
+    levels = json.loads(log_json).get("levels")
     pending = [("levels", levels)] if isinstance(levels, dict) else []
     leaves = []
     while pending:
@@ -70,7 +90,7 @@ def _level_leaves(levels_json: str | None) -> list[tuple]:
         elif kind == "array":
             leaves.append((path, kind, None, None, len(value), json.dumps(value)))
         elif kind == "number":
-            leaves.append((path, kind, float(value), None, None, None))
+            leaves.append((path, kind, float(str(value)), None, None, None))
         else:
             text = json.dumps(value) if kind == "boolean" else value
             leaves.append((path, kind, None, text, None, None))

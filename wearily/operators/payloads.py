@@ -1,7 +1,7 @@
 """Splitting messages into payloads and decoding their nested feeds.
 
 A message is a row with a ``body``, which should be a JSON array of payloads; its other columns
-identify it and are carried along. Nothing here shuffles, and each body is parsed once. Large
+identify it and are carried along. Everything here works within a message's row. Large
 expressions are cached, since building one takes hundreds of calls into the JVM.
 """
 
@@ -17,6 +17,7 @@ from wearily.functions.columns import named, record
 from wearily.functions.json_text import (
     allow_repeated_keys,
     document_value,
+    element_texts,
     is_blank,
     is_present,
     is_string_or_integer,
@@ -52,23 +53,23 @@ def split_messages(messages: DataFrame, with_text: bool = False) -> DataFrame:
 
     A message without elements keeps one row with a null user_pos, so that no later step has to
     parse the bodies again to find it. If it is no JSON array, that row has a ``reason`` and still
-    holds the body. ``with_text`` adds each element's text as ``payload_text``.
+    holds the body. ``with_text`` adds each element's text as ``payload_text``, for a second parse.
     """
     allow_repeated_keys(messages.sparkSession)
     body, document = F.col("body"), F.col("document")
     parsed = spread(messages).withColumn("document", parse_document(body))
     elements = document_value(document, f"array<{PAYLOAD_SCHEMA}>")
     if with_text:
-        texts = F.when(document.isNotNull(), F.from_json(body, "array<string>"))
-        parsed = parsed.withColumn("texts", texts)
-        elements = F.zip_with(elements, "texts", lambda fields, text: record(a=fields, b=text))
+        texts = F.when(document.isNotNull(), element_texts(body))
+        parsed = parsed.withColumn("text", texts)
+        elements = F.arrays_zip(elements.alias("value"), "text")
     reason = _no_reply_reason(body, document)
     judged = parsed.withColumns({"reason": reason, "body": F.when(reason.isNotNull(), body)})
     rows = judged.select("*", F.posexplode_outer(elements).alias("user_pos", "payload"))
     if with_text:
-        text = F.coalesce("payload.b", F.lit("null"))
-        rows = rows.withColumns({"payload_text": text, "payload": F.col("payload.a")})
-    return rows.drop("document", "texts")
+        text = F.coalesce("payload.text", F.lit("null"))
+        rows = rows.withColumns({"payload_text": text, "payload": F.col("payload.value")})
+    return rows.drop("document", "text")
 
 
 def only_payloads(rows: DataFrame) -> DataFrame:
@@ -134,10 +135,8 @@ def payload_table(
 
 
 def _no_reply_reason(body: Column, document: Column) -> Column:
-    return (
-        F.when(document.isNull(), F.when(is_blank(body), "empty").otherwise("malformed"))
-        .when(~opens_array(body), "not_array")
-    )
+    fault = F.when(is_blank(body), "empty").otherwise("malformed")
+    return F.when(document.isNull(), fault).when(~opens_array(body), "not_array")
 
 
 @cache

@@ -21,10 +21,11 @@ def payload_results(outcomes: DataFrame, key: Sequence[str]) -> DataFrame:
     return only_payloads(outcomes).select(*key, *RESULT_COLUMNS)
 
 
-def quarantine_rows(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
-    """Of the rows that have a ``reason``: their identity, that reason, n_bytes and the body."""
+def quarantine_rows(rows: DataFrame) -> DataFrame:
+    """The messages that have a ``reason`` for getting no reply, with their size in bytes."""
     n_bytes = F.coalesce(F.octet_length("body"), F.lit(0)).cast("long").alias("n_bytes")
-    return rows.where(F.col("reason").isNotNull()).select(*identity, "reason", n_bytes, "body")
+    unanswerable = rows.where(F.col("reason").isNotNull())
+    return unanswerable.select("message_id", "received_at", "reason", n_bytes, "body")
 
 
 def with_reply_fields(outcomes: DataFrame) -> DataFrame:

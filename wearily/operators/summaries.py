@@ -11,6 +11,7 @@ from wearily.functions.dates import week_start
 from wearily.functions.profile import age_band
 from wearily.models.spec import ModelInputs
 from wearily.operators.medians import exact_medians, sliced_histogram
+from wearily.sources.folders import checkpointed
 
 
 def feature_values(days: DataFrame) -> DataFrame:
@@ -66,7 +67,9 @@ def cohort_summary(scores: DataFrame, profiles: DataFrame) -> DataFrame:
         "fas",
     )
     levels = [[*columns, "fas"] for size in range(3) for columns in combinations(cohort, size)]
-    counts = wearers.groupingSets(levels, *cohort, "fas").count().fillna("all", cohort)
+    # Scores become shuffle keys, and a recomputed score may differ in its last digit.
+    settled = checkpointed(wearers)
+    counts = settled.groupingSets(levels, *cohort, "fas").count().fillna("all", cohort)
     histogram = sliced_histogram(counts, cohort, "fas")
     n_scored = F.sum(F.when(F.col("fas").isNotNull(), F.col("count")).otherwise(0))
     totals = histogram.groupBy(*cohort).agg(

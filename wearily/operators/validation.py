@@ -19,9 +19,9 @@ def validate_messages(messages: DataFrame, with_text: bool = False) -> DataFrame
     return with_computed(decode_messages(messages, with_text), verdict=payload_verdict())
 
 
-def accepted_payloads(messages: DataFrame) -> DataFrame:
+def accepted_payloads(messages: DataFrame, with_text: bool = False) -> DataFrame:
     """The decoded payloads that are accepted."""
-    return only_payloads(validate_messages(messages)).where(F.col("verdict") == ACCEPTED)
+    return only_payloads(validate_messages(messages, with_text)).where(F.col("verdict") == ACCEPTED)
 
 
 def decoded_feeds() -> dict[str, Column]:

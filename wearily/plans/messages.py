@@ -61,7 +61,7 @@ def expand_value_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_sleep_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whatever is nested under the levels of accepted main sleeps, as dotted paths and values."""
-    return json_paths.sleep_level_leaves(accepted_payloads(_messages(spark, data_dir)), PAYLOAD_KEY)
+    return json_paths.sleep_level_leaves(_messages(spark, data_dir), PAYLOAD_KEY)
 
 
 def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:

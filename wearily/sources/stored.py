@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wearily.functions.dates import week_start
+from wearily.operators.frames import small_frame
 from wearily.sources.folders import Folder
 
-WEARER_BUCKETS = 8
 # A reader may still be on one of this many latest versions while the writer moves on.
 READABLE_VERSIONS = 4
 
@@ -37,11 +37,6 @@ def by_week(time_column: str) -> Column:
     return week_start(F.col(time_column))
 
 
-def by_wearer() -> Column:
-    """A layout for tables that are keyed by userid alone."""
-    return F.pmod(F.hash("userid"), F.lit(WEARER_BUCKETS))
-
-
 class StoredTable:
     """A table that is replaced or merged into as a whole or not at all.
 
@@ -111,7 +106,7 @@ class StoredTable:
     def _read_parts(self, schema: StructType, parts: Iterable[tuple[str, str]]) -> DataFrame:
         folders = [self._folder.child(f"{version}/{part}") for part, version in parts]
         if not folders:
-            return self._spark.createDataFrame([], schema).limit(0)
+            return small_frame(self._spark, [], schema)
         return self._spark.read.schema(schema).parquet(*folders)
 
     def _write(self, rows: DataFrame) -> tuple[str, dict[str, str]]:
@@ -174,7 +169,7 @@ def append_once(rows: DataFrame, path: str, delivery: str) -> DataFrame:
 def read_appended(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """All deliveries of an append-only folder; none if it doesn't exist yet."""
     if not Folder(spark, path).exists():
-        return spark.createDataFrame([], schema).limit(0)
+        return small_frame(spark, [], schema)
     return spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
 
 

@@ -5,6 +5,7 @@ from dataclasses import dataclass, fields
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 _STAGE = "struct<episodes: int, minutes: int>"
 
@@ -51,15 +52,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def stream_files(
+    spark: SparkSession, schema: str, files_per_batch: int | None = None
+) -> DataStreamReader:
+    """A reader that takes every file once, even one that is moved in long after it was written."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """A table as a stream of its present and future files."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A stream's path must be a folder unless it is a pattern; this one also matches a lone file.
-    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
+    pattern = table_path(data_dir, f"{{{name}}}")
+    return stream_files(spark, SCHEMAS[name], files_per_batch).parquet(pattern)
 
 
 @dataclass(frozen=True)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wearily.functions.columns import record
 from wearily.sources.folders import Folder
 from wearily.sources.stored import append_once, read_appended
-from wearily.sources.tables import SCHEMAS
+from wearily.sources.tables import SCHEMAS, stream_files
 
 MESSAGE_SCHEMA = SCHEMAS["topic_messages"]
 
@@ -34,9 +34,7 @@ class FolderTopic:
     def subscribe(self, spark: SparkSession, batch_limit: int | None = None) -> DataFrame:
         """The messages as a stream from the earliest on, at most ``batch_limit`` files a batch."""
         Folder(spark, self.path).create()
-        reader = spark.readStream.schema(MESSAGE_SCHEMA)
-        if batch_limit:
-            reader = reader.option("maxFilesPerTrigger", batch_limit)
+        reader = stream_files(spark, MESSAGE_SCHEMA, batch_limit)
         return reader.parquet(self.path, recursiveFileLookup=True)
 
     def publish(self, messages: DataFrame, delivery: str) -> None:

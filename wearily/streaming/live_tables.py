@@ -22,14 +22,14 @@ from wearily.operators.heart import FIRST_ENTRY, heart_states
 from wearily.operators.payload_days import judge_messages, score_messages
 from wearily.operators.resample import combine_states, series_states, value_columns
 from wearily.operators.sleep import FIRST_LOG, sleep_states
-from wearily.sources.stored import Load, StoredTable, by_wearer, by_week
+from wearily.sources.stored import Load, StoredTable, by_week
 from wearily.streaming.runner import for_each_batch, for_each_sample_batch
 
 
 class LiveTable(ABC):
     """A stored table in ``folder/table`` that one stream merges its batches into."""
 
-    def __init__(self, spark: SparkSession, folder: str, layout: Column | None) -> None:
+    def __init__(self, spark: SparkSession, folder: str, layout: Column | None = None) -> None:
         self._folder = folder
         self._table = StoredTable(spark, f"{folder}/table", layout)
 
@@ -63,7 +63,7 @@ class LatestScores(LiveTable):
         options: FeatureOptions = DEFAULT_OPTIONS,
     ) -> None:
         options.features(model.features)
-        super().__init__(spark, folder, by_wearer())
+        super().__init__(spark, folder)
         self._model, self._options = model, options
 
     def follow(self, messages: DataFrame) -> DataStreamWriter:
@@ -94,7 +94,7 @@ class OutcomeCounts(LiveTable):
         options: FeatureOptions = DEFAULT_OPTIONS,
     ) -> None:
         options.features(model.features)
-        super().__init__(spark, folder, None)
+        super().__init__(spark, folder)
         self._model, self._options = model, options
 
     def follow(self, messages: DataFrame) -> DataStreamWriter:
@@ -172,7 +172,7 @@ class Silences(LiveTable):
     ) -> None:
         if patience < timedelta(seconds=1):
             raise ValueError("patience must be at least a second")
-        super().__init__(spark, folder, by_wearer())
+        super().__init__(spark, folder)
         self._patience = patience
         self._silences = StoredTable(spark, f"{folder}/silences")
 

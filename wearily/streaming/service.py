@@ -40,8 +40,7 @@ def scoring_service(
         in_one_precision = scored.withColumn("fas", F.col("fas").cast("double"))
         outcomes = append_once(in_one_precision, f"{folder}/outcomes", delivery)
         replies.publish(reply_messages(outcomes, ["message_id"]), delivery)
-        rejected = quarantine_rows(outcomes, ["message_id", "received_at"])
-        append_once(rejected, f"{folder}/quarantine", delivery)
+        append_once(quarantine_rows(outcomes), f"{folder}/quarantine", delivery)
 
     return for_each_batch(messages, folder, answer)
 
