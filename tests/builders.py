@@ -187,5 +187,8 @@ def damaged_bodies(count, seed=0):
             key = chance.choice(("value", "dateTime", "userid", "sleep", "isMainSleep", "minutes"))
             earlier = json.dumps(chance.choice(ODD_VALUES))
             text = text.replace(f'"{key}":', f'"{key}": {earlier}, "{key}":')
+        if chance.random() < 0.2:
+            letter = chance.choice("value")
+            text = text.replace('"value', '"value'.replace(letter, f"{chr(92)}u{ord(letter):04x}"))
         bodies.append(text)
     return bodies

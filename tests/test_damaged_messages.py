@@ -15,7 +15,6 @@ from wearily.operators.payload_days import judge_messages, payload_daily_feature
 from wearily.operators.payloads import decode_messages, payload_table
 from wearily.operators.quality import payload_issues
 from wearily.operators.replies import payload_results
-from wearily.operators.validation import accepted_payloads
 
 KEY = ["message_id", "user_pos"]
 ROWS = message_rows(damaged_bodies(600))
@@ -113,7 +112,7 @@ def test_activity_series(damaged):
 def test_multi_value_features(damaged):
     expected = [key | row for key, p in ACCEPTED for row in brute_force.multi_value_features(p)]
     assert len({row["value_key"] for row in expected}) == 4
-    assert_same_rows(payload_series.multi_value_features(accepted_payloads(damaged), KEY), expected)
+    assert_same_rows(payload_series.multi_value_features(damaged, KEY), expected)
 
 
 def test_sleep_level_leaves(damaged):

@@ -11,7 +11,6 @@ from wearily.operators import json_paths, payload_series
 from wearily.operators.payload_days import score_messages
 from wearily.operators.payloads import payload_table
 from wearily.operators.replies import encode_replies
-from wearily.operators.validation import accepted_payloads
 
 KEY = ["message_id", "user_pos"]
 EXTREMES = [
@@ -49,7 +48,7 @@ def test_every_message_is_answered_and_its_clean_payload_scored(hostile):
 def test_the_other_message_jobs_finish(hostile, tmp_path):
     assert validate_to_tables(hostile, str(tmp_path)).count() == 2 * len(BODIES)
     assert len(rows_of(payload_table(hostile, ["message_id"]))) == 2 * len(BODIES)
-    assert rows_of(payload_series.multi_value_features(accepted_payloads(hostile), KEY)) == []
+    assert rows_of(payload_series.multi_value_features(hostile, KEY)) == []
     leaves = json_paths.sleep_level_leaves(hostile, KEY).groupBy("user_pos").count()
     assert dict(tuples_of(leaves))[1] == 3 * len(BODIES)
     census = dict(tuples_of(json_paths.field_census(hostile), "path", "n_payloads"))

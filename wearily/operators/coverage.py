@@ -7,7 +7,7 @@ from operator import add
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wearily.catalog import CALENDAR_METRIC, HEART, SLEEP
+from wearily.catalog import CALENDAR_METRIC, HEART, METRICS, SLEEP
 from wearily.functions.columns import named, record
 from wearily.models.spec import ModelInputs, features_of
 from wearily.operators.activity import dated_samples
@@ -43,16 +43,28 @@ def gaps_between(days: DataFrame, key: Sequence[str] = ("userid",)) -> DataFrame
 
 
 def days_outside_calendar(samples: DataFrame, entries: DataFrame, logs: DataFrame) -> DataFrame:
-    """Per userid and source, the days with records that lie outside the wearer's calendar."""
-    sources = [
+    """Per userid and source, the days with records that lie outside the wearer's calendar.
+
+    A day crosses the shuffles as one row, with a flag for each source.
+    """
+    sources = [*METRICS, HEART, SLEEP]
+    records = [
         dated_samples(samples).select("userid", F.col("metric").alias("source"), "day"),
         usable_entries(entries).select("userid", F.lit(HEART).alias("source"), "day"),
         main_sleeps(logs).select("userid", F.lit(SLEEP).alias("source"), "day"),
     ]
+    flags = {source: F.bool_or(F.col("source") == source) for source in sources}
     day, wearer = F.col("day"), Window.partitionBy("userid")
-    calendar_day = F.when(F.col("source") == CALENDAR_METRIC, day)
+    calendar_day = F.when(F.col(CALENDAR_METRIC), day)
     inside = day.between(F.min(calendar_day).over(wearer), F.max(calendar_day).over(wearer))
-    days = stack(sources).distinct().withColumn("lost", F.when(inside, None).otherwise(day))
+    days = (
+        stack(records)
+        .groupBy("userid", "day")
+        .agg(*named(flags))
+        .withColumn("lost", F.when(inside, None).otherwise(day))
+        .unpivot(["userid", "lost"], sources, "source", "present")
+        .where("present")
+    )
     losses = days.groupBy("userid", "source").agg(
         F.count("*").alias("n_days"),
         F.count("lost").alias("n_lost"),

@@ -119,8 +119,9 @@ class History:
 
         key = ("cutoff", "userid")
         features = options.features(names)
+        increments = combine_states(day_states(arrived, features, key), key)
         return cls(
-            combine_states(from_then_on(day_states(arrived, features, key)), key),
+            combine_states(from_then_on(increments), key),
             current_profiles(from_then_on(arrived.wearer_profiles), options, key),
             from_then_on(arrived.wearers(key)).distinct(),
             features,

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from wearily.functions.columns import named
 from wearily.functions.dates import seconds_between, week_start
+from wearily.functions.parsing import read_clock
 from wearily.functions.profile import age_band
 from wearily.operators.activity import dated_samples
-from wearily.operators.heart import heart_samples
+from wearily.operators.frames import salted_join, with_computed
+from wearily.operators.heart import distinct_entries
 
 # Sketches of 2**15 buckets count distinct wearers with a standard error below 0.6%.
 SKETCH_BITS = 15
@@ -70,20 +72,19 @@ def heart_rate_ranges(
     """Per age band and hour of day: the heart samples and quantiles of their rate.
 
     Rates are whole numbers with a few hundred values, so a histogram is smaller than a sketch,
-    and exact. Each wearer's histogram is counted before the join, which keeps a hot wearer small.
+    and exact. Samples get their age band while they are still packed in their entries.
     """
-    samples = heart_samples(entries).select("userid", F.hour("ts").alias("hour_of_day"), "bpm")
-    per_wearer = samples.groupBy("userid", "hour_of_day", "bpm").agg(
-        F.count_if(F.col("hour_of_day").isNotNull() & F.col("bpm").isNotNull()).alias("count")
-    )
-    group = ["age_band", "hour_of_day"]
-    histogram = (
-        per_wearer.where(F.col("count") > 0)
+    bands = (
+        entries.select("userid")
+        .distinct()
         .join(profiles, "userid", "left")
-        .withColumn("age_band", age_band(F.col("age")))
-        .groupBy(*group, "bpm")
-        .agg(F.sum("count").alias("count"))
+        .select("userid", age_band(F.col("age")).alias("age_band"))
     )
+    banded = salted_join(distinct_entries(entries), bands, ["userid"], ["entry_id"])
+    group = ["age_band", "hour_of_day"]
+    hour = F.floor(read_clock(F.col("clock")) / 3600).cast("int")
+    samples = with_computed(banded.select("age_band", F.inline_outer("dataset")), hour_of_day=hour)
+    histogram = samples.dropna(subset=["hour_of_day", "bpm"]).groupBy(*group, "bpm").count()
     whole = Window.partitionBy(*group)
     share = F.sum("count").over(whole.orderBy("bpm")) / F.sum("count").over(whole)
     reached = {n: F.min(F.when(F.col("share") >= q, F.col("bpm"))) for n, q in quantiles.items()}

@@ -20,13 +20,18 @@ def usable_entries(entries: DataFrame) -> DataFrame:
     return dated.where(F.col("day").isNotNull() & (F.array_size("dataset.bpm") > 0))
 
 
+def distinct_entries(entries: DataFrame) -> DataFrame:
+    """The entry_id, userid, day and dataset of each usable entry, once."""
+    packed = usable_entries(entries).select("entry_id", "userid", "day", "dataset")
+    return packed.dropDuplicates(["entry_id"])
+
+
 def heart_samples(entries: DataFrame) -> DataFrame:
     """One row per sample: entry_id, seq, userid, day, ts (null for a faulty clock) and bpm.
 
     Copies are dropped while the samples are still packed in their entries.
     """
-    packed = usable_entries(entries).select("entry_id", "userid", "day", "dataset")
-    samples = packed.dropDuplicates(["entry_id"]).select(
+    samples = distinct_entries(entries).select(
         "entry_id", "userid", "day", F.posexplode_outer("dataset").alias("seq", "sample")
     )
     time_of_day = read_clock(F.col("sample.clock")).cast("interval second")

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from wearily.catalog import RATE_METRICS, RATE_RULES
 from wearily.functions.columns import record
 from wearily.functions.parsing import read_number
-from wearily.operators.payloads import value_keys
+from wearily.operators.payloads import may_have_more_values, value_keys
 from wearily.operators.resample import fill_calendar, resample_daily, state_value
+from wearily.operators.validation import accepted_payloads
 
 
 def activity_series(payloads: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -20,13 +21,14 @@ def activity_series(payloads: DataFrame, key: Sequence[str]) -> DataFrame:
     return samples.select(*key, "metric", "seq", "userid", "sample.ts", "sample.value")
 
 
-def multi_value_features(payloads: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Daily features of the feeds whose samples carry several value fields.
+def multi_value_features(messages: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Daily features of the accepted feeds whose samples carry several value fields.
 
     Each field is a series named after the metric and the field's last dotted part, and runs over
     all days of its feed. The fields needn't be declared, so the result is long: key, value_key,
-    feature, day and value.
+    feature, day and value. Most messages have no such feed and aren't parsed at all.
     """
+    payloads = accepted_payloads(messages.where(may_have_more_values(F.col("body"))))
     feeds = _feeds(payloads, key).withColumn(
         "value_keys", F.array_distinct(F.flatten(F.transform("samples", value_keys)))
     )

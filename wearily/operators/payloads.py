@@ -104,6 +104,11 @@ def value_keys(sample: Column) -> Column:
     return F.filter(keys, lambda key: key.startswith("value"))
 
 
+def may_have_more_values(body: Column) -> Column:
+    """A cheap test that is true whenever a key such as ``value.km`` occurs, even in escapes."""
+    return body.rlike('"value[^"]') | body.rlike(r"\\u00[67]")
+
+
 def payload_table(
     messages: DataFrame, message_key: Sequence[str], sleep_schema: StructType = SLEEP_MEASURES
 ) -> DataFrame:
@@ -112,6 +117,17 @@ def payload_table(
     ``sleep_schema`` declares the measures to take from each sleep log.
     """
 
+    def typed_sample(sample: Column) -> Column:
+        others = F.array_remove(value_keys(sample), "value")
+        numbers = F.transform(others, lambda key: read_number(sample["fields"][key]))
+        more = F.when(F.array_size(others) > 0, F.map_from_arrays(others, numbers))
+        return record(ts=sample["ts"], value=sample["value"], more_values=more)
+
+    def typed_entry(entry: Column, sent: Column) -> Column:
+        clocks = _heart_samples(sent)["time"].try_cast("array<string>")
+        samples = F.zip_with(clocks, entry["bpm"], lambda clock, bpm: record(clock=clock, bpm=bpm))
+        return record(day=entry["day"], resting_heart_rate=entry["resting"], samples=samples)
+
     def typed_log(log: Column) -> Column:
         measures = sleep_measure(log, (), sleep_schema)
         return record(day=log["day"], is_main=log["is_main"], measures=measures)
@@ -128,8 +144,8 @@ def payload_table(
         ).alias("n_activity_samples"),
         F.array_size("heart").alias("n_heart_entries"),
         F.array_size("sleep").alias("n_sleep_logs"),
-        "activity",
-        "heart",
+        F.transform_values("activity", lambda _, s: F.transform(s, typed_sample)).alias("activity"),
+        F.zip_with("heart", F.col("payload")[HEART], typed_entry).alias("heart"),
         F.transform("sleep", typed_log).alias("sleep"),
     )
 
@@ -172,7 +188,7 @@ def _decode_sample(fields: Column) -> Column:
 
 
 def _decode_heart_entry(entry: Column) -> Column:
-    summaries, samples = entry["activities-heart"], entry["activities-heart-intraday"]["dataset"]
+    summaries, samples = entry["activities-heart"], _heart_samples(entry)
     summary = F.get(summaries, 0)
     resting_sent = F.map_contains_key(summary["value"], "restingHeartRate")
     resting_text = summary["value"]["restingHeartRate"]
@@ -189,6 +205,10 @@ def _decode_heart_entry(entry: Column) -> Column:
     )
 
 
+def _heart_samples(entry: Column) -> Column:
+    return entry["activities-heart-intraday"]["dataset"]
+
+
 def _decode_sleep_log(fields: Column) -> Column:
     flag = fields["isMainSleep"]
     is_true = (flag.try_cast("string") == "true") & (F.schema_of_variant(flag) == "BOOLEAN")

@@ -11,7 +11,6 @@ from wearily.models.registry import load_model, load_models
 from wearily.operators import deliveries, json_paths, payload_series, payloads, replies
 from wearily.operators.payload_days import judge_messages, payload_daily_features, score_messages
 from wearily.operators.quality import payload_issues
-from wearily.operators.validation import accepted_payloads
 from wearily.sources.folders import new_folder, output_folder
 from wearily.sources.stored import save_lines, save_table
 from wearily.sources.tables import read_table
@@ -55,8 +54,7 @@ def unnest_activity_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expand_value_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily features from the accepted activity feeds that carry several value fields."""
-    accepted = accepted_payloads(_messages(spark, data_dir))
-    return payload_series.multi_value_features(accepted, PAYLOAD_KEY)
+    return payload_series.multi_value_features(_messages(spark, data_dir), PAYLOAD_KEY)
 
 
 def flatten_sleep_levels(spark: SparkSession, data_dir: str) -> DataFrame:
