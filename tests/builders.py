@@ -8,9 +8,9 @@ from datetime import datetime, timedelta
 import numpy as np
 
 from wearily.catalog import ACTIVITY_FEEDS
+from wearily.frames import small_frame
 from wearily.models.network import DenseNetwork, Layer
 from wearily.models.spec import Model
-from wearily.operators.frames import small_frame
 from wearily.sources.tables import SCHEMAS
 
 START = datetime(2024, 3, 8)

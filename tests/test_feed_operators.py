@@ -10,13 +10,13 @@ import pytest
 from tests.builders import example_payload, messages, samples, table
 from tests.helpers import rows_of, tuples_of
 from wearily.catalog import FeatureOptions
+from wearily.frames import small_frame
 from wearily.jobs.incremental import DailyFeatureStore, DailyRateStats, Scoreboard
 from wearily.models.network import DenseNetwork
 from wearily.models.spec import Model
 from wearily.operators import estimates, ledger, medians, resample, summaries
 from wearily.operators.activity import dated_samples
 from wearily.operators.daily import History
-from wearily.operators.frames import small_frame
 from wearily.operators.scoring import current_scores
 from wearily.operators.sleep import flatten_structs
 from wearily.sources.tables import Feeds

@@ -4,13 +4,13 @@ import numpy as np
 import pytest
 
 from tests.helpers import tuples_of
+from wearily.frames import small_frame
 from wearily.learning.clustering import cluster_points
 from wearily.learning.evaluation import calibrate
 from wearily.learning.linear import fit_huber, fit_ridge
 from wearily.learning.neural import NetworkTraining, fit_network
 from wearily.learning.trees import fit_forest
 from wearily.models.forest import TreeEnsemble
-from wearily.operators.frames import small_frame
 
 
 def examples(spark, inputs, labels):

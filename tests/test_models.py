@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from tests.builders import EXAMPLE_MODEL, SMALL_NETWORK, example_payload, messages
 from tests.helpers import rows_of, tuples_of
+from wearily.frames import small_frame
 from wearily.models import loaders, registry
 from wearily.models.artifacts import export_model_files, load_model_files
 from wearily.models.forest import TreeEnsemble
 from wearily.models.network import DenseNetwork
-from wearily.operators.frames import small_frame
 from wearily.operators.payload_days import score_messages
 
 NODE_FIELDS = "tree_no node_no input_pos threshold left_node right_node leaf_value".split()
@@ -131,5 +131,7 @@ def test_onnx_and_json_loaders(tmp_path):
         loaders.loader_for("model.bin")
 
 
-def test_optional_runtimes_are_imported_only_when_used():
-    assert not {"keras", "ai_edge_litert"} & sys.modules.keys()
+def test_a_missing_runtime_is_named(monkeypatch):
+    monkeypatch.setitem(sys.modules, "keras", None)
+    with pytest.raises(ImportError, match="needs keras on the executors"):
+        loaders.load_keras("model.h5")

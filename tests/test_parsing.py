@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.builders import ODD_VALUES
 from tests.helpers import rows_of
+from wearily.frames import small_frame
 from wearily.functions import json_text, parsing, profile
 from wearily.functions.dates import moment, seconds_between
-from wearily.operators.frames import small_frame
 
 TEXTS = [
     *(value for value in ODD_VALUES if isinstance(value, str)),

@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from wearily.catalog import RATE_RULES
+from wearily.frames import salted_join, spread
 from wearily.operators.activity import ID_BLOCK_BITS, distinct_samples
-from wearily.operators.frames import salted_join, spread
 from wearily.operators.resample import resample_daily, value_columns
 from wearily.plans import feeds, messages, monitoring, scores, training
 

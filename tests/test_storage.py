@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from tests.builders import EXAMPLE_MODEL, example_payload, messages, table
 from tests.helpers import rows_of, tuples_of
+from wearily.frames import small_frame
 from wearily.jobs.files import score_folder
 from wearily.jobs.messages import score_to_tables, validate_to_tables
-from wearily.operators.frames import small_frame
 from wearily.sources import documents, topics
 from wearily.sources.folders import checkpointed, new_folder
 from wearily.sources.stored import (
@@ -103,6 +103,7 @@ def test_files_survive_a_round_trip_whatever_their_names(spark, tmp_path):
     found = documents.restore_names(documents.read_documents(spark, folder), files)
     assert tuples_of(found) == tuples_of(files)
     assert [path.name for path in tmp_path.iterdir()] == ["in box"]
+    assert tuples_of(documents.read_documents(spark, f"{folder}/x.gz")) == [("x.gz", "[]\r\n")]
 
 
 def test_the_folder_job_answers_arrays_and_lists_the_rest(spark, tmp_path):

@@ -18,7 +18,7 @@ from wearily.plans import scores_sql, streams, streams_sql
 from wearily.sources.tables import SCHEMAS, stream_table, table_path
 from wearily.sources.topics import FolderTopic
 from wearily.streaming import service
-from wearily.streaming.live_tables import Silences
+from wearily.streaming.live_tables import DailyActivity, Silences
 from wearily.streaming.runner import drain
 
 MESSAGES, SAMPLES = ["topic_messages"], ["activity_samples"]
@@ -78,6 +78,19 @@ def test_order_batches_and_restarts_do_not_matter(spark, tmp_path, query):
     assert_same_rows(query(spark, str(data), output=output), open_duckdb(source).sql(statement))
 
 
+def test_one_long_run_of_small_batches(spark, tmp_path):
+    source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    folder = table_path(tmp_path, "activity_samples")
+    os.mkdir(folder)
+    thirds = shuffled_thirds(table_path(source, "activity_samples"), with_copies=True)
+    for number, rows in enumerate(thirds * 2):
+        pq.write_table(rows, f"{folder}/{number}.parquet")
+    daily = DailyActivity(spark, f"{tmp_path}/daily")
+    drain(daily.follow(stream_table(spark, tmp_path, "activity_samples", files_per_batch=1)))
+    assert (tmp_path / "daily/checkpoint/commits/5").exists()
+    assert_same_rows(daily.read(), open_duckdb(source).sql(streams_sql.DAILY_ACTIVITY))
+
+
 def test_a_batch_that_was_scored_is_not_scored_again_by_the_next_model(spark, tmp_path):
     class Unreachable:
         def publish(self, messages, delivery):

@@ -1,10 +1,33 @@
 """Small conveniences for building columns."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import lru_cache, wraps
+from typing import ParamSpec, TypeVar
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_Arguments = ParamSpec("_Arguments")
+_Built = TypeVar("_Built")
+
+
+def built_once(build: Callable[_Arguments, _Built]) -> Callable[_Arguments, _Built]:
+    """Remember the expressions that ``build`` returns, for as long as the Spark context lives.
+
+    A large expression takes hundreds of calls into the JVM, and a stream needs it in every batch.
+    """
+
+    @lru_cache(maxsize=32)
+    def in_context(_context: SparkContext, *args, **kwargs) -> _Built:
+        return build(*args, **kwargs)
+
+    @wraps(build)
+    def remembered(*args: _Arguments.args, **kwargs: _Arguments.kwargs) -> _Built:
+        return in_context(SparkContext.getOrCreate(), *args, **kwargs)
+
+    return remembered
+
 
 def named(columns: Mapping[str, Column]) -> list[Column]:
     """The columns under their names, for ``select`` and ``agg``."""

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearily.catalog import DEFAULT_OPTIONS, FeatureOptions
+from wearily.frames import cached, with_computed
 from wearily.functions.json_text import allow_repeated_keys, on_one_line, parse_document
 from wearily.models.spec import Model
-from wearily.operators.frames import cached, with_computed
 from wearily.operators.payload_days import score_messages
 from wearily.operators.replies import payload_results, reply_messages
 from wearily.sources.documents import read_documents, write_documents

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearily.catalog import DEFAULT_OPTIONS, RATE_METRICS, RATE_RULES, FeatureOptions
+from wearily.frames import stack
 from wearily.models.spec import Model
 from wearily.operators.activity import distinct_samples
 from wearily.operators.daily import History, day_states
 from wearily.operators.deliveries import latest_day_rows
-from wearily.operators.frames import stack
 from wearily.operators.payload_days import payload_daily_features
 from wearily.operators.profiles import current_profiles
 from wearily.operators.resample import combine_states, series_states, value_columns

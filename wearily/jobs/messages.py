@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearily.catalog import DEFAULT_OPTIONS, FeatureOptions
+from wearily.frames import cached
 from wearily.models.spec import Model
-from wearily.operators.frames import cached
 from wearily.operators.payload_days import score_messages
 from wearily.operators.payloads import only_payloads
 from wearily.operators.replies import encode_replies, payload_results, quarantine_rows

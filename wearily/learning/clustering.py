@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearily.catalog import PROFILE_FEATURES
+from wearily.frames import small_frame
 from wearily.functions.arrays import array_sum
 from wearily.functions.columns import lookup
 from wearily.models.spec import ModelInputs
-from wearily.operators.frames import small_frame
 from wearily.sources.folders import checkpointed
 
 

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wearily.frames import salted_join
 from wearily.functions.windows import input_vector
 from wearily.models.spec import Model
 from wearily.operators.daily import History
-from wearily.operators.frames import salted_join
 from wearily.operators.scoring import status_of_window
 from wearily.operators.windows import model_days, trailing_windows
 from wearily.statuses import OK

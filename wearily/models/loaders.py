@@ -5,9 +5,11 @@ matrix. It runs on the executors, so the library that it imports is needed only
 if that format is used.
 """
 
+import importlib
 import json
 import os
 from collections.abc import Callable
+from types import ModuleType
 
 import numpy as np
 
@@ -38,19 +40,14 @@ def load_joblib(path: str) -> MatrixFunction:
 
     Unpickling runs code, so use only files that you trust.
     """
-    try:
-        from joblib import load
-    except ImportError:
-        from pickle import load
     with open(path, "rb") as file:
-        fitted = load(file)
+        fitted = _runtime("joblib", "pickle").load(file)
     return fitted.predict if hasattr(fitted, "predict") else fitted.transform
 
 
 def load_onnx(path: str) -> MatrixFunction:
     """An ONNX graph, from its first input to its first output. Needs onnxruntime."""
-    import onnxruntime
-
+    onnxruntime = _runtime("onnxruntime")
     options = onnxruntime.SessionOptions()
     options.intra_op_num_threads = 1
     session = onnxruntime.InferenceSession(path, options, providers=["CPUExecutionProvider"])
@@ -61,16 +58,13 @@ def load_onnx(path: str) -> MatrixFunction:
 
 def load_keras(path: str) -> MatrixFunction:
     """A saved Keras model. Needs keras."""
-    import keras
-
-    return keras.models.load_model(path, compile=False).predict_on_batch
+    return _runtime("keras").models.load_model(path, compile=False).predict_on_batch
 
 
 def load_tflite(path: str) -> MatrixFunction:
-    """A TensorFlow Lite model with one signature, run a batch at a time. Needs ai-edge-litert."""
-    from ai_edge_litert.interpreter import Interpreter
-
-    runner = Interpreter(model_path=path, num_threads=1).get_signature_runner()
+    """A TensorFlow Lite model with one signature, run a batch at a time. Needs its runtime."""
+    lite = _runtime("ai_edge_litert.interpreter", "tflite_runtime.interpreter")
+    runner = lite.Interpreter(model_path=path, num_threads=1).get_signature_runner()
     entry = next(iter(runner.get_input_details()))
     return lambda inputs: next(iter(runner(**{entry: inputs.astype(np.float32)}).values()))
 
@@ -93,3 +87,13 @@ def loader_for(path: str) -> Loader:
     if suffix not in LOADERS_BY_SUFFIX:
         raise ValueError(f"give a loader for {path}; known suffixes are {list(LOADERS_BY_SUFFIX)}")
     return LOADERS_BY_SUFFIX[suffix]
+
+
+def _runtime(*names: str) -> ModuleType:
+    """The first of some optional modules that is installed."""
+    for name in names:
+        try:
+            return importlib.import_module(name)
+        except ImportError:
+            continue
+    raise ImportError(f"this file format needs {' or '.join(names)} on the executors")

@@ -8,10 +8,10 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from wearily.frames import small_frame, stack
 from wearily.models.forest import TreeEnsemble
 from wearily.models.network import DenseNetwork
 from wearily.models.spec import Model, ModelInputs, Predictor
-from wearily.operators.frames import small_frame, stack
 from wearily.sources.folders import Folder
 from wearily.sources.stored import StoredTable
 from wearily.sources.tables import SCHEMAS, read_table, table_path

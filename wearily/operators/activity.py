@@ -1,14 +1,15 @@
 """Landed activity samples: typing them, dropping copies and turning them into day states."""
 
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearily.catalog import ACTIVITY_FEEDS, CALENDAR_METRIC, METRICS, Feature, by_series
-from wearily.functions.columns import lookup, named
+from wearily.frames import with_computed
+from wearily.functions.columns import built_once, lookup, named
 from wearily.functions.parsing import is_bad_number, read_number, read_time
-from wearily.operators.frames import with_computed
 from wearily.operators.ledger import not_in_ledger
 from wearily.operators.resample import COUNTING_RULES, sample_state
 
@@ -101,14 +102,19 @@ def activity_states(
     others = [metric for metric in rules if metric not in counted]
 
     def states(rows: DataFrame, metrics: list[str]) -> DataFrame:
-        metric, ts, sample_id = F.col("metric"), F.col("ts"), F.col("sample_id")
-        columns = {ON_CALENDAR: metric == CALENDAR_METRIC} if CALENDAR_METRIC in metrics else {}
-        for name in metrics:
-            value = F.when(metric == name, F.col("value"))
-            columns |= sample_state(name, rules[name], value, ts, sample_id)
-        return rows.select(*key, "day", *named(columns))
+        columns = (_metric_state(metric, tuple(rules[metric])) for metric in metrics)
+        return rows.select(*key, "day", *chain.from_iterable(columns))
 
     frames = [states(dated_samples(samples, others), others)] if others else []
     if counted:
         frames.append(states(distinct_samples(samples, counted, key, ledger=ledger), counted))
     return frames
+
+
+@built_once
+def _metric_state(metric: str, rules: tuple[str, ...]) -> list[Column]:
+    """A sample's state columns for one metric, which are empty for the samples of others."""
+    is_own = F.col("metric") == metric
+    value = F.when(is_own, F.col("value"))
+    calendar = {ON_CALENDAR: is_own} if metric == CALENDAR_METRIC else {}
+    return named(calendar | sample_state(metric, rules, value, F.col("ts"), F.col("sample_id")))

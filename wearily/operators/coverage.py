@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wearily.catalog import CALENDAR_METRIC, HEART, METRICS, SLEEP
+from wearily.frames import stack
 from wearily.functions.columns import named, record
 from wearily.models.spec import ModelInputs, features_of
 from wearily.operators.activity import dated_samples
 from wearily.operators.daily import History
-from wearily.operators.frames import stack
 from wearily.operators.heart import usable_entries
 from wearily.operators.sleep import main_sleeps
 from wearily.operators.windows import latest_days, model_days

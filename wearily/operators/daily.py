@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wearily.catalog import DEFAULT_OPTIONS, HEART, PROFILE, SLEEP, Feature, FeatureOptions
+from wearily.frames import stack
 from wearily.functions.columns import named
 from wearily.functions.dates import moment, received_between
 from wearily.operators.activity import ON_CALENDAR, activity_states
-from wearily.operators.frames import stack
 from wearily.operators.heart import heart_states
 from wearily.operators.profiles import current_profiles
 from wearily.operators.resample import combine_states, fill_calendar, state_value

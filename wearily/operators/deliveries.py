@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearily.catalog import TOTAL_METRICS
-from wearily.operators.frames import salted_join
+from wearily.frames import salted_join
 from wearily.sources.folders import checkpointed
 from wearily.statuses import OK
 

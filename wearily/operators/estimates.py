@@ -5,12 +5,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wearily.frames import salted_join, with_computed
 from wearily.functions.columns import named
 from wearily.functions.dates import seconds_between, week_start
 from wearily.functions.parsing import read_clock
 from wearily.functions.profile import age_band
 from wearily.operators.activity import dated_samples
-from wearily.operators.frames import salted_join, with_computed
 from wearily.operators.heart import distinct_entries
 
 # Sketches of 2**15 buckets count distinct wearers with a standard error below 0.6%.

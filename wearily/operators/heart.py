@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearily.catalog import HEART, HEART_FEATURES
-from wearily.functions.columns import record
+from wearily.functions.columns import built_once, record
 from wearily.functions.heart import heart_measures
 from wearily.functions.parsing import read_clock, read_day
 
@@ -46,11 +46,7 @@ def heart_states(
 
     ``measures`` are heart features, or ``resting_imputed``.
     """
-    resting = F.col("resting_heart_rate")
-    known = heart_measures(resting, resting.isNotNull(), F.col("dataset.bpm"))
-    known["resting_imputed"] = resting.isNull()
-    entry = record(entry_id=F.col("entry_id"), **{name: known[name] for name in measures})
-    return usable_entries(entries).select(*key, "day", entry.alias(FIRST_ENTRY))
+    return usable_entries(entries).select(*key, "day", _entry_state(tuple(measures)))
 
 
 def daily_heart_stats(entries: DataFrame) -> DataFrame:
@@ -65,3 +61,12 @@ def daily_heart_stats(entries: DataFrame) -> DataFrame:
     )
     chosen = [f"entry.{name}" for name in measures]
     return days.select("userid", "day", "entry.entry_id", "n_entries", *chosen)
+
+
+@built_once
+def _entry_state(measures: tuple[str, ...]) -> Column:
+    resting = F.col("resting_heart_rate")
+    known = heart_measures(resting, resting.isNotNull(), F.col("dataset.bpm"))
+    known["resting_imputed"] = resting.isNull()
+    entry = record(entry_id=F.col("entry_id"), **{name: known[name] for name in measures})
+    return entry.alias(FIRST_ENTRY)

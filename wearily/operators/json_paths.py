@@ -15,8 +15,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from wearily.catalog import SLEEP
+from wearily.frames import spread
 from wearily.functions.json_text import allow_repeated_keys, opens_array, parse_document
-from wearily.operators.frames import spread
 from wearily.operators.validation import accepted_payloads
 
 _KINDS = {

@@ -6,7 +6,6 @@ and it doesn't matter how many of the payloads one account sends.
 """
 
 from collections.abc import Iterable, Sequence
-from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,12 +23,12 @@ from wearily.catalog import (
     by_series,
 )
 from wearily.functions.arrays import array_mean, array_sum, bind, last_items, sorted_groups
-from wearily.functions.columns import record
+from wearily.functions.columns import built_once, record
 from wearily.functions.heart import heart_measures
 from wearily.functions.parsing import read_number
-from wearily.functions.profile import profile_measures
 from wearily.models.spec import Model, features_of
 from wearily.operators.payloads import decode_messages, sleep_measure
+from wearily.operators.profiles import profile_columns
 from wearily.operators.scoring import status_of_window, with_scores
 from wearily.operators.validation import accepted_payloads, payload_verdict
 from wearily.operators.windows import per_model
@@ -93,12 +92,11 @@ def score_messages(
     return scored.select("model_name", kind, *messages.columns, "reason", *results)
 
 
-@lru_cache
 def _constants(options: FeatureOptions) -> Column:
-    return record(**profile_measures(F.col("profile"), options))
+    return F.struct(*profile_columns(options))
 
 
-@lru_cache(maxsize=8)
+@built_once
 def _latest_window(model: Model) -> Column:
     def features_on(day: Column):
         return lambda name: (F.col("constants") if name in PROFILE_FEATURES else day)[name]
@@ -111,7 +109,7 @@ def _latest_window(model: Model) -> Column:
     return record(model_name=F.lit(model.name), window=window)
 
 
-@lru_cache
+@built_once
 def _days(features: tuple[Feature, ...], fill_gaps: bool) -> Column:
     """A payload's days, oldest first, as structs of the day and its daily features."""
     series = list(by_series(features).values())

@@ -6,14 +6,14 @@ expressions are cached, since building one takes hundreds of calls into the JVM.
 """
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StructType
 
 from wearily.catalog import ACTIVITY_FEEDS, HEART, PROFILE, SLEEP, SLEEP_MEASURES
-from wearily.functions.columns import named, record
+from wearily.frames import spread, with_computed
+from wearily.functions.columns import built_once, named, record
 from wearily.functions.json_text import (
     allow_repeated_keys,
     document_value,
@@ -26,7 +26,6 @@ from wearily.functions.json_text import (
     string_value,
 )
 from wearily.functions.parsing import read_day, read_number, read_time
-from wearily.operators.frames import spread, with_computed
 
 # A payload as sent. Measures are text because they may or may not be quoted; maps keep keys that
 # vary or that hold null, and variants keep the JSON type where it matters.
@@ -155,7 +154,7 @@ def _no_reply_reason(body: Column, document: Column) -> Column:
     return F.when(document.isNull(), fault).when(~opens_array(body), "not_array")
 
 
-@cache
+@built_once
 def _decoded_columns() -> dict[str, Column]:
     payload = F.col("payload")
     userid = F.when(is_string_or_integer(payload["userid"]), payload["userid"])

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearily.catalog import DEFAULT_OPTIONS, FeatureOptions
-from wearily.functions.columns import named
+from wearily.functions.columns import built_once, named
 from wearily.functions.json_text import allow_repeated_keys
 from wearily.functions.profile import profile_measures
 
@@ -24,5 +24,11 @@ def current_profiles(
 ) -> DataFrame:
     """The profile_id, age, gender code, weight, height and bmi of each key's latest profile."""
     allow_repeated_keys(profiles.sparkSession)
-    measures = profile_measures(F.col("profile"), options)
-    return latest_versions(profiles, key).select(*key, "profile.profile_id", *named(measures))
+    latest = latest_versions(profiles, key)
+    return latest.select(*key, "profile.profile_id", *profile_columns(options))
+
+
+@built_once
+def profile_columns(options: FeatureOptions) -> list[Column]:
+    """The five profile features of a row's struct ``profile``."""
+    return named(profile_measures(F.col("profile"), options))

@@ -1,14 +1,13 @@
 """The data problems that scoring works around, as a table."""
 
 from collections.abc import Mapping, Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearily.catalog import ACTIVITY_FEEDS, SLEEP
 from wearily.functions.arrays import repeated_items
-from wearily.functions.columns import record
+from wearily.functions.columns import built_once, record
 from wearily.operators.payloads import only_payloads
 from wearily.operators.validation import any_sample_has, any_sleep_log_has, decoded_feeds
 from wearily.statuses import ACCEPTED, OK
@@ -24,7 +23,7 @@ def payload_issues(judged: DataFrame, key: Sequence[str]) -> DataFrame:
     return only_payloads(judged).select(*key, "userid", F.inline(_findings()))
 
 
-@cache
+@built_once
 def _findings() -> Column:
     feeds = decoded_feeds()
     is_object = F.col("payload").isNotNull()

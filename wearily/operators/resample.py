@@ -11,7 +11,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wearily.functions.columns import named, record
+from wearily.functions.columns import built_once, named, record
 
 _COMBINERS = {"max": F.max, "min": F.min, "sum": F.sum, "count": F.sum, "first": F.min}
 
@@ -39,12 +39,8 @@ def sample_state(
 
 def combine_states(states: DataFrame, key: Sequence[str]) -> DataFrame:
     """One state per key and day. Tasks combine their own rows first, so a hot key stays small."""
-    combined = {
-        name: _COMBINERS[name.rpartition("_")[2]](name)
-        for name in states.columns
-        if name not in (*key, "day")
-    }
-    return states.groupBy(*key, "day").agg(*named(combined))
+    names = [name for name in states.columns if name not in (*key, "day")]
+    return states.groupBy(*key, "day").agg(*map(_combined, names))
 
 
 def state_value(series: str, rule: str) -> Column:
@@ -91,3 +87,8 @@ def fill_calendar(daily: DataFrame, key: Sequence[str]) -> DataFrame:
     observed = F.col("step") == 0
     values = {c: F.when(observed, F.col(c)) for c in daily.columns if c not in (*key, "day")}
     return days.select(*key, F.col("run_day").alias("day"), *named(values))
+
+
+@built_once
+def _combined(state_column: str) -> Column:
+    return _COMBINERS[state_column.rpartition("_")[2]](state_column).alias(state_column)

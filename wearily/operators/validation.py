@@ -1,15 +1,15 @@
 """Accepting or rejecting each decoded payload on its own. JSON null counts as absent."""
 
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearily.catalog import ACTIVITY_FEEDS, HEART, SLEEP
+from wearily.frames import with_computed
+from wearily.functions.columns import built_once
 from wearily.functions.json_text import is_present
 from wearily.functions.parsing import is_bad_number, is_bad_time, read_number
 from wearily.functions.profile import birth_year
-from wearily.operators.frames import with_computed
 from wearily.operators.payloads import decode_messages, only_payloads, value_keys
 from wearily.statuses import ACCEPTED, INVALID, MISSING_DATA
 
@@ -40,7 +40,7 @@ def any_sleep_log_has(key: str) -> Column:
     return F.exists("sleep", lambda log: is_present(log["fields"][key]))
 
 
-@cache
+@built_once
 def payload_verdict() -> Column:
     """The verdict on a decoded payload.
 

@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wearily.functions.columns import lookup, named, record
+from wearily.functions.columns import built_once, lookup
 from wearily.models.spec import Model, ModelInputs
 from wearily.operators.daily import History
 
@@ -25,15 +25,11 @@ def complete_days(
     daily: DataFrame, key: Sequence[str], models: Sequence[ModelInputs], scaled: bool = True
 ) -> DataFrame:
     """For each model, the days that have all its features: model_name, key, day and ``values``."""
-
-    def view(model: ModelInputs) -> dict[str, Column]:
-        values = model.scaled() if scaled else model.unscaled()
-        return {"model_name": F.lit(model.name), "values": values, "complete": model.is_complete()}
-
-    if len(models) == 1:
-        views = daily.select(*key, "day", *named(view(models[0])))
+    each = [_model_view(model, scaled) for model in models]
+    if len(each) == 1:
+        views = daily.select(*key, "day", *each[0])
     else:
-        views = daily.select(*key, "day", F.inline(F.array(*(record(**view(m)) for m in models))))
+        views = daily.select(*key, "day", F.inline(F.array(*map(F.struct, each))))
     return views.where("complete").select("model_name", *key, "day", "values")
 
 
@@ -93,3 +89,12 @@ def current_windows(history: History, models: Sequence[Model], scaled: bool = Tr
     """The latest window of each model and wearer who has a complete day."""
     size = per_model(models, lambda model: model.window_size)
     return latest_windows(model_days(history, models, scaled), history.key, size)
+
+
+@built_once
+def _model_view(model: ModelInputs, scaled: bool) -> list[Column]:
+    return [
+        F.lit(model.name).alias("model_name"),
+        (model.scaled() if scaled else model.unscaled()).alias("values"),
+        model.is_complete().alias("complete"),
+    ]

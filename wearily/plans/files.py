@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wearily.frames import spread, stack
 from wearily.jobs.files import replay_folder, score_folder
 from wearily.models.artifacts import export_model_files, load_model_files
 from wearily.models.registry import load_model
-from wearily.operators.frames import spread, stack
 from wearily.operators.replies import decode_replies
 from wearily.sources.documents import read_documents, restore_names, unpack_documents
 from wearily.sources.folders import new_folder, output_folder

@@ -7,6 +7,7 @@ folder holds a whole model, which the scoring jobs can load by its name.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wearily.frames import small_frame
 from wearily.learning import clustering, evaluation, scalers
 from wearily.learning.examples import FAS_MAX, FAS_MIN, labelled_vectors, valid_answers
 from wearily.learning.linear import fit_huber, fit_ridge
@@ -15,7 +16,6 @@ from wearily.learning.trees import fit_forest
 from wearily.models.network import DenseNetwork
 from wearily.models.registry import load_inputs, load_model, load_models, model_table, save_model
 from wearily.models.spec import Model
-from wearily.operators.frames import small_frame
 from wearily.operators.windows import model_days
 from wearily.plans.inputs import read_history
 from wearily.sources.folders import checkpointed, output_folder

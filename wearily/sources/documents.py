@@ -10,7 +10,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearily.operators.frames import small_frame
+from wearily.frames import small_frame
 from wearily.sources.folders import Folder
 from wearily.sources.tables import SCHEMAS
 
@@ -21,8 +21,9 @@ _PORTABLE_NAME = r"^[A-Za-z0-9][A-Za-z0-9 ._-]{0,199}\z"
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """One row of file_name and body for each file in ``folder``, read whole as UTF-8.
 
-    As everywhere in Spark, names that start with a dot or an underscore are hidden. Spark's
-    scan also skips empty files; their names are added from a listing, so they can be reported.
+    The path of a single file works too. As everywhere in Spark, names that start with a dot or an
+    underscore are hidden. Spark's scan also skips empty files; their names are added from a
+    listing, so that they can be reported.
     """
     path = Folder(spark, folder).path
     files = spark.read.format("binaryFile").load(path)
@@ -31,9 +32,10 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.col("content").cast("string").alias("body"),
     )
     file_system, root = _open_file_system(path)
+    given = file_system.get_file_info(root)
     empty = [
         {"file_name": info.base_name, "body": ""}
-        for info in file_system.get_file_info(fs.FileSelector(root))
+        for info in ([given] if given.is_file else file_system.get_file_info(fs.FileSelector(root)))
         if info.is_file and info.size == 0 and not info.base_name.startswith((".", "_"))
     ]
     return documents.unionByName(small_frame(spark, empty, SCHEMAS["message_files"]))

@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wearily.frames import small_frame
 from wearily.functions.dates import week_start
-from wearily.operators.frames import small_frame
 from wearily.sources.folders import Folder
 
 # A reader may still be on one of this many latest versions while the writer moves on.

@@ -7,6 +7,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+# A long backlog is worked off in batches, so that a stop loses only the last of them.
+BYTES_PER_BATCH = 256 * 2**30
+
 _STAGE = "struct<episodes: int, minutes: int>"
 
 SCHEMAS = {
@@ -57,7 +60,9 @@ def stream_files(
 ) -> DataStreamReader:
     """A reader that takes every file once, even one that is moved in long after it was written."""
     reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
 
 
 def stream_table(

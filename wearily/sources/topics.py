@@ -18,6 +18,8 @@ MESSAGE_SCHEMA = SCHEMAS["topic_messages"]
 
 # A Kafka record's message_id holds its offset in the low bits and its partition above them.
 OFFSET_BITS = 48
+# Without a limit, the first batch would be the whole topic.
+RECORDS_PER_BATCH = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -61,12 +63,11 @@ class KafkaTopic:
 
     def source_options(self, batch_limit: int | None = None) -> dict[str, str]:
         """Options that start at the earliest record unless a checkpoint holds a position."""
-        limit = {"maxOffsetsPerTrigger": str(batch_limit)} if batch_limit else {}
         return {
             "kafka.bootstrap.servers": self.broker,
             "subscribe": self.name,
             "startingOffsets": "earliest",
-            **limit,
+            "maxOffsetsPerTrigger": str(batch_limit or RECORDS_PER_BATCH),
         }
 
     def subscribe(self, spark: SparkSession, batch_limit: int | None = None) -> DataFrame:

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wearily.catalog import DEFAULT_OPTIONS, HEART, METRICS, RATE_RULES, SLEEP, FeatureOptions
+from wearily.frames import stack
 from wearily.jobs.incremental import Scoreboard
 from wearily.models.spec import Model
 from wearily.operators import contacts, deliveries
 from wearily.operators.activity import activity_states, counted_metrics, distinct_samples
-from wearily.operators.frames import stack
 from wearily.operators.heart import FIRST_ENTRY, heart_states
 from wearily.operators.payload_days import judge_messages, score_messages
 from wearily.operators.resample import combine_states, series_states, value_columns
