@@ -5,6 +5,7 @@ import os
 import pytest
 
 from tests.helpers import open_duckdb
+from tests.odd_tables import write_odd_tables
 from wearily.session import build_session
 
 
@@ -16,6 +17,8 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            "spark.ui.enabled": "false",
+            "spark.ui.showConsoleProgress": "false",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -34,3 +37,9 @@ def data_dir():
 @pytest.fixture(scope="session")
 def duck(data_dir):
     return open_duckdb(data_dir)
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    sample_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return write_odd_tables(tmp_path_factory.mktemp("odd"), sample_dir)

@@ -92,6 +92,8 @@ def test_one_shuffle_by_wearer_serves_calendar_profile_and_windows(as_on_a_clust
     # One each for the days, the profiles and the list of wearers.
     assert len(re.findall(r"hashpartitioning\(userid#\d+, \d+\)", plan)) == 3
     assert not re.search(r"hashpartitioning\([^)]*model_name", plan)
+    # One each for rates, totals, heart and sleep, and none to align them.
+    assert len(re.findall(r"hashpartitioning\(userid#\d+, day#\d+, \d+\)", plan)) == 4
 
 
 def test_inputs_with_enough_splits_are_not_spread(spark):

@@ -26,12 +26,12 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows that are costly to process out to all cores, if most would otherwise be idle.
+    """Deal rows that are costly to process out to all cores, if many would otherwise be idle.
 
     Large inputs have enough splits of their own and are not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or 2 * rows.rdd.getNumPartitions() > cores:
+    if rows.isStreaming or rows.rdd.getNumPartitions() > 0.75 * cores:
         return rows
     return rows.repartition(cores)
 

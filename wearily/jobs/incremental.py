@@ -9,7 +9,7 @@ from wearily.catalog import DEFAULT_OPTIONS, RATE_METRICS, RATE_RULES, FeatureOp
 from wearily.frames import stack
 from wearily.models.spec import Model
 from wearily.operators.activity import distinct_samples
-from wearily.operators.daily import History, day_states
+from wearily.operators.daily import History, day_states, day_values
 from wearily.operators.deliveries import latest_day_rows
 from wearily.operators.payload_days import payload_daily_features
 from wearily.operators.profiles import current_profiles
@@ -105,7 +105,7 @@ class Scoreboard:
 
         Loads are numbered in rising order, and copies of a record must fall in one load.
         """
-        states = stack([day_states(new, self.features), new.wearers()])
+        states = stack([*day_states(new, self.features), new.wearers()])
         self.add_states(states, profiles, Load("feeds", load_no))
 
     def add_states(self, states: DataFrame, profiles: DataFrame, load: Load) -> None:
@@ -118,8 +118,9 @@ class Scoreboard:
         days = self._days.read()
         in_load = F.col("day").isNull() & (F.col("load_max") == load.number)
         touched = days.where(in_load).select("userid")
+        their_days = days.where(F.col("day").isNotNull()).join(touched, "userid", "left_semi")
         history = History(
-            days.where(F.col("day").isNotNull()).join(touched, "userid", "left_semi"),
+            day_values(their_days, self.features),
             current_profiles(profiles, self._options),
             touched,
             self.features,

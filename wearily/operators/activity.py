@@ -89,8 +89,8 @@ def activity_states(
 ) -> list[DataFrame]:
     """Uncombined day states for the activity features among ``features``, and for the calendar.
 
-    Dropping copies is the only step that shuffles single samples. Metrics whose rules ignore
-    copies skip it, and so come in a frame of their own.
+    Dropping copies is the only step that shuffles every sample. Metrics whose rules ignore copies
+    skip it and come in a frame of their own: a second filtered scan costs less than that shuffle.
     """
     rules = {CALENDAR_METRIC: []}
     for series, members in by_series(features).items():

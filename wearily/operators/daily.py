@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wearily.catalog import DEFAULT_OPTIONS, HEART, PROFILE, SLEEP, Feature, FeatureOptions
 from wearily.frames import stack
-from wearily.functions.columns import named
+from wearily.functions.columns import built_once, named
 from wearily.functions.dates import moment, received_between
 from wearily.operators.activity import ON_CALENDAR, activity_states
 from wearily.operators.heart import heart_states
@@ -26,7 +26,7 @@ from wearily.sources.tables import Feeds
 
 def day_states(
     feeds: Feeds, features: Sequence[Feature], key: Sequence[str] = ("userid",)
-) -> DataFrame:
+) -> list[DataFrame]:
     """The states of each feed by key and day, from just the fields that ``features`` need."""
     frames = activity_states(feeds.activity_samples, features, key)
     for source, table, to_states in (
@@ -37,26 +37,39 @@ def day_states(
             if table is None:
                 raise ValueError(f"features {names} need the {source} feed")
             frames.append(to_states(table, names, key))
-    return stack(combine_states(frame, key) for frame in frames)
+    return [combine_states(frame, key) for frame in frames]
 
 
-def align_days(
-    states: DataFrame, features: Sequence[Feature], key: Sequence[str], fill_gaps: bool = True
+def day_values(
+    states: DataFrame, features: Sequence[Feature], key: Sequence[str] = ("userid",)
 ) -> DataFrame:
-    """The daily features side by side, on each key's calendar; days outside it are lost.
+    """Those of ``features`` that some combined states hold, and their calendar mark if any."""
+    series = {name.rpartition("_")[0] for name in states.columns}
+    values = [_feature_value(feature) for feature in features if feature.series in series]
+    return states.select(*key, "day", *{ON_CALENDAR}.intersection(states.columns), *values)
+
+
+def align_feeds(feeds: Iterable[DataFrame], key: Sequence[str] = ("userid",)) -> DataFrame:
+    """The daily values of several feeds side by side.
+
+    It is a full outer join on key and day, but as one aggregation, which needs no shuffle of its
+    own since every feed was just reduced by those columns.
+    """
+    rows = stack(feeds)
+    values = {name: F.max(name) for name in rows.columns if name not in (*key, "day")}
+    return rows.groupBy(*key, "day").agg(*named(values))
+
+
+def on_calendar(days: DataFrame, key: Sequence[str], fill_gaps: bool = True) -> DataFrame:
+    """The days from each key's first to its last marked day; those outside are lost.
 
-    ``states`` has one row per key and day. Without ``fill_gaps``, days on which no feed has a
-    record are left out.
+    Without ``fill_gaps``, days on which no feed has a record are left out.
     """
-    calendar_day = F.when(F.col(ON_CALENDAR), F.col("day"))
+    marked = F.when(F.col(ON_CALENDAR), F.col("day"))
     whole_key = Window.partitionBy(*key)
-    inside = F.col("day").between(
-        F.min(calendar_day).over(whole_key), F.max(calendar_day).over(whole_key)
-    )
-    values = {f.name: _feature_value(f) for f in features if f.source != PROFILE}
-    marked = states.select(*key, "day", *named(values), inside.alias("inside"))
-    aligned = marked.where("inside").drop("inside")
-    return fill_calendar(aligned, key) if fill_gaps else aligned
+    inside = F.col("day").between(F.min(marked).over(whole_key), F.max(marked).over(whole_key))
+    kept = days.withColumn("inside", inside).where("inside").drop("inside", ON_CALENDAR)
+    return fill_calendar(kept, key) if fill_gaps else kept
 
 
 def attach_profiles(
@@ -71,9 +84,9 @@ def attach_profiles(
 
 @dataclass(frozen=True)
 class History:
-    """What is known of some wearers: a state per day, their profiles and who they all are."""
+    """What is known of some wearers: their daily values, their profiles and who they all are."""
 
-    states: DataFrame
+    days: DataFrame
     profiles: DataFrame
     wearers: DataFrame
     features: tuple[Feature, ...]
@@ -89,8 +102,8 @@ class History:
         """The history of the named features, or of all. Unknown names are refused at once."""
         features = options.features(names)
         profiles = current_profiles(feeds.wearer_profiles, options)
-        states = combine_states(day_states(feeds, features), ["userid"])
-        return cls(states, profiles, feeds.wearers(), features)
+        days = align_feeds(day_values(states, features) for states in day_states(feeds, features))
+        return cls(days, profiles, feeds.wearers(), features)
 
     @classmethod
     def as_known_at(
@@ -119,9 +132,9 @@ class History:
 
         key = ("cutoff", "userid")
         features = options.features(names)
-        increments = combine_states(day_states(arrived, features, key), key)
+        increments = combine_states(stack(day_states(arrived, features, key)), key)
         return cls(
-            combine_states(from_then_on(increments), key),
+            day_values(combine_states(from_then_on(increments), key), features, key),
             current_profiles(from_then_on(arrived.wearer_profiles), options, key),
             from_then_on(arrived.wearers(key)).distinct(),
             features,
@@ -134,13 +147,14 @@ class History:
 
     def daily(self, fill_gaps: bool = True) -> DataFrame:
         """The daily feature table: key, day and the features in their order."""
-        days = align_days(self.states, self.features, self.key, fill_gaps)
+        days = on_calendar(self.days, self.key, fill_gaps)
         constants = [feature.name for feature in self.features if feature.source == PROFILE]
         table = attach_profiles(days, self.profiles, constants, self.key)
         return table.select(*self.key, "day", *(feature.name for feature in self.features))
 
 
+@built_once
 def _feature_value(feature: Feature) -> Column:
     if feature.source in (HEART, SLEEP):
-        return F.col(f"{feature.series}_first.{feature.name}").cast("double")
-    return state_value(feature.series, feature.rule)
+        return F.col(f"{feature.series}_first.{feature.name}").cast("double").alias(feature.name)
+    return state_value(feature.series, feature.rule).alias(feature.name)

@@ -1,10 +1,10 @@
 """A Spark session with settings that suit these jobs. Any other session works too."""
 
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -20,8 +20,12 @@ DEFAULT_SETTINGS = {
 def build_session(
     master: str | None = None, settings: dict[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session. Without ``master``, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("wearily")
+    """Start or reuse a session. What is given here or to spark-submit overrides the defaults."""
+    chosen = SparkConf().setAll(list((settings or {}).items()))
     if master:
-        builder = builder.master(master)
-    return builder.config(map=DEFAULT_SETTINGS | (settings or {})).getOrCreate()
+        chosen.setMaster(master)
+    # The settings of spark-submit can be read only once the JVM is attached.
+    SparkContext._ensure_initialized(conf=chosen)
+    submitted = SparkConf()
+    defaults = {k: v for k, v in DEFAULT_SETTINGS.items() if not submitted.contains(k)}
+    return SparkSession.builder.config(map=defaults).config(conf=chosen).getOrCreate()

@@ -48,7 +48,7 @@ class StoredTable:
     def __init__(self, spark: SparkSession, path: str, layout: Column | None = None) -> None:
         self._spark = spark
         self._folder = Folder(spark, path)
-        self._part = (F.lit("all") if layout is None else layout).cast("string")
+        self._part = None if layout is None else layout.cast("string")
         self._own_versions: set[str] = set()
         self._readable: deque[set[str]] = deque(maxlen=READABLE_VERSIONS)
 
@@ -67,7 +67,7 @@ class StoredTable:
         if commit is None:
             raise FileNotFoundError(f"no table has been committed at {self._folder.path}")
         parts = commit["parts"]
-        if near is not None:
+        if near is not None and self._part is not None:
             wanted = {f"part={name}" for (name,) in near.select(self._part).distinct().collect()}
             parts = {part: version for part, version in parts.items() if part in wanted}
         return self._read_parts(StructType.fromJson(commit["schema"]), parts.items())
@@ -112,8 +112,11 @@ class StoredTable:
     def _write(self, rows: DataFrame) -> tuple[str, dict[str, str]]:
         """Write a new, uncommitted version. Return its name, alone and for each of its parts."""
         version = _next_version(self._folder)
-        writer = rows.withColumn("part", self._part).write.partitionBy("part")
-        writer.parquet(self._folder.child(version))
+        target = self._folder.child(version)
+        if self._part is None:
+            rows.write.parquet(f"{target}/part=all")
+        else:
+            rows.withColumn("part", self._part).write.parquet(target, partitionBy="part")
         self._own_versions.add(version)
         parts = [name for name in self._folder.names(version) if name.startswith("part=")]
         return version, dict.fromkeys(parts, version)
