@@ -17,6 +17,9 @@ from wearily.models.network import DenseNetwork
 
 log = logging.getLogger(__name__)
 
+# A pass of the robust fit tries a step for each of these and keeps the best; see _Point.step.
+CAUTIONS = (1e-9, 0.05, 0.3, 1.0)
+
 
 @dataclass(frozen=True)
 class LinearFit:
@@ -57,8 +60,8 @@ def fit_ridge(examples: DataFrame, width: int, penalty: float = 0.1) -> LinearFi
 
     The intercept isn't penalised. Without examples there is no fit.
     """
-    origin = _measure(examples, np.zeros(width + 1), penalty, inf)
-    return origin and _fit(origin, origin.step(0), passes=1, converged=True)
+    points = _measure(examples, [np.zeros(width + 1)], penalty, inf)
+    return _fit(points[0], points[0].step(0), passes=1, converged=True) if points else None
 
 
 def fit_huber(
@@ -77,19 +80,18 @@ def fit_huber(
     start = fit_ridge(examples, width, penalty)
     if start is None:
         return None
-    best = _measure(examples, np.array([start.intercept, *start.weights]), penalty, delta)
-    caution, passes = 0.1, 2
-    while np.abs(step := best.step(caution)).max() > tolerance:
+    candidates, passes = [np.array([start.intercept, *start.weights])], start.passes
+    while True:
+        best = min(_measure(examples, candidates, penalty, delta), key=lambda p: p.objective)
+        passes += 1
+        steps = [best.step(caution) for caution in CAUTIONS]
+        # The boldest step is left out of this test, as it magnifies noise where the loss is flat.
+        if np.abs(steps[1:]).max() <= tolerance:
+            return _fit(best, steps[1], passes, converged=True)
         if passes >= max_passes:
             log.warning("the robust fit has not converged after %d passes", passes)
-            return _fit(best, best.step(1), passes, converged=False)
-        trial = _measure(examples, best.coefficients + step, penalty, delta)
-        passes += 1
-        if caution == 1 or trial.objective <= best.objective * (1 + 1e-13):
-            best, caution = trial, max(caution / 100, 1e-8)
-        else:
-            caution = min(max(caution * 10, 0.01), 1)
-    return _fit(best, step, passes, converged=True)
+            return _fit(best, steps[-1], passes, converged=False)
+        candidates = [best.coefficients + step for step in steps]
 
 
 def _fit(point: _Point, step: np.ndarray, passes: int, converged: bool) -> LinearFit:
@@ -98,32 +100,34 @@ def _fit(point: _Point, step: np.ndarray, passes: int, converged: bool) -> Linea
 
 
 def _measure(
-    examples: DataFrame, coefficients: np.ndarray, penalty: float, delta: float
-) -> _Point | None:
+    examples: DataFrame, candidates: list[np.ndarray], penalty: float, delta: float
+) -> list[_Point]:
+    """The objective at each of some coefficient vectors, from one pass; none without examples."""
+
     def sums(batches: Batches):
         for inputs, labels in batches:
             design = np.column_stack([np.ones(len(labels)), inputs])
-            errors = labels - design @ coefficients
-            pull = np.clip(errors, -delta, delta)
-            near = errors == pull
-            far_rows = design[~near] * np.sqrt(pull[~near] / errors[~near])[:, None]
-            yield (
-                len(labels),
-                pull @ (2 * errors - pull),
-                pull @ design,
-                design[near].T @ design[near],
-                far_rows.T @ far_rows,
-            )
-
-    size = len(coefficients)
-    count, *totals = sum_over_tasks(examples, sums, [(), (), (size,), (size, size), (size, size)])
+            each = [_loss_sums(design, labels - design @ c, delta) for c in candidates]
+            yield len(labels), *map(np.array, zip(*each))
+
+    k, size = np.shape(candidates)
+    shapes = [(), (k,), (k, size), (k, size, size), (k, size, size)]
+    count, *totals = sum_over_tasks(examples, sums, shapes)
     if not count:
-        return None
+        return []
     if not all(np.isfinite(total).all() for total in totals):
         raise ValueError("the examples hold values too large to fit a linear model")
-    loss, pull, near, far = (total / count for total in totals)
     ridge = np.array([0.0] + [penalty] * (size - 1))
-    objective = float(loss + ridge @ coefficients**2)
-    return _Point(
-        coefficients, int(count), objective, pull - ridge * coefficients, near + np.diag(ridge), far
-    )
+    return [
+        _Point(c, int(count), loss + ridge @ c**2, pull - ridge * c, near + np.diag(ridge), far)
+        for c, loss, pull, near, far in zip(candidates, *(total / count for total in totals))
+    ]
+
+
+def _loss_sums(design: np.ndarray, errors: np.ndarray, delta: float) -> tuple:
+    """A batch's loss and downhill direction, and the curvature of its small and large errors."""
+    pull = np.clip(errors, -delta, delta)
+    is_far = errors != pull
+    near = design[~is_far]
+    far = design[is_far] * np.sqrt(pull[is_far] / errors[is_far])[:, None]
+    return pull @ (2 * errors - pull), pull @ design, near.T @ near, far.T @ far
