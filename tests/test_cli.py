@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from tests.builders import EXAMPLE_MODEL, example_payload
+from tests.builders import EXAMPLE_MODEL, example_payload, messages
 from tests.helpers import assert_same_rows, tuples_of
 from wearily.cli import main
 from wearily.models.artifacts import export_model_files
@@ -53,6 +53,16 @@ def test_score_messages(spark, data_dir, duck, tmp_path):
     assert_same_rows(scores.drop("model_name"), duck.sql(messages_sql.NEURAL_RESULTS))
 
 
+def test_a_period_of_the_archive_is_scored_again(spark, tmp_path, model_arguments):
+    topic, archive = f"{tmp_path}/topic", f"{tmp_path}/archive"
+    FolderTopic(topic).publish(messages(spark, *[[example_payload()]] * 72), "three days")
+    main(["archive", topic, archive, "--drain"])
+    period = ["--archive", "--since=2024-03-09", "--until=2024-03-10"]
+    main(["score-messages", archive, f"{tmp_path}/again", *period, *model_arguments])
+    scores = StoredTable(spark, f"{tmp_path}/again/scores").read()
+    assert tuples_of(scores, "message_id", "status") == [(hour, "ok") for hour in range(24, 48)]
+
+
 def test_score_feeds(spark, data_dir, duck, tmp_path):
     main(["score-feeds", data_dir, str(tmp_path), "--models", data_dir, "--model-name", "forest"])
     expected = duck.sql(scores_sql.CURRENT_FOREST_SCORES).select("userid, status, fas, latest_day")
@@ -67,6 +77,15 @@ def test_query_and_show(spark, data_dir, duck, tmp_path, capsys):
     assert "bmi|" in capsys.readouterr().out
 
 
+def test_a_streaming_query_keeps_its_position_in_its_state_folder(spark, data_dir, tmp_path):
+    arguments = [data_dir, f"{tmp_path}/result", f"--state={tmp_path}/state"]
+    for _ in range(2):
+        main(["query", "stream_silent_wearers", *arguments])
+    assert [path.name for path in tmp_path.glob("state/checkpoint/commits/[0-9]*")] == ["0"]
+    with pytest.raises(SystemExit, match="takes no output"):
+        main(["query", "wear_gaps", *arguments])
+
+
 def test_a_model_must_be_given_in_exactly_one_way(spark, tmp_path):
     with pytest.raises(SystemExit, match="either --models"):
         main(["score-files", str(tmp_path), str(tmp_path), "--scaler", "scaler.json"])

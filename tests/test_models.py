@@ -92,6 +92,14 @@ def test_unknown_and_oversized_models_are_refused(spark, data_dir, monkeypatch):
         registry.load_model(spark, data_dir, "forest")
 
 
+def test_a_saved_forest_replaces_a_saved_network(spark, tmp_path):
+    contents = {"model_units": SMALL_NETWORK.predictor.units(), "model_nodes": NODES}
+    tables = [registry.model_table(spark, table, "m", rows) for table, rows in contents.items()]
+    network, forest = (registry.save_model(SMALL_NETWORK, "m", t, str(tmp_path)) for t in tables)
+    assert network == replace(SMALL_NETWORK, name="m")
+    assert isinstance(forest.predictor, TreeEnsemble) and not forest.deep_learning
+
+
 def test_a_feature_list_may_use_json_paths(spark, files, tmp_path):
     listing = tmp_path / "columns.csv"
     names = "calories_mean,x\r\nsteps\r\n\r\nrestingHeartRate\r\nlevels.summary.deep.minutes\r\nbmi"

@@ -1,13 +1,16 @@
 """Score wearable data for fatigue on Spark."""
 
 import argparse
+import inspect
 import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from wearily.catalog import DEFAULT_OPTIONS, FeatureOptions
+from wearily.functions.dates import received_between
 from wearily.jobs.files import replay_folder, score_folder
 from wearily.jobs.messages import score_to_tables
 from wearily.models.artifacts import ModelFiles, load_model_files
@@ -20,22 +23,26 @@ from wearily.session import build_session
 from wearily.sources.stored import StoredTable, save_table
 from wearily.sources.tables import Feeds
 from wearily.sources.topics import MESSAGE_SCHEMA, open_topic
+from wearily.streaming import service
 from wearily.streaming.runner import drain
-from wearily.streaming.service import scoring_service
 
 Arguments = argparse.Namespace
 
+_BROKER_HELP = "host:port of a Kafka broker; without one, topics are folders"
+
 
 def serve(spark: SparkSession, args: Arguments) -> None:
     """Answer every message of an input topic on an output topic."""
     model, options = _model(spark, args), _options(args)
     messages = open_topic(args.broker, args.input_topic).subscribe(spark, args.batch_limit)
     replies = open_topic(args.broker, args.output_topic)
-    writer = scoring_service(messages, model, replies, args.state, options)
-    if args.drain:
-        drain(writer)
-    else:
-        writer.start().awaitTermination()
+    _run_stream(service.scoring_service(messages, model, replies, args.state, options), args)
+
+
+def archive(spark: SparkSession, args: Arguments) -> None:
+    """Keep every message of a topic in FOLDER/messages, by day of arrival."""
+    messages = open_topic(args.broker, args.topic).subscribe(spark, args.batch_limit)
+    _run_stream(service.archive(messages, args.folder), args)
 
 
 def score_files(spark: SparkSession, args: Arguments) -> None:
@@ -44,9 +51,13 @@ def score_files(spark: SparkSession, args: Arguments) -> None:
 
 
 def score_messages(spark: SparkSession, args: Arguments) -> None:
-    """Score a table of stored messages into a table of results."""
+    """Score a table of stored messages, or a period of an archive, into a table of results."""
     model, options = _model(spark, args), _options(args)
-    messages = spark.read.schema(MESSAGE_SCHEMA).parquet(args.messages, recursiveFileLookup=True)
+    if args.archive:
+        messages = service.read_archive(spark, args.messages, args.since, args.until)
+    else:
+        table = spark.read.schema(MESSAGE_SCHEMA).parquet(args.messages, recursiveFileLookup=True)
+        messages = table.where(received_between(args.since, args.until))
     score_to_tables(messages, [model], args.output, options, args.replies)
 
 
@@ -65,7 +76,12 @@ def replay(spark: SparkSession, args: Arguments) -> None:
 
 def query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query on a data folder and store its result as a table."""
-    save_table(all_queries()[args.name](spark, args.data_dir), args.output)
+    run = all_queries()[args.name]
+    choices = {"model_name": args.model_name, "output": args.state}
+    given = {name: value for name, value in choices.items() if value}
+    if unknown := given.keys() - inspect.signature(run).parameters.keys():
+        raise SystemExit(f"{args.name} takes no {' and no '.join(sorted(unknown))}")
+    save_table(run(spark, args.data_dir, **given), args.output)
 
 
 def show(spark: SparkSession, args: Arguments) -> None:
@@ -86,19 +102,21 @@ def build_parser() -> argparse.ArgumentParser:
             sub.add_argument(path, help=meaning)
         return sub
 
-    broker = "host:port of a Kafka broker; without one, topics are folders"
-
     sub = command(serve, input_topic="topic of the messages", output_topic="topic of the replies")
-    sub.add_argument("--broker", help=broker)
     sub.add_argument("--state", required=True, help="folder for position, results and quarantine")
-    sub.add_argument("--batch-limit", type=int, help="most records or files in a batch")
-    sub.add_argument("--drain", action="store_true", help="stop once nothing is left to answer")
+    _add_stream_arguments(sub)
     _add_scoring_arguments(sub)
 
+    sub = command(archive, topic="topic of the messages", folder="folder of the archive")
+    _add_stream_arguments(sub)
+
     sub = command(score_files, folder="folder of message files", output="folder for the results")
     _add_scoring_arguments(sub)
 
     sub = command(score_messages, messages="Parquet table", output="folder for the results")
+    sub.add_argument("--archive", action="store_true", help="MESSAGES is an archive's folder")
+    sub.add_argument("--since", help="first day of arrival, as yyyy-MM-dd")
+    sub.add_argument("--until", help="first day of arrival that is left out")
     sub.add_argument("--replies", action="store_true", help="also store one reply per message")
     _add_scoring_arguments(sub)
 
@@ -108,13 +126,15 @@ def build_parser() -> argparse.ArgumentParser:
     sub = command(
         replay, folder="folder of message files", topic="target", output="folder for the report"
     )
-    sub.add_argument("--broker", help=broker)
+    sub.add_argument("--broker", help=_BROKER_HELP)
     sub.add_argument("--delivery", help="name of this replay, which a folder topic takes only once")
 
     sub = command(query)
     sub.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
     sub.add_argument("data_dir", help="folder of the input tables")
     sub.add_argument("output", help="result table")
+    sub.add_argument("--model-name", help="another model than the query's own")
+    sub.add_argument("--state", help="folder for what the query stores; a stream resumes from it")
 
     sub = command(show, table="path of a stored table")
     sub.add_argument("--rows", type=int, default=20)
@@ -127,6 +147,19 @@ def main(argv: Sequence[str] | None = None) -> None:
     args.run(SparkSession.getActiveSession() or build_session(), args)
 
 
+def _add_stream_arguments(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--broker", help=_BROKER_HELP)
+    parser.add_argument("--batch-limit", type=int, help="most records or files in a batch")
+    parser.add_argument("--drain", action="store_true", help="stop once no message is left")
+
+
+def _run_stream(writer: DataStreamWriter, args: Arguments) -> None:
+    if args.drain:
+        drain(writer)
+    else:
+        writer.start().awaitTermination()
+
+
 def _add_scoring_arguments(parser: argparse.ArgumentParser) -> None:
     tables = parser.add_argument_group("a model from the model tables")
     tables.add_argument("--models", help="folder of the model tables")

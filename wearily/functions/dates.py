@@ -14,10 +14,10 @@ def week_start(time: Column) -> Column:
     return F.trunc(time.cast("date"), "week")
 
 
-def received_between(start: str | None, end: str | None) -> Column:
-    """Whether ``received_at`` is at or after ``start`` and before ``end``; None sets no limit."""
-    from_start = F.lit(True) if start is None else F.col("received_at") >= moment(start)
-    before_end = F.lit(True) if end is None else F.col("received_at") < moment(end)
+def received_between(start: str | None, end: str | None, column: str = "received_at") -> Column:
+    """Whether a row arrived at or after ``start`` and before ``end``; None sets no limit."""
+    from_start = F.lit(True) if start is None else F.col(column) >= moment(start)
+    before_end = F.lit(True) if end is None else F.col(column) < moment(end)
     return from_start & before_end
 
 

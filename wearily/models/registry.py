@@ -73,8 +73,11 @@ def save_model(like: Model, name: str, coefficients: DataFrame, folder: str) ->
         for position, (feature, mul, add) in enumerate(like.scaler_terms)
     ]
     config = vars(like) | {"deep_learning": deep_learning}
+    kind, other = ("model_units", "model_nodes") if is_network else ("model_nodes", "model_units")
+    if (outdated := StoredTable(spark, f"{folder}/{other}")).exists():
+        outdated.replace(model_table(spark, other, name, []))
     tables = {
-        "model_units" if is_network else "model_nodes": coefficients,
+        kind: coefficients,
         "model_features": model_table(spark, "model_features", name, features),
         "model_configs": model_table(spark, "model_configs", name, [config]),
     }

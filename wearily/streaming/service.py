@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wearily.catalog import DEFAULT_OPTIONS, FeatureOptions
+from wearily.functions.dates import received_between
 from wearily.models.spec import Model
 from wearily.operators.payload_days import score_messages
 from wearily.operators.replies import payload_results, quarantine_rows, reply_messages
@@ -63,9 +64,12 @@ def archive(messages: DataFrame, folder: str) -> DataStreamWriter:
     return writer.option("path", f"{folder}/messages")
 
 
-def read_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """The archived messages. A filter on received_day reads only those days."""
-    return spark.read.schema(f"{MESSAGE_SCHEMA}, received_day date").parquet(f"{folder}/messages")
+def read_archive(
+    spark: SparkSession, folder: str, since: str | None = None, until: str | None = None
+) -> DataFrame:
+    """The messages archived from the day ``since`` to before ``until``. Other days aren't read."""
+    days = spark.read.schema(f"{MESSAGE_SCHEMA}, received_day date").parquet(f"{folder}/messages")
+    return days.where(received_between(since, until, "received_day"))
 
 
 def relay(messages: DataFrame, target: Topic, folder: str) -> DataStreamWriter:
