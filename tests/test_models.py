@@ -17,6 +17,7 @@ from wearily.models import loaders, registry
 from wearily.models.artifacts import export_model_files, load_model_files
 from wearily.models.forest import TreeEnsemble
 from wearily.models.network import DenseNetwork
+from wearily.models.spec import Model
 from wearily.operators.payload_days import score_messages
 
 NODE_FIELDS = "tree_no node_no input_pos threshold left_node right_node leaf_value".split()
@@ -129,10 +130,16 @@ def test_pickled_artifacts(spark, files, tmp_path):
     assert score_example(spark, replace(files, scaler=str(scaler), model=str(model))) == 10
 
 
-def test_onnx_and_json_loaders(tmp_path):
-    datasets = pytest.importorskip("onnxruntime.datasets")
-    multiply = loaders.loader_for("graph.ONNX")(datasets.get_example("mul_1.onnx"))
-    assert multiply(np.full((3, 2), 2.0)).tolist() == [[2, 4], [6, 8], [10, 12]]
+def test_an_onnx_graph_as_the_scaler(spark, tmp_path):
+    # This sample graph multiplies three days of two features by 1 to 6.
+    graph = pytest.importorskip("onnxruntime.datasets").get_example("mul_1.onnx")
+    adder = DenseNetwork.linear([1] * 6, 0)
+    model = Model("m", ("steps", "bmi"), (1, 1), (0, 0), 3, 10, predictor=adder)
+    files = replace(export_model_files(spark, model, str(tmp_path)), scaler=graph)
+    assert score_example(spark, files) == np.dot([5000, 20, 6000, 20, 8000, 20], range(1, 7))
+
+
+def test_a_forest_from_json_and_an_unknown_format(tmp_path):
     (tmp_path / "forest.json").write_text(json.dumps({"nodes": NODES}))
     assert loaders.load_json(tmp_path / "forest.json")(np.zeros((1, 2))) == [15]
     with pytest.raises(ValueError, match="give a loader"):
