@@ -29,7 +29,8 @@ def test_ngrams_are_counted_within_each_text(texts):
     rows, _, counts = count_ngrams(pa.array(texts, pa.string()))
     for row, text in enumerate(texts):
         folded = f" {text.lower().replace(',', ' ')} "
-        plain = Counter(folded[i : i + n] for n in NGRAM_SIZES for i in range(len(folded) - n + 1))
+        windows = [folded[i : i + n] for n in NGRAM_SIZES for i in range(len(folded) - n + 1)]
+        plain = Counter(window for window in windows if " " not in window[1:-1])
         assert counts[rows == row].sum() == plain.total()
         # Two n-grams may share a hash.
         assert len(plain) - 1 <= (rows == row).sum() <= len(plain)

@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 
 from wearily.llm.arrow_texts import owners, raw_bytes
 
-NGRAM_SIZES = (3, 4, 5, 6)
+NGRAM_SIZES = range(3, 9)
 HASH_BITS = 22
 # Few enough characters that their hashes stay in the processor's cache.
 NGRAM_CHUNK_BYTES = 2**16
@@ -16,26 +16,25 @@ NGRAM_CHUNK_BYTES = 2**16
 SIGNATURE_CHARS = 32
 
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
-_ASCII_FOLDING = np.array(
-    [byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)], np.uint8
-)
+_ASCII_FOLDING = bytes(b if b > 127 or chr(b).isalnum() else ord(" ") for b in range(256))
 
 
 def count_ngrams(texts: pa.Array, numbering: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
     """The row, hash and count of each distinct n-gram of each text, sorted by row.
 
-    Case is ignored, ASCII punctuation is a space, and a space is added at both ends. With a
-    ``numbering`` of the hashes, n-grams go by their number, and those at -1 are left out.
+    Case is ignored and ASCII punctuation separates words. An n-gram lies within one word and the
+    spaces around it. With a ``numbering`` of the hashes, n-grams go by their number, and those at
+    -1 are left out.
     """
     points, lengths = _code_points(texts)
-    row_of = owners(lengths)
+    row_of, spaces_so_far = owners(lengths), np.cumsum(points == ord(" "))
     keys = []
     for size, hashes in _window_hashes(points, NGRAM_SIZES):
         ngrams = (hashes >> np.uint64(64 - HASH_BITS)).view(np.int64)
         if numbering is not None:
             ngrams = numbering[ngrams]
         starts = np.flatnonzero(ngrams >= 0)
-        starts = starts[row_of[starts] == row_of[starts + size - 1]]
+        starts = starts[spaces_so_far[starts] == spaces_so_far[starts + size - 2]]
         keys.append(row_of[starts] << HASH_BITS | ngrams[starts])
     distinct, counts = np.unique(np.concatenate(keys), return_counts=True)
     return distinct >> HASH_BITS, distinct & (2**HASH_BITS - 1), counts
@@ -56,7 +55,7 @@ def _code_points(texts: pa.Array, margin: str = " ") -> tuple[np.ndarray, np.nda
     """The folded texts between margins, laid end to end, and their lengths."""
     edge, nothing = pa.scalar(margin, texts.type), pa.scalar("", texts.type)
     framed = pc.binary_join_element_wise(edge, pc.utf8_lower(texts), edge, nothing)
-    folded = raw_bytes(framed)[0].tobytes().translate(_ASCII_FOLDING.tobytes())
+    folded = raw_bytes(framed)[0].tobytes().translate(_ASCII_FOLDING)
     points = np.frombuffer(folded.decode().encode("utf-32-le"), "<u4")
     return points.astype(np.uint64), pc.utf8_length(framed).to_numpy()
 

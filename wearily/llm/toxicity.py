@@ -24,6 +24,9 @@ PSEUDO_COUNTS = 2.0
 # Counts are taken per 1,000 characters, as if each text had 200 more, which tempers short ones.
 RATE_CHARS, PRIOR_CHARS = 1000, 200
 
+# Damped counts are added up as whole sixteenths, so that their order doesn't matter.
+_COUNT_UNITS = 16
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -40,15 +43,15 @@ def fit_toxicity_model(
     labels: DataFrame,
     max_examples: int = 40_000,
     max_features: int = 4096,
-    l2: float = 1.0,
+    l2: float = 30.0,
 ) -> ToxicityModel:
     """Fit the model to ``labels.toxic`` on at most ``max_examples`` documents.
 
     Copies and near copies count once, or their ordinary n-grams would look telling. The executors
-    count in how many texts of each class an n-gram occurs. The ``max_features`` most telling ones
-    are scaled by their log-count ratio, and a logistic regression in which both classes weigh the
-    same is fitted to the examples' sparse rows. See :func:`labelled_sample` for odd labels. With
-    only one class every text is put in it, and without labels no text is toxic.
+    count each n-gram in each class, k times in one text as 1 + ln k. The ``max_features`` most
+    telling ones are scaled by their log-count ratio, and a logistic regression in which both
+    classes weigh the same is fitted to the examples' sparse rows. See :func:`labelled_sample` for
+    odd labels. With only one class every text is put in it, and without labels no text is toxic.
     """
     examples = _without_copies(labelled_sample(docs, labels, "toxic", max_examples))
     ngrams, ratios = _telling_ngrams(examples, max_features)
@@ -109,9 +112,9 @@ def _without_copies(sample: DataFrame) -> DataFrame:
 
 def _telling_ngrams(examples: DataFrame, max_features: int) -> tuple[np.ndarray, np.ndarray]:
     """The n-grams that best separate the classes, and their log-count ratios."""
-    partial = examples.mapInArrow(_texts_per_ngram, "ngram int, clean int, toxic int")
-    summed = partial.groupBy("ngram").agg(*(F.sum(name).alias(name) for name in ("clean", "toxic")))
-    counts = stored(summed, "ngram-counts")
+    partial = examples.mapInArrow(_class_counts, "ngram int, clean bigint, toxic bigint")
+    sums = [(F.sum(name) / _COUNT_UNITS).alias(name) for name in ("clean", "toxic")]
+    counts = stored(partial.groupBy("ngram").agg(*sums), "ngram-counts")
     clean_total, toxic_total = counts.agg(F.sum("clean"), F.sum("toxic")).first()
     if not clean_total or not toxic_total:
         return np.zeros(0, np.int32), np.zeros(0)
@@ -130,19 +133,22 @@ def _telling_ngrams(examples: DataFrame, max_features: int) -> tuple[np.ndarray,
         (log_rate("toxic") - log_rate("clean")).alias("ratio"),
         (surprise("toxic") + surprise("clean")).alias("evidence"),
     )
-    telling = rated.where((F.col("evidence") >= MIN_G_STATISTIC) & (F.abs("ratio") >= MIN_LOG_RATIO))
+    significant = rated.where(F.col("evidence") >= MIN_G_STATISTIC)
+    telling = significant.where(F.abs("ratio") >= MIN_LOG_RATIO)
     best = telling.orderBy(F.desc("evidence"), "ngram").limit(max_features).toArrow()
     return best["ngram"].to_numpy(), best["ratio"].to_numpy()
 
 
-def _texts_per_ngram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many of a task's texts of each class every n-gram occurs."""
-    counts = np.zeros(2 << HASH_BITS, np.int32)
+def _class_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The damped count of every n-gram in a task's texts of each class."""
+    counts = np.zeros(2 << HASH_BITS, np.int64)
     for batch in batches:
         for label in (0, 1):
             texts = batch["text"].filter(pc.equal(batch["label"], label))
             for part in chunks(texts, NGRAM_CHUNK_BYTES):
-                np.add.at(counts, count_ngrams(part)[1] + (label << HASH_BITS), np.int32(1))
+                _, ngrams, times = count_ngrams(part)
+                damped = np.rint(_COUNT_UNITS * (1 + np.log(times))).astype(np.int64)
+                np.add.at(counts, ngrams + (label << HASH_BITS), damped)
     clean, toxic = counts.reshape(2, -1)
     seen = np.flatnonzero(clean | toxic).astype(np.int32)
     yield pa.record_batch({"ngram": seen, "clean": clean[seen], "toxic": toxic[seen]})
