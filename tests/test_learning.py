@@ -51,6 +51,23 @@ def test_a_network_learns_a_bend_that_no_line_can(spark):
     assert error < 0.2 * np.abs(labels - labels.mean()).mean()
 
 
+def test_neither_cores_nor_batches_nor_layout_change_a_fit(spark, monkeypatch):
+    inputs = np.random.default_rng(1).normal(size=(1500, 5))
+    train = examples(spark, inputs, 30 + 5 * np.sin(inputs[:, 0]) + inputs[:, 1])
+
+    def predictions(cores, batch_rows):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+        try:
+            dealt = train.repartition(cores)
+            forest = TreeEnsemble.from_nodes(fit_forest(dealt, "m").collect())
+            return [fit_network(dealt, 5).outputs(inputs), forest.outputs(inputs)]
+        finally:
+            spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+    assert np.allclose(predictions(4, 10_000), predictions(64, 50), rtol=0, atol=1e-8)
+
+
 @pytest.mark.parametrize("labels, expected", [([], 30), ([17], 17)])
 def test_learners_cope_with_hardly_any_examples(spark, labels, expected):
     few, origin = examples(spark, [[0.0, 0.0]], labels), np.zeros((1, 2))

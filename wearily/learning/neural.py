@@ -1,8 +1,8 @@
 """Training a network with one hidden layer by local gradient descent and model averaging.
 
-In each pass every task improves its own copy of the network on its shard, and the copies are
+In each pass every shard of examples improves its own copy of the network, and the copies are
 averaged (McMahan et al., 2017). A handful of passes is enough, where one pass per gradient step
-would take hundreds.
+would take hundreds. The result depends on the examples and the settings, not on the cluster.
 """
 
 from dataclasses import dataclass
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearily.learning.examples import FAS_MIDPOINT
-from wearily.learning.passes import Batches, shard, sum_over_tasks
+from wearily.learning.passes import sum_over_shards
 from wearily.models.network import DenseNetwork, Layer
 
 
@@ -23,7 +23,8 @@ class NetworkTraining:
     """The settings of a fit.
 
     Attributes:
-        min_steps: A task goes over a small batch repeatedly until it has made this many steps.
+        shard_rows: About so many examples train one copy, however many there are in all.
+        steps: A copy goes over its whole shard repeatedly until it has made this many steps.
         prior_examples: The weight decay is this divided by the number of examples, so that it
             matters on few examples and fades on many.
         error_limit: Errors beyond it, as from careless answers, pull no harder.
@@ -33,7 +34,8 @@ class NetworkTraining:
     hidden_units: int = 16
     passes: int = 4
     step_rows: int = 128
-    min_steps: int = 80
+    shard_rows: int = 512
+    steps: int = 80
     learning_rate: float = 0.005
     momentum: float = 0.9
     prior_examples: float = 120.0
@@ -55,13 +57,14 @@ def fit_network(
         np.array([mean_label or FAS_MIDPOINT], dtype=float),
     ]
     if n_examples:
-        shards = shard(examples, n_examples)
+        n_shards = ceil(n_examples / settings.shard_rows)
         decay = min(settings.prior_examples / n_examples, 1.0)
         shapes = [parameter.shape for parameter in parameters]
         for done in range(settings.passes):
             rate = settings.learning_rate * (1 - done / settings.passes)
             descend = partial(_descend, parameters, rate, decay, settings)
-            parameters = [total / n_examples for total in sum_over_tasks(shards, descend, shapes)]
+            totals = sum_over_shards(examples, n_shards, descend, shapes)
+            parameters = [total / n_examples for total in totals]
     weights, biases, output_weights, output_bias = parameters
     return DenseNetwork(
         (
@@ -72,22 +75,24 @@ def fit_network(
 
 
 def _descend(
-    start: list[np.ndarray], rate: float, decay: float, settings: NetworkTraining, batches: Batches
-):
-    """Yield one task's improved parameters, weighted by the number of its examples."""
+    start: list[np.ndarray],
+    rate: float,
+    decay: float,
+    settings: NetworkTraining,
+    inputs: np.ndarray,
+    labels: np.ndarray,
+) -> list[np.ndarray]:
+    """One shard's improved parameters, weighted by the number of its examples."""
     parameters = [parameter.copy() for parameter in start]
     velocities = [np.zeros_like(parameter) for parameter in start]
-    n_examples = 0
-    for inputs, labels in batches:
-        n_examples += len(labels)
-        chunks = np.array_split(np.arange(len(labels)), ceil(len(labels) / settings.step_rows))
-        for rows in chunks * ceil(settings.min_steps / len(chunks)):
-            gradients = _gradients(parameters, inputs[rows], labels[rows], decay, settings)
-            for parameter, velocity, gradient in zip(parameters, velocities, gradients):
-                velocity *= settings.momentum
-                velocity += gradient
-                parameter -= rate * velocity
-    yield [n_examples * parameter for parameter in parameters]
+    chunks = np.array_split(np.arange(len(labels)), ceil(len(labels) / settings.step_rows))
+    for rows in chunks * ceil(settings.steps / len(chunks)):
+        gradients = _gradients(parameters, inputs[rows], labels[rows], decay, settings)
+        for parameter, velocity, gradient in zip(parameters, velocities, gradients):
+            velocity *= settings.momentum
+            velocity += gradient
+            parameter -= rate * velocity
+    return [len(labels) * parameter for parameter in parameters]
 
 
 def _gradients(

@@ -1,7 +1,7 @@
 """One pass over all examples, in which each task boils its share down to a few numbers."""
 
 from collections.abc import Callable, Iterator, Sequence
-from math import ceil, prod
+from math import prod
 
 import numpy as np
 import pyarrow as pa
@@ -9,45 +9,64 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearily.models.batches import to_matrix
-from wearily.sources.folders import checkpointed
-
-# A shard is large enough to learn from on its own, and small enough for a short task.
-MIN_SHARD_ROWS = 250
-MAX_SHARD_ROWS = 200_000
 
 Batches = Iterator[tuple[np.ndarray, np.ndarray]]
+Shapes = Sequence[tuple[int, ...]]
 
-
-def shard(examples: DataFrame, n_examples: int) -> DataFrame:
-    """The examples in even, shuffled shards that are cheap to read many times.
-
-    The order depends only on survey_id, so a fit is repeatable.
-    """
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    count = max(1, min(cores, n_examples // MIN_SHARD_ROWS), ceil(n_examples / MAX_SHARD_ROWS))
-    shards = examples.repartition(count, "survey_id").sortWithinPartitions(F.xxhash64("survey_id"))
-    return checkpointed(shards)
+_PARTIAL_SUMS = "position bigint, value double"
 
 
 def sum_over_tasks(
     examples: DataFrame,
     measure: Callable[[Batches], Iterator[Sequence[np.ndarray]]],
-    shapes: Sequence[tuple[int, ...]],
+    shapes: Shapes,
 ) -> list[np.ndarray]:
-    """The sums of all arrays that ``measure`` yields for the tasks' batches of inputs and labels.
-
-    The sums are added up position by position in a shuffle, so what comes back has the size of
-    ``shapes``, however many tasks there are.
-    """
+    """The sums of all arrays that ``measure`` yields for each task's inputs and labels."""
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = ((to_matrix(b["vector"]), b["label"].to_numpy()) for b in batches if b.num_rows)
-        total = sum(np.concatenate([np.ravel(part) for part in parts]) for parts in measure(pairs))
+        total = sum(map(_end_to_end, measure(pairs)))
         if np.ndim(total):
             yield pa.record_batch({"position": np.arange(len(total)), "value": total})
 
     rows = examples.select("vector", F.col("label").cast("double"))
-    partial = rows.mapInArrow(partial_sums, "position bigint, value double")
+    return _add_up(rows.mapInArrow(partial_sums, _PARTIAL_SUMS), shapes)
+
+
+def sum_over_shards(
+    examples: DataFrame,
+    n_shards: int,
+    measure: Callable[[np.ndarray, np.ndarray], Sequence[np.ndarray]],
+    shapes: Shapes,
+) -> list[np.ndarray]:
+    """The sums of the arrays that ``measure`` returns for each shard's inputs and labels.
+
+    A hash of survey_id decides an example's shard and its place there, so neither the cluster nor
+    the layout of the input has a say.
+    """
+
+    def partial_sums(shard: pa.Table) -> pa.Table:
+        ordered = shard.sort_by([("place", "ascending"), ("label", "ascending")])
+        inputs = to_matrix(ordered["vector"].combine_chunks())
+        total = _end_to_end(measure(inputs, ordered["label"].to_numpy()))
+        return pa.table({"position": np.arange(len(total)), "value": total})
+
+    place = F.xxhash64("survey_id")
+    rows = examples.select(
+        F.pmod(place, F.lit(n_shards)).alias("shard"),
+        place.alias("place"),
+        "vector",
+        F.col("label").cast("double"),
+    )
+    return _add_up(rows.groupBy("shard").applyInArrow(partial_sums, _PARTIAL_SUMS), shapes)
+
+
+def _end_to_end(parts: Sequence[np.ndarray]) -> np.ndarray:
+    return np.concatenate([np.ravel(part) for part in parts])
+
+
+def _add_up(partial: DataFrame, shapes: Shapes) -> list[np.ndarray]:
+    """Add position by position in a shuffle, so that what comes back has the size of ``shapes``."""
     sums = partial.groupBy("position").agg(F.sum("value").alias("value")).toArrow()
     ends = np.cumsum([prod(shape) for shape in shapes])
     flat = np.zeros(ends[-1])

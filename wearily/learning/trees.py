@@ -1,17 +1,18 @@
 """Training a random forest with Spark ML."""
 
+from math import ceil
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearily.learning.examples import FAS_MIDPOINT
-from wearily.learning.passes import shard
 from wearily.models.registry import model_table
-from wearily.sources.folders import new_folder
+from wearily.sources.folders import checkpointed, new_folder
 
-# With fewer examples a tree might draw none of them, and would then answer 0.
-MIN_BOOTSTRAP_EXAMPLES = 30
+# The trees draw their examples partition by partition, so the data alone must decide these.
+PARTITION_ROWS = 100_000
 
 # The part of a saved Spark ML forest that describes its nodes.
 _SAVED_NODES = """treeID int, nodeData struct<id: int, prediction: double, leftChild: int,
@@ -23,10 +24,12 @@ def fit_forest(
 ) -> DataFrame:
     """Fit a forest on all examples and return it in the layout of model_nodes.
 
-    Without examples it is a single leaf at the middle of the scale.
+    Each tree sees a bootstrap sample and learns the labels' distance from their mean, so a tree
+    that draws no example answers with the mean. Without examples the forest is a single leaf at
+    the middle of the scale.
     """
     spark = examples.sparkSession
-    n_examples = examples.count()
+    n_examples, mean_label = examples.agg(F.count("*"), F.avg("label")).first()
     if not n_examples:
         leaf = {"tree_no": 0, "node_no": 0, "leaf_value": FAS_MIDPOINT}
         return model_table(spark, "model_nodes", name, [leaf])
@@ -35,12 +38,16 @@ def fit_forest(
         maxDepth=max_depth,
         minInstancesPerNode=3,
         featureSubsetStrategy="0.2",
-        bootstrap=n_examples >= MIN_BOOTSTRAP_EXAMPLES,
         seed=seed,
     )
-    rows = shard(examples, n_examples).select("label", array_to_vector("vector").alias("features"))
+    # Around a whole number, whole labels still add up exactly, and ties between splits stay ties.
+    centre = round(mean_label)
+    dealt = examples.repartition(ceil(n_examples / PARTITION_ROWS), "survey_id")
+    rows = dealt.sortWithinPartitions("survey_id", "label").select(
+        (F.col("label") - centre).alias("label"), array_to_vector("vector").alias("features")
+    )
     folder = new_folder(spark, "forest")
-    learner.fit(rows).write().save(folder)
+    learner.fit(checkpointed(rows)).write().save(folder)
     node = F.col("nodeData")
     is_split = node["leftChild"] >= 0
     return (
@@ -54,6 +61,6 @@ def fit_forest(
             F.when(is_split, node["split"]["leftCategoriesOrThreshold"][0]).alias("threshold"),
             F.when(is_split, node["leftChild"]).alias("left_node"),
             F.when(is_split, node["rightChild"]).alias("right_node"),
-            F.when(~is_split, node["prediction"]).alias("leaf_value"),
+            F.when(~is_split, node["prediction"] + centre).alias("leaf_value"),
         )
     )
