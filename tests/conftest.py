@@ -29,9 +29,20 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def sample_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def data_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_folder("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def small_dir():
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
@@ -40,6 +51,5 @@ def duck(data_dir):
 
 
 @pytest.fixture(scope="session")
-def odd_dir(tmp_path_factory):
-    sample_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-    return write_odd_tables(tmp_path_factory.mktemp("odd"), sample_dir)
+def odd_dir(tmp_path_factory, small_dir):
+    return write_odd_tables(tmp_path_factory.mktemp("odd"), small_dir)

@@ -59,4 +59,13 @@ def test_lists_under_levels_keep_their_key_order(spark):
     body = f"[{CLEAN}]".replace('{"minutes": 70}', '[{"z": 1.0, "a": null}]')
     leaves = json_paths.sleep_level_leaves(messages(spark, body), KEY)
     lists = tuples_of(leaves.dropna(subset="n_items"), "json_value")
-    assert lists == [('[{"z": 1.0, "a": null}]',)]
+    assert lists == [('[{"z":1.0,"a":null}]',)]
+
+
+def test_the_walk_reaches_the_bottom(spark):
+    body = f"[{CLEAN}]".replace('{"minutes": 70}', '{"a":' * 990 + "5" + "}" * 990)
+    path = "levels.summary.deep" + ".a" * 990
+    leaves = json_paths.sleep_level_leaves(messages(spark, body), KEY)
+    assert (path, 5) in tuples_of(leaves, "path", "number_value")
+    census = json_paths.field_census(messages(spark, body))
+    assert (f"sleep[].{path}", "number") in tuples_of(census, "path", "kind")

@@ -47,6 +47,9 @@ HEART_FEATURES = (
 )
 PROFILE_FEATURES = ("age", "gender", "weight", "height", "bmi")
 
+# Where a flat name has an underscore: before a capital inside a word, and in place of any sign.
+NAME_BREAKS = r"(?<=[a-z0-9])(?=[A-Z])|\W"
+
 
 def _struct(**fields: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in fields.items()])
@@ -64,6 +67,17 @@ SLEEP_MEASURES = _struct(
     ),
 )
 
+# Further numbers that devices commonly put in a sleep log. A model may name them undeclared.
+OTHER_SLEEP_FIELDS = (
+    "duration",
+    "time_in_bed",
+    "minutes_to_fall_asleep",
+    "minutes_awake",
+    "minutes_after_wakeup",
+)
+# A name with this prefix stands for any other field of a sleep log.
+SLEEP_PREFIX = f"{SLEEP}_"
+
 
 @dataclass(frozen=True)
 class Feature:
@@ -71,7 +85,8 @@ class Feature:
 
     ``source`` is a metric, ``HEART``, ``SLEEP`` or ``PROFILE``. Features of one ``series`` are
     made from the same records, ``rule`` reduces a day's records to one value, and ``path`` leads
-    to the measure within a record.
+    to the measure within a record. An undeclared measure has no path; its ``field`` is looked for
+    among each record's keys.
     """
 
     name: str
@@ -80,14 +95,20 @@ class Feature:
     rule: str = "first"
     path: tuple[str, ...] = ()
 
+    @property
+    def field(self) -> str:
+        """The flat name of the measure within its record."""
+        name = self.name if self.source == SLEEP else self.series
+        return name.removeprefix(f"{self.source}_")
+
 
 @dataclass(frozen=True)
 class FeatureOptions:
     """The choices that shape daily features.
 
     Attributes:
-        age_year: Age is this year minus the year of birth. It is fixed rather than read from
-            the clock, so that a rerun gives the same scores.
+        age_year: Age is this year minus the year of birth. A fixed year lets a rerun give the
+            same scores; None takes the current year, anew for each batch of a stream.
         plain_gender: Also code the plain word FEMALE as 0, not only the array ["FEMALE"].
         totals_rule: ``first`` takes the earliest value of a day's steps and activity minutes;
             ``sum`` adds them up, for devices that send increments.
@@ -96,7 +117,7 @@ class FeatureOptions:
             here ``distance_km``, in payloads whose samples carry several value fields.
     """
 
-    age_year: int = 2024
+    age_year: int | None = 2024
     plain_gender: bool = False
     totals_rule: str = "first"
     sleep_schema: StructType = SLEEP_MEASURES
@@ -111,12 +132,40 @@ class FeatureOptions:
         require_distinct(feature.name for feature in self._all_features())
 
     def features(self, names: Iterable[str] | None = None) -> tuple[Feature, ...]:
-        """Look up features by name, each once, or list all. Unknown names are refused."""
+        """Look up features by name, each once, or list all that are declared.
+
+        A name may also stand for an undeclared field of a sleep log, as ``time_in_bed``,
+        ``levels_summary_deep_count`` or ``sleep_FIELD`` do, or for a value field of an activity
+        feed, as ``distance_km_mean`` and ``steps_left`` do. Other names are refused.
+        """
         known = {feature.name: feature for feature in self._all_features()}
-        wanted = list(dict.fromkeys(known if names is None else names))
-        if unknown := [name for name in wanted if name not in known]:
-            raise ValueError(f"unknown features {unknown}; choose from {list(known)}")
-        return tuple(known[name] for name in wanted)
+        wanted = known if names is None else names
+        found = {name: known.get(name) or self._undeclared(name) for name in wanted}
+        if unknown := [name for name, feature in found.items() if feature is None]:
+            raise ValueError(
+                f"unknown features {unknown}; choose from {list(known)}, "
+                f"or name a further field as in {SLEEP_PREFIX}FIELD or distance_FIELD_mean"
+            )
+        return tuple(found.values())
+
+    def knows(self, name: str) -> bool:
+        """Whether :meth:`features` takes this name."""
+        declared = any(feature.name == name for feature in self._all_features())
+        return declared or self._undeclared(name) is not None
+
+    def _undeclared(self, name: str) -> Feature | None:
+        if name != column_name(name):
+            return None
+        if name in OTHER_SLEEP_FIELDS or name.startswith(("levels_", SLEEP_PREFIX)):
+            return Feature(name, SLEEP, SLEEP)
+        series, _, rule = name.rpartition("_")
+        for metric in RATE_METRICS:
+            if series.startswith(f"{metric}_") and rule in RATE_RULES:
+                return Feature(name, metric, series, rule)
+        for metric in TOTAL_METRICS:
+            if name.startswith(f"{metric}_") and rule not in RATE_RULES:
+                return Feature(name, metric, name, self.totals_rule)
+        return None
 
     def _all_features(self) -> Iterator[Feature]:
         series = [(metric, metric, "value") for metric in METRICS]
@@ -159,7 +208,17 @@ def schema_leaves(
 def column_name(*path: str) -> str:
     """The flat name of a field: ``levels.summary`` gives ``levels_summary``, and
     ``minutesAsleep`` gives ``minutes_asleep``."""
-    return re.sub(r"(?<=[a-z0-9])(?=[A-Z])|\W", "_", ".".join(path)).lower()
+    return re.sub(NAME_BREAKS, "_", ".".join(path)).lower()
+
+
+def feature_name(listed: str) -> str:
+    """The feature that an entry of a feature list means.
+
+    An entry that is spelled like a JSON key or path, and is no known feature, is a sleep field.
+    """
+    name = column_name(listed)
+    is_plain = name == listed.lower()
+    return name if is_plain or DEFAULT_OPTIONS.knows(name) else SLEEP_PREFIX + name
 
 
 def require_distinct(names: Iterable[str]) -> None:

@@ -22,6 +22,22 @@ def array_mean(values: Column) -> Column:
     return F.try_divide(array_sum(values), F.array_size(values))
 
 
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """The running sum or maximum of some integers and 0, in log2(n) passes over the array."""
+
+    def widen(so_far: Column, level: Column) -> Column:
+        stride = F.pow(2, level).cast("int")
+        return F.transform(
+            so_far, lambda value, i: combine(value, F.coalesce(F.get(so_far, i - stride), F.lit(0)))
+        )
+
+    def scan(start: Column) -> Column:
+        levels = F.sequence(F.lit(0), F.length(F.bin(F.size(start))) - 1)
+        return F.aggregate(levels, start.cast("array<int>"), widen)
+
+    return bind(values, scan)
+
+
 def last_items(items: Column, count: int) -> Column:
     """The last ``count`` items, or all if there are fewer."""
     return F.reverse(F.slice(F.reverse(items), 1, count))

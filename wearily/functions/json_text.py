@@ -4,6 +4,12 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from wearily.functions.arrays import bind
+from wearily.functions.columns import lookup
+
+# The most levels of nesting that Spark's parser takes.
+PARSER_DEPTH = 1000
+# The type under which an object shows all its keys.
+MEMBERS = "map<string, variant>"
 
 _SPACE = r"[ \t\r\n]*+"
 # Characters that JSON allows unescaped in strings but that some line readers split on.
@@ -25,7 +31,7 @@ def parse_document(text: Column) -> Column:
 
     Spark's parser stops after the first value and ignores whatever follows. So the text is parsed
     as ``[text, seal]``: the seal, a hash of the text, is the second element only if nothing
-    stands between them.
+    stands between them. For text beyond the parser's limits, see ``json_pieces.take_apart``.
     """
     seal = F.xxhash64(text).cast("string")
     sealed = F.try_parse_json(F.concat(F.lit("["), _mended(text), F.lit(","), seal, F.lit("]")))
@@ -65,9 +71,16 @@ def string_value(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
 
 
-def is_string_or_integer(value: Column) -> Column:
-    """Whether a variant is a JSON string, or an integer of up to 38 digits."""
-    return F.schema_of_variant(value).rlike(r"^(STRING|BIGINT|DECIMAL\((19|[23]\d),0\))$")
+def json_kind(value: Column) -> Column:
+    """What a variant is: object, array, string, number, boolean or null."""
+    kinds = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
+    scalar = bind(F.schema_of_variant(value), lambda name: lookup(name, kinds))
+    # These casts fail on other kinds, and unlike the schema they don't look deep inside.
+    return (
+        F.when(value.try_cast("struct<_: boolean>").isNotNull(), "object")
+        .when(value.try_cast("array<array<boolean>>").isNotNull(), "array")
+        .otherwise(F.coalesce(scalar, F.lit("number")))
+    )
 
 
 def on_one_line(text: Column) -> Column:

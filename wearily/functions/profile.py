@@ -12,9 +12,9 @@ def birth_year(date_of_birth: Column) -> Column:
     return F.when(date_of_birth.rlike(r"^\d{4}"), date_of_birth.substr(1, 4).try_cast("int"))
 
 
-def age(date_of_birth: Column, year: int) -> Column:
-    """The age reached during ``year``; the birthday is ignored."""
-    return F.lit(year) - birth_year(date_of_birth)
+def age(date_of_birth: Column, year: int | None) -> Column:
+    """The age reached during ``year``, or during the current one; the birthday is ignored."""
+    return (F.year(F.current_date()) if year is None else F.lit(year)) - birth_year(date_of_birth)
 
 
 def gender_code(gender: Column, plain_words: bool = False) -> Column:

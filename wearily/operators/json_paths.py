@@ -1,53 +1,36 @@
 """Walking JSON whose keys and depth nobody has declared.
 
-Spark has no recursive expression, so a small Python helper walks each row's JSON. Spark chooses
-the rows before it and does the counting after it.
+The parsed payload is unfolded level by level within its row, until no container is left.
 """
 
-import json
-from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator, Sequence
+import math
+from collections.abc import Callable, Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
 
 from wearily.catalog import SLEEP
-from wearily.frames import spread
-from wearily.functions.json_text import allow_repeated_keys, opens_array, parse_document
+from wearily.functions.arrays import bind
+from wearily.functions.columns import built_once, record
+from wearily.functions.json_text import MEMBERS, PARSER_DEPTH, json_kind
+from wearily.operators.payloads import split_messages
 from wearily.operators.validation import accepted_payloads
 
-_KINDS = {
-    dict: "object",
-    list: "array",
-    str: "string",
-    int: "number",
-    float: "number",
-    bool: "boolean",
-    type(None): "null",
-}
-_LEAVES = """array<struct<path: string, kind: string, number_value: double, text_value: string,
-    n_items: int, json_value: string>>"""
-_FIELD_COUNTS = "array<struct<path: string, kind: string, n_values: bigint, n_payloads: bigint>>"
-
 
 def sleep_level_leaves(messages: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per leaf under the ``levels`` of each dated main sleep of the accepted payloads.
 
     A leaf is any value that is no object, so lists stay whole. Rows hold key, log_pos, day, the
-    dotted path, the leaf's kind and its value in the column for that kind. The logs are taken from
-    the payload's text, as decoding doesn't keep the order of keys.
+    dotted path, the leaf's kind and its value in the column for that kind. A list's text is cut
+    from the payload's, as parsing doesn't keep the order of keys.
     """
-    texts = F.from_json("payload_text", f"{SLEEP} array<string>")[SLEEP]
+    texts = F.from_json("readable_text", f"{SLEEP} array<string>")[SLEEP]
     pairs = F.arrays_zip(F.col("sleep").alias("log"), texts.alias("text"))
     logs = accepted_payloads(messages, with_text=True).select(
         *key, F.posexplode(pairs).alias("log_pos", "pair")
     )
     main = logs.where(F.col("pair.log.is_main") & F.col("pair.log.day").isNotNull())
-    leaves = _for_each_text(_level_leaves, _LEAVES, F.col("pair.text"))
-    return main.select(*key, "log_pos", "pair.log.day", F.inline(leaves))
+    return main.select(*key, "log_pos", "pair.log.day", F.inline(_level_leaves()))
 
 
 def field_census(messages: DataFrame) -> DataFrame:
@@ -55,73 +38,95 @@ def field_census(messages: DataFrame) -> DataFrame:
 
     ``[]`` in a path stands for the elements of an array.
     """
-    allow_repeated_keys(messages.sparkSession)
-    body = F.col("body")
-    array = F.when(opens_array(body) & parse_document(body).isNotNull(), body)
-    counts = _for_each_text(_count_fields, _FIELD_COUNTS, array)
-    fields = spread(messages).select("received_at", F.inline(counts))
-    return fields.groupBy("path", "kind").agg(
-        F.sum("n_values").alias("n_values"),
-        F.sum("n_payloads").alias("n_payloads"),
+    payloads = split_messages(messages.select("received_at", "body"), schema=MEMBERS)
+    sightings = payloads.select("received_at", F.posexplode(_fields_twice()).alias("once", "all"))
+    fields = sightings.select("received_at", "once", F.explode("all").alias("field"))
+    counted = fields.groupBy("field").agg(
+        F.sum(1 - F.col("once")).alias("n_values"),
+        F.sum("once").alias("n_payloads"),
         F.min("received_at").alias("first_seen"),
         F.max("received_at").alias("last_seen"),
     )
-
-
-def _for_each_text(walk: Callable[[str], list[tuple]], schema: str, texts: Column) -> Column:
-    result_type = DataType.fromDDL(schema)
-    arrow_type = to_arrow_type(result_type)
-
-    def walk_batch(batch: pa.Array) -> pa.Array:
-        return pa.array([walk(text.as_py()) for text in batch], arrow_type)
-
-    return F.arrow_udf(walk_batch, result_type)(texts)
-
-
-def _level_leaves(log_json: str) -> list[tuple]:
-    levels = json.loads(log_json).get("levels")
-    pending = [("levels", levels)] if isinstance(levels, dict) else []
-    leaves = []
-    while pending:
-        path, value = pending.pop()
-        kind = _KINDS[type(value)]
-        if kind == "object":
-            pending.extend((f"{path}.{key}", child) for key, child in value.items())
-        elif kind == "array":
-            leaves.append((path, kind, None, None, len(value), json.dumps(value)))
-        elif kind == "number":
-            leaves.append((path, kind, float(str(value)), None, None, None))
-        else:
-            text = json.dumps(value) if kind == "boolean" else value
-            leaves.append((path, kind, None, text, None, None))
-    return leaves
-
-
-def _count_fields(array_json: str | None) -> list[tuple]:
-    """Per path and kind in one message: the number of values and of payloads with one."""
-    n_values, n_payloads = Counter(), Counter()
-    for payload in json.loads(array_json or "[]"):
-        if isinstance(payload, dict):
-            counts = Counter()
-            for path, kind, count in _walk(payload):
-                counts[path.encode(errors="replace").decode(), kind] += count
-            n_values.update(counts)
-            n_payloads.update(counts.keys())
-    return [(*field, count, n_payloads[field]) for field, count in n_values.items()]
-
-
-def _walk(payload: dict) -> Iterator[tuple[str, str, int]]:
-    """Paths with a kind and a count. All values of a path are handled in one step."""
-    pending = [(key, [value]) for key, value in payload.items()]
-    while pending:
-        path, values = pending.pop()
-        types = Counter(map(type, values))
-        yield from ((path, _KINDS[of_type], count) for of_type, count in types.items())
-        if list in types:
-            pending.append((f"{path}[]", [x for v in values if type(v) is list for x in v]))
-        if dict in types:
-            children = defaultdict(list)
-            for value in values:
-                for key, child in value.items() if type(value) is dict else ():
-                    children[key].append(child)
-            pending.extend((f"{path}.{key}", found) for key, found in children.items())
+    kind, path = (F.split("field", " ", 2)[part] for part in (0, 1))
+    return counted.select(path.alias("path"), kind.alias("kind"), *counted.columns[1:])
+
+
+def _unfold(
+    start: Column, children: Callable[[Column], Column], report: Callable[[Column], Column]
+) -> Column:
+    """The ``report`` on the array of nodes ``start``, on their ``children``, and so on down."""
+
+    def descend(state: Column) -> Column:
+        containers = F.filter(state["level"], lambda node: node["kind"].isin("object", "array"))
+        return record(
+            level=F.flatten(F.transform(containers, children)),
+            found=F.concat(state["found"], report(state["level"])),
+        )
+
+    def repeated(step: Callable[[Column], Column]) -> Callable[[Column], Column]:
+        turns = F.sequence(F.lit(0), F.lit(math.isqrt(PARSER_DEPTH)))
+        return lambda first: F.aggregate(
+            turns, first, lambda now, _: F.when(F.size(now["level"]) > 0, step(now)).otherwise(now)
+        )
+
+    # Two nested loops reach any depth that can be parsed, and idle little on shallow values.
+    first = bind(start, lambda level: record(level=level, found=report(F.slice(level, 1, 0))))
+    return repeated(repeated(descend))(first)["found"]
+
+
+@built_once
+def _fields_twice() -> Column:
+    """The kind and path of every value in a payload, and then each of these once."""
+
+    def node(path: Column, value: Column) -> Column:
+        return record(path=path, kind=json_kind(value), value=value)
+
+    def of_members(members: Column, prefix: Column) -> Column:
+        return F.transform(F.map_entries(members), lambda m: node(F.concat(prefix, m.key), m.value))
+
+    def children(parent: Column) -> Column:
+        path, value = parent["path"], parent["value"]
+        members = of_members(value.try_cast(MEMBERS), F.concat(path, F.lit(".")))
+        items = F.transform(
+            value.try_cast("array<variant>"), lambda item: node(F.concat(path, F.lit("[]")), item)
+        )
+        return F.when(parent["kind"] == "object", members).otherwise(items)
+
+    def names(level: Column) -> Column:
+        return F.transform(level, lambda found: F.concat(found["kind"], F.lit(" "), found["path"]))
+
+    fields = _unfold(of_members(F.col("payload"), F.lit("")), children, names)
+    return bind(fields, lambda every: F.array(every, F.array_distinct(every)))
+
+
+@built_once
+def _level_leaves() -> Column:
+    def node(keys: Column, value: Column) -> Column:
+        return record(keys=keys, kind=json_kind(value), value=value)
+
+    def children(parent: Column) -> Column:
+        members = F.coalesce(F.map_entries(parent["value"].try_cast(MEMBERS)), F.array())
+        return F.transform(members, lambda m: node(F.array_append(parent["keys"], m.key), m.value))
+
+    def member_text(text: Column, key: Column) -> Column:
+        members = F.map_entries(F.from_json(text, "map<string, string>"))
+        return F.try_element_at(F.filter(members, lambda m: m.key == key), F.lit(-1))["value"]
+
+    def leaf(found: Column) -> Column:
+        kind, value = found["kind"], found["value"]
+        return record(
+            path=F.array_join(found["keys"], "."),
+            kind=kind,
+            number_value=F.when(kind == "number", value.try_cast("double")),
+            text_value=F.when(kind.isin("string", "boolean"), value.try_cast("string")),
+            n_items=F.array_size(value.try_cast("array<boolean>")),
+            json_value=F.when(
+                kind == "array", F.aggregate(found["keys"], F.col("pair.text"), member_text)
+            ),
+        )
+
+    def leaves(level: Column) -> Column:
+        return F.transform(F.filter(level, lambda found: found["kind"] != "object"), leaf)
+
+    levels = record(keys=F.lit(["levels"]), value=F.col("pair.log.fields")["levels"])
+    return _unfold(bind(levels, children), children, leaves)

@@ -27,7 +27,7 @@ from wearily.functions.columns import built_once, record
 from wearily.functions.heart import heart_measures
 from wearily.functions.parsing import read_number
 from wearily.models.spec import Model, features_of
-from wearily.operators.payloads import decode_messages, sleep_measure
+from wearily.operators.payloads import decode_messages, sleep_field, sleep_measure, value_field
 from wearily.operators.profiles import profile_columns
 from wearily.operators.scoring import status_of_window, with_scores
 from wearily.operators.validation import accepted_payloads, payload_verdict
@@ -167,12 +167,20 @@ def _readings(series: int, members: list[Feature]) -> Column:
         return _reading(day, series, [measures[feature.name] for feature in members], seq)
 
     def from_sleep(log: Column, seq: Column) -> Column:
-        measures = [sleep_measure(log, feature.path, DoubleType()) for feature in members]
+        measures = [
+            sleep_measure(log, f.path, DoubleType()) if f.path else sleep_field(log, f.field)
+            for f in members
+        ]
         return F.when(log["is_main"], _reading(log["day"], series, measures, seq))
 
     def from_activity(sample: Column, seq: Column) -> Column:
-        (key,) = members[0].path
-        value = sample["value"] if key == "value" else read_number(sample["fields"][key])
+        match members[0].path:
+            case ("value",):
+                value = sample["value"]
+            case (key,):
+                value = read_number(sample["fields"][key])
+            case _:
+                value = value_field(sample, members[0].field)
         day = F.when(value.isNotNull(), sample["ts"].cast("date"))
         return _reading(day, series, [value], seq, sample["ts"])
 

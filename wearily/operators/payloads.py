@@ -11,20 +11,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StructType
 
-from wearily.catalog import ACTIVITY_FEEDS, HEART, PROFILE, SLEEP, SLEEP_MEASURES
+from wearily.catalog import ACTIVITY_FEEDS, HEART, NAME_BREAKS, PROFILE, SLEEP, SLEEP_MEASURES
 from wearily.frames import spread, with_computed
 from wearily.functions.columns import built_once, named, record
 from wearily.functions.json_text import (
+    MEMBERS,
     allow_repeated_keys,
     document_value,
     element_texts,
     is_blank,
     is_present,
-    is_string_or_integer,
     opens_array,
     parse_document,
     string_value,
 )
+from wearily.functions.json_pieces import take_apart
 from wearily.functions.parsing import read_day, read_number, read_time
 
 # A payload as sent. Measures are text because they may or may not be quoted; maps keep keys that
@@ -38,37 +39,38 @@ PAYLOAD_SCHEMA = f"""struct<
         `activities-heart-intraday`: struct<dataset: array<struct<time: variant, value: string>>>>>,
     {SLEEP}: array<map<string, variant>>>"""
 
+_INTEGER = r"\A-?[0-9]++\z"
+
 
 def unanswerable_messages(messages: DataFrame) -> DataFrame:
     """The messages whose body is no JSON array, with the ``reason``."""
-    allow_repeated_keys(messages.sparkSession)
-    body = F.col("body")
-    judged = with_computed(spread(messages), reason=_no_reply_reason(body, parse_document(body)))
+    judged = _parsed(messages).select(*messages.columns, _no_reply_reason().alias("reason"))
     return judged.where(F.col("reason").isNotNull())
 
 
-def split_messages(messages: DataFrame, with_text: bool = False) -> DataFrame:
+def split_messages(
+    messages: DataFrame, with_text: bool = False, schema: str = PAYLOAD_SCHEMA
+) -> DataFrame:
     """One row per element of each body: user_pos and ``payload``, null if it is no object.
 
     A message without elements keeps one row with a null user_pos, so that no later step has to
     parse the bodies again to find it. If it is no JSON array, that row has a ``reason`` and still
-    holds the body. ``with_text`` adds each element's text as ``payload_text``, for a second parse.
+    holds the body. A body that the parser refuses as a whole is taken apart and each element is
+    parsed alone, so that one payload never costs the others their rows.
+
+    ``userid_token`` is the userid as written, where it is a number that parsing would round.
+    ``with_text`` adds each element's ``payload_text``, and a ``readable_text`` for a second parse.
     """
-    allow_repeated_keys(messages.sparkSession)
-    body, document = F.col("body"), F.col("document")
-    parsed = spread(messages).withColumn("document", parse_document(body))
-    elements = document_value(document, f"array<{PAYLOAD_SCHEMA}>")
-    if with_text:
-        texts = F.when(document.isNotNull(), element_texts(body))
-        parsed = parsed.withColumn("text", texts)
-        elements = F.arrays_zip(elements.alias("value"), "text")
-    reason = _no_reply_reason(body, document)
-    judged = parsed.withColumns({"reason": reason, "body": F.when(reason.isNotNull(), body)})
-    rows = judged.select("*", F.posexplode_outer(elements).alias("user_pos", "payload"))
-    if with_text:
-        text = F.coalesce("payload.text", F.lit("null"))
-        rows = rows.withColumns({"payload_text": text, "payload": F.col("payload.value")})
-    return rows.drop("document", "text")
+    reason = _no_reply_reason()
+    judged = _parsed(messages).withColumns(
+        {"reason": reason, "unanswered": F.when(reason.isNotNull(), F.col("body"))}
+    )
+    rows = judged.select(
+        *(F.col("unanswered" if name == "body" else name).alias(name) for name in messages.columns),
+        "reason",
+        F.posexplode_outer(_elements(schema, with_text)).alias("user_pos", "element"),
+    )
+    return rows.select("*", "element.*").drop("element")
 
 
 def only_payloads(rows: DataFrame) -> DataFrame:
@@ -97,6 +99,38 @@ def sleep_measure(log: Column, path: Sequence[str], data_type: DataType) -> Colu
     return F.try_variant_get(field, below, "variant").try_cast(data_type)
 
 
+def sleep_field(log: Column, field: str) -> Column:
+    """The number in a decoded sleep log whose path has the flat name ``field``."""
+
+    def matching(members: Column, wanted: Column) -> Column:
+        def match(member: Column) -> Column:
+            step = F.concat(_flat_name(member["key"]), F.lit("_"))
+            rest = F.substr(wanted, F.length(step) + 1)
+            return F.when(wanted.startswith(step), record(rest=rest, value=member["value"]))
+
+        return F.filter(F.transform(F.map_entries(members), match), F.isnotnull)
+
+    def below(node: Column) -> Column:
+        deeper = F.coalesce(matching(node["value"].try_cast(MEMBERS), node["rest"]), F.array())
+        return F.when(node["rest"] == "", F.array(node)).otherwise(deeper)
+
+    found = F.aggregate(
+        F.sequence(F.lit(0), F.lit(field.count("_"))),
+        matching(log["fields"], F.lit(f"{field}_")),
+        lambda nodes, _: F.flatten(F.transform(nodes, below)),
+    )
+    return read_number(F.get(found, 0)["value"].try_cast("string"))
+
+
+def value_field(sample: Column, field: str) -> Column:
+    """The number of a decoded activity sample under the value key that ends in ``field``."""
+
+    def ends_in_field(key: Column) -> Column:
+        return _flat_name(F.substring_index(key, ".", -1)) == field
+
+    return read_number(sample["fields"][F.get(F.filter(value_keys(sample), ends_in_field), 0)])
+
+
 def value_keys(sample: Column) -> Column:
     """The keys of a decoded activity sample that start with ``value``, those with null too."""
     keys = F.coalesce(F.map_keys(sample["fields"]), F.array())
@@ -149,21 +183,68 @@ def payload_table(
     )
 
 
-def _no_reply_reason(body: Column, document: Column) -> Column:
+def _flat_name(key: Column) -> Column:
+    return F.lower(F.regexp_replace(key, f"(?U){NAME_BREAKS}", "_"))
+
+
+def _parsed(messages: DataFrame) -> DataFrame:
+    """Add each body's ``document`` and, only where that isn't enough, its ``parts``."""
+    allow_repeated_keys(messages.sparkSession)
+    parsed = spread(messages).withColumn("document", parse_document(F.col("body")))
+    return with_computed(parsed, parts=_parts())
+
+
+@built_once
+def _parts() -> Column:
+    def may_be_rounded(element: Column) -> Column:
+        return F.schema_of_variant(element["userid"]).rlike("^(DECIMAL|DOUBLE)")
+
+    document = F.col("document")
+    userids = document_value(document, "array<struct<userid: variant>>")
+    return F.when(document.isNull() | F.exists(userids, may_be_rounded), take_apart(F.col("body")))
+
+
+def _no_reply_reason() -> Column:
+    body = F.col("body")
     fault = F.when(is_blank(body), "empty").otherwise("malformed")
-    return F.when(document.isNull(), fault).when(~opens_array(body), "not_array")
+    return F.when(F.isnull("document") & F.isnull("parts"), fault).when(
+        ~opens_array(body), "not_array"
+    )
+
+
+@built_once
+def _elements(schema: str, with_text: bool) -> Column:
+    def element(payload: Column, userid_token: Column, text: Column, readable: Column) -> Column:
+        texts = {"payload_text": text, "readable_text": readable} if with_text else {}
+        return record(payload=payload, userid_token=userid_token, **texts)
+
+    def parsed_alone(part: Column) -> Column:
+        payload = document_value(parse_document(part["readable"]), schema)
+        token = document_value(parse_document(part["quoted"]), "string", ".userid")
+        return element(payload, token, part["text"], part["readable"])
+
+    def parsed_together(payload: Column, text: Column) -> Column:
+        text = F.coalesce(text, F.lit("null"))
+        return element(payload, F.lit(None).cast("string"), text, text)
+
+    payloads = document_value(F.col("document"), f"array<{schema}>")
+    texts = element_texts(F.col("body")) if with_text else F.array()
+    return F.coalesce(
+        F.transform("parts", parsed_alone), F.zip_with(payloads, texts, parsed_together)
+    )
 
 
 @built_once
 def _decoded_columns() -> dict[str, Column]:
-    payload = F.col("payload")
-    userid = F.when(is_string_or_integer(payload["userid"]), payload["userid"])
+    payload, token = F.col("payload"), F.col("userid_token")
+    is_exact = F.schema_of_variant(payload["userid"]).isin("STRING", "BIGINT")
+    userid, long_integer = F.when(is_exact, payload["userid"]), F.when(token.rlike(_INTEGER), token)
     feeds = F.map_from_arrays(
         F.lit(list(ACTIVITY_FEEDS.values())), F.array(*(payload[feed] for feed in ACTIVITY_FEEDS))
     )
     return {
-        "userid": userid.try_cast("string"),
-        "userid_json": F.to_json(userid),
+        "userid": F.coalesce(userid.try_cast("string"), long_integer),
+        "userid_json": F.coalesce(F.to_json(userid), long_integer),
         "profile": _decode_profile(payload[PROFILE]),
         "activity": F.transform_values(feeds, lambda _, feed: F.transform(feed, _decode_sample)),
         "heart": F.transform(payload[HEART], _decode_heart_entry),

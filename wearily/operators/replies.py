@@ -73,8 +73,10 @@ def reply_messages(outcomes: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def decode_replies(replies: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per element of each reply ``body``; the reply ``[]`` gives one with user_pos -1."""
+    # As a string, an integer userid isn't held to the parser's limit on digits.
+    quoted = F.regexp_replace("body", r'\{"userid":(-?[0-9]++)', '{"userid":"$1"')
     elements = replies.select(
-        *key, F.posexplode_outer(F.from_json("body", REPLY_SCHEMA)).alias("user_pos", "result")
+        *key, F.posexplode_outer(F.from_json(quoted, REPLY_SCHEMA)).alias("user_pos", "result")
     )
     fas = F.col("result.fas")
     return elements.select(

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wearily.catalog import SLEEP, column_name, require_distinct, schema_leaves
+from wearily.catalog import SLEEP, SLEEP_PREFIX, column_name, require_distinct, schema_leaves
 from wearily.functions.parsing import read_day
 
 # The state column that holds the day's main sleep with the lowest log_id.
@@ -37,7 +37,12 @@ def sleep_states(
     logs: DataFrame, measures: Sequence[str], key: Sequence[str] = ("userid",)
 ) -> DataFrame:
     """Each main sleep as a day state that holds its log_id and the flat columns ``measures``."""
-    return main_sleeps(logs).select(*key, "day", F.struct("log_id", *measures).alias(FIRST_LOG))
+    sleeps = main_sleeps(logs)
+    columns = {m: m if m in sleeps.columns else m.removeprefix(SLEEP_PREFIX) for m in measures}
+    if absent := [name for name, column in columns.items() if column not in sleeps.columns]:
+        raise ValueError(f"the landed sleep logs have no fields for the features {absent}")
+    first = F.struct("log_id", *(F.col(column).alias(name) for name, column in columns.items()))
+    return sleeps.select(*key, "day", first.alias(FIRST_LOG))
 
 
 def daily_main_sleep(logs: DataFrame) -> DataFrame:
