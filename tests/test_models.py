@@ -11,7 +11,7 @@ from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from tests.builders import EXAMPLE_MODEL, SMALL_NETWORK, example_payload, messages
-from tests.helpers import rows_of, tuples_of
+from tests.helpers import assert_same_rows, rows_of, tuples_of
 from wearily.frames import small_frame
 from wearily.models import loaders, registry
 from wearily.models.artifacts import export_model_files, load_model_files
@@ -19,6 +19,7 @@ from wearily.models.forest import TreeEnsemble
 from wearily.models.network import DenseNetwork
 from wearily.models.spec import Model
 from wearily.operators.payload_days import score_messages
+from wearily.plans import scores
 
 NODE_FIELDS = "tree_no node_no input_pos threshold left_node right_node leaf_value".split()
 NODES = [
@@ -91,6 +92,15 @@ def test_unknown_and_oversized_models_are_refused(spark, data_dir, monkeypatch):
     monkeypatch.setattr(registry, "MAX_MODEL_ROWS", 100)
     with pytest.raises(ValueError, match="too large"):
         registry.load_model(spark, data_dir, "forest")
+    monkeypatch.setattr(registry, "MAX_MODEL_WEIGHTS", 9)
+    assert registry.load_model(spark, data_dir, "linear").width == 9
+    with pytest.raises(ValueError, match="too large"):
+        registry.load_model(spark, data_dir, "neural")
+
+
+def test_a_forest_scores_in_single_precision(spark, data_dir):
+    exact = scores.score_tree_ensemble(spark, data_dir).dropna().select("userid", "fas", "latest_day")
+    assert_same_rows(scores.score_float32(spark, data_dir, model_name="forest"), exact, 1e-5)
 
 
 def test_a_saved_forest_replaces_a_saved_network(spark, tmp_path):
@@ -124,7 +134,7 @@ def test_any_scaler_and_model_work_with_their_own_loaders(spark, files, tmp_path
 
 
 def test_pickled_artifacts(spark, files, tmp_path):
-    scaler, model = tmp_path / "scaler.z", tmp_path / "model.pkl"
+    scaler, model = tmp_path / "scaler.pkl", tmp_path / "model.pkl"
     scaler.write_bytes(cloudpickle.dumps(SimpleNamespace(transform=np.sign)))
     model.write_bytes(cloudpickle.dumps(SimpleNamespace(predict=lambda x: x.sum(axis=1))))
     assert score_example(spark, replace(files, scaler=str(scaler), model=str(model))) == 10
@@ -147,6 +157,6 @@ def test_a_forest_from_json_and_an_unknown_format(tmp_path):
 
 
 def test_a_missing_runtime_is_named(monkeypatch):
-    monkeypatch.setitem(sys.modules, "keras", None)
-    with pytest.raises(ImportError, match="needs keras on the executors"):
-        loaders.load_keras("model.h5")
+    monkeypatch.setitem(sys.modules, "joblib", None)
+    with pytest.raises(ImportError, match="needs joblib on the executors"):
+        loaders.loader_for("scaler.z")("scaler.z")

@@ -11,8 +11,9 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, SparkSession
 from pyspark.sql.types import DoubleType, FloatType
 
-from wearily.catalog import column_name
+from wearily.catalog import feature_name
 from wearily.models.batches import MatrixFunction, map_vectors
+from wearily.models.forest import TreeEnsemble
 from wearily.models.loaders import Loader, loader_for
 from wearily.models.spec import Model
 from wearily.sources.folders import Folder, locate, new_folder
@@ -104,7 +105,7 @@ def load_model_files(
     if absent := {"window_size", "max_data_staleness"} - parameters.keys():
         raise ValueError(f"{files.parameters} lacks {sorted(absent)}")
     rows = csv.reader(_read_text(spark, files.features).splitlines())
-    features = tuple(column_name(row[0].strip()) for row in rows if row and row[0].strip())
+    features = tuple(feature_name(row[0].strip()) for row in rows if row and row[0].strip())
     return Model(
         name=os.path.splitext(os.path.basename(files.model))[0],
         features=features,
@@ -123,8 +124,10 @@ def load_model_files(
 
 
 def export_model_files(spark: SparkSession, model: Model, path: str) -> ModelFiles:
-    """Write a network from the model tables to a new folder, for use without those tables."""
-    folder = Folder(spark, path)
+    """Write a model from the model tables to a new folder, for use without those tables."""
+    folder, predictor = Folder(spark, path), model.predictor
+    is_forest = isinstance(predictor, TreeEnsemble)
+    coefficients = {"nodes": predictor.nodes()} if is_forest else {"units": predictor.units()}
     parameters = {
         "window_size": model.window_size,
         "max_data_staleness": model.max_data_staleness,
@@ -132,7 +135,7 @@ def export_model_files(spark: SparkSession, model: Model, path: str) -> ModelFil
     }
     contents = {
         "scaler.json": json.dumps({"scale_mul": model.scale_mul, "scale_add": model.scale_add}),
-        "model.json": json.dumps({"units": model.predictor.units()}),
+        "model.json": json.dumps(coefficients),
         "features.csv": "".join(f"{name}\n" for name in model.features),
         "parameters.json": json.dumps(parameters),
     }

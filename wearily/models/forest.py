@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import Column, Row
@@ -60,6 +61,27 @@ class TreeEnsemble:
             leaf_value=numbers("leaf_value"),
         )
 
+    def nodes(self) -> list[dict]:
+        """The ensemble as rows in the layout of model_nodes, without the model's name."""
+        dead_end = len(self.is_split) - 1
+
+        def content(at: int, root: int) -> dict:
+            split = {
+                "input_pos": int(self.input_pos[at]),
+                "threshold": None if np.isnan(self.threshold[at]) else float(self.threshold[at]),
+                "left_node": None if self.left[at] == dead_end else int(self.left[at] - root),
+                "right_node": None if self.right[at] == dead_end else int(self.right[at] - root),
+            }
+            if self.is_split[at]:
+                return split | {"leaf_value": None}
+            return dict.fromkeys(split) | {"leaf_value": float(self.leaf_value[at])}
+
+        return [
+            {"tree_no": tree_no, "node_no": at - root, **content(at, root)}
+            for tree_no, (root, end) in enumerate(pairwise([*self.roots.tolist(), dead_end]))
+            for at in range(root, end)
+        ]
+
     def check_width(self, width: int) -> None:
         """Refuse trees that look outside a vector of ``width`` inputs or run in circles."""
         if not len(self.roots) or self.input_pos.min() < 0 or self.input_pos.max() >= width:

@@ -8,6 +8,7 @@ if that format is used.
 import importlib
 import json
 import os
+import pickle
 from collections.abc import Callable
 from types import ModuleType
 
@@ -35,14 +36,18 @@ def load_json(path: str) -> MatrixFunction:
     return model.outputs
 
 
-def load_joblib(path: str) -> MatrixFunction:
+def load_pickle(path: str) -> MatrixFunction:
     """A pickled estimator with ``predict``, or else a scaler with ``transform``.
 
     Unpickling runs code, so use only files that you trust.
     """
     with open(path, "rb") as file:
-        fitted = _runtime("joblib", "pickle").load(file)
-    return fitted.predict if hasattr(fitted, "predict") else fitted.transform
+        return _method_of(pickle.load(file))
+
+
+def load_joblib(path: str) -> MatrixFunction:
+    """Like :func:`load_pickle`, for a file that joblib wrote. Needs joblib."""
+    return _method_of(_runtime("joblib").load(path))
 
 
 def load_onnx(path: str) -> MatrixFunction:
@@ -56,28 +61,12 @@ def load_onnx(path: str) -> MatrixFunction:
     return lambda inputs: session.run(None, {entry.name: inputs.astype(precision)})[0]
 
 
-def load_keras(path: str) -> MatrixFunction:
-    """A saved Keras model. Needs keras."""
-    return _runtime("keras").models.load_model(path, compile=False).predict_on_batch
-
-
-def load_tflite(path: str) -> MatrixFunction:
-    """A TensorFlow Lite model with one signature, run a batch at a time. Needs its runtime."""
-    lite = _runtime("ai_edge_litert.interpreter", "tflite_runtime.interpreter")
-    runner = lite.Interpreter(model_path=path, num_threads=1).get_signature_runner()
-    entry = next(iter(runner.get_input_details()))
-    return lambda inputs: next(iter(runner(**{entry: inputs.astype(np.float32)}).values()))
-
-
 LOADERS_BY_SUFFIX: dict[str, Loader] = {
     ".json": load_json,
     ".joblib": load_joblib,
-    ".pkl": load_joblib,
+    ".pkl": load_pickle,
     ".z": load_joblib,
     ".onnx": load_onnx,
-    ".h5": load_keras,
-    ".keras": load_keras,
-    ".tflite": load_tflite,
 }
 
 
@@ -89,11 +78,12 @@ def loader_for(path: str) -> Loader:
     return LOADERS_BY_SUFFIX[suffix]
 
 
-def _runtime(*names: str) -> ModuleType:
-    """The first of some optional modules that is installed."""
-    for name in names:
-        try:
-            return importlib.import_module(name)
-        except ImportError:
-            continue
-    raise ImportError(f"this file format needs {' or '.join(names)} on the executors")
+def _method_of(fitted: object) -> MatrixFunction:
+    return fitted.predict if hasattr(fitted, "predict") else fitted.transform
+
+
+def _runtime(name: str) -> ModuleType:
+    try:
+        return importlib.import_module(name)
+    except ImportError as error:
+        raise ImportError(f"this file format needs {name} on the executors") from error

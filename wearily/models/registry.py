@@ -5,7 +5,7 @@ The tables are either input tables or, in a folder that ``save_model`` wrote, st
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wearily.frames import small_frame, stack
@@ -105,9 +105,8 @@ def _collect(
     rows = stack(_read(spark, folder, t).withColumn("table", F.lit(t)) for t in tables)
     if names:
         rows = rows.where(F.col("model_name").isin(list(names)))
-    taken = rows.coalesce(1).take(MAX_MODEL_ROWS + 1)
-    n_weights = sum(len(row.weights) for row in taken if row.table == "model_units")
-    if len(taken) > MAX_MODEL_ROWS or n_weights > MAX_MODEL_WEIGHTS:
+    taken = _within_weight_limit(rows.coalesce(1)).take(MAX_MODEL_ROWS + 1)
+    if len(taken) > MAX_MODEL_ROWS or any(row.too_heavy for row in taken):
         raise ValueError("the model is too large to load from tables; supply it as a file")
     found: dict[str, dict[str, list[Row]]] = {table: {} for table in tables}
     for row in taken:
@@ -115,6 +114,15 @@ def _collect(
     return found
 
 
+def _within_weight_limit(rows: DataFrame) -> DataFrame:
+    """Add ``too_heavy``. Weights that are too many are left behind and never collected."""
+    if "weights" not in rows.columns:
+        return rows.withColumn("too_heavy", F.lit(False))
+    n_weights = F.sum(F.array_size("weights")).over(Window.partitionBy("table"))
+    marked = rows.withColumn("too_heavy", n_weights > MAX_MODEL_WEIGHTS)
+    return marked.withColumn("weights", F.when(~F.col("too_heavy"), F.col("weights")))
+
+
 def _chosen(names: Sequence[str] | None, known: Collection[str], folder: str) -> Sequence[str]:
     if unknown := [name for name in names or () if name not in known]:
         raise ValueError(f"unknown models {unknown} in {folder}")
