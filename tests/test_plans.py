@@ -77,6 +77,21 @@ def test_messages_are_parsed_and_typed_once_without_a_shuffle(spark, data_dir, q
     assert "hashpartitioning" not in plan
 
 
+@pytest.mark.parametrize(
+    "query",
+    [messages.flatten_sleep_levels, messages.payload_field_census],
+    ids=lambda query: query.__name__,
+)
+def test_undeclared_json_is_walked_without_python(spark, data_dir, query):
+    plan = plan_of(query(spark, data_dir))
+    assert len(re.findall(r"parseJson\([^#]*body#", plan)) == 1
+    assert not re.search("Python|Arrow", plan)
+
+
+def test_the_ranking_of_days_is_cut_short_for_several_models(spark, data_dir):
+    assert "WindowGroupLimit" in plan_of(scores.merge_outcomes(spark, data_dir))
+
+
 def test_a_model_reads_only_the_feeds_and_fields_it_needs(spark, data_dir):
     linear = plan_of(scores.score_linear(spark, data_dir))
     assert "EqualTo(feed,activities-calories)" in linear

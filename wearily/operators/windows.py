@@ -43,17 +43,26 @@ def model_days(history: History, models: Sequence[ModelInputs], scaled: bool = T
     return complete_days(history.daily(fill_gaps), history.key, models, scaled)
 
 
-def latest_days(days: DataFrame, key: Sequence[str], size: Column | int) -> DataFrame:
+def latest_days(days: DataFrame, key: Sequence[str], size: int) -> DataFrame:
     """The latest ``size`` complete days per model and key, with ``recency`` 1 for the latest."""
     newest_first = Window.partitionBy(*key, "model_name").orderBy(F.desc("day"))
     ranked = days.withColumn("recency", F.row_number().over(newest_first))
     return ranked.where(F.col("recency") <= size)
 
 
-def latest_windows(days: DataFrame, key: Sequence[str], size: Column | int) -> DataFrame:
-    """The latest ``size`` complete days per model and key as one ``window``."""
+def window_days(days: DataFrame, key: Sequence[str], models: Sequence[Model]) -> DataFrame:
+    """The :func:`latest_days` that each model reads.
+
+    Spark cuts a ranking short only at a constant, so the longest window is applied first.
+    """
+    latest = latest_days(days, key, max(model.window_size for model in models))
+    return latest.where(F.col("recency") <= per_model(models, lambda model: model.window_size))
+
+
+def latest_windows(days: DataFrame, key: Sequence[str], models: Sequence[Model]) -> DataFrame:
+    """The :func:`window_days` per model and key as one ``window``."""
     window = F.sort_array(F.collect_list(F.struct("day", "values")))
-    return latest_days(days, key, size).groupBy(*key, "model_name").agg(window.alias("window"))
+    return window_days(days, key, models).groupBy(*key, "model_name").agg(window.alias("window"))
 
 
 def trailing_windows(days: DataFrame, key: Sequence[str], models: Sequence[Model]) -> DataFrame:
@@ -87,8 +96,7 @@ def include_everyone(
 
 def current_windows(history: History, models: Sequence[Model], scaled: bool = True) -> DataFrame:
     """The latest window of each model and wearer who has a complete day."""
-    size = per_model(models, lambda model: model.window_size)
-    return latest_windows(model_days(history, models, scaled), history.key, size)
+    return latest_windows(model_days(history, models, scaled), history.key, models)
 
 
 @built_once

@@ -15,7 +15,7 @@ from wearily.models.registry import load_inputs, load_model, load_models
 from wearily.models.spec import Model
 from wearily.operators import scoring
 from wearily.operators.daily import History
-from wearily.operators.windows import latest_days, model_days, per_model
+from wearily.operators.windows import model_days, window_days
 from wearily.plans.inputs import read_history
 from wearily.sources.folders import new_folder, output_folder
 from wearily.sources.stored import save_table
@@ -47,7 +47,7 @@ def latest_n_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unscaled rows behind a score: each wearer's latest complete days for every model."""
     models = load_models(spark, data_dir, fitted=False)
     days = model_days(read_history(spark, data_dir, models), models, scaled=False)
-    latest = latest_days(days, ["userid"], per_model(models, lambda model: model.window_size))
+    latest = window_days(days, ["userid"], models)
     features = F.col("values").alias("features")
     return latest.select("model_name", "userid", "day", "recency", features)
 
