@@ -4,23 +4,35 @@ import json
 
 import pytest
 
-from tests.builders import EXAMPLE_MODEL, example_payload, messages
+from tests.builders import EXAMPLE_MODEL, example_payload, messages, sleep_log
 from tests.helpers import assert_same_rows, tuples_of
 from wearily.cli import main
 from wearily.models.artifacts import export_model_files
+from wearily.models.network import DenseNetwork
+from wearily.models.spec import Model
 from wearily.plans import feeds_sql, messages_sql, scores_sql
 from wearily.sources.stored import StoredTable
 from wearily.sources.tables import table_path
 from wearily.sources.topics import FolderTopic
 
 
-@pytest.fixture
-def model_arguments(spark, tmp_path):
-    files = export_model_files(spark, EXAMPLE_MODEL, str(tmp_path / "model"))
+def arguments_for(spark, model, folder):
+    files = export_model_files(spark, model, str(folder / "model"))
     names = ("scaler", "model", "features", "parameters")
     return [f"--{name}={getattr(files, name)}" for name in names]
 
 
+def adder(*features):
+    """A model that adds up one day's features."""
+    ones, zeros = (1,) * len(features), (0,) * len(features)
+    return Model("adder", features, ones, zeros, 1, 0, predictor=DenseNetwork.linear(ones, 0))
+
+
+@pytest.fixture
+def model_arguments(spark, tmp_path):
+    return arguments_for(spark, EXAMPLE_MODEL, tmp_path)
+
+
 @pytest.fixture
 def inbox(tmp_path):
     folder = tmp_path / "inbox"
@@ -46,9 +58,54 @@ def test_replayed_files_are_answered_by_the_service(spark, tmp_path, inbox, mode
     assert tuples_of(left_out) == [("cut off.json",)]
 
 
+def test_every_file_is_answered_or_reported(spark, tmp_path, model_arguments, capsys):
+    inbox, output = tmp_path / "in", tmp_path / "out"
+    inbox.mkdir()
+    (inbox / "empty.json").touch()
+    names = [".b.json", "_a.json", "c.json._COPYING_"]
+    for name in names:
+        (inbox / name).write_text(json.dumps([example_payload()]))
+
+    def answered_and_unanswered():
+        main(["score-files", str(inbox), str(output), *model_arguments])
+        unanswered = tuples_of(spark.read.parquet(f"{output}/unanswered/current"), "file_name")
+        return sorted(path.name for path in (output / "replies").iterdir()), unanswered
+
+    assert answered_and_unanswered() == (names, [("empty.json",)])
+    main(["replay", str(inbox), f"{tmp_path}/topic", str(output)])
+    published = FolderTopic(f"{tmp_path}/topic").read(spark, "file_name string")
+    assert tuples_of(published, "file_name") == [(name,) for name in names]
+    assert tuples_of(spark.read.parquet(f"{output}/left_out/current")) == [("empty.json",)]
+
+    (inbox / "_a.json").write_text("[{")
+    (inbox / ".b.json").unlink()
+    assert answered_and_unanswered() == (names[2:], [("_a.json",), ("empty.json",)])
+    main(["outdated", str(output)])
+    assert capsys.readouterr().out.split() == [f"file:{output}/_earlier-replies/v0000000001"]
+
+
+def test_the_feature_list_is_enough_and_ages_are_current(spark, tmp_path):
+    distance = [{"dateTime": "2024-03-02", "value.km": 8, "value.mi": 5}]
+    payload = example_payload(sleep=[sleep_log("2024-03-02", 0, timeInBed=400)])
+    (tmp_path / "a.json").write_text(json.dumps([payload | {"activities-distance": distance}]))
+    model = arguments_for(spark, adder("timeInBed", "distance_km_mean", "age"), tmp_path)
+    main(["score-files", f"{tmp_path}/a.json", f"{tmp_path}/out", *model])
+    (reply,) = json.loads((tmp_path / "out/replies/a.json").read_text())
+    assert float(reply["fas"]) == 400 + 8 + spark.sql("SELECT year(current_date())").first()[0] - 1990
+
+
+def test_landed_sleep_logs_offer_all_their_fields(spark, small_dir, tmp_path):
+    model = arguments_for(spark, adder("levels_summary_deep_episodes"), tmp_path / "held")
+    main(["score-feeds", small_dir, f"{tmp_path}/out", *model])
+    assert StoredTable(spark, f"{tmp_path}/out").read().where("fas > 0").count() > 0
+    model = arguments_for(spark, adder("timeInBed"), tmp_path / "absent")
+    with pytest.raises(ValueError, match="no fields for the features"):
+        main(["score-feeds", small_dir, f"{tmp_path}/out", *model])
+
+
 def test_score_messages(spark, data_dir, duck, tmp_path):
     table = table_path(data_dir, "topic_messages")
-    main(["score-messages", table, str(tmp_path), "--models", data_dir])
+    main(["score-messages", table, str(tmp_path), "--models", data_dir, "--age-year=2024"])
     scores = StoredTable(spark, f"{tmp_path}/scores").read()
     assert_same_rows(scores.drop("model_name"), duck.sql(messages_sql.NEURAL_RESULTS))
 
@@ -64,7 +121,8 @@ def test_a_period_of_the_archive_is_scored_again(spark, tmp_path, model_argument
 
 
 def test_score_feeds(spark, data_dir, duck, tmp_path):
-    main(["score-feeds", data_dir, str(tmp_path), "--models", data_dir, "--model-name", "forest"])
+    model = ["--models", data_dir, "--model-name", "forest"]
+    main(["score-feeds", data_dir, str(tmp_path), *model, "--age-year=2024"])
     expected = duck.sql(scores_sql.CURRENT_FOREST_SCORES).select("userid, status, fas, latest_day")
     assert_same_rows(StoredTable(spark, str(tmp_path)).read(), expected)
 

@@ -42,7 +42,7 @@ def test_encoded_replies_and_their_text_files(spark, data_dir, expected_replies,
         elements = json.loads(row["reply"])
         assert row["n_results"] == len(elements)
         assert row["n_scored"] == sum(element["fas"] != "nan" for element in elements)
-    parts = tmp_path.glob("lines/*/part-*")
+    parts = tmp_path.glob("lines/current/part-*")
     lines = [line for part in parts for line in part.read_text("utf-8").splitlines()]
     assert sorted(lines) == sorted(row["reply"] for row in rows)
 

@@ -10,18 +10,19 @@ from tests.builders import EXAMPLE_MODEL, example_payload, messages, table
 from tests.helpers import rows_of, tuples_of
 from wearily.frames import small_frame
 from wearily.jobs.files import score_folder
-from wearily.jobs.messages import score_to_tables, validate_to_tables
+from wearily.jobs.messages import score_to_tables, set_aside, validate_to_tables
+from wearily.operators.payloads import unanswerable_messages
 from wearily.sources import documents, topics
-from wearily.sources.folders import checkpointed, new_folder
-from wearily.sources.stored import (
-    READABLE_VERSIONS,
+from wearily.sources.folders import Folder, checkpointed, new_folder
+from wearily.sources.merged import (
+    COMPACTION_FACTOR,
+    READABLE_COMMITS,
     Load,
-    StoredTable,
-    append_once,
+    MergedTable,
     by_week,
-    read_appended,
-    save_table,
+    compacted_folders,
 )
+from wearily.sources.stored import StoredTable, append_once, read_appended, save_table
 
 MARCH, APRIL = date(2024, 3, 1), date(2024, 4, 1)
 
@@ -45,38 +46,70 @@ def stored(spark, path, *columns):
 def test_a_rerun_replaces_a_table_and_removes_nothing(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("mine")
     save_table(counts(spark, MARCH), str(tmp_path))
-    before = set(tmp_path.rglob("*"))
+    before = {path.name for path in tmp_path.rglob("*")}
     assert tuples_of(save_table(counts(spark, APRIL), str(tmp_path))) == [(APRIL, 1)]
+    assert tuples_of(spark.read.parquet(f"{tmp_path}/current")) == [(APRIL, 1)]
     assert save_table(counts(spark), str(tmp_path)).dtypes == counts(spark).dtypes
     assert stored(spark, tmp_path) == []
-    assert before < set(tmp_path.rglob("*"))
+    assert before < {path.name for path in tmp_path.rglob("*")}
+
+
+def test_a_stopped_rerun_leaves_the_last_result(spark, tmp_path, monkeypatch):
+    save_table(counts(spark, MARCH), str(tmp_path))
+    with pytest.raises(PySparkException, match="stopped"):
+        save_table(failing(counts(spark, APRIL)), str(tmp_path))
+    assert tuples_of(spark.read.parquet(str(tmp_path), recursiveFileLookup=True)) == [(MARCH, 1)]
+
+    def stop_at_the_last_step(folder, name, new_name, rename=Folder.rename):
+        if new_name == "current":
+            raise InterruptedError
+        rename(folder, name, new_name)
+
+    monkeypatch.setattr(Folder, "rename", stop_at_the_last_step)
+    with pytest.raises(InterruptedError):
+        save_table(counts(spark, APRIL), str(tmp_path))
+    assert stored(spark, tmp_path) == [(MARCH, 1)]
 
 
 def test_a_stopped_or_repeated_merge_counts_nothing_twice(spark, tmp_path):
-    def reopened():
-        return StoredTable(spark, str(tmp_path), by_week("day"))
+    def reopened(combine=add_up):
+        return MergedTable(spark, str(tmp_path), combine, by_week("day"))
 
-    reopened().merge(counts(spark, MARCH, APRIL), add_up, Load("feed", 1))
-    with pytest.raises(PySparkException, match="stopped"):
-        reopened().merge(counts(spark, APRIL), lambda rows: failing(add_up(rows)), Load("feed", 2))
+    doomed = reopened(lambda rows: failing(add_up(rows)))
+    reopened().merge(counts(spark, MARCH, APRIL), Load("feed", 1))
     with pytest.raises(PySparkException, match="stopped"):
-        reopened().replace(failing(counts(spark, APRIL)))
-    assert stored(spark, tmp_path) == [(MARCH, 1), (APRIL, 1)]
+        doomed.merge(counts(spark, APRIL), Load("feed", 2))
+    assert tuples_of(reopened().read()) == [(MARCH, 1), (APRIL, 1)]
     for number in (2, 2, 1):
-        reopened().merge(counts(spark, APRIL), add_up, Load("feed", number))
-    reopened().merge(counts(spark), add_up, Load("feed", 3))
-    assert stored(spark, tmp_path) == [(MARCH, 1), (APRIL, 2)]
+        reopened().merge(counts(spark, APRIL), Load("feed", number))
+    reopened().merge(counts(spark), Load("feed", 3))
+    with pytest.raises(PySparkException, match="stopped"):
+        doomed.compact()
+    assert tuples_of(reopened().read()) == [(MARCH, 1), (APRIL, 2)]
+    assert tuples_of(reopened().read(counts(spark, APRIL).drop("n"))) == [(APRIL, 2)]
+
+    reopened().compact()
+    reopened().merge(counts(spark, APRIL), Load("feed", 3))
+    assert tuples_of(reopened().deltas()) == [(MARCH, 1), (APRIL, 2)]
+    assert len(compacted_folders(Folder(spark, tmp_path))) == 3
 
 
-def test_a_merge_rewrites_only_the_parts_it_touches(spark, tmp_path):
-    totals = StoredTable(spark, str(tmp_path), by_week("day"))
-    totals.merge(counts(spark, MARCH), add_up)
-    march_files = set(totals.read().inputFiles())
-    for _ in range(READABLE_VERSIONS + 2):
-        totals.merge(counts(spark, APRIL), add_up)
-    assert march_files < set(totals.read().inputFiles())
-    assert tuples_of(totals.read()) == [(MARCH, 1), (APRIL, READABLE_VERSIONS + 2)]
-    assert len(list(tmp_path.iterdir())) == READABLE_VERSIONS + 1
+def test_small_loads_are_compacted_without_rewriting_the_table(spark, tmp_path):
+    totals = MergedTable(spark, str(tmp_path), add_up)
+    totals.merge(spark.range(19_000).selectExpr("date_from_unix_date(id) AS day", "id AS n"))
+    first_files = set(totals.read().inputFiles())
+    for loads in range(1, 4 * COMPACTION_FACTOR):
+        totals.merge(counts(spark, APRIL))
+        assert tuples_of(totals.read().where(F.col("day") == APRIL)) == [(APRIL, loads)]
+    assert first_files < set(totals.read().inputFiles())
+    assert totals.deltas().count() <= 19_000 + COMPACTION_FACTOR + 1
+    assert len(list(tmp_path.iterdir())) <= READABLE_COMMITS + COMPACTION_FACTOR + 2
+
+
+def test_the_quarantine_takes_each_message_once(spark, tmp_path):
+    for bodies in (["{"], ["{", "[]", ""]):
+        set_aside(unanswerable_messages(messages(spark, *bodies)), str(tmp_path))
+    assert tuples_of(read_appended(spark, str(tmp_path), "message_id bigint")) == [(0,), (2,)]
 
 
 def test_a_delivery_is_appended_whole_and_once(spark, tmp_path):
@@ -94,8 +127,10 @@ def test_working_files_go_to_the_configured_folder(spark):
     assert shared in spark.sparkContext.getCheckpointDir()
 
 
-def test_files_survive_a_round_trip_whatever_their_names(spark, tmp_path):
+def test_files_survive_a_round_trip_whatever_their_names(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(documents, "LISTING_PAGE", 5)
     names = ["a b.json", "x.gz", "../up", "_hidden", ".dot", "", "a:b", "[*]", "100%", "ü" * 300]
+    names += ["c.json._COPYING_", ".x.gz.crc", "trött\n", "n" * 255]
     bodies = ["", "[]\r\n", "\N{BYTE ORDER MARK}ü\N{SLEEPING FACE}", " "]
     rows = [{"file_name": n, "body": bodies[i % len(bodies)]} for i, n in enumerate(names)]
     files = table(spark, "message_files", rows)
@@ -106,6 +141,15 @@ def test_files_survive_a_round_trip_whatever_their_names(spark, tmp_path):
     assert tuples_of(documents.read_documents(spark, f"{folder}/x.gz")) == [("x.gz", "[]\r\n")]
 
 
+def test_a_remote_folder_is_listed_through_hadoop(spark, tmp_path):
+    (tmp_path / "below").mkdir()
+    (tmp_path / "_a.json").write_text("[]")
+    (tmp_path / "b.json").touch()
+    settings = spark.sparkContext._jsc.hadoopConfiguration()
+    settings.set("fs.viewfs.mounttable.remote.link./inbox", tmp_path.as_uri())
+    assert sorted(Folder(spark, "viewfs://remote/inbox").files()) == [(b"_a.json", 2), (b"b.json", 0)]
+
+
 def test_the_folder_job_answers_arrays_and_lists_the_rest(spark, tmp_path):
     # Made-up files, one of them deliberately not UTF-8.
     contents = {"a.json": b"[]", "b.json": b"", "c.json": b"{}", "d.json": b'["\xff"]'}
@@ -161,3 +205,14 @@ def test_kafka_records_and_options(spark):
         "startingOffsets": "earliest",
         "maxOffsetsPerTrigger": "10",
     }
+
+
+def test_connector_options_are_passed_on():
+    given = {"startingOffsets": '{"in": {"0": 42}}', "kafka.security.protocol": "SSL"}
+    topic = topics.open_topic("broker.invalid:9092", "in", given)
+    assert given.items() <= topic.source_options().items()
+    assert topic.sink_options() == {
+        "kafka.bootstrap.servers": "broker.invalid:9092",
+        "topic": "in",
+        "kafka.security.protocol": "SSL",
+    }

@@ -52,14 +52,13 @@ def forget_last_batch(output: Path):
 
 
 @pytest.mark.parametrize("query", STREAMS, ids=lambda query: query.__name__)
-def test_order_batches_and_restarts_do_not_matter(spark, tmp_path, query):
+def test_order_batches_and_restarts_do_not_matter(spark, small_dir, tmp_path, query):
     streamed, statement = STREAMS[query]
-    source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     data, output = tmp_path / "data", tmp_path / "output"
     data.mkdir()
     for name in SCHEMAS.keys() - streamed:
-        shutil.copyfile(table_path(source, name), table_path(data, name))
-    thirds = {n: shuffled_thirds(table_path(source, n), streamed != MESSAGES) for n in streamed}
+        shutil.copyfile(table_path(small_dir, name), table_path(data, name))
+    thirds = {n: shuffled_thirds(table_path(small_dir, n), streamed != MESSAGES) for n in streamed}
 
     def deliver(number):
         for name in streamed:
@@ -75,20 +74,50 @@ def test_order_batches_and_restarts_do_not_matter(spark, tmp_path, query):
     query(spark, str(data), output=output)
     forget_last_batch(output)
     deliver(2)
-    assert_same_rows(query(spark, str(data), output=output), open_duckdb(source).sql(statement))
+    assert_same_rows(query(spark, str(data), output=output), open_duckdb(small_dir).sql(statement))
 
 
-def test_one_long_run_of_small_batches(spark, tmp_path):
-    source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def test_one_long_run_of_small_batches(spark, small_dir, tmp_path):
     folder = table_path(tmp_path, "activity_samples")
     os.mkdir(folder)
-    thirds = shuffled_thirds(table_path(source, "activity_samples"), with_copies=True)
+    thirds = shuffled_thirds(table_path(small_dir, "activity_samples"), with_copies=True)
     for number, rows in enumerate(thirds * 2):
         pq.write_table(rows, f"{folder}/{number}.parquet")
     daily = DailyActivity(spark, f"{tmp_path}/daily")
     drain(daily.follow(stream_table(spark, tmp_path, "activity_samples", files_per_batch=1)))
     assert (tmp_path / "daily/checkpoint/commits/5").exists()
-    assert_same_rows(daily.read(), open_duckdb(source).sql(streams_sql.DAILY_ACTIVITY))
+    assert_same_rows(daily.read(), open_duckdb(small_dir).sql(streams_sql.DAILY_ACTIVITY))
+
+
+@pytest.mark.parametrize(
+    "query",
+    [streams.stream_daily_activity, streams.stream_feed_scores, streams.stream_silent_wearers],
+    ids=lambda query: query.__name__,
+)
+def test_a_batch_writes_its_own_rows_however_large_the_table(spark, small_dir, tmp_path, query):
+    def rows_written_for_one_sample(wearers):
+        data, output = tmp_path / f"data-{wearers}", tmp_path / f"output-{wearers}"
+        data.mkdir()
+        for name in SCHEMAS.keys() - SAMPLES:
+            shutil.copyfile(table_path(small_dir, name), table_path(data, name))
+
+        def files_after(first, end):
+            spark.range(first, end, numPartitions=1).selectExpr(
+                "id AS sample_id",
+                f"string(id % {wearers}) AS userid",
+                "'activities-calories' AS feed",
+                f"concat('2024-03-1', id div {wearers}) AS date_time",
+                "'1' AS reading",
+                "to_timestamp_ntz(date_time) AS received_at",
+            ).write.parquet(table_path(data, *SAMPLES), mode="append")
+            query(spark, str(data), output=output)
+            return set(output.rglob("part-*.parquet"))
+
+        before = files_after(0, 5 * wearers)
+        written = files_after(5 * wearers, 5 * wearers + 1) - before
+        return sum(pq.read_metadata(path).num_rows for path in written)
+
+    assert 0 < rows_written_for_one_sample(100) == rows_written_for_one_sample(1000) <= 4
 
 
 def test_a_batch_that_was_scored_is_not_scored_again_by_the_next_model(spark, tmp_path):

@@ -20,28 +20,28 @@ from wearily.operators.daily import History
 from wearily.operators.scoring import current_scores
 from wearily.plans.index import all_queries
 from wearily.session import build_session
-from wearily.sources.stored import StoredTable, save_table
+from wearily.sources.folders import Folder
+from wearily.sources.merged import compacted_folders
+from wearily.sources.stored import StoredTable, replaced_folders, save_table
 from wearily.sources.tables import Feeds
-from wearily.sources.topics import MESSAGE_SCHEMA, open_topic
+from wearily.sources.topics import MESSAGE_SCHEMA, Topic, open_topic
 from wearily.streaming import service
 from wearily.streaming.runner import drain
 
 Arguments = argparse.Namespace
 
-_BROKER_HELP = "host:port of a Kafka broker; without one, topics are folders"
-
 
 def serve(spark: SparkSession, args: Arguments) -> None:
     """Answer every message of an input topic on an output topic."""
     model, options = _model(spark, args), _options(args)
-    messages = open_topic(args.broker, args.input_topic).subscribe(spark, args.batch_limit)
-    replies = open_topic(args.broker, args.output_topic)
+    messages = _topic(args, args.input_topic).subscribe(spark, args.batch_limit)
+    replies = _topic(args, args.output_topic)
     _run_stream(service.scoring_service(messages, model, replies, args.state, options), args)
 
 
 def archive(spark: SparkSession, args: Arguments) -> None:
     """Keep every message of a topic in FOLDER/messages, by day of arrival."""
-    messages = open_topic(args.broker, args.topic).subscribe(spark, args.batch_limit)
+    messages = _topic(args, args.topic).subscribe(spark, args.batch_limit)
     _run_stream(service.archive(messages, args.folder), args)
 
 
@@ -70,7 +70,7 @@ def score_feeds(spark: SparkSession, args: Arguments) -> None:
 
 def replay(spark: SparkSession, args: Arguments) -> None:
     """Publish the well-formed JSON files of a folder to a topic."""
-    topic = open_topic(args.broker, args.topic)
+    topic = _topic(args, args.topic)
     replay_folder(spark, args.folder, topic, args.output, args.delivery or uuid.uuid4().hex)
 
 
@@ -89,6 +89,13 @@ def show(spark: SparkSession, args: Arguments) -> None:
     StoredTable(spark, args.table).read().show(args.rows)
 
 
+def outdated(spark: SparkSession, args: Arguments) -> None:
+    """Print the old versions in a result's folder that nothing uses any more, one path a line."""
+    folder = Folder(spark, args.folder)
+    for path in replaced_folders(folder) + compacted_folders(folder):
+        print(path)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     parser = argparse.ArgumentParser(prog="wearily", description=__doc__)
@@ -126,7 +133,7 @@ def build_parser() -> argparse.ArgumentParser:
     sub = command(
         replay, folder="folder of message files", topic="target", output="folder for the report"
     )
-    sub.add_argument("--broker", help=_BROKER_HELP)
+    _add_topic_arguments(sub)
     sub.add_argument("--delivery", help="name of this replay, which a folder topic takes only once")
 
     sub = command(query)
@@ -138,6 +145,8 @@ def build_parser() -> argparse.ArgumentParser:
 
     sub = command(show, table="path of a stored table")
     sub.add_argument("--rows", type=int, default=20)
+
+    command(outdated, folder="path of a table, or the folder that holds the reply files' folder")
     return parser
 
 
@@ -147,8 +156,24 @@ def main(argv: Sequence[str] | None = None) -> None:
     args.run(SparkSession.getActiveSession() or build_session(), args)
 
 
+def _add_topic_arguments(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--broker", help="host:port of a Kafka broker; else topics are folders")
+    parser.add_argument(
+        "--kafka-option",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("KEY", "VALUE"),
+        help="an option of Spark's Kafka connector, as in: startingOffsets latest",
+    )
+
+
+def _topic(args: Arguments, name: str) -> Topic:
+    return open_topic(args.broker, name, dict(args.kafka_option))
+
+
 def _add_stream_arguments(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--broker", help=_BROKER_HELP)
+    _add_topic_arguments(parser)
     parser.add_argument("--batch-limit", type=int, help="most records or files in a batch")
     parser.add_argument("--drain", action="store_true", help="stop once no message is left")
 
@@ -173,7 +198,7 @@ def _add_scoring_arguments(parser: argparse.ArgumentParser) -> None:
     files.add_argument("--float32", action="store_true", help="score in single precision")
 
     options = parser.add_argument_group("daily features")
-    options.add_argument("--age-year", type=int, default=DEFAULT_OPTIONS.age_year)
+    options.add_argument("--age-year", type=int, help="year for ages, if not the current one")
     options.add_argument("--plain-gender", action="store_true", help="code the word FEMALE as 0")
     options.add_argument("--totals", choices=("first", "sum"), default=DEFAULT_OPTIONS.totals_rule)
     options.add_argument("--sleep-schema", help="the measures of a sleep log, as Spark DDL")

@@ -1,16 +1,20 @@
 """Batch jobs on a folder of message files."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearily.catalog import DEFAULT_OPTIONS, FeatureOptions
 from wearily.frames import cached, with_computed
+from wearily.functions.json_pieces import take_apart
 from wearily.functions.json_text import allow_repeated_keys, on_one_line, parse_document
 from wearily.models.spec import Model
 from wearily.operators.payload_days import score_messages
 from wearily.operators.replies import payload_results, reply_messages
 from wearily.sources.documents import read_documents, write_documents
-from wearily.sources.stored import save_table
+from wearily.sources.folders import Folder
+from wearily.sources.stored import replace_folder, save_table
 from wearily.sources.topics import Topic
 
 
@@ -25,14 +29,15 @@ def score_folder(
 
     A file that is a JSON array is answered by a file of the same name in ``output/replies``. The
     others are listed with the reason in the table ``output/unanswered``, and the results are kept
-    in the table ``output/scores``.
+    in the table ``output/scores``. A rerun replaces all three.
     """
     options.features(model.features)
     scored = score_messages(read_documents(spark, folder), [model], options).drop("body")
     with cached(scored) as outcomes:
         scores = save_table(payload_results(outcomes, ["file_name"]), f"{output}/scores")
         save_table(outcomes.select("file_name", "reason").dropna(), f"{output}/unanswered")
-        write_documents(reply_messages(outcomes, ["file_name"]), f"{output}/replies")
+        replies = reply_messages(outcomes, ["file_name"])
+        replace_folder(Folder(spark, output), "replies", partial(write_documents, replies))
     return scores
 
 
@@ -47,7 +52,8 @@ def replay_folder(
     """
     allow_repeated_keys(spark)
     body = F.col("body")
-    line = F.when(parse_document(body).isNotNull(), on_one_line(body))
+    is_well_formed = parse_document(body).isNotNull() | take_apart(body).isNotNull()
+    line = F.when(is_well_formed, on_one_line(body))
     checked = with_computed(read_documents(spark, folder), line=line)
     with cached(checked.select("file_name", F.col("line").alias("body"))) as files:
         topic.publish(files.where(body.isNotNull()), delivery)

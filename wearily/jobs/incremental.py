@@ -1,6 +1,7 @@
 """Tables that are kept up to date load by load, without reading earlier loads again."""
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from wearily.operators.payload_days import payload_daily_features
 from wearily.operators.profiles import current_profiles
 from wearily.operators.resample import combine_states, series_states, value_columns
 from wearily.operators.scoring import current_scores
-from wearily.sources.stored import Load, StoredTable, by_week
+from wearily.sources.merged import Load, MergedTable, by_wearer
 from wearily.sources.tables import Feeds
 
 
@@ -32,14 +33,13 @@ class DailyFeatureStore:
         names: Iterable[str] | None = None,
         options: FeatureOptions = DEFAULT_OPTIONS,
     ) -> None:
-        self._table = StoredTable(spark, path, by_week("day"))
+        self._table = MergedTable(spark, path, latest_day_rows)
         self._names = [feature.name for feature in options.features(names)]
         self._options = options
 
     def add(self, messages: DataFrame) -> None:
         """Merge in the days of the accepted payloads."""
-        days = payload_daily_features(messages, self._names, self._options)
-        self._table.merge(days, latest_day_rows)
+        self._table.merge(payload_daily_features(messages, self._names, self._options))
 
     def read(self) -> DataFrame:
         """The rows, with the message_id and user_pos that they came from."""
@@ -56,16 +56,13 @@ class DailyRateStats:
     _KEY = ("userid", "metric")
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = StoredTable(spark, path, by_week("day"))
+        self._table = MergedTable(spark, path, partial(combine_states, key=self._KEY))
 
     def add(self, samples: DataFrame, load_no: int) -> None:
         """Merge in a load of samples, unless a load of that number has been merged before."""
         states = series_states(distinct_samples(samples, RATE_METRICS), self._KEY, RATE_RULES)
-        self._table.merge(
-            states.withColumns({"load_min": F.lit(load_no), "load_max": F.lit(load_no)}),
-            lambda rows: combine_states(rows, self._KEY),
-            Load(f"load-{load_no}"),
-        )
+        numbered = states.withColumns({"load_min": F.lit(load_no), "load_max": F.lit(load_no)})
+        self._table.merge(numbered, Load(f"load-{load_no}"))
 
     def read(self, since_load: int) -> DataFrame:
         """The statistics, with what the loads from ``since_load`` on did to each row."""
@@ -83,8 +80,8 @@ class DailyRateStats:
 class Scoreboard:
     """Every wearer's current score, of which a load recomputes only those that it touches.
 
-    The wearers' day states are stored beside the scores, so rescoring reads a few rows per day
-    rather than the records behind them. A load that was stopped can simply be given again.
+    The day states are stored beside the scores and clustered by wearer, so rescoring reads a few
+    rows per day of the touched wearers. A load that was stopped can simply be given again.
     """
 
     def __init__(
@@ -97,8 +94,9 @@ class Scoreboard:
         self.features = options.features(model.features)
         self._model = model
         self._options = options
-        self._days = StoredTable(spark, f"{folder}/days", by_week("day"))
-        self._scores = StoredTable(spark, f"{folder}/scores")
+        combine_days = partial(combine_states, key=["userid"])
+        self._days = MergedTable(spark, f"{folder}/days", combine_days, by_wearer())
+        self._scores = MergedTable(spark, f"{folder}/scores", _latest_scores)
 
     def add(self, new: Feeds, profiles: DataFrame, load_no: int) -> None:
         """Apply a load of records. ``profiles`` holds all profile versions so far.
@@ -113,21 +111,19 @@ class Scoreboard:
 
         Every wearer of the load, even one without a usable record, has a state without a day.
         """
-        numbered = states.withColumn("load_max", F.lit(load.number))
-        self._days.merge(numbered, lambda rows: combine_states(rows, ["userid"]), load)
-        days = self._days.read()
+        self._days.merge(states.withColumn("load_max", F.lit(load.number)), load)
         in_load = F.col("day").isNull() & (F.col("load_max") == load.number)
-        touched = days.where(in_load).select("userid")
-        their_days = days.where(F.col("day").isNotNull()).join(touched, "userid", "left_semi")
+        touched = self._days.deltas().where(in_load).select("userid").distinct()
+        their_days = self._days.read(touched).where(F.col("day").isNotNull())
         history = History(
             day_values(their_days, self.features),
-            current_profiles(profiles, self._options),
+            current_profiles(profiles.join(touched, "userid", "left_semi"), self._options),
             touched,
             self.features,
         )
         loads = dict.fromkeys(("first_load", "last_load"), F.lit(load.number))
         scores = current_scores(history, self._model).withColumns(loads)
-        self._scores.merge(scores, _latest_scores, load)
+        self._scores.merge(scores, load)
 
     def read(self) -> DataFrame:
         """The scores, with the first and the last load that touched each wearer."""

@@ -1,5 +1,6 @@
 """Batch jobs on a table of messages. Each reads the table once."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -12,15 +13,16 @@ from wearily.operators.payload_days import score_messages
 from wearily.operators.payloads import only_payloads
 from wearily.operators.replies import encode_replies, payload_results, quarantine_rows
 from wearily.operators.validation import validate_messages
-from wearily.sources.stored import StoredTable, by_week, save_table
+from wearily.sources.stored import append_once, read_appended, save_table
 from wearily.statuses import ACCEPTED
 
 
 def set_aside(rows: DataFrame, path: str) -> DataFrame:
     """Add the messages that have a ``reason`` to a quarantine table, each once, and return it."""
-    table = StoredTable(rows.sparkSession, path, by_week("received_at"))
-    rejected = quarantine_rows(rows)
-    return table.merge(rejected, lambda found: found.dropDuplicates(["message_id"])).read()
+    spark, rejected = rows.sparkSession, quarantine_rows(rows).dropDuplicates(["message_id"])
+    new = rejected.join(read_appended(spark, path, rejected.schema), "message_id", "left_anti")
+    append_once(new, path, uuid.uuid4().hex)
+    return read_appended(spark, path, rejected.schema)
 
 
 def validate_to_tables(messages: DataFrame, output: str) -> DataFrame:

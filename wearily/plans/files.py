@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearily.frames import spread, stack
+from wearily.functions.json_pieces import array_length
 from wearily.jobs.files import replay_folder, score_folder
 from wearily.models.artifacts import export_model_files, load_model_files
 from wearily.models.registry import load_model
@@ -53,7 +54,7 @@ def replay_messages(spark: SparkSession, data_dir: str, *, output: str | None =
         "file_name",
         F.col("body").isNotNull().alias("published"),
         F.col("body").alias("message"),
-        F.json_array_length("body").alias("n_payloads"),
+        array_length(F.col("body")).alias("n_payloads"),
     )
     return restore_names(report, stored)
 

@@ -1,9 +1,11 @@
 """Folders in which each whole file is one message."""
 
+import math
 import posixpath
 import re
 import uuid
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
@@ -11,44 +13,62 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearily.frames import small_frame
-from wearily.sources.folders import Folder
+from wearily.sources.folders import Folder, new_folder
 from wearily.sources.tables import SCHEMAS
 
-# Names that every file system takes and that Spark's readers don't treat as hidden.
-_PORTABLE_NAME = r"^[A-Za-z0-9][A-Za-z0-9 ._-]{0,199}\z"
+# The most files whose names are held in memory at once.
+LISTING_PAGE = 50_000
+# What a task reads in all, what it hands to Spark at once, and what opening a file counts as.
+TASK_BYTES, BATCH_BYTES, OPEN_COST_BYTES = 128 * 2**20, 8 * 2**20, 64 * 2**10
+# The longest name that the usual file systems take.
+MAX_NAME_BYTES = 255
+
+_MANIFEST = "name binary, size bigint"
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """One row of file_name and body for each file in ``folder``, read whole as UTF-8.
 
-    The path of a single file works too. As everywhere in Spark, names that start with a dot or an
-    underscore are hidden. Spark's scan also skips empty files; their names are added from a
-    listing, so that they can be reported.
+    The folder is listed once, page by page, into a table from which the executors take their files.
+    Unlike in Spark's own scans, empty files count, and so do names that look hidden or temporary.
+    A file that vanishes after the listing has a null body. The path of a single file works too.
     """
-    path = Folder(spark, folder).path
-    files = spark.read.format("binaryFile").load(path)
-    documents = files.select(
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("content").cast("string").alias("body"),
+    source, manifest = Folder(spark, folder), new_folder(spark, "manifest")
+    listing, location, work = source.files(), source.path, 0
+    while page := [{"name": name, "size": size} for name, size in islice(listing, LISTING_PAGE)]:
+        small_frame(spark, page, _MANIFEST).write.parquet(manifest, mode="append")
+        work += sum(file["size"] + OPEN_COST_BYTES for file in page)
+    if not work:
+        return small_frame(spark, [], SCHEMAS["message_files"])
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = _open_file_system(location)
+        for batch in batches:
+            names, bodies, held = [], [], 0
+            for number, name in enumerate(batch["name"].to_pylist(), 1):
+                path = posixpath.join(root.encode(), name).rstrip(b"/")
+                names.append(posixpath.basename(path).decode(errors="backslashreplace"))
+                bodies.append(_read_file(file_system, path))
+                held += len(bodies[-1] or b"")
+                if held >= BATCH_BYTES or number == len(batch):
+                    yield pa.record_batch({"name": names, "body": pa.array(bodies, pa.binary())})
+                    names, bodies, held = [], [], 0
+
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(work / TASK_BYTES))
+    files = spark.read.schema(_MANIFEST).parquet(manifest).repartition(tasks, "name")
+    return files.mapInArrow(read, "name string, body binary").select(
+        F.col("name").alias("file_name"), F.col("body").cast("string")
     )
-    file_system, root = _open_file_system(path)
-    given = file_system.get_file_info(root)
-    empty = [
-        {"file_name": info.base_name, "body": ""}
-        for info in ([given] if given.is_file else file_system.get_file_info(fs.FileSelector(root)))
-        if info.is_file and info.size == 0 and not info.base_name.startswith((".", "_"))
-    ]
-    return documents.unionByName(small_frame(spark, empty, SCHEMAS["message_files"]))
 
 
 def write_documents(documents: DataFrame, folder: str) -> None:
     """Write each body, byte for byte, to the file ``folder/file_name``.
 
-    Executors write under a hidden name and rename, so a task that is lost or run twice leaves no
+    Executors write to a folder of drafts and rename, so a task that is lost or run twice leaves no
     half-written file. Spark's own writers can't name files.
     """
-    target = Folder(documents.sparkSession, folder)
-    target.create()
+    target, drafts = Folder(documents.sparkSession, folder), f".drafts-{uuid.uuid4().hex}"
+    target.create(drafts)
     path = target.path
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -57,7 +77,7 @@ def write_documents(documents: DataFrame, folder: str) -> None:
             for name, body in zip(batch["file_name"].to_pylist(), batch["body"]):
                 if name in ("", ".", "..") or posixpath.basename(name) != name:
                     raise ValueError(f"{name!r} is not the name of a file")
-                draft = f"{root}/.draft-{uuid.uuid4().hex}"
+                draft = f"{root}/{drafts}/{uuid.uuid4().hex}"
                 with file_system.open_output_stream(draft, compression=None) as stream:
                     stream.write(body.as_buffer())
                 file_system.move(draft, f"{root}/{name}")
@@ -65,28 +85,43 @@ def write_documents(documents: DataFrame, folder: str) -> None:
 
     written = documents.select("file_name", "body").mapInArrow(write, "file_name string")
     written.write.format("noop").mode("append").save()
+    target.remove(drafts)
 
 
-def portable_name(file_name: Column) -> Column:
-    """The name itself if any folder can hold it, else a stand-in that is unique to it."""
-    stand_in = F.concat(F.lit("~"), F.sha2(file_name, 256))
-    return F.when(file_name.rlike(_PORTABLE_NAME), file_name).otherwise(stand_in)
+def storable_name(file_name: Column) -> Column:
+    """The name itself if a file can have it, else a stand-in that is unique to it."""
+    too_long = F.octet_length(file_name) > MAX_NAME_BYTES
+    impossible = too_long | file_name.rlike(r"\A\.{0,2}\z|[/\x00]")
+    return F.when(impossible, F.concat(F.lit("~"), F.sha2(file_name, 256))).otherwise(file_name)
 
 
 def unpack_documents(documents: DataFrame, folder: str) -> str:
     """Lay a table of file_name and body out as files, whatever the names are like."""
-    write_documents(documents.withColumn("file_name", portable_name(F.col("file_name"))), folder)
+    write_documents(documents.withColumn("file_name", storable_name(F.col("file_name"))), folder)
     return folder
 
 
 def restore_names(rows: DataFrame, documents: DataFrame) -> DataFrame:
     """Give rows about unpacked files the file_name that they have in ``documents``."""
-    names = documents.select(portable_name(F.col("file_name")).alias("stored_as"), "file_name")
-    renamed = rows.withColumnRenamed("file_name", "stored_as").join(names, "stored_as")
-    return renamed.select(*rows.columns)
+    names = documents.select(storable_name(F.col("file_name")).alias("stored_as"), "file_name")
+    stand_ins = names.where(F.col("stored_as") != F.col("file_name"))
+    found = rows.withColumnRenamed("file_name", "stored_as").join(stand_ins, "stored_as", "left")
+    return found.withColumn("file_name", F.coalesce("file_name", "stored_as")).select(*rows.columns)
 
 
 def _open_file_system(hadoop_path: str) -> tuple[fs.FileSystem, str]:
     if hadoop_path.startswith("file:"):
         return fs.LocalFileSystem(), hadoop_path.removeprefix("file:")
     return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", hadoop_path))
+
+
+def _read_file(file_system: fs.FileSystem, path: bytes) -> bytes | None:
+    try:
+        if isinstance(file_system, fs.LocalFileSystem):
+            stream = open(path, "rb")
+        else:
+            stream = file_system.open_input_file(path.decode())
+    except FileNotFoundError:
+        return None
+    with stream:
+        return stream.read()

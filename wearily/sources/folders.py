@@ -1,7 +1,9 @@
 """Folders on any file system that Spark can reach, and the shared working folder."""
 
+import os
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,9 +26,31 @@ class Folder:
         """Whether the entry, or without a name the folder itself, exists."""
         return self._fs.exists(self._entry(name))
 
-    def create(self) -> None:
-        """Make the folder if it isn't there."""
-        self._fs.mkdirs(self._entry(""))
+    def create(self, name: str = "") -> None:
+        """Make the folder, or a subfolder, if it isn't there."""
+        self._fs.mkdirs(self._entry(name))
+
+    def size(self, name: str) -> int:
+        """The bytes of all files in an entry."""
+        return self._fs.getContentSummary(self._entry(name)).getLength()
+
+    def files(self) -> Iterator[tuple[bytes, int]]:
+        """The name and size of every file, as the file system hands them out, in no order.
+
+        If the path is itself a file, that is the only one, with an empty name.
+        """
+        status = self._fs.getFileStatus(self._entry(""))
+        if status.isFile():
+            yield b"", status.getLen()
+        elif self.path.startswith("file:"):
+            # Hadoop lists a local folder all at once, and hides what looks like a checksum.
+            with os.scandir(os.fsencode(self.path.removeprefix("file:"))) as entries:
+                yield from ((e.name, e.stat().st_size) for e in entries if e.is_file())
+        else:
+            listing = self._fs.listStatusIterator(self._entry(""))
+            while listing.hasNext():
+                if (status := listing.next()).isFile():
+                    yield status.getPath().getName().encode(), status.getLen()
 
     def names(self, name: str = "") -> list[str]:
         """The sorted names in the folder or in one of its subfolders."""

@@ -1,165 +1,92 @@
-"""Result tables on plain Parquet that survive a stop at any moment.
+"""Results as plain folders that appear whole or not at all, and that any reader can open.
 
-Nothing is ever overwritten. New rows go to a new folder, which becomes part of the table in one
-small last step. Each table has one writer at a time.
+New content is written under a name that Spark's readers ignore and is then renamed. What it
+replaces is set aside, never removed. Each result has one writer at a time.
 """
 
-import json
 import re
 import uuid
-from collections import deque
-from collections.abc import Callable, Iterable
-from typing import NamedTuple
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wearily.frames import small_frame
-from wearily.functions.dates import week_start
 from wearily.sources.folders import Folder
 
-# A reader may still be on one of this many latest versions while the writer moves on.
-READABLE_VERSIONS = 4
+# The subfolder that holds a result's present content.
+CURRENT = "current"
 
-_COMMIT = "_commit.json"
 
+class StoredTable:
+    """A Parquet table at ``path/current`` that each run replaces as a whole."""
 
-class Load(NamedTuple):
-    """Names a delivery, so that it is merged only once. Numbers rise within a source."""
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
+        self._folder = Folder(spark, path)
 
-    source: str
-    number: int = 0
+    def exists(self) -> bool:
+        """Whether anything has been stored."""
+        return self._latest() is not None
 
+    def read(self) -> DataFrame:
+        """The rows of the last run that finished."""
+        if (latest := self._latest()) is None:
+            raise FileNotFoundError(f"no table has been stored at {self._folder.path}")
+        return self._spark.read.parquet(self._folder.child(latest))
 
-def by_week(time_column: str) -> Column:
-    """A layout for tables whose loads mostly touch recent days."""
-    return week_start(F.col(time_column))
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the table's whole content, and read them back."""
+        path = replace_folder(self._folder, CURRENT, rows.write.parquet)
+        return self._spark.read.schema(rows.schema).parquet(path)
 
+    def _latest(self) -> str | None:
+        """The present content; after a stop between two renames, what was set aside last."""
+        if self._folder.exists(CURRENT):
+            return CURRENT
+        earlier = versions(self._folder, _history(CURRENT))
+        return f"{_history(CURRENT)}/{earlier[-1]}" if earlier else None
 
-class StoredTable:
-    """A table that is replaced or merged into as a whole or not at all.
 
-    Version N lies in ``path/vN``, split into the parts that ``layout`` assigns, and counts once
-    its ``_commit.json`` exists. A merge rewrites only the parts that it touches; the commit file
-    points to older versions for the rest and lists the loads applied so far.
-    """
+def replace_folder(parent: Folder, name: str, write: Callable[[str], None]) -> str:
+    """Let ``write`` fill a new folder, put that in the place of ``name``, and return its path.
 
-    def __init__(self, spark: SparkSession, path: str, layout: Column | None = None) -> None:
-        self._spark = spark
-        self._folder = Folder(spark, path)
-        self._part = None if layout is None else layout.cast("string")
-        self._own_versions: set[str] = set()
-        self._readable: deque[set[str]] = deque(maxlen=READABLE_VERSIONS)
-
-    def exists(self) -> bool:
-        """Whether anything has been committed."""
-        return self._latest_commit() is not None
-
-    def contains(self, load: Load) -> bool:
-        """Whether ``load`` has been merged."""
-        commit = self._latest_commit()
-        return commit is not None and commit["loads"].get(load.source, -1) >= load.number
-
-    def read(self, near: DataFrame | None = None) -> DataFrame:
-        """The latest committed rows; with ``near``, only the parts in which its rows would fall."""
-        commit = self._latest_commit()
-        if commit is None:
-            raise FileNotFoundError(f"no table has been committed at {self._folder.path}")
-        parts = commit["parts"]
-        if near is not None and self._part is not None:
-            wanted = {f"part={name}" for (name,) in near.select(self._part).distinct().collect()}
-            parts = {part: version for part, version in parts.items() if part in wanted}
-        return self._read_parts(StructType.fromJson(commit["schema"]), parts.items())
-
-    def replace(self, rows: DataFrame) -> "StoredTable":
-        """Make ``rows`` the table's whole content."""
-        version, parts = self._write(rows)
-        self._commit(version, rows.schema, parts, {})
-        return self
-
-    def merge(
-        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], load: Load | None = None
-    ) -> "StoredTable":
-        """Replace each part that ``rows`` touch by ``combine`` of its stored and its new rows.
-
-        ``combine`` leaves one row per key and must accept its own output; a key's rows must all
-        fall in one part. ``rows`` are computed once. A ``load`` that the table contains is skipped;
-        merges that are harmless to repeat need none.
-        """
-        if load and self.contains(load):
-            return self
-        changes = combine(rows)
-        schema = changes.schema
-        old = self._latest_commit() or {"schema": schema.jsonValue(), "parts": {}, "loads": {}}
-        if StructType.fromJson(old["schema"]).simpleString() != schema.simpleString():
-            raise ValueError(f"the table at {self._folder.path} has other columns than the load")
-        version, parts = self._write(changes)
-        if shared := parts.keys() & old["parts"].keys():
-            both = [(part, side[part]) for part in sorted(shared) for side in (old["parts"], parts)]
-            version, merged = self._write(combine(self._read_parts(schema, both)))
-            parts |= merged
-        loads = old["loads"] | ({load.source: load.number} if load else {})
-        self._commit(version, schema, old["parts"] | parts, loads)
-        return self
-
-    def _read_parts(self, schema: StructType, parts: Iterable[tuple[str, str]]) -> DataFrame:
-        folders = [self._folder.child(f"{version}/{part}") for part, version in parts]
-        if not folders:
-            return small_frame(self._spark, [], schema)
-        return self._spark.read.schema(schema).parquet(*folders)
-
-    def _write(self, rows: DataFrame) -> tuple[str, dict[str, str]]:
-        """Write a new, uncommitted version. Return its name, alone and for each of its parts."""
-        version = _next_version(self._folder)
-        target = self._folder.child(version)
-        if self._part is None:
-            rows.write.parquet(f"{target}/part=all")
-        else:
-            rows.withColumn("part", self._part).write.parquet(target, partitionBy="part")
-        self._own_versions.add(version)
-        parts = [name for name in self._folder.names(version) if name.startswith("part=")]
-        return version, dict.fromkeys(parts, version)
-
-    def _commit(
-        self, version: str, schema: StructType, parts: dict[str, str], loads: dict[str, int]
-    ) -> None:
-        commit = {"schema": schema.jsonValue(), "parts": parts, "loads": loads}
-        self._folder.write_text(f"{version}/{_COMMIT}", json.dumps(commit))
-        self._readable.append({version, *parts.values()})
-        self._drop_own_outdated_versions()
-
-    def _drop_own_outdated_versions(self) -> None:
-        """Keep a long run from filling the disk. What other runs wrote is never removed."""
-        for version in self._own_versions.difference(*self._readable):
-            self._folder.remove(version)
-            self._own_versions.remove(version)
-
-    def _latest_commit(self) -> dict | None:
-        for version in reversed(_versions(self._folder)):
-            if self._folder.exists(f"{version}/{_COMMIT}"):
-                return json.loads(self._folder.read_text(f"{version}/{_COMMIT}"))
-        return None
+    What was there before becomes the next version in ``_earlier-NAME``.
+    """
+    history = _history(name)
+    parent.create(history)
+    draft = f"{history}/draft-{uuid.uuid4().hex}"
+    write(parent.child(draft))
+    if parent.exists(name):
+        parent.rename(name, f"{history}/{next_version(parent, history)}")
+    parent.rename(draft, name)
+    return parent.child(name)
+
+
+def replaced_folders(parent: Folder) -> list[str]:
+    """The paths of the versions in ``parent`` that later runs have replaced."""
+    names = [name for name in parent.names() if parent.exists(_history(name))]
+    return [
+        parent.child(f"{_history(name)}/{version}")
+        for name in names
+        for version in versions(parent, _history(name))
+    ]
 
 
 def save_table(rows: DataFrame, path: str) -> DataFrame:
     """Store ``rows`` as the table at ``path``, in place of what it held, and read them back."""
-    return StoredTable(rows.sparkSession, path).replace(rows).read()
+    return StoredTable(rows.sparkSession, path).replace(rows)
 
 
 def save_lines(lines: DataFrame, path: str) -> str:
-    """Write a column of strings as UTF-8 text to the next version folder, and return that."""
-    folder = Folder(lines.sparkSession, path)
-    target = folder.child(_next_version(folder))
-    lines.write.text(target)
-    return target
+    """Make a column of strings the UTF-8 text in ``path/current``, and return that path."""
+    return replace_folder(Folder(lines.sparkSession, path), CURRENT, lines.write.text)
 
 
 def append_once(rows: DataFrame, path: str, delivery: str) -> DataFrame:
     """Add ``rows`` to an append-only folder, unless a delivery of that name is there already.
 
-    They are written under a name that Spark's readers ignore and then renamed. The delivery is
-    returned as it is stored.
+    The delivery is returned as it is stored.
     """
     folder = Folder(rows.sparkSession, path)
     if not folder.exists(delivery):
@@ -176,10 +103,16 @@ def read_appended(spark: SparkSession, path: str, schema: str | StructType) -> D
     return spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
 
 
-def _versions(folder: Folder) -> list[str]:
-    return [name for name in folder.names() if re.fullmatch(r"v\d{10}", name)]
+def versions(folder: Folder, name: str = "") -> list[str]:
+    """The numbered entries of a folder or of one of its subfolders, oldest first."""
+    return [entry for entry in folder.names(name) if re.fullmatch(r"v\d{10}", entry)]
 
 
-def _next_version(folder: Folder) -> str:
-    numbers = [int(version[1:]) for version in _versions(folder)]
+def next_version(folder: Folder, name: str = "") -> str:
+    """The name that follows the :func:`versions`."""
+    numbers = [int(version[1:]) for version in versions(folder, name)]
     return f"v{max(numbers, default=0) + 1:010d}"
+
+
+def _history(name: str) -> str:
+    return f"_earlier-{name}"

@@ -4,7 +4,8 @@ Both kinds are read as rows of message_id, received_at and body. When publishing
 message and all other columns travel with it as headers.
 """
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,20 +57,31 @@ class FolderTopic:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A topic on a Kafka broker. It needs the spark-sql-kafka package on the class path."""
+    """A topic on a Kafka broker. It needs the spark-sql-kafka package on the class path.
+
+    ``options`` go to the connector and override the defaults. To take over from another consumer,
+    give its group's position as ``startingOffsets``.
+    """
 
     broker: str
     name: str
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def source_options(self, batch_limit: int | None = None) -> dict[str, str]:
-        """Options that start at the earliest record unless a checkpoint holds a position."""
+        """The options for reading. A position in a checkpoint comes before any start given here."""
         return {
             "kafka.bootstrap.servers": self.broker,
             "subscribe": self.name,
             "startingOffsets": "earliest",
             "maxOffsetsPerTrigger": str(batch_limit or RECORDS_PER_BATCH),
+            **self.options,
         }
 
+    def sink_options(self) -> dict[str, str]:
+        """The options for publishing; of the given ones, only those of the Kafka client."""
+        client = {key: value for key, value in self.options.items() if key.startswith("kafka.")}
+        return {"kafka.bootstrap.servers": self.broker, "topic": self.name, **client}
+
     def subscribe(self, spark: SparkSession, batch_limit: int | None = None) -> DataFrame:
         """The messages as a stream, at most ``batch_limit`` of them a batch."""
         reader = spark.readStream.format("kafka").options(**self.source_options(batch_limit))
@@ -78,16 +90,15 @@ class KafkaTopic:
     def publish(self, messages: DataFrame, delivery: str) -> None:
         """Send messages at least once: after a failure some may repeat, with the same headers."""
         records = to_kafka_records(messages.withColumn("delivery", F.lit(delivery)))
-        options = {"kafka.bootstrap.servers": self.broker, "topic": self.name}
-        records.write.format("kafka").options(**options).save()
+        records.write.format("kafka").options(**self.sink_options()).save()
 
 
 Topic = FolderTopic | KafkaTopic
 
 
-def open_topic(broker: str | None, name: str) -> Topic:
+def open_topic(broker: str | None, name: str, options: Mapping[str, str] | None = None) -> Topic:
     """The topic of that name on ``broker`` or, without a broker, the folder of that name."""
-    return KafkaTopic(broker, name) if broker else FolderTopic(name)
+    return KafkaTopic(broker, name, options or {}) if broker else FolderTopic(name)
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

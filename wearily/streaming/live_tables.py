@@ -1,14 +1,15 @@
 """Tables that streams keep current.
 
-Each batch is reduced and merged into a stored table by a rule that doesn't depend on order. So
-there are no watermarks, no record is dropped for coming late, and neither batch boundaries nor
-restarts change the result. The table notes each batch's number in the same step as its rows.
+Each batch is reduced and appended, and the rows of a key are combined by a rule that doesn't depend
+on order. So a batch writes only its own rows, there are no watermarks, no record is dropped for
+coming late, and neither batch boundaries nor restarts change the result. The table notes each
+batch's number in the same step as its rows.
 """
 
 from abc import ABC, abstractmethod
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -22,16 +23,16 @@ from wearily.operators.heart import FIRST_ENTRY, heart_states
 from wearily.operators.payload_days import judge_messages, score_messages
 from wearily.operators.resample import combine_states, series_states, value_columns
 from wearily.operators.sleep import FIRST_LOG, sleep_states
-from wearily.sources.stored import Load, StoredTable, by_week
+from wearily.sources.merged import Load, MergedTable
 from wearily.streaming.runner import for_each_batch, for_each_sample_batch
 
 
 class LiveTable(ABC):
     """A stored table in ``folder/table`` that one stream merges its batches into."""
 
-    def __init__(self, spark: SparkSession, folder: str, layout: Column | None = None) -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         self._folder = folder
-        self._table = StoredTable(spark, f"{folder}/table", layout)
+        self._table = MergedTable(spark, f"{folder}/table", self._combine)
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -46,7 +47,7 @@ class LiveTable(ABC):
         return batch
 
     def _merge(self, batch: DataFrame, batch_no: int) -> None:
-        self._table.merge(self._changes(batch), self._combine, Load("stream", batch_no))
+        self._table.merge(self._changes(batch), Load("stream", batch_no))
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return for_each_batch(stream, self._folder, self._merge)
@@ -118,9 +119,6 @@ class DailyActivity(LiveTable):
     _KEY = ("userid", "metric")
     _RULES = (*RATE_RULES, "first")
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder, by_week("day"))
-
     def follow(self, samples: DataFrame) -> DataStreamWriter:
         """Merge a stream of activity samples into the table."""
 
@@ -144,9 +142,6 @@ class HeartAndSleep(LiveTable):
     _HEART = ("resting_heart_rate", "heart_rate_bpm_mean")
     _SLEEP = ("minutes_asleep", "levels_summary_deep_minutes")
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder, by_week("day"))
-
     def follow(self, entries: DataFrame, logs: DataFrame) -> DataStreamWriter:
         """Merge both streams as one. A stream join would have to give up on a late side."""
         sides = [heart_states(entries, self._HEART), sleep_states(logs, self._SLEEP)]
@@ -163,8 +158,8 @@ class HeartAndSleep(LiveTable):
 class Silences(LiveTable):
     """The times when a wearer's device didn't sync for longer than ``patience``.
 
-    The spans of contact are merged. Time passing opens silences for wearers who aren't in the
-    batch, so the table ``folder/silences`` is made anew from the spans after each batch.
+    A silence is stored as the end of a span of contact, and the wearer's next span closes it. So
+    time passing opens the silences of wearers who aren't in a batch without a write for them.
     """
 
     def __init__(
@@ -174,7 +169,6 @@ class Silences(LiveTable):
             raise ValueError("patience must be at least a second")
         super().__init__(spark, folder)
         self._patience = patience
-        self._silences = StoredTable(spark, f"{folder}/silences")
 
     def follow(self, rows: DataFrame) -> DataStreamWriter:
         """Watch any stream with the columns userid and received_at."""
@@ -182,7 +176,7 @@ class Silences(LiveTable):
 
     def read(self) -> DataFrame:
         """Per silence: userid, silent_since and resumed_at, which is null while it is open."""
-        return self._silences.read()
+        return contacts.silences(self._table.read(), self._patience)
 
     def _changes(self, batch: DataFrame) -> DataFrame:
         return contacts.contact_spans(batch, self._patience)
@@ -190,10 +184,6 @@ class Silences(LiveTable):
     def _combine(self, rows: DataFrame) -> DataFrame:
         return contacts.combine_spans(rows, self._patience)
 
-    def _merge(self, batch: DataFrame, batch_no: int) -> None:
-        super()._merge(batch, batch_no)
-        self._silences.replace(contacts.silences(self._table.read(), self._patience))
-
 
 def follow_samples(
     samples: DataFrame, profiles: DataFrame, scoreboard: Scoreboard, folder: str

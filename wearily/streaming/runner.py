@@ -10,9 +10,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from wearily.frames import cached
 from wearily.operators.activity import dated_samples
 from wearily.operators.ledger import combine_entries, ledger_entries
-from wearily.sources.stored import StoredTable, by_week
+from wearily.sources.merged import MergedTable, by_week
 
 
 def resumable(stream: DataFrame, folder: str) -> DataStreamWriter:
@@ -38,12 +39,12 @@ def for_each_sample_batch(
     The ledger lists the earlier batches' samples of ``metrics``. A batch enters it only after it
     has been handled, so a batch that comes again is either still new or already applied.
     """
-    ledger = StoredTable(samples.sparkSession, f"{folder}/ledger", by_week("week"))
+    ledger = MergedTable(samples.sparkSession, f"{folder}/ledger", combine_entries, by_week("week"))
 
     def handle_and_remember(batch: DataFrame, batch_no: int) -> None:
-        entries = ledger_entries(dated_samples(batch, metrics))
-        handle(batch, ledger.read(near=entries) if ledger.exists() else None, batch_no)
-        ledger.merge(entries, combine_entries)
+        with cached(combine_entries(ledger_entries(dated_samples(batch, metrics)))) as entries:
+            handle(batch, ledger.read(entries.drop("mask")) if ledger.exists() else None, batch_no)
+            ledger.merge(entries)
 
     return for_each_batch(samples.drop("received_at"), folder, handle_and_remember)
 
