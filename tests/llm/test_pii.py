@@ -76,6 +76,7 @@ def test_checksums_confirm_and_context_moves_the_score(spark):
         "recall (555) 010-9999": [],
         "version 1.2.3.4": [("ip", 0.25)],
         f"{CARD} is my card": [("card", 1.0)],
+        f"+1 (555) 010-9999 {CARD.replace(' ', '')}": [("telephone", 0.6), ("payment_card", 0.6)],
         'password = "abcd1234efgh"': [("secret", 0.55)],
         "size=abcd1234efgh": [],
         f"AKIA{'X' * 16}": [("access_key", 0.8)],

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearily.frames import with_computed
-from wearily.functions.arrays import bind
+from wearily.functions.arrays import bind, running
 from wearily.llm.pii_kinds import IMPERSONAL_WORDS, RECOGNIZERS, Recognizer
 from wearily.llm.tables import whole_text
 
@@ -28,7 +28,8 @@ def find_pii(
     and its recognizer's position as ``priority``. Each pattern proposes its leftmost matches that
     don't overlap, and those that fail the validator are dropped with no second try. Context words
     between a match and its neighbours raise or lower the score, which must reach ``threshold``
-    unless the kind is certain. Spans of different kinds may overlap.
+    unless the kind is certain. Spans of different kinds may overlap, but only those of certain
+    kinds may lie wholly within an earlier one.
 
     Null and empty texts have no spans, and long texts are searched whole. Every row is treated
     alone, so repeated rows stay, and no rows give no rows. Other columns are kept, except that one
@@ -53,6 +54,17 @@ def mask_pii(
 
 
 def _with_spans(docs: DataFrame, recognizers: Sequence[Recognizer], threshold: float) -> DataFrame:
+    certain = [recognizer.kind for recognizer in recognizers if recognizer.certain]
+
+    def adding_something(spans: Column) -> Column:
+        def adds(span: Column, covered: Column) -> Column:
+            return span.kind.isin(certain) | (span.end > F.zeroifnull(covered))
+
+        return bind(
+            running(spans.getField("end"), F.greatest),
+            lambda reach: F.filter(spans, lambda span, i: adds(span, F.get(reach, i - 1))),
+        )
+
     text = F.col("text")
     cues = sorted({recognizer.cue for recognizer in recognizers})
     rows = docs.select(F.struct("*").alias("row"), whole_text().alias("text"))
@@ -64,7 +76,7 @@ def _with_spans(docs: DataFrame, recognizers: Sequence[Recognizer], threshold: f
         ).otherwise(F.array().cast(_SPANS))
         for priority, recognizer in enumerate(recognizers)
     ]
-    return with_computed(cued, spans=F.sort_array(F.concat(*found)))
+    return with_computed(cued, spans=bind(F.sort_array(F.concat(*found)), adding_something))
 
 
 def _spans_of_kind(text: Column, recognizer: Recognizer, priority: int, threshold: float) -> Column:
@@ -72,7 +84,7 @@ def _spans_of_kind(text: Column, recognizer: Recognizer, priority: int, threshol
 
     def spans(cut: Column) -> Column:
         steps = F.transform(cut.matches, lambda match, i: F.length(cut.gaps[i]) + F.length(match))
-        return F.transform(_running(steps, add), lambda end, i: span(cut, end, i))
+        return F.transform(running(steps, add), lambda end, i: span(cut, end, i))
 
     def span(cut: Column, end: Column, i: Column) -> Column:
         match = cut.matches[i]
@@ -120,21 +132,5 @@ def _masked(text: Column, spans: Column) -> Column:
         rest = between(F.element_at(state.reach, -1), F.length(text))
         return F.concat(F.array_join(F.transform(spans, up_to_tag), ""), rest)
 
-    reach = _running(spans.getField("end"), F.greatest)
+    reach = running(spans.getField("end"), F.greatest)
     return bind(F.struct(F.encode(text, "UTF-32").alias("wide"), reach.alias("reach")), rebuilt)
-
-
-def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """The running sum or maximum of non-negative integers, in log2(n) passes over the array."""
-
-    def widen(sofar: Column, level: Column) -> Column:
-        stride = F.pow(2, level).cast("int")
-        return F.transform(
-            sofar, lambda value, i: combine(value, F.coalesce(F.get(sofar, i - stride), F.lit(0)))
-        )
-
-    def scan(start: Column) -> Column:
-        levels = F.sequence(F.lit(0), F.length(F.bin(F.size(start))) - 1)
-        return F.aggregate(levels, start.cast("array<int>"), widen)
-
-    return bind(values, scan)

@@ -84,6 +84,8 @@ def _mixes_letters_and_digits(match: Column) -> Column:
     return match.rlike("[0-9]") & match.rlike("[A-Za-z]")
 
 
+_TEN_DIGIT_PHONE = r"(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])"
+_CARD_WORDS = ("card", "credit", "debit", "visa", "mastercard", "amex")
 _PHONE_WORDS = ("phone", "telephone", "tel", "mobile", "call", "fax", "telefon")
 
 BASE_RECOGNIZERS = (
@@ -107,7 +109,7 @@ BASE_RECOGNIZERS = (
         "card",
         r"[0-9](?:[ -]?[0-9]){13,}+",
         score=0.7,
-        context=("card", "credit", "debit", "visa", "mastercard", "amex"),
+        context=_CARD_WORDS,
         validator=is_card_number,
         certain=True,
     ),
@@ -123,6 +125,21 @@ BASE_RECOGNIZERS = (
 
 RECOGNIZERS = (
     *BASE_RECOGNIZERS,
+    # The next two have fixed layouts. They find what stands right beside another number, where the
+    # open patterns above take both for one and reject it.
+    Recognizer(
+        "payment_card",
+        r"(?<![0-9])(?:[0-9]{14,19}|[0-9]{4}(?:[ -][0-9]{4}){3})(?![0-9])",
+        score=0.6,
+        context=_CARD_WORDS,
+        validator=is_card_number,
+    ),
+    Recognizer(
+        "telephone",
+        rf"\+[0-9]{{1,3}}[ .-]?{_TEN_DIGIT_PHONE}",
+        score=0.6,
+        context=_PHONE_WORDS,
+    ),
     Recognizer(
         "iban",
         r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)\b",
@@ -146,7 +163,7 @@ RECOGNIZERS = (
     ),
     Recognizer(
         "local_phone",
-        r"(?<![0-9+]|[0-9][ .-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])",
+        rf"(?<![0-9+]|[0-9][ .-]){_TEN_DIGIT_PHONE}",
         score=0.3,
         context=_PHONE_WORDS,
     ),
