@@ -2,7 +2,7 @@
 
 import random
 
-from tests.helpers import rows_of
+from tests.helpers import tuples_of
 from wearily.frames import small_frame
 from wearily.llm.tables import read_corpus_table
 
@@ -30,7 +30,8 @@ def prose(seed, words=80):
 def frame(spark, rows, schema, partitions=3):
     """Tuples as a DataFrame of several partitions."""
     names = spark.createDataFrame([], schema).columns
-    return small_frame(spark, [dict(zip(names, row)) for row in rows], schema).repartition(partitions)
+    records = [dict(zip(names, row)) for row in rows]
+    return small_frame(spark, records, schema).repartition(partitions)
 
 
 def documents(spark, texts, more=()):
@@ -45,7 +46,7 @@ def with_clashes(rows, *names):
 
 def sample_texts(spark, data_dir):
     """The sample's texts by id."""
-    return {r["doc_id"]: r["text"] for r in rows_of(read_corpus_table(spark, data_dir, "documents"))}
+    return dict(tuples_of(read_corpus_table(spark, data_dir, "documents"), "doc_id", "text"))
 
 
 def folder_with(path, **tables):

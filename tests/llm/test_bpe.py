@@ -63,14 +63,16 @@ def test_odd_rows(spark, vocabulary, plain_ids):
     rows = rows_of(decode_ids(encode_texts(docs, vocabulary), vocabulary))
     assert len(rows) == len(texts) + 2
     for row in rows:
-        assert (row["ids"], row["decoded"]) == (plain_ids(row["text"]), (row["text"] or "").encode())
+        assert row["ids"] == plain_ids(row["text"])
+        assert row["decoded"] == (row["text"] or "").encode()
     assert rows_of(encode_texts(docs.limit(0), vocabulary)) == []
 
 
 def test_ids_that_cannot_be_decoded_give_null(spark, vocabulary):
     runs = [None, b"\x01", packed(vocabulary.ranks[b"\xff"]), packed(5, 2**32 - 1), b""]
     decoded = decode_ids(frame(spark, list(enumerate(runs)), "n int, ids binary", 1), vocabulary)
-    assert [text for _, text in tuples_of(decoded, "n", "decoded")] == [None, None, b"\xff", None, b""]
+    texts = [text for _, text in tuples_of(decoded, "n", "decoded")]
+    assert texts == [None, None, b"\xff", None, b""]
 
 
 def test_the_sample(spark, data_dir, plain_ids):

@@ -45,7 +45,8 @@ def assert_base_spans(row, text):
 
 def test_random_mixtures(spark, tmp_path):
     rng = random.Random(0)
-    parts = [*"@.-+ _(é😀\n", "a", "1", "25", "256", "0" * 12, CARD, "a@b.c", "1.2.3.4", "+1 555 010 9999"]
+    parts = [*"@.-+ _(é😀\n", "a", "1", "25", "256", "0" * 12]
+    parts += [CARD, "a@b.c", "1.2.3.4", "+1 555 010 9999"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(25))) for _ in range(3000)] + ODD_TEXTS[:6]
     folder = folder_with(tmp_path, documents=documents(spark, texts))
     rows = rows_of(queries.personal_data_spans(spark, folder))

@@ -17,6 +17,7 @@ from wearily.llm.tables import read_corpus_table
 from wearily.llm.text_statistics import text_statistics
 
 LABELS = "doc_id bigint, quality int"
+FRAGMENTS = ["a ", "a ", "a ", "é#\n", "\r", "\n", "\x85"]
 
 
 def plain_counts(text):
@@ -44,7 +45,7 @@ def assert_counted(row, text):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.lists(st.sampled_from(["a ", "a ", "a ", "é#\n", "\r", "\n", "\x85"]), max_size=40)))
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=40)))
 def test_counts_of_neighbouring_texts_do_not_mix(parts):
     texts = ["".join(pieces) for pieces in parts]
     counts = text_statistics(pa.array(["skipped", *texts]).slice(1))
@@ -68,7 +69,8 @@ def test_held_out_documents_are_judged_like_their_labels(spark, data_dir):
 
 def test_odd_rows_and_no_labels(spark):
     texts = [*ODD_TEXTS, prose(1, 19), prose(2, 20), prose(3, 300_000)]
-    docs = with_clashes(documents(spark, texts, [(9, texts[9]), (None, texts[9])]), "kept", "verdict")
+    more = [(9, texts[9]), (None, texts[9])]
+    docs = with_clashes(documents(spark, texts, more), "kept", "verdict")
     model = fit_quality_model(docs, frame(spark, [(None, 1), (0, None), (99, 0)], LABELS))
     rows = rows_of(judge_quality(docs, model))
     assert len(rows) == len(texts) + 2

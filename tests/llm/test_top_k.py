@@ -47,7 +47,8 @@ def test_clusters_copies_and_ties(spark, blocks):
     vectors[::3] = vectors[0]
     offered = list(enumerate(vectors.tolist()))
     asking = offered[:20] + [(-1, [0] * 12)]
-    found = top_k_inner_products(*(frame(spark, r, VECTORS) for r in (asking, offered)), 7, **blocks)
+    sides = [frame(spark, rows, VECTORS) for rows in (asking, offered)]
+    found = top_k_inner_products(*sides, 7, **blocks)
     assert tuples_of(found) == plain_top_k(asking, offered, 7)
 
 
@@ -57,7 +58,8 @@ def test_odd_vectors(spark):
     rows = [*usable, usable[0], (6, None), (7, [1, None]), (None, [9, 9, 9])]
     vectors = with_clashes(frame(spark, rows, VECTORS), "cell", "score", "other")
     for k in (2, 20):
-        assert tuples_of(top_k_inner_products(vectors, vectors, k)) == plain_top_k(usable, usable, k)
+        found = top_k_inner_products(vectors, vectors, k)
+        assert tuples_of(found) == plain_top_k(usable, usable, k)
     assert rows_of(top_k_inner_products(vectors, vectors.limit(0), 3)) == []
     assert rows_of(top_k_inner_products(vectors.limit(0), vectors, 3)) == []
 

@@ -47,7 +47,7 @@ def test_held_out_documents_of_the_sample(spark, data_dir, tmp_path):
     scores = queries.toxicity_scores(spark, data_dir)
     docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
     held_out = tuples_of(scores.where("held_out").join(labels, "doc_id"), "toxic", "predicted")
-    recalls = [np.mean([said == label for was, said in held_out if was == label]) for label in (0, 1)]
+    recalls = [np.mean([said == y for label, said in held_out if label == y]) for y in (0, 1)]
     assert recalls[0] > 0.95 and recalls[1] > 0.7
 
     flipped = labels.join(scores, "doc_id").selectExpr("doc_id", "toxic ^ int(held_out) AS toxic")
@@ -56,7 +56,8 @@ def test_held_out_documents_of_the_sample(spark, data_dir, tmp_path):
 
 
 def test_new_endings_are_caught_and_many_copies_do_not_mislead(spark):
-    texts = [rude(n, "abcde"[n % 5]) if n % 4 == 0 else prose(n) for n in range(200)] + [rude(7)] * 200
+    texts = [rude(n, "abcde"[n % 5]) if n % 4 == 0 else prose(n) for n in range(200)]
+    texts += [rude(7)] * 200
     labels = frame(spark, [(n, int("Zog" in text)) for n, text in enumerate(texts)], LABELS)
     model = fit_toxicity_model(documents(spark, texts), labels)
     tail = prose(5, 50_000) + " zogwumps" * 600
@@ -68,7 +69,8 @@ def test_new_endings_are_caught_and_many_copies_do_not_mislead(spark):
 
 
 @pytest.mark.parametrize(
-    "labels, toxic", [([], False), ([(0, 0), (1, None)], False), ([(0, 1), (0, 1), (None, 0)], True)]
+    "labels, toxic",
+    [([], False), ([(0, 0), (1, None)], False), ([(0, 1), (0, 1), (None, 0)], True)],
 )
 def test_one_class_or_none(spark, labels, toxic):
     docs = documents(spark, [prose(0), None], [(0, prose(0))])

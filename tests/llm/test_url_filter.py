@@ -42,7 +42,7 @@ def plain_verdict(url):
 @pytest.mark.parametrize("max_broadcast_bytes", [0, 2**20])
 def test_any_url_gets_the_longest_rule(spark, max_broadcast_bytes):
     rng = random.Random(0)
-    hosts = ["net", "EXAMPLE.net", "badexample.net", "example.com", "b.org", "É.org", "x.net:80", ""]
+    hosts = ["net", "EXAMPLE.net", "badexample.net", "example.com", "b.org", "É.org", "net:80", ""]
     paths = ["", "/", "/en", "/en/", "/en/x", "/EN/", "/de/a/b", "/fr/", "?/en/", "#/fr/", "/e\n"]
     urls = [
         f"http://{rng.choice(['', 'a.', 'w.a.', '.'])}{rng.choice(hosts)}{rng.choice(paths)}"
@@ -50,7 +50,8 @@ def test_any_url_gets_the_longest_rule(spark, max_broadcast_bytes):
     ]
     urls += [None, "", "example.net/en/", "x?u=ftp://a.net/", f"h://{'a.' * 9000}net{'/x' * 9000}"]
     twice = with_clashes(pages(spark, urls).union(pages(spark, urls)), "host", "row", "winner")
-    unusable = [(None, "/", "block"), ("com", "/", None), ("com", "/", "maybe"), ("co", "m/", "block")]
+    unusable = [(None, "/", "block"), ("com", "/", None), ("com", "/", "maybe")]
+    unusable.append(("co", "m/", "block"))
     rules = frame(spark, RULES * 2 + unusable, RULE_SCHEMA)
     judged = judge_urls(twice, rules, max_broadcast_bytes=max_broadcast_bytes)
     assert tuples_of(judged, "page_id", "host", "path", "rule", "verdict", "row") == [

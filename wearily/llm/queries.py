@@ -46,8 +46,10 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document lies in sequences of up to 2,048 tokens, and their steps."""
+def packed_pieces(
+    spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Where each piece of a document lies in sequences of up to 2,048 tokens, and their steps."""
     docs = read_corpus_table(spark, data_dir, "documents")
     encoder = TextEncoder(spark, tokenizer_path(PACKING_TOKENIZER, tokenizer_dir), by_word=True)
     pieces = packing.pack_documents(docs, encoder, END_OF_DOCUMENT)
@@ -57,12 +59,12 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, from a model that has seen no label of the ``held_out`` fifth."""
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5).eqNullSafe(0)
     docs = read_corpus_table(spark, data_dir, "documents")
     labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
     scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity_model(docs, labels))
-    predicted = (F.col("score") >= 0.5).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +97,7 @@ def byte_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_round_trips(
-    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Each document's number of BPE tokens, with digests of the ids and of their decoding."""
     vocabulary = bpe.Vocabulary.read(tokenizer_path(BYTE_RANKS, tokenizer_dir))
@@ -112,7 +114,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's personal data: counts and a digest of the four base kinds, and all spans."""
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        texts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(texts, ",")
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))
