@@ -48,7 +48,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' pieces with their token ids, in sequences of up to 2,048 and balanced steps."""
+    """The documents' pieces with their token ids, in sequences of up to 2,048 and even steps."""
     encoder = TextEncoder(spark, tokenizer_path(PACKING_TOKENIZER), by_word=True)
     pieces = packing.balance_steps(packing.pack_documents(docs, encoder, END_OF_DOCUMENT))
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
