@@ -7,7 +7,8 @@ the older day's scaled steps, plus twice the later day's, plus the scaled bmi.
     steps / 1000         1   2   3   4    1    1                         2   2
     score                -  15  18   -    -   13                         -  21
 
-Ann also has steps on March 1 and 4, and the 4th has no readable steps. Cy has no calories at all.
+Ann also has steps on March 1, before any calories, and unreadable ones on the 4th. Cy has no
+calories at all.
 """
 
 from datetime import date, datetime, timedelta
@@ -47,7 +48,8 @@ def activity():
 
 def heart():
     beats = partial(records, "clock bpm")
-    first = (1, "ann", "2024-03-10 23:00:00", None, beats(("02:30:00", 0), ("24:00:00", 90), (None,)))
+    uneven = beats(("02:30:00", 0), ("24:00:00", 90), (None, None))
+    first = (1, "ann", "2024-03-10 23:00:00", None, uneven)
     return records(
         "entry_id userid date_time resting_heart_rate dataset",
         (2, "ann", "2024-03-10", 55, beats(("23:59:59", 70))),
@@ -229,7 +231,8 @@ def test_each_feature_is_left_out_on_all_days(result):
 
 
 def test_scalers_use_the_population_deviation(result):
-    assert result(training.fit_feature_scaler, "method", "feature", "n_days", "center", "spread") == [
+    columns = ("method", "feature", "n_days", "center", "spread")
+    assert result(training.fit_feature_scaler, *columns) == [
         ("min_max", "bmi", 8, 20, 5),
         ("min_max", "steps", 8, 1000, 3000),
         pytest.approx(("standard", "bmi", 8, 21.25, 4.6875**0.5)),

@@ -91,7 +91,8 @@ def test_the_feature_list_is_enough_and_ages_are_current(spark, tmp_path):
     model = arguments_for(spark, adder("timeInBed", "distance_km_mean", "age"), tmp_path)
     main(["score-files", f"{tmp_path}/a.json", f"{tmp_path}/out", *model])
     (reply,) = json.loads((tmp_path / "out/replies/a.json").read_text())
-    assert float(reply["fas"]) == 400 + 8 + spark.sql("SELECT year(current_date())").first()[0] - 1990
+    (this_year,) = spark.sql("SELECT year(current_date())").first()
+    assert float(reply["fas"]) == 400 + 8 + this_year - 1990
 
 
 def test_landed_sleep_logs_offer_all_their_fields(spark, small_dir, tmp_path):

@@ -50,7 +50,7 @@ def elements(spark, texts):
 
 
 def test_only_strict_json_is_taken_apart(spark):
-    texts = [*DOCUMENTS, "[1 2]", "[1}", '["a":1]', '[{"a"}]', '[ "],[" , [ {"a" : [1]} ] ,-0.5e3 ]']
+    texts = [*DOCUMENTS, "[1 2]", "[1}", '["a":1]', '[{"a"}]', '[ "],[" , [{"a" : [1]}] ,-0.5e3 ]']
     assert elements(spark, texts) == list(map(plain_elements, texts))
 
 
@@ -88,7 +88,8 @@ def test_a_fault_behind_a_limit_is_still_found(spark, tmp_path):
 
 def test_payloads_read_alone_equal_those_read_together(spark, tmp_path):
     bodies = [body for body in damaged_bodies(150, seed=3) if body != "[]"]
-    apart = stored_messages(spark, tmp_path / "a", *(f"[{'9' * 1001},{body[1:]}" for body in bodies))
+    refused = [f"[{'9' * 1001},{body[1:]}" for body in bodies]
+    apart = stored_messages(spark, tmp_path / "a", *refused)
     shifted = payload_table(apart, ["message_id"]).withColumn("user_pos", F.col("user_pos") - 1)
     together = payload_table(stored_messages(spark, tmp_path / "b", *bodies), ["message_id"])
     assert_same_rows(shifted.where("user_pos >= 0"), together)
@@ -98,7 +99,8 @@ def test_numbers_are_judged_as_they_are_written(spark, tmp_path):
     integers = ["7", "-12345678901234567890", "1" * 39, "2" * 1500]
     others = ["7.0", "12345678901234567890.0", "1e20", "3" * 1500 + ".0"]
     precise = CLEAN.replace('"weight": 80', '"weight": 80.' + "0" * 1500)
-    bodies = [f"[{CLEAN}]".replace('"u1"', userid) for userid in integers + others] + [f"[{precise}]"]
+    bodies = [f"[{CLEAN}]".replace('"u1"', userid) for userid in integers + others]
+    bodies.append(f"[{precise}]")
     scored = score_messages(stored_messages(spark, tmp_path, *bodies), [EXAMPLE_MODEL])
     replies = reply_messages(scored, ["message_id"])
     echoed = [body.split(",")[0] for _, body in tuples_of(replies)]

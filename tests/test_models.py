@@ -99,8 +99,9 @@ def test_unknown_and_oversized_models_are_refused(spark, data_dir, monkeypatch):
 
 
 def test_a_forest_scores_in_single_precision(spark, data_dir):
-    exact = scores.score_tree_ensemble(spark, data_dir).dropna().select("userid", "fas", "latest_day")
-    assert_same_rows(scores.score_float32(spark, data_dir, model_name="forest"), exact, 1e-5)
+    single = scores.score_float32(spark, data_dir, model_name="forest")
+    double = scores.score_tree_ensemble(spark, data_dir).dropna()
+    assert_same_rows(single, double.select(single.columns), 1e-5)
 
 
 def test_a_saved_forest_replaces_a_saved_network(spark, tmp_path):

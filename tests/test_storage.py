@@ -147,7 +147,8 @@ def test_a_remote_folder_is_listed_through_hadoop(spark, tmp_path):
     (tmp_path / "b.json").touch()
     settings = spark.sparkContext._jsc.hadoopConfiguration()
     settings.set("fs.viewfs.mounttable.remote.link./inbox", tmp_path.as_uri())
-    assert sorted(Folder(spark, "viewfs://remote/inbox").files()) == [(b"_a.json", 2), (b"b.json", 0)]
+    remote = Folder(spark, "viewfs://remote/inbox")
+    assert sorted(remote.files()) == [(b"_a.json", 2), (b"b.json", 0)]
 
 
 def test_the_folder_job_answers_arrays_and_lists_the_rest(spark, tmp_path):

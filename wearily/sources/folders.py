@@ -1,6 +1,8 @@
 """Folders on any file system that Spark can reach, and the shared working folder."""
 
+import atexit
 import os
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -109,8 +111,8 @@ def locate(spark: SparkSession, file_path: str) -> tuple[Folder, str]:
 def shared_folder(spark: SparkSession) -> str:
     """The folder for checkpoints and working tables: ``spark.checkpoint.dir``.
 
-    A local session without one gets a temporary folder. On a cluster that would be a different
-    disk on every machine, so the setting is required there.
+    A local session without one gets a temporary folder that lasts as long as the process. On a
+    cluster that would be a different disk on every machine, so the setting is required there.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -118,6 +120,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="wearily-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
