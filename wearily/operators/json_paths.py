@@ -3,7 +3,6 @@
 The parsed payload is unfolded level by level within its row, until no container is left.
 """
 
-import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +15,10 @@ from wearily.functions.json_text import MEMBERS, PARSER_DEPTH, json_kind
 from wearily.operators.payloads import split_messages
 from wearily.operators.validation import accepted_payloads
 
+# A loop can't end early, and each turn copies its state. So a short one serves ordinary payloads,
+# and a second reaches any depth that can be parsed.
+_LEVELS_AT_ONCE = [7, PARSER_DEPTH]
+
 
 def sleep_level_leaves(messages: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per leaf under the ``levels`` of each dated main sleep of the accepted payloads.
@@ -56,22 +59,19 @@ def _unfold(
 ) -> Column:
     """The ``report`` on the array of nodes ``start``, on their ``children``, and so on down."""
 
-    def descend(state: Column) -> Column:
+    def descend(state: Column, _: Column) -> Column:
         containers = F.filter(state["level"], lambda node: node["kind"].isin("object", "array"))
         return record(
             level=F.flatten(F.transform(containers, children)),
             found=F.concat(state["found"], report(state["level"])),
         )
 
-    def repeated(step: Callable[[Column], Column]) -> Callable[[Column], Column]:
-        turns = F.sequence(F.lit(0), F.lit(math.isqrt(PARSER_DEPTH)))
-        return lambda first: F.aggregate(
-            turns, first, lambda now, _: F.when(F.size(now["level"]) > 0, step(now)).otherwise(now)
-        )
+    def go_on(state: Column, levels: Column) -> Column:
+        deeper = F.aggregate(F.sequence(F.lit(1), levels), state, descend)
+        return F.when(F.size(state["level"]) > 0, deeper).otherwise(state)
 
-    # Two nested loops reach any depth that can be parsed, and idle little on shallow values.
     first = bind(start, lambda level: record(level=level, found=report(F.slice(level, 1, 0))))
-    return repeated(repeated(descend))(first)["found"]
+    return F.aggregate(F.lit(_LEVELS_AT_ONCE), first, go_on)["found"]
 
 
 @built_once
