@@ -4,6 +4,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -37,7 +38,8 @@ def runs_of(pieces, key, position):
 @given(st.lists(st.integers(1, 150)), st.sampled_from([(4, 16, 64), (64,), (7, 8), (1, 50)]))
 def test_a_layout_uses_every_id_once_and_fills_its_windows(lengths, tiers):
     sequences = list(lay_out(lengths, tiers))
-    placed = [(p.document, p.start + i) for _, pieces in sequences for p in pieces for i in range(p.length)]
+    laid = [piece for _, pieces in sequences for piece in pieces]
+    placed = [(piece.document, piece.start + i) for piece in laid for i in range(piece.length)]
     assert sorted(placed) == [(d, i) for d, length in enumerate(lengths) for i in range(length)]
     gaps = [window - sum(piece.length for piece in pieces) for window, pieces in sequences]
     assert not any(gaps[:-1]) and all(0 <= gap < min(tiers) for gap in gaps)
@@ -66,6 +68,18 @@ def test_odd_texts_come_back_whole(spark, name, by_word):
         assert last["offset"] + last["length"] <= last["window"]
 
 
+def test_encoding_by_word_equals_encoding_whole_texts(spark):
+    rng = np.random.default_rng(0)
+    parts = [*" \n.,'!-_1aJÉß×İǅ\u030c\u00a0\x1c中", "Word", "'S", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    mixtures = ["".join(rng.choice(parts, n % 12)) for n in range(20_000)]
+    texts = pa.array([*mixtures, *(f"A{chr(point)}." for point in range(0x3100))])
+    path = tokenizer_path(queries.PACKING_TOKENIZER)
+    by_word, whole = (TextEncoder(spark, path, choice).encode(texts) for choice in (True, False))
+    assert by_word.to_pylist() == whole.to_pylist()
+    with pytest.raises(ValueError, match="marks word ends"):
+        TextEncoder(spark, tokenizer_path("byte_bpe_50k.json"), by_word=True)
+
+
 def test_null_ids_repeated_rows_and_no_rows(spark):
     encoder = TextEncoder(spark, tokenizer_path(queries.PACKING_TOKENIZER), by_word=True)
 

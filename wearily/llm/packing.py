@@ -54,7 +54,7 @@ def pack_documents(
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
-            for texts in chunks(batch["text"], pool_bytes // 8):
+            for texts in chunks(batch["text"], pool_bytes // 4):
                 ids = pc.binary_join_element_wise(encoder.encode(texts), end, b"")
                 yield pa.record_batch({"doc_id": batch["doc_id"].slice(done, len(ids)), "ids": ids})
                 done += len(ids)

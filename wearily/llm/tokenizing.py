@@ -1,7 +1,10 @@
 """Encoding documents with a tokenizer file of the ``tokenizers`` library."""
 
+import json
 import os
+import string
 from collections.abc import Iterator
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -9,51 +12,70 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from wearily.llm.arrow_texts import by_chunks
+from wearily.llm.arrow_texts import by_chunks, raw_bytes
 from wearily.llm.token_ids import ID_TYPE, encode_by_piece, recall, worker_memo
 
-_WORDS_PER_CALL = 512
+# The larger a chunk, the smaller the share of its words that are distinct.
+_WORD_CHUNK_BYTES = 4 * 2**20
+_WORDS_PER_CALL = 256
+# Letters that every version of Unicode knows, except İ, whose lower case ends in a combining mark.
+_LATIN_WORD = r"^[A-Za-zÀ-ÖØ-öø-įı-ɏ]+$"
 
 
 class TextEncoder:
     """Gives the ids of texts inside a task, without added special tokens, padding or truncation.
 
-    ``by_word`` is for tokenizers that drop white space and so treat each word alone. A worker then
-    encodes a word once and remembers its ids, which gives the same result several times faster.
+    ``by_word`` is for BPE tokenizers that lower the case, drop white space and mark the end of each
+    run of letters. A worker then encodes a word once and remembers its ids, which gives the same
+    result several times faster.
     """
 
     def __init__(self, spark: SparkSession, path: str, by_word: bool = False) -> None:
         with open(path, encoding="utf-8") as file:
-            self._definition = spark.sparkContext.broadcast(file.read())
-        self._by_word = by_word
+            definition = file.read()
+        self._definition = spark.sparkContext.broadcast(definition)
+        self._ends_word = _word_ends(json.loads(definition)) if by_word else None
         self._words = worker_memo(spark)
         self._loaded = worker_memo(spark)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each text. None may be null."""
-        return by_chunks(self._encode_by_word if self._by_word else self._encode_whole, texts)
+        if self._ends_word is None:
+            return by_chunks(self._encode_whole, texts)
+        return by_chunks(self._encode_by_word, texts, _WORD_CHUNK_BYTES)
 
     def _encode_whole(self, texts: pa.Array) -> pa.Array:
-        encodings = self._tokenizer().encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
-        return pa.array([np.array(each.ids, ID_TYPE).tobytes() for each in encodings], pa.binary())
+        return pa.array([ids.tobytes() for ids in self._ids(texts.to_pylist())], pa.binary())
 
     def _encode_by_word(self, texts: pa.Array) -> pa.Array:
-        def encode_distinct(words: pa.Array) -> pa.Array:
-            listed = words.to_numpy(zero_copy_only=False).tolist()
-            return recall(self._words.value, listed, self._encode_words)
-
-        return encode_by_piece(pc.ascii_split_whitespace(texts), encode_distinct)
-
-    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words[first : first + _WORDS_PER_CALL]
-            encoding = self._tokenizer().encode(
-                some, is_pretokenized=True, add_special_tokens=False
-            )
-            packed = np.array(encoding.ids, ID_TYPE).tobytes()
-            starts = np.searchsorted(np.array(encoding.word_ids), np.arange(len(some) + 1))
-            bounds = (starts * ID_TYPE.itemsize).tolist()
-            yield from (packed[start:end] for start, end in zip(bounds, bounds[1:]))
+        def encode_parts(parts: pa.Array) -> pa.Array:
+            listed = parts.to_numpy(zero_copy_only=False).tolist()
+            return recall(self._words.value, listed, self._encode_new)
+
+        return encode_by_piece(
+            pc.ascii_split_whitespace(texts),
+            lambda words: encode_by_piece(_letters_and_signs(words), encode_parts),
+        )
+
+    def _encode_new(self, parts: list[str]) -> list[bytes]:
+        words = list(filter(str.isalpha, parts))
+        calls = (words[at : at + _WORDS_PER_CALL] for at in range(0, len(words), _WORDS_PER_CALL))
+        together = chain.from_iterable(map(self._encode_together, calls))
+        alone = map(np.ndarray.tobytes, self._ids([part for part in parts if not part.isalpha()]))
+        return [next(together if part.isalpha() else alone) for part in parts]
+
+    def _encode_together(self, words: list[str]) -> list[bytes]:
+        """Encode runs of letters as one text, which is twice as fast, and cut at the word ends."""
+        (ids,) = self._ids([" ".join(words)])
+        ends = ID_TYPE.itemsize * (np.flatnonzero(self._ends_word[ids]) + 1)
+        if len(ends) != len(words):
+            return [each.tobytes() for each in self._ids(words)]
+        packed = ids.tobytes()
+        return [packed[start:end] for start, end in pairwise([0, *ends.tolist()])]
+
+    def _ids(self, texts: list[str]) -> Iterator[np.ndarray]:
+        encodings = self._tokenizer().encode_batch_fast(texts, add_special_tokens=False)
+        return (np.array(encoding.ids, ID_TYPE) for encoding in encodings)
 
     def _tokenizer(self) -> Tokenizer:
         loaded = self._loaded.value
@@ -65,3 +87,24 @@ class TextEncoder:
             tokenizer.no_padding()
             loaded["tokenizer"] = tokenizer
         return loaded["tokenizer"]
+
+
+def _word_ends(definition: dict) -> np.ndarray:
+    """For each id, whether its token ends a word."""
+    suffix, vocabulary = definition["model"].get("end_of_word_suffix"), definition["model"]["vocab"]
+    if not suffix or "Lowercase" not in json.dumps(definition["normalizer"]):
+        raise ValueError("by_word needs a tokenizer that lowers the case and marks word ends")
+    ends = np.zeros(max(vocabulary.values()) + 1, bool)
+    ends[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+    return ends
+
+
+def _letters_and_signs(words: pa.Array) -> pa.ListArray:
+    """``Word,`` as ``word`` and ``,``, which recur more often. Other words stay in one part."""
+    letters = pc.ascii_rtrim(words, string.punctuation)
+    is_plain = pc.match_substring_regex(letters, _LATIN_WORD)
+    data, bounds = raw_bytes(pc.if_else(is_plain, pc.ascii_lower(words), words))
+    cuts = np.repeat(bounds, 2)[:-1]
+    cuts[1::2] += pc.binary_length(pc.if_else(is_plain, letters, words)).to_numpy()
+    parts = pa.LargeStringArray.from_buffers(2 * len(words), pa.py_buffer(cuts), pa.py_buffer(data))
+    return pa.ListArray.from_arrays(np.arange(0, len(parts) + 1, 2), parts)
