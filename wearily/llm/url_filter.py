@@ -74,7 +74,9 @@ def judge_urls(
         .withField("rule", F.col("winner.rule"))
         .withField("verdict", F.coalesce("winner.verdict", F.lit(default)))
     )
-    judged = located.join(stored(winners, "url-matches"), ["host", "path"], "left")
+    # The matches grow with the pages, and compress so well that Spark would broadcast too many.
+    matches = stored(winners, "url-matches").hint("shuffle_hash")
+    judged = located.join(matches, ["host", "path"], "left")
     return judged.select(row.alias("row")).select("row.*")
 
 
