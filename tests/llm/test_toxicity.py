@@ -36,6 +36,12 @@ def test_ngrams_are_counted_within_each_text(texts):
         assert len(plain) - 1 <= (rows == row).sum() <= len(plain)
 
 
+def test_a_long_text_loses_no_ngram():
+    _, once, _ = count_ngrams(pa.array(["abcdefghij"]))
+    rows, often, counts = count_ngrams(pa.array(["", "abcdefghij " * 20_000]))
+    assert np.array_equal(once, often) and set(counts) == {20_000} and set(rows) == {1}
+
+
 def test_near_copies_share_a_signature_wherever_they_stand():
     texts = [prose(1, 900), "", prose(2, 900), prose(1, 900) + " more", "", "a", "b"]
     first, empty, other, near, empty_again, a, b = min_hashes(pa.array(texts)).to_pylist()

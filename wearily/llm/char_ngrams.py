@@ -6,15 +6,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from wearily.llm.arrow_texts import owners, raw_bytes
+from wearily.llm.arrow_texts import raw_bytes
 
 NGRAM_SIZES = range(3, 9)
 HASH_BITS = 22
-# Few enough characters that their hashes stay in the processor's cache.
-NGRAM_CHUNK_BYTES = 2**16
+# A character starts several n-grams, so texts are taken in small chunks.
+NGRAM_CHUNK_BYTES = 2**17
 # Long enough that unrelated texts hardly ever share a window.
 SIGNATURE_CHARS = 32
 
+# Few enough characters that their hashes stay in the processor's cache, however long a text is.
+_BLOCK_CHARS = 2**15
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _ASCII_FOLDING = bytes(b if b > 127 or chr(b).isalnum() else ord(" ") for b in range(256))
 
@@ -27,15 +29,18 @@ def count_ngrams(texts: pa.Array, numbering: np.ndarray | None = None) -> tuple[
     -1 are left out.
     """
     points, lengths = _code_points(texts)
-    row_of, spaces_so_far = owners(lengths), np.cumsum(points == ord(" "))
-    keys = []
-    for size, hashes in _window_hashes(points, NGRAM_SIZES):
-        ngrams = (hashes >> np.uint64(64 - HASH_BITS)).view(np.int64)
-        if numbering is not None:
-            ngrams = numbering[ngrams]
-        starts = np.flatnonzero(ngrams >= 0)
-        starts = starts[spaces_so_far[starts] == spaces_so_far[starts + size - 2]]
-        keys.append(row_of[starts] << HASH_BITS | ngrams[starts])
+    ends, keys = np.cumsum(lengths), [np.zeros(0, np.int64)]
+    for first in range(0, len(points), _BLOCK_CHARS):
+        block = points[first : first + _BLOCK_CHARS + max(NGRAM_SIZES) - 1]
+        spaces_so_far = np.cumsum(block == ord(" "))
+        for size, hashes in _window_hashes(block, NGRAM_SIZES):
+            ngrams = (hashes[:_BLOCK_CHARS] >> np.uint64(64 - HASH_BITS)).view(np.int64)
+            if numbering is not None:
+                ngrams = numbering[ngrams]
+            starts = np.flatnonzero(ngrams >= 0)
+            starts = starts[spaces_so_far[starts] == spaces_so_far[starts + size - 2]]
+            rows = np.searchsorted(ends, first + starts, "right")
+            keys.append(rows << HASH_BITS | ngrams[starts])
     distinct, counts = np.unique(np.concatenate(keys), return_counts=True)
     return distinct >> HASH_BITS, distinct & (2**HASH_BITS - 1), counts
 
@@ -57,7 +62,7 @@ def _code_points(texts: pa.Array, margin: str = " ") -> tuple[np.ndarray, np.nda
     framed = pc.binary_join_element_wise(edge, pc.utf8_lower(texts), edge, nothing)
     folded = raw_bytes(framed)[0].tobytes().translate(_ASCII_FOLDING)
     points = np.frombuffer(folded.decode().encode("utf-32-le"), "<u4")
-    return points.astype(np.uint64), pc.utf8_length(framed).to_numpy()
+    return points, pc.utf8_length(framed).to_numpy()
 
 
 def _window_hashes(points: np.ndarray, sizes: Sequence[int]) -> Iterator[tuple[int, np.ndarray]]:
