@@ -66,9 +66,10 @@ def drop_near_duplicates(
     """
     members = _with_roots(docs, document_key(), shingle_words, max_distance, max_variants)
     keepers = members.groupBy("root").agg(F.min("member").alias("key")).select("key")
-    kept = keyed_rows(docs).join(stored(keepers, "keepers").hint("shuffle_hash"), "key")
-    copy = F.row_number().over(Window.partitionBy("key").orderBy(F.lit(0)))
-    return kept.withColumn("copy", copy).where("copy = 1").select("row.*")
+    # Each task drops its own repeats of a row before the one shuffle that also serves the join.
+    copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    once = keyed_rows(docs).withColumn("copy", copy).where("copy = 1")
+    return once.join(stored(keepers, "keepers").hint("shuffle_hash"), "key").select("row.*")
 
 
 def _with_roots(

@@ -34,11 +34,9 @@ def document_key() -> Column:
 
     It tells apart rows that share an id or have none, unless their texts are equal as well.
     """
-    return F.struct(
-        F.isnull("doc_id").alias("unnamed"),
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("id"),
-        F.xxhash64("text").alias("text_hash"),
-    )
+    fields = F.struct(F.isnull("doc_id"), F.zeroifnull("doc_id"), F.xxhash64("text"))
+    # The type is the one that it has when read back, so that a join needn't cast and reshuffle it.
+    return fields.cast("struct<unnamed: boolean, id: bigint, text_hash: bigint>")
 
 
 def keyed_rows(docs: DataFrame) -> DataFrame:
