@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` evaluated once, however often ``body`` uses it."""
-    return F.transform(F.array(value), body)[0]
+    # Unlike transform, zip_with doesn't make a deep copy of its result.
+    return F.zip_with(F.array(value), F.array(), lambda bound, _: body(bound))[0]
 
 
 def array_sum(values: Column) -> Column:

@@ -199,9 +199,17 @@ def _parts() -> Column:
     def may_be_rounded(element: Column) -> Column:
         return F.schema_of_variant(element["userid"]).rlike("^(DECIMAL|DOUBLE)")
 
+    def condensed(part: Column) -> Column:
+        return record(
+            text=part["text"],
+            readable=F.nullif(part["readable"], part["text"]),
+            userid_token=document_value(parse_document(part["quoted"]), "string", ".userid"),
+        )
+
     document = F.col("document")
     userids = document_value(document, "array<struct<userid: variant>>")
-    return F.when(document.isNull() | F.exists(userids, may_be_rounded), take_apart(F.col("body")))
+    needed = document.isNull() | F.exists(userids, may_be_rounded)
+    return F.when(needed, F.transform(take_apart(F.col("body")), condensed))
 
 
 def _no_reply_reason() -> Column:
@@ -219,9 +227,9 @@ def _elements(schema: str, with_text: bool) -> Column:
         return record(payload=payload, userid_token=userid_token, **texts)
 
     def parsed_alone(part: Column) -> Column:
-        payload = document_value(parse_document(part["readable"]), schema)
-        token = document_value(parse_document(part["quoted"]), "string", ".userid")
-        return element(payload, token, part["text"], part["readable"])
+        readable = F.coalesce(part["readable"], part["text"])
+        payload = document_value(parse_document(readable), schema)
+        return element(payload, part["userid_token"], part["text"], readable)
 
     def parsed_together(payload: Column, text: Column) -> Column:
         text = F.coalesce(text, F.lit("null"))

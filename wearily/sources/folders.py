@@ -6,6 +6,7 @@ import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,7 +48,9 @@ class Folder:
         elif self.path.startswith("file:"):
             # Hadoop lists a local folder all at once, and hides what looks like a checksum.
             with os.scandir(os.fsencode(self.path.removeprefix("file:"))) as entries:
-                yield from ((e.name, e.stat().st_size) for e in entries if e.is_file())
+                for entry in filter(os.DirEntry.is_file, entries):
+                    with suppress(FileNotFoundError):
+                        yield entry.name, entry.stat().st_size
         else:
             listing = self._fs.listStatusIterator(self._entry(""))
             while listing.hasNext():
