@@ -2,17 +2,17 @@
 
 import base64
 import struct
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearily.llm.arrow_texts import by_chunks, raw_bytes
+from wearily.llm.arrow_texts import by_chunks, chunks, raw_bytes
 from wearily.llm.perfect_hash import PerfectHash
 from wearily.llm.tables import whole_text
 from wearily.llm.token_ids import ID_TYPE, encode_by_piece, join_pieces, recall, worker_memo
@@ -96,7 +96,9 @@ class Vocabulary:
         return pc.if_else(is_whole, decoded, None)
 
 
-def encode_texts(docs: DataFrame, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN) -> DataFrame:
+def encode_texts(
+    docs: DataFrame, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN
+) -> DataFrame:
     """Add ``ids``: each whole ``text`` as little-endian unsigned 32-bit token ids.
 
     Every match of ``pattern`` is encoded on its own, and there are no special tokens. Nothing is
@@ -104,21 +106,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, pattern: str = SPLIT_P
     limit. Repeated rows are each encoded, and no rows give no rows. Other columns are kept, except
     that one named ``ids`` is replaced.
     """
-    memo = worker_memo(docs.sparkSession)
-
-    @F.arrow_udf("binary")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        split = regex.compile(pattern).findall
-
-        def encode_chunk(texts: pa.Array) -> pa.Array:
-            pieces = pa.array(map(split, texts.to_pylist()), pa.list_(pa.string()))
-            return encode_by_piece(pieces, lambda some: vocabulary.encode(some, memo.value))
-
-        for texts in batches:
-            yield by_chunks(encode_chunk, texts)
-
-    if regex.compile(pattern).groups:
-        raise ValueError("the split pattern must have no capturing groups")
+    encode = F.arrow_udf(_encoder(docs.sparkSession, vocabulary, pattern), "binary")
     return docs.withColumn("ids", encode(whole_text()))
 
 
@@ -134,3 +122,33 @@ def decode_ids(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         return by_chunks(vocabulary.decode, packed)
 
     return rows.withColumn("decoded", decode("ids"))
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """``doc_id`` with the ``ids`` of :func:`encode_texts` and their ``decoded`` bytes.
+
+    Both are made in one Python worker, where the two operators in a row would take one each.
+    """
+    encode = _encoder(docs.sparkSession, vocabulary, pattern)
+
+    @F.arrow_udf("ids binary, decoded binary")
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in encode(batches):
+            yield pa.StructArray.from_arrays([ids, vocabulary.decode(ids)], ["ids", "decoded"])
+
+    both = docs.select("doc_id", there_and_back(whole_text()).alias("both"))
+    return both.select("doc_id", "both.*")
+
+
+def _encoder(spark: SparkSession, vocabulary: Vocabulary, pattern: str) -> Callable:
+    splitter, memo = regex.compile(pattern), worker_memo(spark)
+    if splitter.groups:
+        raise ValueError("the split pattern must have no capturing groups")
+
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for texts in chunks(batch):
+                pieces = pa.array(map(splitter.findall, texts.to_pylist()), pa.list_(pa.string()))
+                yield encode_by_piece(pieces, lambda some: vocabulary.encode(some, memo.value))
+
+    return encode

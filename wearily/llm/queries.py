@@ -101,8 +101,7 @@ def token_round_trips(
 ) -> DataFrame:
     """Each document's number of BPE tokens, with digests of the ids and of their decoding."""
     vocabulary = bpe.Vocabulary.read(tokenizer_path(BYTE_RANKS, tokenizer_dir))
-    encoded = bpe.encode_texts(read_corpus_table(spark, data_dir, "documents"), vocabulary)
-    return bpe.decode_ids(encoded, vocabulary).select(
+    return bpe.round_trip(read_corpus_table(spark, data_dir, "documents"), vocabulary).select(
         "doc_id",
         (F.length("ids") / ID_TYPE.itemsize).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
