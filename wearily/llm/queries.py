@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wearily.frames import small_frame
 from wearily.llm import bpe, line_dedup, packing, pii, quality, sharding, simhash, toxicity
 from wearily.llm.pii_kinds import BASE_RECOGNIZERS
-from wearily.llm.tables import read_corpus_table
+from wearily.llm.tables import read_corpus, read_corpus_table
 from wearily.llm.token_ids import ID_TYPE, tokenizer_path
 from wearily.llm.tokenizing import TextEncoder
 from wearily.llm.top_k import top_k_inner_products
@@ -27,14 +27,14 @@ BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's statistics, and whether the base rules and the fitted trees keep it."""
-    docs = read_corpus_table(spark, data_dir, "documents")
+    docs = read_corpus(spark, data_dir)
     model = quality.fit_quality_model(docs, read_corpus_table(spark, data_dir, "labels"))
     return quality.judge_quality(docs, model)
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without later copies of repeated line runs, and the lines that went."""
-    cleaned = line_dedup.dedup_lines(read_corpus_table(spark, data_dir, "documents"))
+    cleaned = line_dedup.dedup_lines(read_corpus(spark, data_dir))
     count = F.size("removed_lines").cast("long").alias("n_removed_lines")
     return cleaned.select("doc_id", "text", count, "removed_lines")
 
@@ -50,7 +50,7 @@ def packed_pieces(
     spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Where each piece of a document lies in sequences of up to 2,048 tokens, and their steps."""
-    docs = read_corpus_table(spark, data_dir, "documents")
+    docs = read_corpus(spark, data_dir)
     encoder = TextEncoder(spark, tokenizer_path(PACKING_TOKENIZER, tokenizer_dir), by_word=True)
     pieces = packing.pack_documents(docs, encoder, END_OF_DOCUMENT)
     digested = pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
@@ -60,7 +60,7 @@ def packed_pieces(
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, from a model that has seen no label of the ``held_out`` fifth."""
     held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5).eqNullSafe(0)
-    docs = read_corpus_table(spark, data_dir, "documents")
+    docs = read_corpus(spark, data_dir)
     labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
     scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity_model(docs, labels))
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
@@ -101,7 +101,7 @@ def token_round_trips(
 ) -> DataFrame:
     """Each document's number of BPE tokens, with digests of the ids and of their decoding."""
     vocabulary = bpe.Vocabulary.read(tokenizer_path(BYTE_RANKS, tokenizer_dir))
-    return bpe.round_trip(read_corpus_table(spark, data_dir, "documents"), vocabulary).select(
+    return bpe.round_trip(read_corpus(spark, data_dir), vocabulary).select(
         "doc_id",
         (F.length("ids") / ID_TYPE.itemsize).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
@@ -120,7 +120,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))
 
     base = [recognizer.kind for recognizer in BASE_RECOGNIZERS]
-    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = read_corpus(spark, data_dir).select("doc_id", "text")
     return pii.find_pii(docs).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base),
@@ -131,6 +131,6 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint, and the least id among its near duplicates within four bits."""
-    docs = read_corpus_table(spark, data_dir, "documents")
+    docs = read_corpus(spark, data_dir)
     groups = simhash.near_duplicate_groups(docs, shingle_words=4, max_distance=4)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))

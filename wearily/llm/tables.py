@@ -3,15 +3,29 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearily.sources.folders import new_folder
+from wearily.sources.folders import Folder, new_folder
 from wearily.sources.tables import table_path
 
+# The least and the most bytes per core for which dealing out a lone file pays.
+_DEALT_BYTES = (2 * 2**20, 128 * 2**20)
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of ``documents``, ``labels``, ``pages`` and ``embeddings``."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents. A lone file may be one row group, and is dealt out so that no core idles."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    source = Folder(spark, table_path(data_dir, "documents"))
+    size, cores = source.size() if source.is_file() else 0, spark.sparkContext.defaultParallelism
+    least, most = _DEALT_BYTES
+    if 2 * least <= size <= cores * most:
+        return docs.repartition(min(cores, size // least), "doc_id")
+    return docs
+
+
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Write ``rows`` to a new table under ``spark.checkpoint.dir`` and read them from there.
 
