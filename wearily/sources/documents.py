@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wearily.frames import small_frame
 from wearily.sources.folders import Folder, new_folder
-from wearily.sources.tables import SCHEMAS
+from wearily.sources.stored import read_appended
 
 # The most files whose names are held in memory at once.
 LISTING_PAGE = 50_000
@@ -33,13 +33,9 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     Unlike in Spark's own scans, empty files count, and so do names that look hidden or temporary.
     A file that vanishes after the listing has a null body. The path of a single file works too.
     """
-    source, manifest = Folder(spark, folder), new_folder(spark, "manifest")
-    listing, location, work = source.files(), source.path, 0
-    while page := [{"name": name, "size": size} for name, size in islice(listing, LISTING_PAGE)]:
-        small_frame(spark, page, _MANIFEST).write.parquet(manifest, mode="append")
-        work += sum(file["size"] + OPEN_COST_BYTES for file in page)
-    if not work:
-        return small_frame(spark, [], SCHEMAS["message_files"])
+    source = Folder(spark, folder)
+    manifest, work = _manifest(spark, source)
+    location = source.path
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = _open_file_system(location)
@@ -55,10 +51,8 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
                     names, bodies, held = [], [], 0
 
     tasks = max(spark.sparkContext.defaultParallelism, math.ceil(work / TASK_BYTES))
-    files = spark.read.schema(_MANIFEST).parquet(manifest).repartition(tasks, "name")
-    return files.mapInArrow(read, "name string, body binary").select(
-        F.col("name").alias("file_name"), F.col("body").cast("string")
-    )
+    files = manifest.repartition(tasks, "name").mapInArrow(read, "name string, body binary")
+    return files.select(F.col("name").alias("file_name"), F.col("body").cast("string"))
 
 
 def write_documents(documents: DataFrame, folder: str) -> None:
@@ -109,6 +103,18 @@ def restore_names(rows: DataFrame, documents: DataFrame) -> DataFrame:
     return found.withColumn("file_name", F.coalesce("file_name", "stored_as")).select(*rows.columns)
 
 
+def _manifest(spark: SparkSession, source: Folder) -> tuple[DataFrame, int]:
+    """The name and size of every file, and the work of reading them all, in bytes."""
+    listing, full_pages, work = source.files(), new_folder(spark, "manifest"), 0
+    while True:
+        files = [{"name": name, "size": size} for name, size in islice(listing, LISTING_PAGE)]
+        work += sum(file["size"] + OPEN_COST_BYTES for file in files)
+        page = small_frame(spark, files, _MANIFEST)
+        if len(files) < LISTING_PAGE:
+            return read_appended(spark, full_pages, _MANIFEST).union(page), work
+        page.write.parquet(full_pages, mode="append")
+
+
 def _open_file_system(hadoop_path: str) -> tuple[fs.FileSystem, str]:
     if hadoop_path.startswith("file:"):
         return fs.LocalFileSystem(), hadoop_path.removeprefix("file:")

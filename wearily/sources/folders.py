@@ -33,8 +33,12 @@ class Folder:
         """Make the folder, or a subfolder, if it isn't there."""
         self._fs.mkdirs(self._entry(name))
 
-    def size(self, name: str) -> int:
-        """The bytes of all files in an entry."""
+    def is_file(self) -> bool:
+        """Whether the path, which must exist, is a single file and no folder."""
+        return self._fs.getFileStatus(self._entry("")).isFile()
+
+    def size(self, name: str = "") -> int:
+        """The bytes of all files in the folder or in one of its entries."""
         return self._fs.getContentSummary(self._entry(name)).getLength()
 
     def files(self) -> Iterator[tuple[bytes, int]]:
@@ -42,9 +46,8 @@ class Folder:
 
         If the path is itself a file, that is the only one, with an empty name.
         """
-        status = self._fs.getFileStatus(self._entry(""))
-        if status.isFile():
-            yield b"", status.getLen()
+        if self.is_file():
+            yield b"", self.size()
         elif self.path.startswith("file:"):
             # Hadoop lists a local folder all at once, and hides what looks like a checksum.
             with os.scandir(os.fsencode(self.path.removeprefix("file:"))) as entries:
