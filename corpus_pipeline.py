@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wearily.llm import line_dedup, packing, pii, quality, simhash
 from wearily.llm.queries import END_OF_DOCUMENT, PACKING_TOKENIZER
-from wearily.llm.tables import read_corpus_table, stored
+from wearily.llm.tables import read_corpus, read_corpus_table, stored
 from wearily.llm.token_ids import tokenizer_path
 from wearily.llm.tokenizing import TextEncoder
 
@@ -65,7 +65,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written as Parquet and reread."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs = read_corpus(spark, sf_dir)
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
