@@ -75,8 +75,8 @@ OTHER_SLEEP_FIELDS = (
     "minutes_awake",
     "minutes_after_wakeup",
 )
-# A name with this prefix stands for any other field of a sleep log.
-SLEEP_PREFIX = f"{SLEEP}_"
+# A name with this prefix is the exact path of any field in a sleep log, with slashes for dots.
+SLEEP_PREFIX = f"{SLEEP}/"
 
 
 @dataclass(frozen=True)
@@ -85,8 +85,7 @@ class Feature:
 
     ``source`` is a metric, ``HEART``, ``SLEEP`` or ``PROFILE``. Features of one ``series`` are
     made from the same records, ``rule`` reduces a day's records to one value, and ``path`` leads
-    to the measure within a record. An undeclared measure has no path; its ``field`` is looked for
-    among each record's keys.
+    to the measure within a record. Without a path, its ``field`` is looked for among the keys.
     """
 
     name: str
@@ -97,9 +96,8 @@ class Feature:
 
     @property
     def field(self) -> str:
-        """The flat name of the measure within its record."""
-        name = self.name if self.source == SLEEP else self.series
-        return name.removeprefix(f"{self.source}_")
+        """The flat name of a sleep measure, or the last part of an activity feed's value key."""
+        return self.name if self.source == SLEEP else self.series.removeprefix(f"{self.source}_")
 
 
 @dataclass(frozen=True)
@@ -135,28 +133,26 @@ class FeatureOptions:
         """Look up features by name, each once, or list all that are declared.
 
         A name may also stand for an undeclared field of a sleep log, as ``time_in_bed``,
-        ``levels_summary_deep_count`` or ``sleep_FIELD`` do, or for a value field of an activity
+        ``levels_summary_deep_count`` or ``sleep/infoCode`` do, or for a value field of an activity
         feed, as ``distance_km_mean`` and ``steps_left`` do. Other names are refused.
         """
         known = {feature.name: feature for feature in self._all_features()}
         wanted = known if names is None else names
-        found = {name: known.get(name) or self._undeclared(name) for name in wanted}
+        found = {name: known.get(name) or self.undeclared(name) for name in wanted}
         if unknown := [name for name, feature in found.items() if feature is None]:
             raise ValueError(
                 f"unknown features {unknown}; choose from {list(known)}, "
-                f"or name a further field as in {SLEEP_PREFIX}FIELD or distance_FIELD_mean"
+                f"or name a further field as in {SLEEP}.FIELD or distance_FIELD_mean"
             )
         return tuple(found.values())
 
-    def knows(self, name: str) -> bool:
-        """Whether :meth:`features` takes this name."""
-        declared = any(feature.name == name for feature in self._all_features())
-        return declared or self._undeclared(name) is not None
-
-    def _undeclared(self, name: str) -> Feature | None:
-        if name != column_name(name):
+    def undeclared(self, name: str) -> Feature | None:
+        """The feature that a name describes by its form alone, if any."""
+        if re.search('[."`]', name):
             return None
-        if name in OTHER_SLEEP_FIELDS or name.startswith(("levels_", SLEEP_PREFIX)):
+        if name.startswith(SLEEP_PREFIX):
+            return Feature(name, SLEEP, SLEEP, path=tuple(name.split("/")[1:]))
+        if name in OTHER_SLEEP_FIELDS or name.startswith("levels_"):
             return Feature(name, SLEEP, SLEEP)
         series, _, rule = name.rpartition("_")
         for metric in RATE_METRICS:
@@ -211,14 +207,20 @@ def column_name(*path: str) -> str:
     return re.sub(NAME_BREAKS, "_", ".".join(path)).lower()
 
 
-def feature_name(listed: str) -> str:
+def feature_name(listed: str, any_field: bool = False) -> str:
     """The feature that an entry of a feature list means.
 
-    An entry that is spelled like a JSON key or path, and is no known feature, is a sleep field.
+    An entry that is no other feature is a path in the sleep log if it is spelled like one, with
+    dots or capitals. A plain word is too with ``any_field``; otherwise it counts as a mistake.
     """
-    name = column_name(listed)
-    is_plain = name == listed.lower()
-    return name if is_plain or DEFAULT_OPTIONS.knows(name) else SLEEP_PREFIX + name
+    flat = column_name(listed)
+    for feature in DEFAULT_OPTIONS.features():
+        is_spelled_right = feature.source != SLEEP or listed in (flat, ".".join(feature.path))
+        if feature.name == flat and is_spelled_right:
+            return flat
+    if DEFAULT_OPTIONS.undeclared(listed) or (listed == flat and not any_field):
+        return listed
+    return SLEEP_PREFIX + listed.removeprefix(f"{SLEEP}.").replace(".", "/")
 
 
 def require_distinct(names: Iterable[str]) -> None:

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearily.catalog import DEFAULT_OPTIONS, FeatureOptions
-from wearily.frames import cached
-from wearily.models.spec import Model
-from wearily.operators.payload_days import score_messages
+from wearily.frames import cached, small_frame
+from wearily.models.spec import Model, features_of
+from wearily.operators.payload_days import score_messages, score_with_coverage
 from wearily.operators.payloads import only_payloads
 from wearily.operators.replies import encode_replies, payload_results, quarantine_rows
 from wearily.operators.validation import validate_messages
@@ -63,3 +63,22 @@ def score_to_tables(
         if with_replies:
             save_table(encode_replies(outcomes, key), f"{output}/replies")
     return scores
+
+
+def score_and_report_features(
+    messages: DataFrame,
+    models: Sequence[Model],
+    output: str,
+    options: FeatureOptions = DEFAULT_OPTIONS,
+) -> DataFrame:
+    """Store and return each model's results with their complete days, in ``output/scores``.
+
+    It is meant for feature lists that name undeclared fields, where a mistake in a name can only
+    show in the data: ``output/unseen_features`` lists those for which no payload has a value.
+    """
+    scores = save_table(score_with_coverage(messages, models, options), f"{output}/scores")
+    listed = [{"feature": name} for name in features_of(models)]
+    seen = scores.select(F.explode("present").alias("feature")).distinct()
+    wanted = small_frame(messages.sparkSession, listed, "feature string")
+    save_table(wanted.join(seen, "feature", "left_anti"), f"{output}/unseen_features")
+    return scores.drop("present")

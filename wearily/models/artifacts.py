@@ -94,18 +94,20 @@ class SuppliedPredictor:
 
 
 def load_model_files(
-    spark: SparkSession, files: ModelFiles, single_precision: bool = False
+    spark: SparkSession, files: ModelFiles, single_precision: bool = False, any_field: bool = False
 ) -> Model:
     """The model that the files describe, checked before any data is read.
 
-    Features may be named by their JSON paths, as in ``levels.summary.deep.minutes``. With
-    ``single_precision``, vectors are scaled in double precision and then rounded for the model.
+    Features may be named by their JSON paths, as in ``levels.summary.deep.minutes``; for
+    ``any_field`` see :func:`feature_name`. With ``single_precision``, vectors are scaled in double
+    precision and then rounded for the model.
     """
     parameters = json.loads(_read_text(spark, files.parameters))
     if absent := {"window_size", "max_data_staleness"} - parameters.keys():
         raise ValueError(f"{files.parameters} lacks {sorted(absent)}")
     rows = csv.reader(_read_text(spark, files.features).splitlines())
-    features = tuple(feature_name(row[0].strip()) for row in rows if row and row[0].strip())
+    listed = [row[0].strip() for row in rows if row and row[0].strip()]
+    features = tuple(feature_name(entry, any_field) for entry in listed)
     return Model(
         name=os.path.splitext(os.path.basename(files.model))[0],
         features=features,

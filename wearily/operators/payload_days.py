@@ -5,7 +5,7 @@ records of all feeds are sorted once and cut into days. From body to score nothi
 and it doesn't matter how many of the payloads one account sends.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from wearily.catalog import (
     CALENDAR_METRIC,
     DEFAULT_OPTIONS,
     HEART,
+    METRICS,
     PROFILE,
     PROFILE_FEATURES,
     SLEEP,
@@ -27,7 +28,13 @@ from wearily.functions.columns import built_once, record
 from wearily.functions.heart import heart_measures
 from wearily.functions.parsing import read_number
 from wearily.models.spec import Model, features_of
-from wearily.operators.payloads import decode_messages, sleep_field, sleep_measure, value_field
+from wearily.operators.payloads import (
+    decode_messages,
+    only_payloads,
+    sleep_field,
+    sleep_measure,
+    value_key_of,
+)
 from wearily.operators.profiles import profile_columns
 from wearily.operators.scoring import status_of_window, with_scores
 from wearily.operators.validation import accepted_payloads, payload_verdict
@@ -48,7 +55,8 @@ def payload_daily_features(
     features or all.
     """
     features = options.features(names)
-    payloads = accepted_payloads(messages).withColumn("constants", _constants(options))
+    accepted = accepted_payloads(messages, _needs_text(features))
+    payloads = accepted.withColumn("constants", _constants(options))
     days = payloads.select("*", F.inline(_days(features, fill_gaps=True)))
     return days.select(
         *(name for name in messages.columns if name != "body"),
@@ -64,18 +72,19 @@ def judge_messages(
 ) -> DataFrame:
     """``decode_messages`` once per model, with verdict, model_name, window and status.
 
-    A rejected payload has its verdict as its status under every model.
+    A rejected payload has its verdict as its status under every model. An accepted one also has
+    all its ``days``, and its profile features as ``constants``.
     """
     features = options.features(features_of(models))
     fill_gaps = any(model.reads_profile_only for model in models)
     accepted = F.col("verdict") == ACCEPTED
-    validated = decode_messages(messages).withColumn("verdict", payload_verdict())
-    payloads = validated.withColumns(
+    decoded = decode_messages(messages, _needs_text(features))
+    payloads = decoded.withColumn("verdict", payload_verdict()).withColumns(
         {"days": F.when(accepted, _days(features, fill_gaps)), "constants": _constants(options)}
     )
     windows = payloads.select("*", F.inline(F.array(*map(_latest_window, models))))
     status = F.when(accepted, status_of_window(models)).otherwise(F.col("verdict"))
-    return windows.withColumn("status", status).drop("days", "constants")
+    return windows.withColumn("status", status)
 
 
 def score_messages(
@@ -92,19 +101,55 @@ def score_messages(
     return scored.select("model_name", kind, *messages.columns, "reason", *results)
 
 
+def score_with_coverage(
+    messages: DataFrame, models: Sequence[Model], options: FeatureOptions = DEFAULT_OPTIONS
+) -> DataFrame:
+    """One result per model and payload, with what there was to score it on.
+
+    ``n_complete`` counts the days that have all of the model's features, and ``present`` lists the
+    features that some day has. Both are null for a rejected payload.
+    """
+
+    def present(model: Model) -> Column:
+        def if_seen(name: str) -> Column:
+            return F.when(F.exists("days", lambda day: _features_on(day)(name).isNotNull()), name)
+
+        return F.when(F.isnotnull("days"), F.array_compact(F.array(*map(if_seen, model.features))))
+
+    return only_payloads(with_scores(judge_messages(messages, models, options), models)).select(
+        "model_name",
+        "message_id",
+        "user_pos",
+        "userid",
+        per_model(models, lambda model: F.array_size(_complete_days(model))).alias("n_complete"),
+        "status",
+        "fas",
+        "latest_day",
+        per_model(models, present).alias("present"),
+    )
+
+
+def _needs_text(features: Sequence[Feature]) -> bool:
+    return any(feature.source in METRICS and not feature.path for feature in features)
+
+
 def _constants(options: FeatureOptions) -> Column:
     return F.struct(*profile_columns(options))
 
 
+def _features_on(day: Column) -> Callable[[str], Column]:
+    return lambda name: (F.col("constants") if name in PROFILE_FEATURES else day)[name]
+
+
+def _complete_days(model: Model) -> Column:
+    return F.filter("days", lambda day: model.is_complete(_features_on(day)))
+
+
 @built_once
 def _latest_window(model: Model) -> Column:
-    def features_on(day: Column):
-        return lambda name: (F.col("constants") if name in PROFILE_FEATURES else day)[name]
-
-    complete = F.filter("days", lambda day: model.is_complete(features_on(day)))
     window = F.transform(
-        last_items(complete, model.window_size),
-        lambda day: record(day=day["day"], values=model.scaled(features_on(day))),
+        last_items(_complete_days(model), model.window_size),
+        lambda day: record(day=day["day"], values=model.scaled(_features_on(day))),
     )
     return record(model_name=F.lit(model.name), window=window)
 
@@ -173,20 +218,22 @@ def _readings(series: int, members: list[Feature]) -> Column:
         ]
         return F.when(log["is_main"], _reading(log["day"], series, measures, seq))
 
-    def from_activity(sample: Column, seq: Column) -> Column:
-        match members[0].path:
-            case ("value",):
-                value = sample["value"]
-            case (key,):
-                value = read_number(sample["fields"][key])
-            case _:
-                value = value_field(sample, members[0].field)
-        day = F.when(value.isNotNull(), sample["ts"].cast("date"))
-        return _reading(day, series, [value], seq, sample["ts"])
-
-    source = members[0].source
+    def from_activity(value_of: Callable[[Column], Column]) -> Column:
+        def reading(sample: Column, seq: Column) -> Column:
+            value = value_of(sample)
+            day = F.when(value.isNotNull(), sample["ts"].cast("date"))
+            return _reading(day, series, [value], seq, sample["ts"])
+
+        return F.transform(F.col("activity")[source], reading)
+
+    def under(key: Column | str) -> Column:
+        return from_activity(lambda sample: read_number(sample["fields"][key]))
+
+    source, path = members[0].source, members[0].path
     if source == HEART:
         return F.transform("heart", from_heart)
     if source == SLEEP:
         return F.transform("sleep", from_sleep)
-    return F.transform(F.col("activity")[source], from_activity)
+    if path == ("value",):
+        return from_activity(lambda sample: sample["value"])
+    return under(*path) if path else bind(value_key_of(source, members[0].field), under)

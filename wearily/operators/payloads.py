@@ -13,6 +13,7 @@ from pyspark.sql.types import DataType, NumericType, StructType
 
 from wearily.catalog import ACTIVITY_FEEDS, HEART, NAME_BREAKS, PROFILE, SLEEP, SLEEP_MEASURES
 from wearily.frames import spread, with_computed
+from wearily.functions.arrays import bind
 from wearily.functions.columns import built_once, named, record
 from wearily.functions.json_pieces import take_apart
 from wearily.functions.json_text import (
@@ -39,6 +40,7 @@ PAYLOAD_SCHEMA = f"""struct<
         `activities-heart-intraday`: struct<dataset: array<struct<time: variant, value: string>>>>>,
     {SLEEP}: array<map<string, variant>>>"""
 
+_USERID_SCHEMA = "struct<userid: variant>"
 _INTEGER = r"\A-?[0-9]++\z"
 
 
@@ -78,6 +80,13 @@ def only_payloads(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("user_pos").isNotNull()).drop("reason", "body")
 
 
+def payload_userids(messages: DataFrame) -> DataFrame:
+    """``split_messages`` with nothing of each payload but its userid, and without the body."""
+    rows = split_messages(messages, schema=_USERID_SCHEMA)
+    named_rows = rows.withColumn("userid", _decoded_columns()["userid"])
+    return named_rows.drop("body", "payload", "userid_token")
+
+
 def decode_messages(messages: DataFrame, with_text: bool = False) -> DataFrame:
     """``split_messages`` with the typed parts of each payload.
 
@@ -122,13 +131,28 @@ def sleep_field(log: Column, field: str) -> Column:
     return read_number(F.get(found, 0)["value"].try_cast("string"))
 
 
-def value_field(sample: Column, field: str) -> Column:
-    """The number of a decoded activity sample under the value key that ends in ``field``."""
+def value_key_of(metric: str, field: str) -> Column:
+    """The value key that ends in ``field``, if a payload's feed has several value keys.
+
+    Of two such keys, the one that first appears later counts. That takes the payload's
+    ``readable_text``, as parsing doesn't keep the order of keys.
+    """
+    (feed,) = (key for key, name in ACTIVITY_FEEDS.items() if name == metric)
+    texts = F.from_json("readable_text", f"`{feed}` array<string>")[feed]
+    as_sent = F.flatten(F.array_compact(F.transform(texts, F.json_object_keys)))
+
+    def choose(keys: Column) -> Column:
+        fitting = F.filter(keys, lambda key: F.substring_index(key, ".", -1) == field)
+        ordered = F.when(F.size(fitting) > 1, F.array_intersect(as_sent, fitting))
+        return F.when(F.size(keys) > 1, F.try_element_at(F.coalesce(ordered, fitting), F.lit(-1)))
+
+    samples = F.col("activity")[metric]
+    return bind(F.array_distinct(F.flatten(F.transform(samples, value_keys))), choose)
 
-    def ends_in_field(key: Column) -> Column:
-        return _flat_name(F.substring_index(key, ".", -1)) == field
 
-    return read_number(sample["fields"][F.get(F.filter(value_keys(sample), ends_in_field), 0)])
+def heart_clocks(sent_entry: Column) -> Column:
+    """The ``time`` of each sample of a heart entry as it was sent."""
+    return _heart_samples(sent_entry)["time"].try_cast("array<string>")
 
 
 def value_keys(sample: Column) -> Column:
@@ -157,7 +181,7 @@ def payload_table(
         return record(ts=sample["ts"], value=sample["value"], more_values=more)
 
     def typed_entry(entry: Column, sent: Column) -> Column:
-        clocks = _heart_samples(sent)["time"].try_cast("array<string>")
+        clocks = heart_clocks(sent)
         samples = F.zip_with(clocks, entry["bpm"], lambda clock, bpm: record(clock=clock, bpm=bpm))
         return record(day=entry["day"], resting_heart_rate=entry["resting"], samples=samples)
 
@@ -207,7 +231,7 @@ def _parts() -> Column:
         )
 
     document = F.col("document")
-    userids = document_value(document, "array<struct<userid: variant>>")
+    userids = document_value(document, f"array<{_USERID_SCHEMA}>")
     needed = document.isNull() | F.exists(userids, may_be_rounded)
     return F.when(needed, F.transform(take_apart(F.col("body")), condensed))
 

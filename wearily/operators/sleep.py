@@ -38,7 +38,7 @@ def sleep_states(
 ) -> DataFrame:
     """Each main sleep as a day state that holds its log_id and the flat columns ``measures``."""
     sleeps = main_sleeps(logs)
-    columns = {m: m if m in sleeps.columns else m.removeprefix(SLEEP_PREFIX) for m in measures}
+    columns = {name: column_name(name.removeprefix(SLEEP_PREFIX)) for name in measures}
     if absent := [name for name, column in columns.items() if column not in sleeps.columns]:
         raise ValueError(f"the landed sleep logs have no fields for the features {absent}")
     first = F.struct("log_id", *(F.col(column).alias(name) for name, column in columns.items()))
