@@ -217,3 +217,10 @@ def test_connector_options_are_passed_on():
         "topic": "in",
         "kafka.security.protocol": "SSL",
     }
+
+
+def test_a_handover_becomes_starting_offsets():
+    options = topics.KafkaTopic("b", "in").source_options(after=topics.Handover(2, {1: 41}))
+    assert options["startingOffsets"] == '{"in": {"0": -2, "1": 42}}'
+    with pytest.raises(ValueError, match="partitions 0 to 1"):
+        topics.Handover(2, {2: 0})

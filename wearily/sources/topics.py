@@ -4,13 +4,14 @@ Both kinds are read as rows of message_id, received_at and body. When publishing
 message and all other columns travel with it as headers.
 """
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearily.functions.columns import record
+from wearily.functions.columns import lookup, record
 from wearily.sources.folders import Folder
 from wearily.sources.stored import append_once, read_appended
 from wearily.sources.tables import SCHEMAS, stream_files
@@ -23,6 +24,36 @@ OFFSET_BITS = 48
 RECORDS_PER_BATCH = 1_000_000
 
 
+@dataclass(frozen=True)
+class Handover:
+    """Where another consumer stopped: the last position that it finished in some partitions.
+
+    A position is an offset on Kafka. Elsewhere it is a message_id, and its remainder
+    modulo ``partitions`` is the partition.
+    """
+
+    partitions: int
+    finished: Mapping[int, int]
+
+    def __post_init__(self) -> None:
+        if self.partitions < 1 or self.finished.keys() - range(self.partitions):
+            raise ValueError(f"positions must be for partitions 0 to {self.partitions - 1}")
+
+    def partition(self) -> Column:
+        """The partition of a message that doesn't come from Kafka."""
+        return F.pmod("message_id", F.lit(self.partitions)).cast("int")
+
+    def is_handled(self) -> Column:
+        """Whether the other consumer has dealt with such a message."""
+        last = lookup(self.partition(), self.finished).cast("long")
+        return F.coalesce(F.col("message_id") <= last, F.lit(False))
+
+    def starting_offsets(self, topic: str) -> str:
+        """The connector's option, in which -2 stands for a partition's earliest record."""
+        following = {number: last + 1 for number, last in self.finished.items()}
+        return json.dumps({topic: dict.fromkeys(range(self.partitions), -2) | following})
+
+
 @dataclass(frozen=True)
 class FolderTopic:
     """A folder of Parquet files that stands in for a topic. Each delivery lands exactly once."""
@@ -34,11 +65,14 @@ class FolderTopic:
         schema = f"{MESSAGE_SCHEMA}, {headers}" if headers else MESSAGE_SCHEMA
         return read_appended(spark, self.path, schema)
 
-    def subscribe(self, spark: SparkSession, batch_limit: int | None = None) -> DataFrame:
+    def subscribe(
+        self, spark: SparkSession, batch_limit: int | None = None, after: Handover | None = None
+    ) -> DataFrame:
         """The messages as a stream from the earliest on, at most ``batch_limit`` files a batch."""
         Folder(spark, self.path).create()
         reader = stream_files(spark, MESSAGE_SCHEMA, batch_limit)
-        return reader.parquet(self.path, recursiveFileLookup=True)
+        messages = reader.parquet(self.path, recursiveFileLookup=True)
+        return messages.where(~after.is_handled()) if after else messages
 
     def publish(self, messages: DataFrame, delivery: str) -> None:
         """Append messages, unless ``delivery`` has been published before.
@@ -59,20 +93,21 @@ class FolderTopic:
 class KafkaTopic:
     """A topic on a Kafka broker. It needs the spark-sql-kafka package on the class path.
 
-    ``options`` go to the connector and override the defaults. To take over from another consumer,
-    give its group's position as ``startingOffsets``.
+    ``options`` go to the connector and override the defaults.
     """
 
     broker: str
     name: str
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def source_options(self, batch_limit: int | None = None) -> dict[str, str]:
+    def source_options(
+        self, batch_limit: int | None = None, after: Handover | None = None
+    ) -> dict[str, str]:
         """The options for reading. A position in a checkpoint comes before any start given here."""
         return {
             "kafka.bootstrap.servers": self.broker,
             "subscribe": self.name,
-            "startingOffsets": "earliest",
+            "startingOffsets": after.starting_offsets(self.name) if after else "earliest",
             "maxOffsetsPerTrigger": str(batch_limit or RECORDS_PER_BATCH),
             **self.options,
         }
@@ -82,10 +117,12 @@ class KafkaTopic:
         client = {key: value for key, value in self.options.items() if key.startswith("kafka.")}
         return {"kafka.bootstrap.servers": self.broker, "topic": self.name, **client}
 
-    def subscribe(self, spark: SparkSession, batch_limit: int | None = None) -> DataFrame:
+    def subscribe(
+        self, spark: SparkSession, batch_limit: int | None = None, after: Handover | None = None
+    ) -> DataFrame:
         """The messages as a stream, at most ``batch_limit`` of them a batch."""
-        reader = spark.readStream.format("kafka").options(**self.source_options(batch_limit))
-        return from_kafka_records(reader.load())
+        options = self.source_options(batch_limit, after)
+        return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
 
     def publish(self, messages: DataFrame, delivery: str) -> None:
         """Send messages at least once: after a failure some may repeat, with the same headers."""

@@ -1,5 +1,7 @@
 """The scoring service, and the archive and relay of its input topic."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -9,8 +11,9 @@ from wearily.functions.dates import received_between
 from wearily.models.spec import Model
 from wearily.operators.payload_days import score_messages
 from wearily.operators.replies import payload_results, quarantine_rows, reply_messages
+from wearily.sources.folders import Folder
 from wearily.sources.stored import append_once, read_appended
-from wearily.sources.topics import MESSAGE_SCHEMA, Topic
+from wearily.sources.topics import MESSAGE_SCHEMA, Handover, Topic
 from wearily.streaming.runner import delivery_name, for_each_batch, resumable
 
 RESULT_SCHEMA = """
@@ -46,6 +49,17 @@ def scoring_service(
     return for_each_batch(messages, folder, answer)
 
 
+def first_handover(spark: SparkSession, folder: str, offered: Handover | None) -> Handover | None:
+    """The handover that the service in ``folder`` began with. A restart can't move it."""
+    state, name = Folder(spark, folder), "handover.json"
+    if offered and not state.exists(name) and not state.exists("checkpoint"):
+        state.write_text(name, json.dumps([offered.partitions, list(offered.finished.items())]))
+    if not state.exists(name):
+        return None
+    partitions, finished = json.loads(state.read_text(name))
+    return Handover(partitions, dict(finished))
+
+
 def read_results(spark: SparkSession, folder: str) -> DataFrame:
     """One result for each payload that the service has seen, with the model that judged it."""
     outcomes = read_appended(spark, f"{folder}/outcomes", RESULT_SCHEMA)
