@@ -5,6 +5,8 @@ may send a large share of them, so everything here is an aggregation with a map-
 never a window over a wearer's payloads.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,11 +18,11 @@ from wearily.statuses import OK
 ARRIVAL_ORDER = ("received_at", "message_id", "user_pos")
 
 
-def latest_day_rows(days: DataFrame) -> DataFrame:
-    """Per userid and day, the whole row of the payload that arrived last, nulls included."""
-    rest = [name for name in days.columns if name not in ("userid", "day", *ARRIVAL_ORDER)]
-    latest = days.groupBy("userid", "day").agg(F.max(F.struct(*ARRIVAL_ORDER, *rest)).alias("row"))
-    return latest.select("userid", "day", "row.*")
+def latest_day_rows(days: DataFrame, key: Sequence[str] = ("userid",)) -> DataFrame:
+    """Per key and day, the whole row of the payload that arrived last, nulls included."""
+    rest = [name for name in days.columns if name not in (*key, "day", *ARRIVAL_ORDER)]
+    latest = days.groupBy(*key, "day").agg(F.max(F.struct(*ARRIVAL_ORDER, *rest)).alias("row"))
+    return latest.select(*key, "day", "row.*")
 
 
 def revised_totals(days: DataFrame) -> DataFrame:
