@@ -55,6 +55,28 @@ def weekly_trend(scores: DataFrame) -> DataFrame:
     return weeks.withColumn("previous_mean", F.when(adjacent, F.lag("fas_mean").over(in_order)))
 
 
+def high_spells(scores: DataFrame, limit: float, min_days: int) -> DataFrame:
+    """Each run of at least ``min_days`` consecutive days that score ``limit`` or more.
+
+    Its ``ending`` is recovered if the next day has a score, interrupted if only a later one has,
+    and else open.
+    """
+    in_order = Window.partitionBy("userid").orderBy("day")
+    wait = F.datediff(F.lead("day").over(in_order), "day")
+    ending = F.when(wait == 1, "recovered").when(wait > 1, "interrupted").otherwise("open")
+    high = scores.withColumn("ending", ending).where(F.col("fas") >= limit)
+    numbered = high.withColumn("spell", F.date_sub("day", F.row_number().over(in_order)))
+    spells = numbered.groupBy("userid", "spell").agg(
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+        F.count("*").cast("int").alias("n_days"),
+        F.avg("fas").alias("fas_mean"),
+        F.max("fas").alias("fas_max"),
+        F.max_by("ending", "day").alias("ending"),
+    )
+    return spells.where(F.col("n_days") >= min_days).drop("spell")
+
+
 def cohort_summary(scores: DataFrame, profiles: DataFrame) -> DataFrame:
     """Wearers, scored wearers and their mean and exact median score by age band and gender code.
 
