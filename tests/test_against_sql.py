@@ -61,6 +61,8 @@ STATEMENTS = {
     monitoring.compare_models: monitoring_sql.MODEL_AGREEMENT,
     monitoring.cohort_fatigue_summary: monitoring_sql.COHORT_SUMMARY,
     monitoring.weekly_fatigue_trend: monitoring_sql.WEEKLY_TREND,
+    monitoring.fatigue_episodes: monitoring_sql.HIGH_SPELLS,
+    monitoring.reconcile_deliveries: monitoring_sql.DELIVERY_AGREEMENT,
     monitoring.feature_drift: monitoring_sql.WEEKLY_DRIFT,
     messages.decode_payloads: messages_sql.PAYLOAD_SIZES,
     messages.quarantine_messages: messages_sql.UNANSWERABLE_MESSAGES,
@@ -77,6 +79,8 @@ STATEMENTS = {
     messages.score_with_supplied_artifacts: messages_sql.NEURAL_RESULTS,
     messages.data_quality_issues: messages_sql.PAYLOAD_ISSUES,
     messages.repeatedly_rejected_users: messages_sql.REJECTION_STREAKS,
+    messages.score_listed_features: messages_sql.LISTED_FEATURE_RESULTS,
+    messages.erase_departed_wearers: messages_sql.ERASURE_COUNTS,
     files.scan_message_files: files_sql.FILE_BODIES,
     files.score_message_files: files_sql.FILE_REPLY_ELEMENTS,
     streams.read_message_stream: streams_sql.RELAYED_MESSAGES,
@@ -89,6 +93,8 @@ STATEMENTS = {
     streams.stream_feed_scores: scores_sql.CURRENT_LINEAR_SCORES,
     streams.stream_align_heart_sleep: streams_sql.HEART_AND_SLEEP,
     streams.stream_silent_wearers: streams_sql.SILENCES,
+    streams.stream_take_over: streams_sql.HANDOVER_OUTCOMES,
+    streams.stream_land_feeds: streams_sql.LANDED_TOTALS,
     training.fit_feature_scaler: training_sql.MOMENT_SCALERS,
     training.evaluate_models: training_sql.MODEL_ERRORS,
 }

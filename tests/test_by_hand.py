@@ -124,7 +124,7 @@ def result(spark, tmp_path_factory):
     }
     for name, rows in contents.items():
         table(spark, name, rows).write.parquet(table_path(folder, name))
-    return lambda query, *columns: tuples_of(query(spark, folder), *columns)
+    return lambda query, *columns, **choices: tuples_of(query(spark, folder, **choices), *columns)
 
 
 def test_heart_samples_keep_faulty_clocks_and_ignore_the_zone(result):
@@ -214,6 +214,22 @@ def test_weeks_end_on_sunday_and_no_earlier_week_stands_in(result):
     ]
 
 
+def test_a_day_without_a_score_ends_a_spell(result):
+    assert result(monitoring.fatigue_episodes, limit=15, min_days=1) == [
+        ("ann", march(3), march(3), 1, 15, 15, "interrupted"),
+        ("ann", march(5), march(5), 1, 18, 18, "interrupted"),
+        ("bo", march(4), march(4), 1, 21, 21, "open"),
+    ]
+
+
+def test_the_last_payload_is_reconciled_with_its_nulls(result):
+    by_feature = {row[0]: row[1:] for row in result(monitoring.reconcile_deliveries)}
+    assert len(by_feature) == 26
+    assert by_feature["steps"] == (0, 1, 8, 0, None, None, None, None)
+    assert by_feature["calories_mean"] == (1, 2, 7, 1, 2000, 0, 2000, 2000)
+    assert by_feature["efficiency"] == (0, 0, 0, 0, None, None, None, None)
+
+
 def test_a_scaled_value_of_three_is_not_outside(result):
     assert [row[1:] for row in result(monitoring.feature_drift) if row[0] == march(4)] == [
         pytest.approx(("bmi", 3, 5 / 3, (25 / 3) ** 0.5, 1)),

@@ -96,7 +96,8 @@ def test_the_feature_list_is_enough_and_ages_are_current(spark, tmp_path):
 
 
 def test_landed_sleep_logs_offer_all_their_fields(spark, small_dir, tmp_path):
-    model = arguments_for(spark, adder("levels_summary_deep_episodes"), tmp_path / "held")
+    episodes = adder("levels_summary_deep_episodes", "levels.summary.rem.episodes")
+    model = arguments_for(spark, episodes, tmp_path / "held")
     main(["score-feeds", small_dir, f"{tmp_path}/out", *model])
     assert StoredTable(spark, f"{tmp_path}/out").read().where("fas > 0").count() > 0
     model = arguments_for(spark, adder("timeInBed"), tmp_path / "absent")
@@ -104,6 +105,27 @@ def test_landed_sleep_logs_offer_all_their_fields(spark, small_dir, tmp_path):
         main(["score-feeds", small_dir, f"{tmp_path}/out", *model])
 
 
+def test_a_listed_field_that_nobody_has_is_reported(spark, tmp_path):
+    payload = example_payload(sleep=[sleep_log("2024-03-02", 0, snores=3)])
+    messages(spark, [payload]).write.parquet(f"{tmp_path}/in")
+    model = arguments_for(spark, adder("snores", "snoring"), tmp_path)
+    main(["score-listed", f"{tmp_path}/in", f"{tmp_path}/out", *model])
+    scores = spark.read.parquet(f"{tmp_path}/out/scores/current")
+    assert tuples_of(scores, "n_complete", "status") == [(0, "insufficient_days")]
+    unseen = spark.read.parquet(f"{tmp_path}/out/unseen_features/current")
+    assert tuples_of(unseen) == [("sleep/snoring",)]
+
+
+def test_a_handed_over_position_counts_only_at_the_first_start(spark, tmp_path, model_arguments):
+    requests, replies = f"{tmp_path}/requests", f"{tmp_path}/replies"
+    serve = ["serve", requests, replies, f"--state={tmp_path}/state", "--drain", *model_arguments]
+    for first_id, last in ((0, "2"), (5, "8")):
+        FolderTopic(requests).publish(messages(spark, *[[]] * 5, first_id=first_id), last)
+        main([*serve, "--partitions=2", "--position", "0", last])
+    answered = tuples_of(FolderTopic(replies).read(spark), "message_id")
+    assert answered == [(number,) for number in (1, *range(3, 10))]
+
+
 def test_score_messages(spark, data_dir, duck, tmp_path):
     table = table_path(data_dir, "topic_messages")
     main(["score-messages", table, str(tmp_path), "--models", data_dir, "--age-year=2024"])

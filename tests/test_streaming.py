@@ -28,6 +28,7 @@ STREAMS = {
     streams.stream_archive_messages: (MESSAGES, streams_sql.ARCHIVE_DIGESTS),
     streams.stream_latest_scores: (MESSAGES, streams_sql.FRESHEST_SCORES),
     streams.stream_outcome_counts: (MESSAGES, streams_sql.DAILY_OUTCOME_COUNTS),
+    streams.stream_land_feeds: (MESSAGES, streams_sql.LANDED_TOTALS),
     streams.stream_daily_activity: (SAMPLES, streams_sql.DAILY_ACTIVITY),
     streams.stream_feed_scores: (SAMPLES, scores_sql.CURRENT_LINEAR_SCORES),
     streams.stream_silent_wearers: (SAMPLES, streams_sql.SILENCES),

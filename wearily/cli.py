@@ -5,14 +5,15 @@ import inspect
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from wearily.catalog import DEFAULT_OPTIONS, FeatureOptions
 from wearily.functions.dates import received_between
+from wearily.jobs.erasure import erase_departed
 from wearily.jobs.files import replay_folder, score_folder
-from wearily.jobs.messages import score_to_tables
+from wearily.jobs.messages import score_and_report_features, score_to_tables
 from wearily.models.artifacts import ModelFiles, load_model_files
 from wearily.models.registry import load_model
 from wearily.models.spec import Model
@@ -24,8 +25,9 @@ from wearily.sources.folders import Folder
 from wearily.sources.merged import compacted_folders
 from wearily.sources.stored import StoredTable, replaced_folders, save_table
 from wearily.sources.tables import Feeds
-from wearily.sources.topics import MESSAGE_SCHEMA, Topic, open_topic
+from wearily.sources.topics import MESSAGE_SCHEMA, Handover, Topic, open_topic
 from wearily.streaming import service
+from wearily.streaming.landing import LandedFeeds
 from wearily.streaming.runner import drain
 
 Arguments = argparse.Namespace
@@ -34,7 +36,9 @@ Arguments = argparse.Namespace
 def serve(spark: SparkSession, args: Arguments) -> None:
     """Answer every message of an input topic on an output topic."""
     model, options = _model(spark, args), _options(args)
-    messages = _topic(args, args.input_topic).subscribe(spark, args.batch_limit)
+    offered = Handover(args.partitions, dict(args.position)) if args.position else None
+    handover = service.first_handover(spark, args.state, offered)
+    messages = _topic(args, args.input_topic).subscribe(spark, args.batch_limit, handover)
     replies = _topic(args, args.output_topic)
     _run_stream(service.scoring_service(messages, model, replies, args.state, options), args)
 
@@ -45,6 +49,13 @@ def archive(spark: SparkSession, args: Arguments) -> None:
     _run_stream(service.archive(messages, args.folder), args)
 
 
+def land_feeds(spark: SparkSession, args: Arguments) -> None:
+    """Land the new messages of a topic, and write the four feed tables to FOLDER."""
+    landed = LandedFeeds(spark, args.folder)
+    drain(landed.follow(_topic(args, args.topic).subscribe(spark)))
+    landed.publish()
+
+
 def score_files(spark: SparkSession, args: Arguments) -> None:
     """Score a folder of message files and write one reply per file."""
     score_folder(spark, args.folder, args.output, _model(spark, args), _options(args))
@@ -56,11 +67,16 @@ def score_messages(spark: SparkSession, args: Arguments) -> None:
     if args.archive:
         messages = service.read_archive(spark, args.messages, args.since, args.until)
     else:
-        table = spark.read.schema(MESSAGE_SCHEMA).parquet(args.messages, recursiveFileLookup=True)
-        messages = table.where(received_between(args.since, args.until))
+        messages = _stored_messages(spark, args).where(received_between(args.since, args.until))
     score_to_tables(messages, [model], args.output, options, args.replies)
 
 
+def score_listed(spark: SparkSession, args: Arguments) -> None:
+    """Score stored messages on whatever a feature list names, and report what none of them has."""
+    models = [_model(spark, args, any_field=True)]
+    score_and_report_features(_stored_messages(spark, args), models, args.output, _options(args))
+
+
 def score_feeds(spark: SparkSession, args: Arguments) -> None:
     """Store the current score of every wearer in the landed feed tables."""
     model = _model(spark, args)
@@ -74,6 +90,12 @@ def replay(spark: SparkSession, args: Arguments) -> None:
     replay_folder(spark, args.folder, topic, args.output, args.delivery or uuid.uuid4().hex)
 
 
+def erase(spark: SparkSession, args: Arguments) -> None:
+    """Copy the tables of personal data without the wearers who have left; see OUTPUT/report."""
+    report = erase_departed(spark, args.data_dir, args.output, args.cutoff)
+    save_table(report, f"{args.output}/report")
+
+
 def query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query on a data folder and store its result as a table."""
     run = all_queries()[args.name]
@@ -111,12 +133,24 @@ def build_parser() -> argparse.ArgumentParser:
 
     sub = command(serve, input_topic="topic of the messages", output_topic="topic of the replies")
     sub.add_argument("--state", required=True, help="folder for position, results and quarantine")
+    sub.add_argument("--partitions", type=int, default=1, help="partitions of the input topic")
+    sub.add_argument(
+        "--position",
+        nargs=2,
+        type=int,
+        action="append",
+        metavar=("PARTITION", "LAST"),
+        help="where a previous consumer finished a partition; counts only at the first start",
+    )
     _add_stream_arguments(sub)
     _add_scoring_arguments(sub)
 
     sub = command(archive, topic="topic of the messages", folder="folder of the archive")
     _add_stream_arguments(sub)
 
+    sub = command(land_feeds, topic="topic of the messages", folder="folder for tables and state")
+    _add_topic_arguments(sub)
+
     sub = command(score_files, folder="folder of message files", output="folder for the results")
     _add_scoring_arguments(sub)
 
@@ -127,6 +161,9 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--replies", action="store_true", help="also store one reply per message")
     _add_scoring_arguments(sub)
 
+    sub = command(score_listed, messages="Parquet table", output="folder for the results")
+    _add_scoring_arguments(sub)
+
     sub = command(score_feeds, data_dir="folder of the four feed tables", output="result table")
     _add_scoring_arguments(sub)
 
@@ -136,6 +173,9 @@ def build_parser() -> argparse.ArgumentParser:
     _add_topic_arguments(sub)
     sub.add_argument("--delivery", help="name of this replay, which a folder topic takes only once")
 
+    sub = command(erase, data_dir="folder of the stored tables", output="new folder for the copies")
+    sub.add_argument("--cutoff", required=True, help="erase who has sent nothing since this day")
+
     sub = command(query)
     sub.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
     sub.add_argument("data_dir", help="folder of the input tables")
@@ -212,12 +252,16 @@ def _add_scoring_arguments(parser: argparse.ArgumentParser) -> None:
     )
 
 
-def _model(spark: SparkSession, args: Arguments) -> Model:
+def _stored_messages(spark: SparkSession, args: Arguments) -> DataFrame:
+    return spark.read.schema(MESSAGE_SCHEMA).parquet(args.messages, recursiveFileLookup=True)
+
+
+def _model(spark: SparkSession, args: Arguments, any_field: bool = False) -> Model:
     paths = (args.scaler, args.model, args.features, args.parameters)
     if args.models and not any(paths) and not args.float32:
         return load_model(spark, args.models, args.model_name)
     if all(paths) and not args.models:
-        return load_model_files(spark, ModelFiles(*paths), args.float32)
+        return load_model_files(spark, ModelFiles(*paths), args.float32, any_field)
     raise SystemExit(
         "give either --models, or --scaler, --model, --features, --parameters and perhaps --float32"
     )

@@ -1,15 +1,11 @@
 """The results of ``wearily.plans.files`` in DuckDB SQL, over views named like the tables."""
 
-from wearily.plans.messages_sql import with_messages
-
-_WITH_FILES = with_messages(
-    "(SELECT file_name AS message_id, NULL::TIMESTAMP AS received_at, body FROM message_files)"
-)
+from wearily.plans.messages_sql import WITH_FILES
 
 FILE_BODIES = "SELECT file_name, body FROM message_files"
 
-FILE_REPLY_ELEMENTS = f"""{_WITH_FILES}
+FILE_REPLY_ELEMENTS = f"""{WITH_FILES}
 SELECT message_id AS file_name, * EXCLUDE (message_id) FROM reply_elements"""
 
-FILE_RESULTS = f"""{_WITH_FILES}
+FILE_RESULTS = f"""{WITH_FILES}
 SELECT message_id AS file_name, * EXCLUDE (message_id, received_at) FROM neural"""

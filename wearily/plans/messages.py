@@ -1,13 +1,23 @@
 """Queries on the stored messages of the input topic."""
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
-from wearily.catalog import DEFAULT_OPTIONS, TOTAL_METRICS, FeatureOptions
+from wearily.catalog import DEFAULT_OPTIONS, TOTAL_METRICS, FeatureOptions, feature_name
 from wearily.functions.dates import received_between
+from wearily.jobs.erasure import erase_departed
 from wearily.jobs.incremental import DailyFeatureStore
-from wearily.jobs.messages import score_to_tables, set_aside, validate_to_tables
+from wearily.jobs.messages import (
+    score_and_report_features,
+    score_to_tables,
+    set_aside,
+    validate_to_tables,
+)
 from wearily.models.artifacts import ModelFiles, export_model_files, load_model_files
 from wearily.models.registry import load_model, load_models
+from wearily.models.spec import Model
 from wearily.operators import deliveries, json_paths, payload_series, payloads, replies
 from wearily.operators.payload_days import judge_messages, payload_daily_features, score_messages
 from wearily.operators.quality import payload_issues
@@ -16,6 +26,14 @@ from wearily.sources.stored import save_lines, save_table
 from wearily.sources.tables import read_table
 
 PAYLOAD_KEY = ("message_id", "user_pos")
+CANDIDATE_FEATURES = (
+    "minutesAsleep",
+    "timeInBed",
+    "levels.summary.deep.count",
+    "levels.summary.restless.minutes",
+    "distance_km_mean",
+    "moderately_active_minutes_tracker",
+)
 
 
 def decode_payloads(
@@ -144,6 +162,28 @@ def score_with_supplied_artifacts(
     return replies.payload_results(outcomes, ["message_id"])
 
 
+def score_listed_features(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_name: str = "linear",
+    replaced: str = "calories_mean",
+    candidates: Sequence[str] = CANDIDATE_FEATURES,
+    options: FeatureOptions = FeatureOptions(age_year=None),
+    output: str | None = None,
+) -> DataFrame:
+    """Each payload's result with each of some undeclared fields in the place of one feature."""
+    model = load_model(spark, data_dir, model_name)
+
+    def with_feature(listed: str) -> Model:
+        swap = {replaced: feature_name(listed, any_field=True)}
+        return replace(model, name=listed, features=tuple(swap.get(f, f) for f in model.features))
+
+    models, folder = list(map(with_feature, candidates)), output_folder(spark, output)
+    scores = score_and_report_features(_messages(spark, data_dir), models, folder, options)
+    return scores.withColumnRenamed("model_name", "feature")
+
+
 def format_results(spark: SparkSession, data_dir: str, *, model_name: str = "neural") -> DataFrame:
     """Each payload's score and latest day as the texts that its reply carries."""
     models = load_models(spark, data_dir, [model_name])
@@ -181,5 +221,12 @@ def repeatedly_rejected_users(
     return deliveries.rejection_streaks(judge_messages(_messages(spark, data_dir), models))
 
 
+def erase_departed_wearers(
+    spark: SparkSession, data_dir: str, *, cutoff: str = "2024-03-25", output: str | None = None
+) -> DataFrame:
+    """Copy all personal data without the wearers who have left, and count what is left of each."""
+    return erase_departed(spark, data_dir, output_folder(spark, output), cutoff)
+
+
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "topic_messages")

@@ -151,6 +151,9 @@ reply_elements AS (
 
 
 WITH_MESSAGES = with_messages("topic_messages")
+WITH_FILES = with_messages(
+    "(SELECT file_name AS message_id, NULL::TIMESTAMP AS received_at, body FROM message_files)"
+)
 
 PAYLOAD_SIZES = f"""{WITH_MESSAGES}
 SELECT {_KEY}, p.userid, date_of_birth, weight, height,
@@ -263,3 +266,54 @@ ordered AS (
 SELECT userid, count(*) AS n_rejected, min(received_at) AS rejected_since,
     last(status ORDER BY received_at, {_KEY}) AS last_status, last_ok_at
 FROM ordered WHERE n_ok = 0 GROUP BY ALL HAVING n_rejected > 1"""
+
+LISTED_FEATURE_RESULTS = f"""{WITH_MESSAGES},
+candidates(feature) AS (
+    VALUES ('minutesAsleep'), ('timeInBed'), ('levels.summary.deep.count'),
+        ('levels.summary.restless.minutes'), ('distance_km_mean'),
+        ('moderately_active_minutes_tracker')),
+named_keys AS (
+    SELECT {_KEY}, metric, is_rate, value_key,
+        metric || '_' || split(value_key, '.')[-1] || if(is_rate, '_mean', '') AS feature,
+        min([seq, list_position(json_keys(item), value_key)]) AS first_seen
+    FROM value_fields GROUP BY {_KEY}, metric, is_rate, value_key
+    QUALIFY count(*) OVER (PARTITION BY {_KEY}, metric) > 1
+        AND first_seen = max(first_seen) OVER (PARTITION BY {_KEY}, feature)),
+listed AS (
+    SELECT feature, {_KEY}, day, {number_of("json_extract_string(item, '$.' || feature)")} AS value
+    FROM candidates, (FROM logs WHERE is_main
+        QUALIFY row_number() OVER (PARTITION BY {_KEY}, day ORDER BY seq) = 1)
+    UNION ALL
+    SELECT feature, {_KEY}, day, if(is_rate, value_mean, value_first)
+    FROM named_keys JOIN series_days USING ({_KEY}, metric, value_key)),
+histories AS (
+    SELECT feature, {_KEY}, count(*) AS n_days, list(day ORDER BY day)[-3:] AS days,
+        flatten(list([value, steps, bmi] ORDER BY day)[-3:]) AS inputs
+    FROM listed JOIN daily USING ({_KEY}, day) SEMI JOIN accepted USING ({_KEY})
+    WHERE value + steps + bmi IS NOT NULL GROUP BY feature, {_KEY}),
+linear AS (
+    SELECT weights, bias, list(scale_mul ORDER BY feature_pos) AS factors,
+        list(scale_add ORDER BY feature_pos) AS shifts
+    FROM model_units JOIN model_features USING (model_name)
+    WHERE model_name = 'linear' GROUP BY ALL)
+SELECT feature, {_KEY}, userid,
+    CASE verdict WHEN 'accepted' THEN coalesce(n_days, 0)::INT END AS n_complete,
+    CASE WHEN verdict <> 'accepted' THEN verdict WHEN n_complete < 3 THEN 'insufficient_days'
+        WHEN days[3] - days[1] > 10 THEN 'stale_window' ELSE 'ok' END AS status,
+    CASE status WHEN 'ok' THEN bias + list_sum([weights[i + 1]
+        * (inputs[i + 1] * factors[i % 3 + 1] + shifts[i % 3 + 1]) FOR i IN range(9)]) END AS fas,
+    CASE status WHEN 'ok' THEN days[3] END AS latest_day
+FROM (FROM verdicts, candidates, linear) LEFT JOIN histories USING (feature, {_KEY})"""
+
+ERASURE_COUNTS = f"""
+WITH records(table_name, userid, received_at) AS (
+    FROM ({WITH_MESSAGES} SELECT 'topic_messages', userid, received_at FROM payloads)
+    UNION ALL FROM ({WITH_FILES} SELECT 'message_files', userid, received_at FROM payloads)
+    UNION ALL SELECT 'activity_samples', userid, received_at FROM activity_samples
+    UNION ALL SELECT 'heart_days', userid, received_at FROM heart_days
+    UNION ALL SELECT 'sleep_logs', userid, received_at FROM sleep_logs
+    UNION ALL SELECT 'wearer_profiles', userid, received_at FROM wearer_profiles
+    UNION ALL SELECT 'fatigue_surveys', userid, NULL FROM fatigue_surveys)
+SELECT table_name, userid, max(max(received_at)) OVER (PARTITION BY userid) AS last_contact,
+    count(*) AS n_before, if(last_contact < TIMESTAMP '2024-03-25', 0, n_before) AS n_after
+FROM records WHERE userid IS NOT NULL GROUP BY table_name, userid"""

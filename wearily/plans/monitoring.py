@@ -5,12 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wearily.catalog import DEFAULT_OPTIONS, FeatureOptions
 from wearily.models.registry import load_inputs, load_model, load_models
-from wearily.operators import coverage, estimates, scoring, summaries
+from wearily.operators import coverage, estimates, reconciling, scoring, summaries
+from wearily.operators.daily import History
+from wearily.operators.deliveries import latest_day_rows
+from wearily.operators.payload_days import payload_daily_features
 from wearily.operators.profiles import current_profiles
 from wearily.operators.windows import model_days
 from wearily.plans.inputs import read_history
-from wearily.sources.tables import read_table
+from wearily.sources.folders import checkpointed, output_folder
+from wearily.sources.stored import save_table
+from wearily.sources.tables import Feeds, read_table
 from wearily.statuses import OK
 
 
@@ -72,6 +78,37 @@ def weekly_fatigue_trend(
     return summaries.weekly_trend(scores.where(F.col("status") == OK))
 
 
+def fatigue_episodes(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_name: str = "neural",
+    limit: float = 22.0,
+    min_days: int = 3,
+) -> DataFrame:
+    """Each wearer's spells of sustained high fatigue and how they ended, for following up."""
+    model = load_model(spark, data_dir, model_name)
+    scores = scoring.daily_scores(read_history(spark, data_dir, [model]), model)
+    return summaries.high_spells(scores.where(F.col("status") == OK), limit, min_days)
+
+
+def reconcile_deliveries(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    options: FeatureOptions = DEFAULT_OPTIONS,
+    output: str | None = None,
+) -> DataFrame:
+    """Per feature, how well the messages that get scored agree with the feeds that models are
+    fitted on. Every difference is stored in the table ``output/differences``."""
+    names = [feature.name for feature in options.features()]
+    sent = payload_daily_features(read_table(spark, data_dir, "topic_messages"), names, options)
+    landed = History.of(Feeds.read(spark, data_dir), names, options).daily()
+    days = checkpointed(reconciling.side_by_side(latest_day_rows(sent), landed, names))
+    save_table(reconciling.differences(days, names), f"{output_folder(spark, output)}/differences")
+    return reconciling.agreement(days, names)
+
+
 def feature_drift(spark: SparkSession, data_dir: str, *, model_name: str = "neural") -> DataFrame:
     """Week by week, whether the data still fits the scaler that a model was fitted with."""
     (model,) = load_inputs(spark, data_dir, [model_name])

@@ -1,7 +1,9 @@
 """The exact results of ``wearily.plans.monitoring`` in DuckDB SQL, and the values that its
 estimates are judged by."""
 
-from wearily.plans.feeds_sql import WITH_FEEDS
+from wearily.catalog import DEFAULT_OPTIONS
+from wearily.plans.feeds_sql import DAILY_FEATURES, WITH_FEEDS
+from wearily.plans.messages_sql import LATEST_DAY_ROWS
 from wearily.plans.scores_sql import WITH_SCORES
 
 _AGE_BAND = "coalesce((floor(age / 10) * 10)::INT::VARCHAR, 'unknown')"
@@ -85,6 +87,40 @@ SELECT this.*, earlier.fas_mean AS previous_mean
 FROM weeks this LEFT JOIN weeks earlier
     ON earlier.userid = this.userid AND earlier.week_start = this.week_start - 7"""
 
+HIGH_SPELLS = f"""{WITH_SCORES},
+scored_days AS (SELECT userid, day, fas FROM scored WHERE model_name = 'neural' AND status = 'ok'),
+high AS (
+    SELECT *, day - (row_number() OVER (PARTITION BY userid ORDER BY day))::INT AS run
+    FROM scored_days WHERE fas >= 22),
+spells AS (
+    SELECT userid, min(day) AS first_day, max(day) AS last_day, count(*)::INT AS n_days,
+        avg(fas) AS fas_mean, max(fas) AS fas_max
+    FROM high GROUP BY userid, run HAVING n_days >= 3)
+SELECT spells.*, CASE WHEN min(day) = last_day + 1 THEN 'recovered'
+    WHEN count(day) > 0 THEN 'interrupted' ELSE 'open' END AS ending
+FROM spells LEFT JOIN scored_days later ON later.userid = spells.userid AND day > last_day
+GROUP BY spells.userid, first_day, last_day, n_days, fas_mean, fas_max"""
+
+
+def _cells(days: str, side: str) -> str:
+    others = "COLUMNS(* EXCLUDE (userid, day))"
+    numbers = f"SELECT userid, day, {others}::DOUBLE FROM ({days})"
+    return f"(UNPIVOT ({numbers}) ON {others} INTO NAME feature VALUE {side})"
+
+
+DELIVERY_AGREEMENT = f"""
+WITH pairs AS (
+    SELECT *, sent + landed IS NOT NULL AS in_both,
+        CASE WHEN abs(sent - landed) > 1e-6 THEN abs(sent - landed) END AS distance
+    FROM {_cells(LATEST_DAY_ROWS, "sent")}
+    FULL JOIN {_cells(DAILY_FEATURES, "landed")} USING (userid, day, feature))
+SELECT feature, count(*) FILTER (in_both) AS n_both, count(sent) - n_both AS n_only_messages,
+    count(landed) - n_both AS n_only_feeds, count(distance) AS n_differ,
+    avg(sent) FILTER (in_both) AS mean_messages, avg(landed) FILTER (in_both) AS mean_feeds,
+    avg(distance) AS mean_abs_diff, max(distance) AS max_abs_diff
+FROM (SELECT unnest({[feature.name for feature in DEFAULT_OPTIONS.features()]}) AS feature)
+LEFT JOIN pairs USING (feature) GROUP BY feature"""
+
 NEURAL_FEATURE_VALUES = f"""{WITH_SCORES}
 SELECT userid, day, feature, feature_pos, value, scaled_value
 FROM cells SEMI JOIN complete USING (model_name, userid, day) WHERE model_name = 'neural'"""

@@ -1,17 +1,22 @@
 """Queries that run a streaming job over a data folder until nothing is left, and return what it
 stored. Given the same ``output`` again, they resume and take in only new files."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearily.functions.dates import received_between
+from wearily.functions.columns import lookup
+from wearily.functions.dates import moment, received_between
 from wearily.jobs.incremental import Scoreboard
 from wearily.models.registry import load_model
+from wearily.operators.landing import landed_totals
 from wearily.operators.replies import decode_replies
 from wearily.sources.folders import output_folder
 from wearily.sources.tables import read_table, stream_table
-from wearily.sources.topics import FolderTopic
+from wearily.sources.topics import FolderTopic, Handover
 from wearily.streaming import live_tables, service
+from wearily.streaming.landing import LandedFeeds
 from wearily.streaming.runner import drain
 
 
@@ -70,6 +75,55 @@ def stream_model_rollover(
     )
 
 
+def stream_take_over(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_name: str = "neural",
+    finished_before: Sequence[str | None] = ("2024-03-01", "2024-03-15", None),
+    output: str | None = None,
+) -> DataFrame:
+    """What became of each message after the service took over from another consumer.
+
+    That one finished each partition through its last message from before ``finished_before``.
+    """
+    folder, messages = output_folder(spark, output), read_table(spark, data_dir, "topic_messages")
+    partition = Handover(len(finished_before), {}).partition()
+    stop = lookup(partition, {n: moment(day) for n, day in enumerate(finished_before) if day})
+    positions = messages.where(F.col("received_at") < stop).groupBy(partition).max("message_id")
+    offered = Handover(len(finished_before), dict(positions.collect()))
+    handover = service.first_handover(spark, folder, offered)
+
+    model, replies = load_model(spark, data_dir, model_name), FolderTopic(f"{folder}/replies")
+    pending = stream_table(spark, data_dir, "topic_messages").where(~handover.is_handled())
+    drain(service.scoring_service(pending, model, replies, folder))
+
+    elements = decode_replies(replies.read(spark), ["message_id"])
+    answers = elements.groupBy("message_id").agg(
+        F.count_if(F.col("user_pos") <= 0).cast("int").alias("n_replies"),
+        F.count_if(F.col("user_pos") >= 0).cast("int").alias("n_results"),
+        F.avg("fas").alias("fas_mean"),
+    )
+    set_aside = service.read_quarantine(spark, folder).select("message_id", "reason")
+    outcome = F.when(handover.is_handled(), "handled_before").when(F.isnull("reason"), "answered")
+    report = messages.join(answers, "message_id", "left").join(set_aside, "message_id", "left")
+    return report.fillna(0, ["n_replies", "n_results"]).select(
+        "message_id",
+        handover.partition().alias("partition_no"),
+        outcome.otherwise("set_aside").alias("outcome"),
+        *answers.columns[1:],
+    )
+
+
+def stream_land_feeds(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
+    """Land the input topic as the four feed tables; return totals per wearer, feed and day."""
+    landed = LandedFeeds(spark, output_folder(spark, output))
+    drain(landed.follow(stream_table(spark, data_dir, "topic_messages")))
+    return landed_totals(landed.publish())
+
+
 def stream_archive_messages(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
