@@ -29,7 +29,7 @@ def pack_documents(
     encoder: TextEncoder,
     end_id: int,
     tiers: Sequence[int] = (128, 512, 2048),
-    pool_tokens: int = 2**22,
+    pool_tokens: int = 2**21,
 ) -> DataFrame:
     """Pack the ids of every ``text``, followed by ``end_id``, into windows of the ``tiers``' sizes.
 
@@ -54,7 +54,7 @@ def pack_documents(
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
-            for texts in chunks(batch["text"], pool_bytes // 4):
+            for texts in chunks(batch["text"], pool_bytes // 2):
                 ids = pc.binary_join_element_wise(encoder.encode(texts), end, b"")
                 yield pa.record_batch({"doc_id": batch["doc_id"].slice(done, len(ids)), "ids": ids})
                 done += len(ids)
@@ -65,6 +65,7 @@ def pack_documents(
             pieces = _pack_pool(pool, tiers, next_id)
             next_id = pieces["sequence_id"][-1].as_py() + 1
             yield pieces
+            pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     return texts.mapInArrow(pack, _PIECES)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wearily.llm.arrow_texts import use_small_batches
 from wearily.sources.folders import Folder, new_folder
 from wearily.sources.tables import table_path
 
@@ -16,7 +17,11 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def read_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents. A lone file may be one row group, and is dealt out so that no core idles."""
+    """The documents, ready for work on their texts in small batches.
+
+    A lone file may be one row group, and is dealt out so that no core idles.
+    """
+    use_small_batches(spark)
     docs = read_corpus_table(spark, data_dir, "documents")
     source = Folder(spark, table_path(data_dir, "documents"))
     size, cores = source.size() if source.is_file() else 0, spark.sparkContext.defaultParallelism
