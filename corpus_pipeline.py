@@ -20,9 +20,8 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     Null and empty texts go. The other rows are unchanged.
     """
-    model = quality.fit_quality_model(
-        read_corpus_table(spark, sf_dir, "documents"), read_corpus_table(spark, sf_dir, "labels")
-    )
+    labels = read_corpus_table(spark, sf_dir, "labels")
+    model = quality.fit_quality_model(read_corpus(spark, sf_dir), labels)
     return quality.keep_good_documents(docs, model)
 
 
