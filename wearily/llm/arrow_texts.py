@@ -4,20 +4,8 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import SparkSession
 
 CHUNK_BYTES = 2**20
-BATCH_BYTES = 8 * 2**20
-
-
-def use_small_batches(spark: SparkSession) -> None:
-    """Unless the session says otherwise, send texts to Python ``BATCH_BYTES`` at a time.
-
-    A batch is held several times over outside the heap, and Spark's default is eight times as much.
-    """
-    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
-    if spark.conf.get(setting, None) is None:
-        spark.conf.set(setting, BATCH_BYTES)
 
 
 def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -101,10 +101,12 @@ def encode_texts(
 ) -> DataFrame:
     """Add ``ids``: each whole ``text`` as little-endian unsigned 32-bit token ids.
 
-    Every match of ``pattern`` is encoded on its own, and there are no special tokens. Nothing is
-    shuffled. A null or empty text gives no ids, and neither texts nor pre-tokens have a length
-    limit. Repeated rows are each encoded, and no rows give no rows. Other columns are kept, except
-    that one named ``ids`` is replaced.
+    Every match of ``pattern`` is encoded on its own, and there are no special tokens. Letters and
+    digits are those of the Unicode version in the ``regex`` package. Nothing is shuffled.
+
+    A null or empty text gives no ids, and neither texts nor pre-tokens have a length limit.
+    Repeated rows are each encoded, and no rows give no rows. Other columns are kept, except that
+    one named ``ids`` is replaced.
     """
     encode = F.arrow_udf(_encoder(docs.sparkSession, vocabulary, pattern), "binary")
     return docs.withColumn("ids", encode(whole_text()))

@@ -3,10 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearily.llm.arrow_texts import use_small_batches
 from wearily.sources.folders import Folder, new_folder
 from wearily.sources.tables import table_path
 
+# A batch of texts is held several times over outside the heap. Spark's default is 64 MiB.
+BATCH_BYTES = 8 * 2**20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # The least and the most bytes per core for which dealing out a lone file pays.
 _DEALT_BYTES = (2 * 2**20, 128 * 2**20)
 
@@ -17,11 +20,12 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def read_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents, ready for work on their texts in small batches.
+    """The documents, in a session that sends ``BATCH_BYTES`` at a time unless told otherwise.
 
     A lone file may be one row group, and is dealt out so that no core idles.
     """
-    use_small_batches(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
     docs = read_corpus_table(spark, data_dir, "documents")
     source = Folder(spark, table_path(data_dir, "documents"))
     size, cores = source.size() if source.is_file() else 0, spark.sparkContext.defaultParallelism
