@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wearily.frames import small_frame
 from wearily.llm import bpe, line_dedup, packing, pii, quality, sharding, simhash, toxicity
 from wearily.llm.pii_kinds import BASE_RECOGNIZERS
-from wearily.llm.tables import read_corpus, read_corpus_table
+from wearily.llm.tables import read_corpus, read_corpus_table, stored
 from wearily.llm.token_ids import ID_TYPE, tokenizer_path
 from wearily.llm.tokenizing import TextEncoder
 from wearily.llm.top_k import top_k_inner_products
@@ -87,7 +87,8 @@ def byte_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         sharding.record_size().alias("size"),
         F.zeroifnull(F.crc32(F.col("text").cast("binary"))).alias("text_crc32"),
     )
-    return sharding.assign_shards(sized, 24, size=F.col("size")).select(
+    # Finding the ranges reads its input once more, which shouldn't be the texts.
+    return sharding.assign_shards(stored(sized, "sizes"), 24, size=F.col("size")).select(
         *sized.columns,
         F.lit("bytes").alias("law"),
         "shard",
