@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from wearily.frames import with_computed
 from wearily.functions.arrays import bind, running
+from wearily.functions.columns import record
 from wearily.llm.pii_kinds import IMPERSONAL_WORDS, RECOGNIZERS, Recognizer
 from wearily.llm.tables import whole_text
 
@@ -15,7 +16,6 @@ from wearily.llm.tables import whole_text
 CONTEXT_CHARS = 40
 CONTEXT_WEIGHT = 0.35
 
-_SPANS = "array<struct<start: int, priority: int, end: int, kind: string, score: double>>"
 _UTF32_MARK = b"\x00\x00\xfe\xff"
 
 
@@ -73,7 +73,7 @@ def _with_spans(docs: DataFrame, recognizers: Sequence[Recognizer], threshold: f
         F.when(
             F.col("cues")[cues.index(recognizer.cue)],
             _spans_of_kind(text, recognizer, priority, threshold),
-        ).otherwise(F.array().cast(_SPANS))
+        ).otherwise(F.array())
         for priority, recognizer in enumerate(recognizers)
     ]
     return with_computed(cued, spans=bind(F.sort_array(F.concat(*found)), adding_something))
@@ -82,27 +82,27 @@ def _with_spans(docs: DataFrame, recognizers: Sequence[Recognizer], threshold: f
 def _spans_of_kind(text: Column, recognizer: Recognizer, priority: int, threshold: float) -> Column:
     """Cut the text into matches and the gaps around them, whose lengths give the positions."""
 
-    def spans(cut: Column) -> Column:
-        steps = F.transform(cut.matches, lambda match, i: F.length(cut.gaps[i]) + F.length(match))
-        return F.transform(running(steps, add), lambda end, i: span(cut, end, i))
-
-    def span(cut: Column, end: Column, i: Column) -> Column:
-        match = cut.matches[i]
-        fields = F.struct(
-            (end - F.length(match)).alias("start"),
-            F.lit(priority).alias("priority"),
-            end.alias("end"),
-            F.lit(recognizer.kind).alias("kind"),
-            _score(recognizer, cut.gaps[i], cut.gaps[i + 1]).alias("score"),
-        )
-        return F.when(recognizer.validator(match), fields) if recognizer.validator else fields
-
-    pieces = F.struct(
-        F.regexp_extract_all(text, F.lit(recognizer.pattern), 0).alias("matches"),
-        F.split(text, recognizer.pattern).alias("gaps"),
-    )
-    least = 0.0 if recognizer.certain else threshold
-    return F.filter(bind(pieces, spans), lambda found: found.score >= least)
+    def spans(matches: Column, gaps: Column) -> Column:
+        def span(end: Column, i: Column) -> Column:
+            match = matches[i]
+            fields = record(
+                start=end - F.length(match),
+                priority=F.lit(priority),
+                end=end,
+                kind=F.lit(recognizer.kind),
+                score=_score(recognizer, gaps[i], gaps[i + 1]),
+            )
+            return F.when(recognizer.validator(match), fields) if recognizer.validator else fields
+
+        steps = F.transform(matches, lambda match, i: F.length(gaps[i]) + F.length(match))
+        least = 0.0 if recognizer.certain else threshold
+        return F.filter(F.transform(running(steps, add), span), lambda found: found.score >= least)
+
+    def if_any(matches: Column) -> Column:
+        found = bind(F.split(text, recognizer.pattern), lambda gaps: spans(matches, gaps))
+        return F.when(F.size(matches) > 0, found).otherwise(F.array())
+
+    return bind(F.regexp_extract_all(text, F.lit(recognizer.pattern), 0), if_any)
 
 
 def _score(recognizer: Recognizer, before: Column, after: Column) -> Column:
