@@ -1,6 +1,7 @@
 """Made-up messages beyond the limits of Spark's JSON parser, and userids that it would round."""
 
 import json
+import random
 
 import pytest
 from hypothesis import given, settings
@@ -61,6 +62,17 @@ def test_any_json_like_text(spark, insides):
     assert elements(spark, texts) == list(map(plain_elements, texts))
 
 
+def test_one_changed_character_in_a_longer_text(spark):
+    chance = random.Random(0)
+    flat = {f"key {n}": n for n in range(120)}
+    whole = json.dumps([{"flat": [flat], "text": 'a "b" \\' * 130, "rest": [[], {}, [None, 1e-7]]}])
+    texts = [
+        whole[:at] + chance.choice(["", *'[]{},:"\\ 0']) + whole[at + chance.randint(0, 1) :]
+        for at in chance.choices(range(len(whole)), k=1500)
+    ]
+    assert elements(spark, texts) == list(map(plain_elements, texts))
+
+
 def test_a_value_beyond_a_limit_changes_no_other(spark, tmp_path):
     bodies = [f"[{with_note(value)}, {value}, {CLEAN}]" for value in BEYOND_LIMITS]
     extreme = stored_messages(spark, tmp_path, *bodies)

@@ -10,6 +10,7 @@ from wearily.frames import salted_join, spread
 from wearily.operators.activity import ID_BLOCK_BITS, distinct_samples
 from wearily.operators.resample import resample_daily, value_columns
 from wearily.plans import feeds, messages, monitoring, scores, training
+from wearily.sources.merged import MergedTable, by_wearer
 
 LAZY_QUERIES = [
     feeds.align_daily,
@@ -111,6 +112,15 @@ def test_one_shuffle_by_wearer_serves_calendar_profile_and_windows(as_on_a_clust
     assert len(re.findall(r"hashpartitioning\(userid#\d+, day#\d+, \d+\)", plan)) == 4
 
 
+def test_a_lookup_of_wearers_is_pushed_into_the_stored_deltas(spark, tmp_path):
+    wearers = spark.range(100).selectExpr("string(id) AS userid")
+    stored = MergedTable(spark, str(tmp_path), lambda rows: rows.distinct(), by_wearer())
+    stored.merge(wearers)
+    found = stored.read(wearers.where("userid = '7'"))
+    assert "EqualTo(_part," in plan_of(found)
+    assert found.collect() == [("7",)]
+
+
 def test_inputs_with_enough_splits_are_not_spread(spark):
     rows = spark.range(0, 100, 1, spark.sparkContext.defaultParallelism)
     assert spread(rows) is rows

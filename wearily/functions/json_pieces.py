@@ -93,7 +93,7 @@ def _shortened(token: Column) -> Column:
     string = F.concat(start, F.sha2(token, 256), F.when(is_key, '":').otherwise('"'))
     number = F.replace(token.try_cast("double").cast("string"), F.lit("Infinity"), F.lit("1e999"))
     stand_in = F.when(token.startswith('"'), string).otherwise(number)
-    return F.when(F.try_parse_json(alone).isNull(), stand_in).otherwise(token)
+    return F.coalesce(F.when(F.try_parse_json(alone).isNull(), stand_in), token)
 
 
 def _emptied(piece: Column) -> Column:
