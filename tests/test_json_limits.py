@@ -12,7 +12,7 @@ from tests import brute_force
 from tests.builders import EXAMPLE_MODEL, damaged_bodies, example_payload, messages
 from tests.helpers import assert_same_rows, rows_of, tuples_of
 from tests.test_parsing import DOCUMENTS, apply
-from wearily.functions.json_pieces import array_length, take_apart
+from wearily.functions.json_pieces import array_length, is_well_formed, take_apart
 from wearily.jobs.messages import validate_to_tables
 from wearily.operators import json_paths
 from wearily.operators.payload_days import score_messages
@@ -96,6 +96,7 @@ def test_a_fault_behind_a_limit_is_still_found(spark, tmp_path):
     found = unanswerable_messages(stored_messages(spark, tmp_path, *bodies))
     reasons = [reason for _, reason in tuples_of(found, "message_id", "reason")]
     assert reasons == ["malformed"] * 4 + ["not_array"]
+    assert apply(spark, is_well_formed, bodies) == [False] * 4 + [True]
 
 
 def test_payloads_read_alone_equal_those_read_together(spark, tmp_path):

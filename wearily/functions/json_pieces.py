@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wearily.functions.arrays import bind, running
 from wearily.functions.columns import record
-from wearily.functions.json_text import PARSER_DEPTH, opens_array
+from wearily.functions.json_text import PARSER_DEPTH, opens_array, parse_document
 
 # The levels in a slice, which leaves room for a wrapper around it and small objects inside it.
 _SLICE_DEPTH = PARSER_DEPTH - 3
@@ -50,15 +50,29 @@ def take_apart(text: Column) -> Column:
         found = F.when(opens_array(text), versions).otherwise(F.array())
         return F.when(_is_one_value(pieces), found)
 
-    return F.when(F.is_valid_utf8(text) & text.rlike(_ONLY_TOKENS), bind(_pieces(text), elements))
+    return _from_pieces(text, elements)
+
+
+def is_well_formed(text: Column) -> Column:
+    """Whether ``text`` is exactly one JSON value, of any size and depth."""
+    return parse_document(text).isNotNull() | _from_pieces(text, _is_one_value).eqNullSafe(True)
 
 
 def array_length(text: Column) -> Column:
     """The number of elements if well-formed JSON text is an array, else null."""
-    counted = F.coalesce(F.json_array_length(text), F.array_size(take_apart(text)))
+
+    def count(pieces: Column) -> Column:
+        return F.array_size(F.filter(pieces, _separates_elements)) + 1
+
+    counted = F.coalesce(F.json_array_length(text), _from_pieces(text, count))
     return F.when(opens_array(text), counted)
 
 
+def _from_pieces(text: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of the text's pieces; null if it holds anything but JSON's tokens."""
+    return F.when(F.is_valid_utf8(text) & text.rlike(_ONLY_TOKENS), bind(_pieces(text), use))
+
+
 def _pieces(text: Column) -> Column:
     """The tokens with their ``depth``. Brackets lie at the depth of what they enclose.
 
@@ -121,10 +135,13 @@ def _is_one_value(pieces: Column) -> Column:
     return balanced & F.forall(F.split(F.array_join(by_layer["text"], ""), _CUT), is_sound)
 
 
+def _separates_elements(piece: Column) -> Column:
+    return (piece["depth"] == 1) & (piece["text"] == ",")
+
+
 def _element_texts(pieces: Column, spell: Callable[[Column], Column]) -> Column:
     def spelled(piece: Column) -> Column:
-        separates = (piece["depth"] == 1) & piece["text"].startswith(",")
-        return F.when(separates, _CUT).otherwise(spell(piece))
+        return F.when(_separates_elements(piece), _CUT).otherwise(spell(piece))
 
     inside = F.slice(pieces, 2, F.array_size(pieces) - 2)
     return F.array_remove(F.split(F.array_join(F.transform(inside, spelled), ""), _CUT), "")

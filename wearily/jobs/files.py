@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from wearily.catalog import DEFAULT_OPTIONS, FeatureOptions
 from wearily.frames import cached, with_computed
-from wearily.functions.json_pieces import take_apart
-from wearily.functions.json_text import allow_repeated_keys, on_one_line, parse_document
+from wearily.functions.json_pieces import is_well_formed
+from wearily.functions.json_text import allow_repeated_keys, on_one_line
 from wearily.models.spec import Model
 from wearily.operators.payload_days import score_messages
 from wearily.operators.replies import payload_results, reply_messages
@@ -52,8 +52,7 @@ def replay_folder(
     """
     allow_repeated_keys(spark)
     body = F.col("body")
-    is_well_formed = parse_document(body).isNotNull() | take_apart(body).isNotNull()
-    line = F.when(is_well_formed, on_one_line(body))
+    line = F.when(is_well_formed(body), on_one_line(body))
     checked = with_computed(read_documents(spark, folder), line=line)
     with cached(checked.select("file_name", F.col("line").alias("body"))) as files:
         topic.publish(files.where(body.isNotNull()), delivery)

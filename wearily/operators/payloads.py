@@ -236,6 +236,7 @@ def _parts() -> Column:
     return F.when(needed, F.transform(take_apart(F.col("body")), condensed))
 
 
+@built_once
 def _no_reply_reason() -> Column:
     body = F.col("body")
     fault = F.when(is_blank(body), "empty").otherwise("malformed")
