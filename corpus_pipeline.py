@@ -5,6 +5,8 @@ All but the last return the columns of ``documents``. Null ids and texts, repeat
 columns and empty tables are treated as each stage's operator describes.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from wearily.llm.queries import END_OF_DOCUMENT, PACKING_TOKENIZER
 from wearily.llm.tables import read_corpus, read_corpus_table, stored
 from wearily.llm.token_ids import tokenizer_path
 from wearily.llm.tokenizing import TextEncoder
+from wearily.session import build_session
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,8 +73,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    args = parser.parse_args()
+    run(build_session(), args.data_dir).write.parquet(args.output)
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     """Make ``n_chars``, if there is such a column, the length of the text as it is now."""
     if "n_chars" not in docs.columns:
         return docs
     return docs.withColumn("n_chars", F.length("text").cast("long"))
+
+
+if __name__ == "__main__":
+    main()
