@@ -118,7 +118,7 @@ def test_a_load_rescores_only_its_wearers_and_may_be_repeated(spark, tmp_path):
 
     def after(load, load_no):
         scoreboard = Scoreboard(spark, str(tmp_path), TWO_DAYS)
-        scoreboard.add(load, first.wearer_profiles, load_no)
+        scoreboard.add(load, load_no)
         return tuples_of(scoreboard.read(), "userid", "status", "fas", "first_load", "last_load")
 
     bo = ("bo", "insufficient_days", None, 1, 1)
@@ -128,6 +128,20 @@ def test_a_load_rescores_only_its_wearers_and_may_be_repeated(spark, tmp_path):
     assert after(feeds(spark, [sample(5, 9, 1)]), 3) == [("ann", "stale_window", None, 1, 3), bo]
 
 
+def test_a_scoreboard_keeps_the_latest_profile_in_whatever_load_it_came(spark, tmp_path):
+    def score_after(load_no, new_samples, new_profiles):
+        scoreboard = Scoreboard(spark, str(tmp_path), TWO_DAYS)
+        scoreboard.add(feeds(spark, new_samples, new_profiles), load_no)
+        return tuples_of(scoreboard.read(), "fas", "last_load")
+
+    assert score_after(1, [sample(1, 1, 1), sample(2, 2, 2)], []) == [(None, 1)]
+    assert score_after(2, [], [profile(2, 500)]) == [(102.5, 2)]
+    assert score_after(3, [], [profile(1, 0)]) == [(102.5, 3)]
+    whole_table = table(spark, "wearer_profiles", [profile(2, 500), profile(3, 0)])
+    Scoreboard(spark, str(tmp_path), TWO_DAYS).learn_profiles(whole_table)
+    assert score_after(4, [sample(3, 2, 2)], []) == [(102, 4)]
+
+
 def test_rate_statistics_take_each_load_once_in_any_order(spark, tmp_path):
     loads = {1: [sample(1, 1, 1), sample(2, 2, 2)], 2: [sample(3, 2, 4), sample(4, 20, "NaN")]}
     stats = DailyRateStats(spark, str(tmp_path))

@@ -13,7 +13,7 @@ from wearily.operators.activity import distinct_samples
 from wearily.operators.daily import History, day_states, day_values
 from wearily.operators.deliveries import latest_day_rows
 from wearily.operators.payload_days import payload_daily_features
-from wearily.operators.profiles import current_profiles
+from wearily.operators.profiles import combine_versions, latest_versions, profile_features
 from wearily.operators.resample import combine_states, series_states, value_columns
 from wearily.operators.scoring import current_scores
 from wearily.sources.merged import Load, MergedTable, by_wearer
@@ -80,8 +80,9 @@ class DailyRateStats:
 class Scoreboard:
     """Every wearer's current score, of which a load recomputes only those that it touches.
 
-    The day states are stored beside the scores and clustered by wearer, so rescoring reads a few
-    rows per day of the touched wearers. A load that was stopped can simply be given again.
+    The day states and the latest profiles are stored beside the scores and clustered by wearer, so
+    rescoring reads a few rows per day of the touched wearers. A load that was stopped can simply be
+    given again.
     """
 
     def __init__(
@@ -96,17 +97,25 @@ class Scoreboard:
         self._options = options
         combine_days = partial(combine_states, key=["userid"])
         self._days = MergedTable(spark, f"{folder}/days", combine_days, by_wearer())
+        self._profiles = MergedTable(spark, f"{folder}/profiles", combine_versions, by_wearer())
         self._scores = MergedTable(spark, f"{folder}/scores", _latest_scores)
 
-    def add(self, new: Feeds, profiles: DataFrame, load_no: int) -> None:
-        """Apply a load of records. ``profiles`` holds all profile versions so far.
+    def add(self, new: Feeds, load_no: int) -> None:
+        """Apply a load of records.
 
         Loads are numbered in rising order, and copies of a record must fall in one load.
         """
-        states = stack([*day_states(new, self.features), new.wearers()])
-        self.add_states(states, profiles, Load("feeds", load_no))
+        load = Load("feeds", load_no)
+        self._profiles.merge(latest_versions(new.wearer_profiles), load)
+        self.add_states(stack([*day_states(new, self.features), new.wearers()]), load)
 
-    def add_states(self, states: DataFrame, profiles: DataFrame, load: Load) -> None:
+    def learn_profiles(self, profiles: DataFrame) -> None:
+        """Store what is new in a whole profile table. It counts when a wearer is next scored."""
+        latest = latest_versions(profiles)
+        new = latest.subtract(self._profiles.deltas()) if self._profiles.exists() else latest
+        self._profiles.merge(new)
+
+    def add_states(self, states: DataFrame, load: Load) -> None:
         """Merge in the day states of new records and rescore their wearers.
 
         Every wearer of the load, even one without a usable record, has a state without a day.
@@ -117,7 +126,7 @@ class Scoreboard:
         their_days = self._days.read(touched).where(F.col("day").isNotNull())
         history = History(
             day_values(their_days, self.features),
-            current_profiles(profiles.join(touched, "userid", "left_semi"), self._options),
+            profile_features(self._profiles.read(touched), self._options),
             touched,
             self.features,
         )

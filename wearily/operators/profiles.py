@@ -14,7 +14,12 @@ from wearily.functions.profile import profile_measures
 def latest_versions(profiles: DataFrame, key: Sequence[str] = ("userid",)) -> DataFrame:
     """The struct ``profile`` that each key sent last. Older versions never fill its nulls."""
     version = F.struct("received_at", "profile_id", "date_of_birth", "gender", "weight", "height")
-    return profiles.groupBy(*key).agg(F.max(version).alias("profile"))
+    return combine_versions(profiles.select(*key, version.alias("profile")), key)
+
+
+def combine_versions(versions: DataFrame, key: Sequence[str] = ("userid",)) -> DataFrame:
+    """One row per key from any number of results of :func:`latest_versions`."""
+    return versions.groupBy(*key).agg(F.max("profile").alias("profile"))
 
 
 def current_profiles(
@@ -23,8 +28,14 @@ def current_profiles(
     key: Sequence[str] = ("userid",),
 ) -> DataFrame:
     """The profile_id, age, gender code, weight, height and bmi of each key's latest profile."""
-    allow_repeated_keys(profiles.sparkSession)
-    latest = latest_versions(profiles, key)
+    return profile_features(latest_versions(profiles, key), options, key)
+
+
+def profile_features(
+    latest: DataFrame, options: FeatureOptions, key: Sequence[str] = ("userid",)
+) -> DataFrame:
+    """:func:`current_profiles` from a result of :func:`latest_versions`."""
+    allow_repeated_keys(latest.sparkSession)
     return latest.select(*key, "profile.profile_id", *profile_columns(options))
 
 

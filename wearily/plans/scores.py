@@ -179,8 +179,7 @@ def rescore_changed_users(
     model = load_model(spark, data_dir, model_name)
     scoreboard = Scoreboard(spark, output_folder(spark, output), model)
     for load_no, (start, end) in enumerate(pairwise([None, *sorted(cuts), None]), start=1):
-        profiles = feeds.wearer_profiles.where(received_between(None, end))
-        scoreboard.add(feeds.where(received_between(start, end)), profiles, load_no)
+        scoreboard.add(feeds.where(received_between(start, end)), load_no)
     return scoreboard.read()
 
 

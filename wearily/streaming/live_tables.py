@@ -190,15 +190,17 @@ def follow_samples(
 ) -> DataStreamWriter:
     """Keep a scoreboard current from a stream of activity samples and a fixed profile table.
 
-    Devices needn't resend their history, as the scoreboard remembers each wearer's days.
+    Devices needn't resend their history, as the scoreboard remembers each wearer's days. The
+    profiles are read once, now, and not with every batch.
     """
     if others := [f.name for f in scoreboard.features if f.source in (HEART, SLEEP)]:
         raise ValueError(f"features {others} can't be made from activity samples")
+    scoreboard.learn_profiles(profiles)
 
     def rescore(batch: DataFrame, ledger: DataFrame | None, batch_no: int) -> None:
         frames = activity_states(batch, scoreboard.features, ledger=ledger)
         states = [combine_states(frame, ["userid"]) for frame in frames]
         wearers = batch.select("userid").distinct()
-        scoreboard.add_states(stack([*states, wearers]), profiles, Load("stream", batch_no))
+        scoreboard.add_states(stack([*states, wearers]), Load("stream", batch_no))
 
     return for_each_sample_batch(samples, counted_metrics(scoreboard.features), folder, rescore)
