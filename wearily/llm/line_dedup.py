@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wearily.frames import with_computed
 from wearily.llm.ordering import with_ordinals, with_prefix_sums
-from wearily.llm.suffix_array import name_suffixes, suffix_array
+from wearily.llm.suffix_array import SUFFIX_ID, name_suffixes, suffix_array
 from wearily.llm.tables import document_key, keyed_rows, stored
 
 _WORD_CHARACTER = r"[^\x20\x09-\x0D]"
@@ -33,10 +33,10 @@ def dedup_lines(docs: DataFrame, min_lines: int = 3, min_chars: int = 50) -> Dat
     if min_lines < 1:
         raise ValueError("min_lines must be at least 1")
     listed = docs.select(document_key().alias("key"), _line_ids(F.col("text")).alias("lines"))
-    sequences = with_ordinals(listed.dropDuplicates(["key"]), ["key"]).withColumnRenamed(
-        "ordinal", "sequence"
-    )
-    suffixes = name_suffixes(_repeated_lines(sequences, min_lines, min_chars))
+    listed = stored(listed.withColumn("row", F.monotonically_increasing_id()), "line-ids")
+    distinct = listed.groupBy("key").agg(F.min("row").alias("row"))
+    sequences = with_ordinals(distinct, ["key"]).withColumnRenamed("ordinal", "sequence")
+    suffixes = name_suffixes(_repeated_lines(listed, sequences, min_lines, min_chars))
     runs = _repeated_runs(suffix_array(suffixes), min_lines)
     deletions = _deleted_lines(suffixes, runs).join(sequences.select("sequence", "key"), "sequence")
     deletions = stored(deletions.select("key", "removed"), "deleted-lines")
@@ -63,18 +63,21 @@ def _line_ids(text: Column) -> Column:
             number.alias("number"),
             F.length(line).alias("chars"),
         )
-        return F.when(line.rlike(_WORD_CHARACTER), fields)
+        # The comparison settles most lines by their first byte.
+        return F.when((line >= "!") | line.rlike(_WORD_CHARACTER), fields)
 
     return F.array_compact(F.transform(F.split(text, "\n"), describe))
 
 
-def _repeated_lines(sequences: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
-    """The lines that occur twice or more, as symbols in stretches.
+def _repeated_lines(
+    listed: DataFrame, sequences: DataFrame, min_lines: int, min_chars: int
+) -> DataFrame:
+    """The lines that occur twice or more, as symbols in stretches of the ``sequences``.
 
     ``shortest`` is the number of lines that a run starting there needs in order to count.
     """
     line_id = ["id_high", "id_low"]
-    lines = sequences.select("sequence", F.posexplode("lines")).select("sequence", "pos", "col.*")
+    lines = listed.select("row", F.posexplode("lines")).select("row", "pos", "col.*")
     repeated = lines.groupBy(line_id).count().where("count > 1").drop("count")
     symbols = with_ordinals(repeated, line_id).withColumnRenamed("ordinal", "symbol")
 
@@ -83,7 +86,8 @@ def _repeated_lines(sequences: DataFrame, min_lines: int, min_chars: int) -> Dat
         (F.sum("chars").over(in_order.rowsBetween(0, count - 1)) < min_chars).cast("int")
         for count in range(1, min_lines)
     ]
-    marked = lines.join(symbols, line_id).withColumns(
+    placed = lines.join(symbols, line_id).join(sequences.drop("key"), "row")
+    marked = placed.withColumns(
         {
             "stretch": F.col("pos") - F.row_number().over(in_order),
             "shortest": sum(too_short, F.lit(1)),
@@ -115,7 +119,7 @@ def _repeated_runs(entries: DataFrame, min_lines: int) -> DataFrame:
         for depth, name in zip(depths, opens)
     ]
     members = with_prefix_sums(entries, **opens).select(
-        "names", "remaining", "copies", "first", "lcp", F.inline(F.array(*intervals))
+        *SUFFIX_ID, "copies", "first", "lcp", F.inline(F.array(*intervals))
     )
     members = stored(members.where("depth <= remaining"), "interval-members")
     shared = F.when(F.col("lcp") >= F.col("depth"), F.col("lcp")).otherwise(F.col("remaining"))
@@ -124,7 +128,7 @@ def _repeated_runs(entries: DataFrame, min_lines: int) -> DataFrame:
         F.sum("copies").alias("copies"),
     )
     runs = stored(runs.where("copies > 1").drop("copies"), "repeated-runs")
-    by_suffix = members.join(runs, ["depth", "interval"]).groupBy("names")
+    by_suffix = members.join(runs, ["depth", "interval"]).groupBy(SUFFIX_ID)
     return stored(by_suffix.agg(F.collect_set("run").alias("runs")), "suffix-runs")
 
 
@@ -137,7 +141,7 @@ def _deleted_lines(suffixes: DataFrame, runs: DataFrame) -> DataFrame:
     longest = F.array_max(F.filter("runs", is_later_copy).getField("length"))
     in_order = Window.partitionBy("sequence").orderBy("pos")
     covered = (
-        suffixes.join(runs, "names")
+        suffixes.join(runs, SUFFIX_ID)
         .select("sequence", "pos", "number", (F.col("pos") + longest).alias("copy_end"))
         .withColumn("reach", F.max("copy_end").over(in_order))
         .where("reach > pos")

@@ -15,6 +15,9 @@ from wearily.frames import stack
 from wearily.llm.ordering import with_index, with_ordinals
 from wearily.llm.tables import stored
 
+# The last of its names and its length tell a suffix from all others, and are cheaper to move.
+SUFFIX_ID = ["name", "remaining"]
+
 # The name of what follows a stretch; it sorts before all others.
 _END = -1
 
@@ -23,7 +26,8 @@ def name_suffixes(symbols: DataFrame) -> DataFrame:
     """Replace ``symbol`` by ``names``, which are equal for equal suffixes and sort like them.
 
     Each level sorts the distinct pairs of a name and the name one span further on. A stretch takes
-    no more part once the span exceeds it, and all ends when a level splits no name.
+    no more part once the span exceeds it, and all ends when a level splits no name. ``name`` is
+    the last of the names.
     """
     named = symbols.withColumn("names", F.array("symbol")).drop("symbol")
     finished, span = [], 1
@@ -40,18 +44,19 @@ def name_suffixes(symbols: DataFrame) -> DataFrame:
         named, span = named.drop("head", "tail", "ordinal"), 2 * span
     # Names beyond the first that covers a whole suffix depend on how long its stretch took part.
     needed = F.length(F.bin("remaining")) + 1
-    return stack(finished).drop("head", "tail").withColumn("names", F.slice("names", 1, needed))
+    suffixes = stack(finished).drop("head", "tail").withColumn("names", F.slice("names", 1, needed))
+    return suffixes.withColumn("name", F.element_at("names", -1))
 
 
 def suffix_array(suffixes: DataFrame) -> DataFrame:
     """The distinct suffixes of :func:`name_suffixes` in order, one row for all copies of each.
 
-    Returns ``names``, ``remaining``, the number of ``copies``, the ``first`` copy's sequence and
+    Returns ``name``, ``remaining``, the number of ``copies``, the ``first`` copy's sequence and
     position, ``ordinal`` and ``index`` for the place in the array, and ``lcp``, the number of
     leading symbols shared with the entry before.
     """
-    distinct = suffixes.groupBy("names").agg(
-        F.min("remaining").alias("remaining"),
+    distinct = suffixes.groupBy(SUFFIX_ID).agg(
+        F.any_value("names").alias("names"),
         F.count("*").alias("copies"),
         F.min(F.struct("sequence", "pos")).alias("first"),
     )
@@ -60,22 +65,18 @@ def suffix_array(suffixes: DataFrame) -> DataFrame:
         (F.col("index") + 1).alias("index"),
         F.col("first").alias("other"),
         F.col("names").alias("other_ahead"),
+        F.col("remaining").alias("other_remaining"),
     )
-    pending = entries.join(before, "index", "left").withColumns(
-        {"first_ahead": F.col("names"), "lcp": F.lit(0)}
-    )
+    neighbours = entries.withColumnRenamed("names", "first_ahead").join(before, "index", "left")
     # Each step skips the longest span on which both sides agree, so it is shorter than the last.
-    settled = []
-    while True:
-        step = _longest_equal_span(F.col("first_ahead"), F.col("other_ahead"))
-        advanced = pending.withColumn("step", step).withColumn("lcp", F.col("lcp") + F.col("step"))
-        advanced = stored(advanced.drop("first_ahead", "other_ahead"), "common-prefixes")
-        settled.append(advanced.where("step <= 1"))
-        pending = advanced.where("step > 1")
-        if pending.isEmpty():
-            return stack(settled).drop("other", "step")
+    is_open = (F.col("step") > 1) & (F.col("lcp") < F.col("other_remaining"))
+    steps = [_stepped(neighbours.withColumn("lcp", F.lit(0)))]
+    ahead = _within_reach(suffixes, steps[0].where(is_open))
+    while not (pending := steps[-1].where(is_open)).isEmpty():
         for side in ("first", "other"):
-            pending = _with_names_ahead(pending, suffixes, side)
+            pending = _with_names_ahead(pending, ahead, side)
+        steps.append(_stepped(pending))
+    return stack(steps).where(~is_open).drop("other", "other_remaining", "step")
 
 
 def _with_halves(named: DataFrame, span: int) -> DataFrame:
@@ -91,10 +92,29 @@ def _longest_equal_span(names: Column, others: Column) -> Column:
     return F.when(levels > 0, F.pow(2, levels - 1).cast("int")).otherwise(0)
 
 
+def _stepped(pairs: DataFrame) -> DataFrame:
+    """Add to ``lcp`` the ``step`` on which the names ahead of both sides agree."""
+    step = _longest_equal_span(F.col("first_ahead"), F.col("other_ahead"))
+    advanced = pairs.withColumn("step", step).withColumn("lcp", F.col("lcp") + F.col("step"))
+    return stored(advanced.drop("first_ahead", "other_ahead"), "common-prefixes")
+
+
+def _within_reach(suffixes: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The suffixes that the later steps of ``pairs`` can land on, so that no step reads them all.
+
+    Those steps add up to less than the first.
+    """
+    sides = pairs.select("step", F.inline(F.array("first", "other")))
+    reach = sides.groupBy("sequence").agg(
+        F.min(F.col("pos") + F.col("step")).alias("nearest"),
+        F.max(F.col("pos") + 2 * F.col("step").cast("long")).alias("farthest"),
+    )
+    reached = suffixes.join(reach, "sequence").where("pos BETWEEN nearest AND farthest")
+    return stored(reached.select("sequence", "pos", "names"), "suffixes-ahead")
+
+
 def _with_names_ahead(pairs: DataFrame, suffixes: DataFrame, side: str) -> DataFrame:
     """Add the names of the suffix ``lcp`` symbols into one side; null if its stretch ends there."""
-    ahead = suffixes.where("stretch_length - remaining > 1").select(
-        "sequence", "pos", F.col("names").alias(f"{side}_ahead")
-    )
+    ahead = suffixes.withColumnRenamed("names", f"{side}_ahead")
     place = {"sequence": F.col(f"{side}.sequence"), "pos": F.col(f"{side}.pos") + F.col("lcp")}
     return pairs.withColumns(place).join(ahead, list(place), "left").drop(*place)
