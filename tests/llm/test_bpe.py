@@ -1,6 +1,7 @@
 """The encoder against the tiktoken library, and decoding as its inverse."""
 
 import hashlib
+import sys
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ from tests.llm.corpora import ODD_TEXTS, documents, frame, prose, sample_texts,
 from wearily.llm import queries
 from wearily.llm.bpe import SPLIT_PATTERN, Vocabulary, decode_ids, encode_texts
 from wearily.llm.perfect_hash import PerfectHash
+from wearily.llm.pre_tokens import PreTokenizer
 from wearily.llm.token_ids import tokenizer_path
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
@@ -46,12 +48,21 @@ def test_the_hash_is_minimal_and_perfect(keys):
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(text=st.text(st.characters(max_codepoint=0x7FF)) | st.text("ab '\n1é😀中\u2003"))
+@given(text=st.text() | st.text("ab '\n1é😀中\u2003\u088f\U00011de0"))
 def test_any_text_is_encoded_alike(vocabulary, plain_ids, text):
-    pieces = pa.array(regex.findall(SPLIT_PATTERN, text), pa.string())
+    pieces = PreTokenizer(SPLIT_PATTERN).split(pa.array([text])).flatten()
     assert b"".join(vocabulary.encode(pieces, {}).to_pylist()) == plain_ids(text)
 
 
+def test_letters_and_digits_of_any_unicode_version_are_encoded_alike(spark, vocabulary, plain_ids):
+    # After a letter or a digit 's is a token; after any other sign the apostrophe joins that sign.
+    characters = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    texts = ["'s".join(characters[at : at + 500]) for at in range(0, len(characters), 500)]
+    rows = rows_of(encode_texts(documents(spark, texts), vocabulary))
+    assert len(rows) == len(texts)
+    assert [row["doc_id"] for row in rows if row["ids"] != plain_ids(row["text"])] == []
+
+
 def test_a_whole_token_wins_even_if_no_merges_lead_to_it():
     ids = Vocabulary(BYTES | {b"abc": 256, b"aa": 257}).encode(pa.array(["abc", "abcd", "aaa"]), {})
     assert ids.to_pylist() == [packed(256), packed(*b"abcd"), packed(257, 97)]

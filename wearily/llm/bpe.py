@@ -8,12 +8,12 @@ from heapq import heapify, heappop, heappush
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearily.llm.arrow_texts import by_chunks, chunks, raw_bytes
 from wearily.llm.perfect_hash import PerfectHash
+from wearily.llm.pre_tokens import PreTokenizer
 from wearily.llm.tables import whole_text
 from wearily.llm.token_ids import ID_TYPE, encode_by_piece, join_pieces, recall, worker_memo
 
@@ -102,7 +102,7 @@ def encode_texts(
     """Add ``ids``: each whole ``text`` as little-endian unsigned 32-bit token ids.
 
     Every match of ``pattern`` is encoded on its own, and there are no special tokens. Letters and
-    digits are those of the Unicode version in the ``regex`` package. Nothing is shuffled.
+    digits are those of the Unicode version in the ``tokenizers`` package. Nothing is shuffled.
 
     A null or empty text gives no ids, and neither texts nor pre-tokens have a length limit.
     Repeated rows are each encoded, and no rows give no rows. Other columns are kept, except that
@@ -143,14 +143,12 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary, pattern: str = SPLIT_PAT
 
 
 def _encoder(spark: SparkSession, vocabulary: Vocabulary, pattern: str) -> Callable:
-    splitter, memo = regex.compile(pattern), worker_memo(spark)
-    if splitter.groups:
-        raise ValueError("the split pattern must have no capturing groups")
+    splitter, memo = PreTokenizer(pattern), worker_memo(spark)
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for texts in chunks(batch):
-                pieces = pa.array(map(splitter.findall, texts.to_pylist()), pa.list_(pa.string()))
+                pieces = splitter.split(texts)
                 yield encode_by_piece(pieces, lambda some: vocabulary.encode(some, memo.value))
 
     return encode
