@@ -11,7 +11,8 @@ from wearily.cli import main
 from wearily.jobs import erasure
 from wearily.operators.payload_days import payload_daily_features
 from wearily.plans.feeds import daily_feature_table
-from wearily.sources.stored import read_appended
+from wearily.sources.merged import MergedTable
+from wearily.sources.stored import read_appended, staged
 from wearily.sources.tables import read_table, table_path
 from wearily.sources.topics import FolderTopic
 
@@ -51,6 +52,33 @@ def test_a_resent_day_replaces_the_earlier_one_whichever_is_read_first(spark, tm
     assert tuples_of(entries, "resting_heart_rate", "dataset.bpm") == [(None, [None, 70])]
 
 
+def test_a_large_batch_is_merged_from_many_small_splits(spark, tmp_path, monkeypatch):
+    cores, merge, splits = spark.sparkContext.defaultParallelism, MergedTable.merge, []
+
+    def count_splits(days, rows, load):
+        splits.append(rows.rdd.getNumPartitions())
+        merge(days, rows, load)
+
+    monkeypatch.setattr(MergedTable, "merge", count_splits)
+    monkeypatch.setattr("wearily.sources.stored.STAGED_BYTES_PER_TASK", 4096, raising=False)
+    userids = sorted(f"u{n}" for n in range(2 * cores))
+    folder = land(spark, tmp_path, *([example_payload(userid=userid)] for userid in userids))
+    assert min(splits) > 2 * cores
+    profiles = read_table(spark, folder, "wearer_profiles")
+    assert tuples_of(profiles, "userid") == [(userid,) for userid in userids]
+    assert not list(tmp_path.glob("landed/_staged-*"))
+
+
+def test_a_failure_leaves_neither_staged_rows_nor_their_split_size(spark, tmp_path):
+    (tmp_path / "other").touch()
+    usual_size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    with pytest.raises(InterruptedError), staged(spark.range(2), str(tmp_path)) as rows:
+        assert tuples_of(rows) == [(0,), (1,)]
+        raise InterruptedError
+    assert [entry.name for entry in tmp_path.iterdir()] == ["other"]
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == usual_size
+
+
 @pytest.fixture
 def stored(spark, tmp_path):
     """Tables in which only the wearer "gone" was last heard from before March 25."""

@@ -6,7 +6,8 @@ replaces is set aside, never removed. Each result has one writer at a time.
 
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -16,6 +17,10 @@ from wearily.sources.folders import Folder
 
 # The subfolder that holds a result's present content.
 CURRENT = "current"
+# The Parquet bytes of staged rows that one task reads. Unpacked, they take many times as much.
+STAGED_BYTES_PER_TASK = 8 * 2**20
+
+_SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
 
 
 class StoredTable:
@@ -103,6 +108,28 @@ def read_appended(spark: SparkSession, path: str, schema: str | StructType) -> D
     return spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
 
 
+@contextmanager
+def staged(rows: DataFrame, path: str) -> Iterator[DataFrame]:
+    """Keep bulky ``rows`` as Parquet in a new subfolder of ``path`` that lasts for the block.
+
+    A cache holds nested columns uncompressed, in as few partitions as the input had. Here each
+    action reads only its own columns, in small splits whose number grows with the rows. The split
+    size is the session's for the block; a stream's batches have a session of their own.
+    """
+    spark = rows.sparkSession
+    folder, name = Folder(spark, path), f"_staged-{uuid.uuid4().hex}"
+    usual_size = spark.conf.get(_SPLIT_SIZE)
+    try:
+        # A row group can't be split between tasks.
+        writer = rows.write.option("parquet.block.size", STAGED_BYTES_PER_TASK // 2)
+        writer.parquet(folder.child(name))
+        spark.conf.set(_SPLIT_SIZE, STAGED_BYTES_PER_TASK)
+        yield spark.read.schema(rows.schema).parquet(folder.child(name))
+    finally:
+        spark.conf.set(_SPLIT_SIZE, usual_size)
+        folder.remove(name)
+
+
 def versions(folder: Folder, name: str = "") -> list[str]:
     """The numbered entries of a folder or of one of its subfolders, oldest first."""
     return [entry for entry in folder.names(name) if re.fullmatch(r"v\d{10}", entry)]

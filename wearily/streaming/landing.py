@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from wearily.frames import cached
 from wearily.operators.deliveries import ARRIVAL_ORDER, latest_day_rows
 from wearily.operators.landing import FEEDS_BY_TABLE, feed_days, feed_table
 from wearily.operators.replies import quarantine_rows
 from wearily.operators.validation import validate_messages
 from wearily.sources.folders import Folder
 from wearily.sources.merged import Load, MergedTable
-from wearily.sources.stored import append_once, replace_folder
+from wearily.sources.stored import append_once, replace_folder, staged
 from wearily.sources.tables import Feeds
 from wearily.statuses import ACCEPTED
 from wearily.streaming.runner import delivery_name, for_each_batch
@@ -52,11 +51,12 @@ class LandedFeeds:
             "userid",
             F.col("verdict").alias("status"),
             F.when(~accepted, F.col("payload_text")).alias("payload_text"),
-            F.when(accepted, feed_days()).alias("days"),
+            F.inline_outer(F.when(accepted, feed_days())),
         )
-        with cached(payloads):
-            rejected = payloads.dropna(subset="payload_text").drop("reason", "body", "days")
+        day_columns = ("feed", "day", "records")
+        with staged(payloads, self._folder) as rows:
+            rejected = rows.dropna(subset="payload_text").drop("reason", "body", *day_columns)
             append_once(rejected, f"{self._folder}/rejected_payloads", delivery)
-            append_once(quarantine_rows(payloads), f"{self._folder}/quarantine", delivery)
-            days = payloads.select("userid", *ARRIVAL_ORDER, F.inline("days"))
+            append_once(quarantine_rows(rows), f"{self._folder}/quarantine", delivery)
+            days = rows.dropna(subset="feed").select("userid", *ARRIVAL_ORDER, *day_columns)
             self._days.merge(days, Load("stream", batch_no))
