@@ -11,6 +11,7 @@ from wearily.operators.activity import ID_BLOCK_BITS, distinct_samples
 from wearily.operators.resample import resample_daily, value_columns
 from wearily.plans import feeds, messages, monitoring, scores, training
 from wearily.sources.merged import MergedTable, by_wearer
+from wearily.sources.tables import table_path
 
 LAZY_QUERIES = [
     feeds.align_daily,
@@ -147,3 +148,32 @@ def test_a_salted_join_spreads_a_hot_key(as_on_a_cluster):
     joined = salted_join(rows, names, ["key"], ["id"])
     assert largest_share(joined) < 0.2
     assert sorted(joined.collect()) == sorted(rows.join(names, "key").collect())
+
+
+@pytest.fixture
+def samples_twice(spark, tmp_path, monkeypatch):
+    """A data folder with 1,500 made-up samples, each stored twice: enough rows for 150 tasks."""
+    monkeypatch.setattr("wearily.operators.activity.SAMPLES_PER_TASK", 20, raising=False)
+    spark.range(3000).selectExpr(
+        "id % 1500 * 1000 AS sample_id",
+        "'shared' AS userid",
+        "'activities-steps' AS feed",
+        "'2024-03-01' AS date_time",
+        "'7' AS reading",
+        "timestamp_ntz'2024-03-01 00:01:00' AS received_at",
+    ).write.parquet(table_path(tmp_path, "activity_samples"))
+    return str(tmp_path)
+
+
+def assert_dealt_before_aggregating(frame, tasks):
+    _, first_shuffle = plan_of(frame).rsplit("Exchange ", 1)
+    assert "Aggregate" not in first_shuffle
+    tasks = max(tasks, frame.sparkSession.sparkContext.defaultParallelism)
+    assert re.match(rf"hashpartitioning\(\S+, {tasks}\), REPARTITION_BY_NUM", first_shuffle)
+
+
+def test_typed_samples_lose_their_copies_in_tasks_of_a_fixed_size(spark, samples_twice):
+    typed = feeds.type_series(spark, samples_twice)
+    assert_dealt_before_aggregating(typed, 150)
+    assert plan_of(typed).count("Exchange") == 1
+    assert sorted(row["sample_id"] for row in typed.collect()) == list(range(0, 1_500_000, 1000))

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from itertools import chain
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ ON_CALENDAR = "calendar_max"
 
 # A block spans 2**12 = 4,096 consecutive sample ids.
 ID_BLOCK_BITS = 12
+# About how many samples one task holds while it drops their copies.
+SAMPLES_PER_TASK = 500_000
 
 
 def type_samples(samples: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:
@@ -50,6 +53,19 @@ def dated_samples(samples: DataFrame, metrics: Sequence[str] = METRICS) -> DataF
     return type_samples(samples, metrics).where("ts IS NOT NULL")
 
 
+def distinct_rows(rows: DataFrame, n_samples: int) -> DataFrame:
+    """Each of at most ``n_samples`` rows with a sample_id once, in tasks of a fixed size.
+
+    A plain ``distinct`` holds a whole split in memory before it shuffles, and samples compress so
+    well that a split has many millions. So the rows are first dealt to as many tasks as their
+    number needs. They go in blocks of ids, since neighbours compress well in the shuffle too.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, ceil(n_samples / SAMPLES_PER_TASK))
+    blocks = rows.withColumn("id_block", F.shiftright("sample_id", ID_BLOCK_BITS))
+    return blocks.repartition(tasks, "id_block").distinct().drop("id_block")
+
+
 def distinct_samples(
     samples: DataFrame,
     metrics: Sequence[str] = METRICS,

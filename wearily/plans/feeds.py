@@ -29,9 +29,10 @@ SERIES_KEY = ("userid", "metric")
 
 def type_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each activity sample once, with its parsed time and value and what couldn't be read."""
-    typed = activity.type_samples(read_table(spark, data_dir, "activity_samples"))
-    flagged = typed.withColumn("problem", activity.sample_problem())
-    return flagged.select("sample_id", *SERIES_KEY, "ts", "value", "problem").distinct()
+    samples = read_table(spark, data_dir, "activity_samples")
+    flagged = activity.type_samples(samples).withColumn("problem", activity.sample_problem())
+    rows = flagged.select("sample_id", *SERIES_KEY, "ts", "value", "problem")
+    return activity.distinct_rows(rows, samples.count())
 
 
 def resample_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
