@@ -177,3 +177,11 @@ def test_typed_samples_lose_their_copies_in_tasks_of_a_fixed_size(spark, samples
     assert_dealt_before_aggregating(typed, 150)
     assert plan_of(typed).count("Exchange") == 1
     assert sorted(row["sample_id"] for row in typed.collect()) == list(range(0, 1_500_000, 1000))
+
+
+def test_arrival_delays_lose_their_copies_in_tasks_of_a_fixed_size(spark, samples_twice):
+    delays = monitoring.approx_arrival_delays(spark, samples_twice)
+    assert_dealt_before_aggregating(delays, 150)
+    # One for the samples and one for the sketches.
+    assert plan_of(delays).count("Exchange") == 2
+    assert delays.select("n_samples", "max_delay", "p50").collect() == [(1500, 60, 60)]

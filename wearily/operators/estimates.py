@@ -10,7 +10,7 @@ from wearily.functions.columns import named
 from wearily.functions.dates import seconds_between, week_start
 from wearily.functions.parsing import read_clock
 from wearily.functions.profile import age_band
-from wearily.operators.activity import dated_samples
+from wearily.operators.activity import dated_samples, distinct_rows
 from wearily.operators.heart import distinct_entries
 
 # Sketches of 2**15 buckets count distinct wearers with a standard error below 0.6%.
@@ -54,8 +54,7 @@ def arrival_delays(
         }
     )
     weeks = (
-        timed.select("sample_id", "metric", "week_start", "delay")
-        .distinct()
+        distinct_rows(timed.select("sample_id", "metric", "week_start", "delay"), samples.count())
         .groupBy("metric", "week_start")
         .agg(
             F.count("*").alias("n_samples"),
