@@ -19,6 +19,7 @@ from wearily.operators.activity import dated_samples
 from wearily.operators.daily import History
 from wearily.operators.scoring import current_scores
 from wearily.operators.sleep import flatten_structs
+from wearily.sources.merged import MergedTable
 from wearily.sources.tables import Feeds
 
 TWO_DAYS = Model(
@@ -128,6 +129,32 @@ def test_a_load_rescores_only_its_wearers_and_may_be_repeated(spark, tmp_path):
     assert after(feeds(spark, [sample(5, 9, 1)]), 3) == [("ann", "stale_window", None, 1, 3), bo]
 
 
+def test_a_stopped_load_of_odd_records_still_reaches_all_its_wearers(spark, tmp_path, monkeypatch):
+    odd = [sample(3, 1, 1, userid=None), sample(4, 1, 1, userid="bo", date_time=None)]
+    twice = [sample(1, 1, 1), sample(2, 2, 2), *odd] * 2
+    load = feeds(spark, twice, [profile(1, 0), profile(2, 0, userid="cy")])
+    scoreboard = Scoreboard(spark, str(tmp_path), TWO_DAYS)
+    scoreboard.add(feeds(spark, []), 1)
+    merge = MergedTable.merge
+
+    def stop_at_the_days(stored, rows, delivery):
+        if "day" in rows.columns:
+            raise InterruptedError
+        merge(stored, rows, delivery)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(MergedTable, "merge", stop_at_the_days)
+        scoreboard.add(load, 2)
+    assert tuples_of(scoreboard.read()) == []
+    scoreboard.add(load, 2)
+    assert tuples_of(scoreboard.read(), "userid", "status", "fas", "first_load", "last_load") == [
+        (None, "insufficient_days", None, 2, 2),
+        ("ann", "ok", 102, 2, 2),
+        ("bo", "insufficient_days", None, 2, 2),
+        ("cy", "insufficient_days", None, 2, 2),
+    ]
+
+
 def test_a_scoreboard_keeps_the_latest_profile_in_whatever_load_it_came(spark, tmp_path):
     def score_after(load_no, new_samples, new_profiles):
         scoreboard = Scoreboard(spark, str(tmp_path), TWO_DAYS)

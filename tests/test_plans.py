@@ -122,6 +122,20 @@ def test_a_lookup_of_wearers_is_pushed_into_the_stored_deltas(spark, tmp_path):
     assert found.collect() == [("7",)]
 
 
+def test_a_load_shuffles_and_reads_its_days_no_more_than_needed(spark, small_dir, monkeypatch):
+    plans, add_delta = {}, MergedTable._add_delta
+
+    def with_plan_noted(table, rows, *args):
+        plans[table._folder.path.rpartition("/")[2]] = plan_of(rows)
+        return add_delta(table, rows, *args)
+
+    monkeypatch.setattr(MergedTable, "_add_delta", with_plan_noted)
+    scores.rescore_changed_users(spark, small_dir, cuts=())
+    # One each for rates, totals, heart and sleep, and none to combine them.
+    assert len(re.findall(r"hashpartitioning\(userid#\d+, day#\d+, \d+\)", plans["days"])) == 4
+    assert len(re.findall(r"FileScan.*/days/", plans["scores"])) == 1
+
+
 def test_inputs_with_enough_splits_are_not_spread(spark):
     rows = spark.range(0, 100, 1, spark.sparkContext.defaultParallelism)
     assert spread(rows) is rows

@@ -81,8 +81,8 @@ class Scoreboard:
     """Every wearer's current score, of which a load recomputes only those that it touches.
 
     The day states and the latest profiles are stored beside the scores and clustered by wearer, so
-    rescoring reads a few rows per day of the touched wearers. A load that was stopped can simply be
-    given again.
+    rescoring reads a few rows per day of the touched wearers. Who they are is kept in a small table
+    of its own. A load that was stopped can simply be given again.
     """
 
     def __init__(
@@ -98,6 +98,7 @@ class Scoreboard:
         combine_days = partial(combine_states, key=["userid"])
         self._days = MergedTable(spark, f"{folder}/days", combine_days, by_wearer())
         self._profiles = MergedTable(spark, f"{folder}/profiles", combine_versions, by_wearer())
+        self._wearers = MergedTable(spark, f"{folder}/wearers", _latest_loads)
         self._scores = MergedTable(spark, f"{folder}/scores", _latest_scores)
 
     def add(self, new: Feeds, load_no: int) -> None:
@@ -107,7 +108,7 @@ class Scoreboard:
         """
         load = Load("feeds", load_no)
         self._profiles.merge(latest_versions(new.wearer_profiles), load)
-        self.add_states(stack([*day_states(new, self.features), new.wearers()]), load)
+        self.add_states(stack(day_states(new, self.features)), new.wearers(), load)
 
     def learn_profiles(self, profiles: DataFrame) -> None:
         """Store what is new in a whole profile table. It counts when a wearer is next scored."""
@@ -115,15 +116,17 @@ class Scoreboard:
         new = latest.subtract(self._profiles.deltas()) if self._profiles.exists() else latest
         self._profiles.merge(new)
 
-    def add_states(self, states: DataFrame, load: Load) -> None:
-        """Merge in the day states of new records and rescore their wearers.
+    def add_states(self, states: DataFrame, wearers: DataFrame, load: Load) -> None:
+        """Merge in the day states of new records and rescore the ``wearers`` of the load.
 
-        Every wearer of the load, even one without a usable record, has a state without a day.
+        These include the wearers without a usable record. They are kept apart from the states, so
+        that feeds which were just reduced by wearer and day are combined without another shuffle.
         """
+        self._wearers.merge(wearers.withColumn("load_max", F.lit(load.number)), load)
         self._days.merge(states.withColumn("load_max", F.lit(load.number)), load)
-        in_load = F.col("day").isNull() & (F.col("load_max") == load.number)
-        touched = self._days.deltas().where(in_load).select("userid").distinct()
-        their_days = self._days.read(touched).where(F.col("day").isNotNull())
+        touched = self._wearers.deltas().where(F.col("load_max") == load.number).select("userid")
+        # The join's shuffle by wearer serves all later steps, and hashing spares the days a sort.
+        their_days = self._days.read(touched.hint("shuffle_hash")).where(F.col("day").isNotNull())
         history = History(
             day_values(their_days, self.features),
             profile_features(self._profiles.read(touched), self._options),
@@ -139,6 +142,10 @@ class Scoreboard:
         return self._scores.read()
 
 
+def _latest_loads(wearers: DataFrame) -> DataFrame:
+    return wearers.groupBy("userid").agg(F.max("load_max").alias("load_max"))
+
+
 def _latest_scores(scores: DataFrame) -> DataFrame:
     latest = scores.groupBy("userid").agg(
         F.max_by(F.struct("status", "fas", "latest_day"), "last_load").alias("score"),

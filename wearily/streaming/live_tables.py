@@ -201,6 +201,6 @@ def follow_samples(
         frames = activity_states(batch, scoreboard.features, ledger=ledger)
         states = [combine_states(frame, ["userid"]) for frame in frames]
         wearers = batch.select("userid").distinct()
-        scoreboard.add_states(stack([*states, wearers]), Load("stream", batch_no))
+        scoreboard.add_states(stack(states), wearers, Load("stream", batch_no))
 
     return for_each_sample_batch(samples, counted_metrics(scoreboard.features), folder, rescore)
