@@ -62,6 +62,31 @@ def test_lists_under_levels_keep_their_key_order(spark):
     assert lists == [('[{"z":1.0,"a":null}]',)]
 
 
+def test_the_census_counts_odd_and_repeated_payloads(spark):
+    wide = [{f"k{n}": n, "k0": None} for n in range(50)]
+    mixed = [[], [[1], {}], {"": None}, {}, "1"]
+    odd = {"a.b": 1, "a": {"b": 2}, "x[]": [], "x": mixed, "w": wide}
+    once = messages(spark, [odd, odd, None, 7, {}], None, "", "[]", '{"a": 1}')
+    census = json_paths.field_census(once.union(once))
+    per_payload = {
+        ("a", "object"): 1,
+        ("a.b", "number"): 2,
+        ("x", "array"): 1,
+        ("x[]", "array"): 3,
+        ("x[]", "object"): 2,
+        ("x[]", "string"): 1,
+        ("x[].", "null"): 1,
+        ("x[][]", "array"): 1,
+        ("x[][]", "object"): 1,
+        ("x[][][]", "number"): 1,
+        ("w", "array"): 1,
+        ("w[]", "object"): 50,
+        ("w[].k0", "null"): 50,
+    } | {(f"w[].k{n}", "number"): 1 for n in range(1, 50)}
+    expected = sorted((*field, 4 * count, 4) for field, count in per_payload.items())
+    assert tuples_of(census, "path", "kind", "n_values", "n_payloads") == expected
+
+
 def test_the_walk_reaches_the_bottom(spark):
     body = f"[{CLEAN}]".replace('{"minutes": 70}', '{"a":' * 990 + "5" + "}" * 990)
     path = "levels.summary.deep" + ".a" * 990

@@ -5,9 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests import builders
 from wearily.catalog import RATE_RULES
 from wearily.frames import salted_join, spread
 from wearily.operators.activity import ID_BLOCK_BITS, distinct_samples
+from wearily.operators.json_paths import field_census
 from wearily.operators.resample import resample_daily, value_columns
 from wearily.plans import feeds, messages, monitoring, scores, training
 from wearily.sources.merged import MergedTable, by_wearer
@@ -90,6 +92,20 @@ def test_undeclared_json_is_walked_without_python(spark, data_dir, query):
     assert not re.search("Python|Arrow", plan)
 
 
+def test_the_census_makes_rows_per_field_and_not_per_value(spark):
+    feed = builders.samples(*(("2024-03-01", n) for n in range(500)))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        census = field_census(builders.messages(spark, [{"feed": feed}]))
+        assert sorted(row["n_values"] for row in census.collect()) == [1, 500, 500, 500]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    step = census._jdf.queryExecution().executedPlan()
+    while step.nodeName() != "Generate":
+        step = step.children().head()
+    assert step.metrics().apply("numOutputRows").value() == 2 * 4
+
+
 def test_the_ranking_of_days_is_cut_short_for_several_models(spark, data_dir):
     assert "WindowGroupLimit" in plan_of(scores.merge_outcomes(spark, data_dir))
 

payload_field_census: walk the values of a path together

Symptom: Walking the payloads cost several times as much CPU as parsing them, as every single value got its own path text, node and row.
Evidence: On 0.03 GB: 2860 CPU seconds a GB (JVM 2813, Python 0, GC 46), nearly all in the scan stage; 17 MB in the largest task, 1574 MB in an executor.
Fix: Within a payload, the values of one path and kind form one node with a count. Objects with many different keys are still walked member by member, so the work stays linear.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1186 -> 864 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 109 -> 69 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5400 -> 3427 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.65 -> 1.65 GB, longest task 239 -> 138 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1122 -> 786 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 94 -> 64 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -18,6 +18,8 @@ from wearily.operators.validation import accepted_payloads
 # A loop can't end early, and each turn copies its state. So a short one serves ordinary payloads,
 # and a second reaches any depth that can be parsed.
 _LEVELS_AT_ONCE = [7, PARSER_DEPTH]
+# Gathering a key's values searches every object, so it is done only where objects share few keys.
+_MOST_SHARED_KEYS = 32
 
 
 def sleep_level_leaves(messages: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -42,11 +44,10 @@ def field_census(messages: DataFrame) -> DataFrame:
     ``[]`` in a path stands for the elements of an array.
     """
     payloads = split_messages(messages.select("received_at", "body"), schema=MEMBERS)
-    sightings = payloads.select("received_at", F.posexplode(_fields_twice()).alias("once", "all"))
-    fields = sightings.select("received_at", "once", F.explode("all").alias("field"))
+    fields = payloads.select("received_at", F.inline(_fields_twice()))
     counted = fields.groupBy("field").agg(
-        F.sum(1 - F.col("once")).alias("n_values"),
-        F.sum("once").alias("n_payloads"),
+        F.sum("n_values").alias("n_values"),
+        F.sum("n_payloads").alias("n_payloads"),
         F.min("received_at").alias("first_seen"),
         F.max("received_at").alias("last_seen"),
     )
@@ -76,27 +77,60 @@ def _unfold(
 
 @built_once
 def _fields_twice() -> Column:
-    """The kind and path of every value in a payload, and then each of these once."""
+    """The kinds and paths in a payload with their numbers of values, and then each of these once.
 
-    def node(path: Column, value: Column) -> Column:
-        return record(path=path, kind=json_kind(value), value=value)
+    Values of one path and kind are walked together as one node, so a feed's paths are built and
+    reported once, however many samples it has.
+    """
+
+    def nodes(path: Column, values: Column) -> Column:
+        def by_kind(kinds: Column) -> Column:
+            def node(kind: Column) -> Column:
+                alike = F.filter(values, lambda _, i: kinds[i] == kind)
+                return record(path=path, kind=kind, values=alike)
+
+            return F.transform(F.array_distinct(kinds), node)
 
-    def of_members(members: Column, prefix: Column) -> Column:
-        return F.transform(F.map_entries(members), lambda m: node(F.concat(prefix, m.key), m.value))
+        return bind(F.transform(values, json_kind), by_kind)
+
+    def of_members(objects: Column, prefix: Column) -> Column:
+        members = bind(objects, _values_by_key)
+        return F.flatten(F.transform(members, lambda m: nodes(F.concat(prefix, m.key), m.values)))
 
     def children(parent: Column) -> Column:
-        path, value = parent["path"], parent["value"]
-        members = of_members(value.try_cast(MEMBERS), F.concat(path, F.lit(".")))
-        items = F.transform(
-            value.try_cast("array<variant>"), lambda item: node(F.concat(path, F.lit("[]")), item)
-        )
-        return F.when(parent["kind"] == "object", members).otherwise(items)
+        path, values = parent["path"], parent["values"]
+        members = of_members(values.try_cast(f"array<{MEMBERS}>"), F.concat(path, F.lit(".")))
+        items = F.flatten(values.try_cast("array<array<variant>>"))
+        elements = bind(items, lambda every: nodes(F.concat(path, F.lit("[]")), every))
+        return F.when(parent["kind"] == "object", members).otherwise(elements)
+
+    def count(node: Column) -> Column:
+        field = F.concat(node["kind"], F.lit(" "), node["path"])
+        return record(field=field, n_values=F.size(node["values"]), n_payloads=F.lit(0))
+
+    def once(field: Column) -> Column:
+        return record(field=field, n_values=F.lit(0), n_payloads=F.lit(1))
+
+    start = of_members(F.array("payload"), F.lit(""))
+    counts = _unfold(start, children, lambda level: F.transform(level, count))
+    return bind(counts, lambda c: F.concat(c, F.transform(F.array_distinct(c["field"]), once)))
+
+
+def _values_by_key(objects: Column) -> Column:
+    """The members of some objects as structs of ``key`` and ``values``. A key may be repeated."""
+
+    def gathered(key: Column) -> Column:
+        return record(key=key, values=F.array_compact(F.transform(objects, lambda o: o[key])))
+
+    def alone(member: Column) -> Column:
+        return record(key=member["key"], values=F.array(member["value"]))
 
-    def names(level: Column) -> Column:
-        return F.transform(level, lambda found: F.concat(found["kind"], F.lit(" "), found["path"]))
+    def members(keys: Column) -> Column:
+        apart = F.transform(F.flatten(F.transform(objects, F.map_entries)), alone)
+        together = F.transform(keys, gathered)
+        return F.when(F.size(keys) <= _MOST_SHARED_KEYS, together).otherwise(apart)
 
-    fields = _unfold(of_members(F.col("payload"), F.lit("")), children, names)
-    return bind(fields, lambda every: F.array(every, F.array_distinct(every)))
+    return bind(F.array_distinct(F.flatten(F.transform(objects, F.map_keys))), members)
 
 
 @built_once
