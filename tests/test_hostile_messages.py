@@ -4,11 +4,11 @@ import json
 
 import pytest
 
-from tests.builders import EXAMPLE_MODEL, example_payload, messages
+from tests.builders import EXAMPLE_MODEL, example_payload, heart_entry, messages, samples, sleep_log
 from tests.helpers import rows_of, tuples_of
 from wearily.jobs.messages import validate_to_tables
 from wearily.operators import json_paths, payload_series
-from wearily.operators.payload_days import score_messages
+from wearily.operators.payload_days import payload_daily_features, score_messages
 from wearily.operators.payloads import payload_table
 from wearily.operators.replies import encode_replies
 
@@ -87,6 +87,20 @@ def test_the_census_counts_odd_and_repeated_payloads(spark):
     assert tuples_of(census, "path", "kind", "n_values", "n_payloads") == expected
 
 
+def test_first_readings_of_odd_and_repeated_payloads(spark):
+    day, last = "2024-03-01", "2024-03-03"
+    steps = samples((f"{day} 09:00:00", 1), (day, None), (day, 3), (day, 2), (None, 4))
+    odd = example_payload(
+        heartrate=[heart_entry(day, {}, rates) for rates in ([], [70], [60])],
+        sleep=[sleep_log(*log) for log in ((day, 5, False), (day, "x"), (day, 7), (last, 8))],
+    ) | {"activities-calories": samples((day, None), (last, 1)), "activities-steps": steps}
+    once = messages(spark, [odd, odd | {"userid": None}, None], None, "", "[]")
+    days = payload_daily_features(once.union(once))
+    found = tuples_of(days, "day", "steps", "resting_heart_rate", "levels_summary_deep_minutes")
+    expected = [(3, 70, None)] * 2 + [(None, None, None)] * 2 + [(None, None, 8)] * 2
+    assert [row[1:] for row in found] == expected
+
+
 def test_the_walk_reaches_the_bottom(spark):
     body = f"[{CLEAN}]".replace('{"minutes": 70}', '{"a":' * 990 + "5" + "}" * 990)
     path = "levels.summary.deep" + ".a" * 990

@@ -106,6 +106,13 @@ def test_the_census_makes_rows_per_field_and_not_per_value(spark):
     assert step.metrics().apply("numOutputRows").value() == 2 * 4
 
 
+def test_daily_features_repeat_no_lookup(spark, data_dir):
+    plan = plan_of(messages.message_daily_features(spark, data_dir))
+    assert plan.count('["deep"]["minutes"]') == 1
+    # Five totals, heart and sleep need only their first reading of a day.
+    assert plan.count("array_position(") == 7
+
+
 def test_the_ranking_of_days_is_cut_short_for_several_models(spark, data_dir):
     assert "WindowGroupLimit" in plan_of(scores.merge_outcomes(spark, data_dir))
 

@@ -167,7 +167,11 @@ def _days(features: tuple[Feature, ...], fill_gaps: bool) -> Column:
         return F.filter(F.concat(*readings), lambda reading: reading["day"].between(first, last))
 
     def day_features(readings: Column) -> Column:
-        def values_of(number: Column) -> Column:
+        def values_of(number: int) -> Column:
+            # The readings are sorted, so where only the first counts the search can stop there.
+            if all(feature.rule == "first" for feature in series[number]):
+                position = F.array_position(readings["series"], number).cast("int")
+                return F.get(readings, position - 1)["values"]
             return F.flatten(F.filter(readings, lambda r: r["series"] == number)["values"])
 
         def reduce_all(values: Column) -> Column:
@@ -178,7 +182,7 @@ def _days(features: tuple[Feature, ...], fill_gaps: bool) -> Column:
             }
             return record(day=readings[0]["day"], **reduced)
 
-        return bind(F.transform(F.lit(list(range(len(series)))), values_of), reduce_all)
+        return bind(F.array(*map(values_of, range(len(series)))), reduce_all)
 
     times = F.col("activity")[CALENDAR_METRIC]["ts"]
     calendar = record(first=F.array_min(times).cast("date"), last=F.array_max(times).cast("date"))

@@ -104,7 +104,7 @@ def sleep_measure(log: Column, path: Sequence[str], data_type: DataType) -> Colu
         return F.struct(*named(fields))
     field, below = log["fields"][path[0]], "$" + "".join(f'["{step}"]' for step in path[1:])
     if isinstance(data_type, NumericType):
-        return read_number(F.try_variant_get(field, below, "string")).try_cast(data_type)
+        return bind(F.try_variant_get(field, below, "string"), read_number).try_cast(data_type)
     return F.try_variant_get(field, below, "variant").try_cast(data_type)
 
 
